@@ -1,0 +1,100 @@
+"""Largest matchings of the components that fit into a slice (Edmonds, 1965)."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from edgeloom.plans.slices import lists_by_vertex, number_vertices, scan_slices, vertex_table
+
+# A vertex's role: whether alternating paths from unmatched vertices reach it, and at what length.
+UNREACHED, EVEN, ODD = range(3)
+
+_NOBODY = -1
+
+
+def match_components(edges: DataFrame, n_slices: int) -> DataFrame:
+    """The ``id``, ``mate`` and ``role`` of each end of simple edges that carry a ``component``."""
+    schema = StructType.fromDDL("id bigint, mate bigint, role bigint")
+    return scan_slices(edges, n_slices, ["component"], _match_slice, schema, then_by=["src", "dst"])
+
+
+def _match_slice(table: pa.Table) -> pa.Table:
+    src, dst, n_vertices = number_vertices(table, ("src", "dst"))
+    neighbors = lists_by_vertex(np.concatenate([src, dst]), np.concatenate([dst, src]), n_vertices)
+    mate = [_NOBODY] * n_vertices
+    while (forest := _Forest(neighbors, mate)).augment():
+        pass
+    vertices, mate = vertex_table(table, src, dst, n_vertices), np.array(mate)
+    mate_ids = vertices["id"].take(pa.array(mate, mask=mate == _NOBODY))
+    return vertices.append_column("mate", mate_ids).append_column("role", [np.array(forest.role)])
+
+
+class _Forest:
+    """Alternating trees grown from all unmatched vertices, with odd cycles merged as they close."""
+
+    def __init__(self, neighbors: list[list[int]], mate: list[int]):
+        self.neighbors, self.mate = neighbors, mate
+        self.role = [EVEN if partner == _NOBODY else UNREACHED for partner in mate]
+        self.queue = [vertex for vertex, role in enumerate(self.role) if role == EVEN]
+        self.root, self.base = list(range(len(mate))), list(range(len(mate)))
+        self.came_from = [_NOBODY] * len(mate)
+
+    def augment(self) -> bool:
+        """Flip a path between every two trees that meet. Returns whether any did."""
+        role, root, mate, spent = self.role, self.root, self.mate, set()
+        for vertex in self.queue:
+            for other in self.neighbors[vertex]:
+                if root[vertex] in spent:
+                    break
+                if role[other] == UNREACHED:
+                    role[other], role[mate[other]] = ODD, EVEN
+                    root[other] = root[mate[other]] = root[vertex]
+                    self.came_from[other] = vertex
+                    self.queue.append(mate[other])
+                elif role[other] == EVEN and root[other] == root[vertex]:
+                    self._merge_cycle(vertex, other)
+                elif role[other] == EVEN and root[other] not in spent:
+                    spent.update((root[vertex], root[other]))
+                    self._flip(vertex, other)
+                    self._flip(other, vertex)
+        return bool(spent)
+
+    def _flip(self, vertex: int, partner: int) -> None:
+        """Give ``vertex`` its new partner, and re-pair the path from there up to the root."""
+        while (dropped := self.mate[vertex]) != _NOBODY:
+            self.mate[vertex], self.mate[dropped] = partner, self.came_from[dropped]
+            vertex, partner = self.came_from[dropped], dropped
+        self.mate[vertex] = partner
+
+    def _merge_cycle(self, one: int, other: int) -> None:
+        top = self._common_ancestor(one, other)
+        for vertex, across in ((one, other), (other, one)):
+            while self._base_of(vertex) != top:
+                self.came_from[vertex], across = across, self.mate[vertex]
+                if self.role[across] == ODD:
+                    self.role[across] = EVEN
+                    self.queue.append(across)
+                for member in (vertex, across):
+                    if self.base[member] == member:
+                        self.base[member] = top
+                vertex = self.came_from[across]
+
+    def _common_ancestor(self, one: int, other: int) -> int:
+        seen = set()
+        while True:
+            if one != _NOBODY:
+                one = self._base_of(one)
+                if one in seen:
+                    return one
+                seen.add(one)
+                one = _NOBODY if self.mate[one] == _NOBODY else self.came_from[self.mate[one]]
+            one, other = other, one
+
+    def _base_of(self, vertex: int) -> int:
+        while self.base[vertex] != vertex:
+            self.base[vertex] = self.base[self.base[vertex]]
+            vertex = self.base[vertex]
+        return vertex
