@@ -53,14 +53,14 @@ class _SplitCore(NamedTuple):
 
 
 def near_maximum_matching(
-    edges: DataFrame, share: float = 0.97, seed: int = DEFAULT_SEED
+    edges: Snapshot, share: float = 0.97, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A maximal matching of simple edges with at least ``share`` of the largest possible size.
 
     Only components too large for a slice can fall short of their optimum. Their search stops once
     the share is proven by counting vertices; if it runs out of paths first, a warning is logged.
     """
-    leaves = leaf_reduction(snapshot(edges))
+    leaves = leaf_reduction(edges)
     core = _split_core(leaves.core)
     exact = leaves.matching.select("src", "dst").unionByName(_pairs(core.solved))
     if core.large is None:

@@ -18,10 +18,11 @@ _NOBODY = -1
 def match_components(edges: DataFrame, n_slices: int) -> DataFrame:
     """The ``id``, ``mate`` and ``role`` of each end of simple edges that carry a ``component``."""
     schema = StructType.fromDDL("id bigint, mate bigint, role bigint")
-    return scan_slices(edges, n_slices, ["component"], _match_slice, schema, then_by=["src", "dst"])
+    return scan_slices(edges, n_slices, ["component"], match_slice, schema, then_by=["src", "dst"])
 
 
-def _match_slice(table: pa.Table) -> pa.Table:
+def match_slice(table: pa.Table) -> pa.Table:
+    """``match_components`` for the edges of one slice."""
     src, dst, n_vertices = number_vertices(table, ("src", "dst"))
     neighbors = lists_by_vertex(np.concatenate([src, dst]), np.concatenate([dst, src]), n_vertices)
     mate = [_NOBODY] * n_vertices

@@ -220,8 +220,8 @@ def leaf_reduction(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def near_maximum_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with its mate in a matching of at least 97% of the largest size."""
-    pairs = maximum.near_maximum_matching(friend_graph(spark, data_dir))
-    return matching.with_mates(friend_rows(spark, data_dir).where("src < dst"), pairs)
+    edges = snapshot(friend_graph(spark, data_dir))
+    return matching.with_mates(edges.frame, maximum.near_maximum_matching(edges))
 
 
 def _follower_graph(spark: SparkSession, data_dir: str) -> BipartiteGraph:

@@ -7,6 +7,8 @@ import abc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from edgeloom.plans.snapshots import snapshot
+
 
 class StreamJob(abc.ABC):
     """Applies each micro-batch to tables as one numbered version.
@@ -28,7 +30,7 @@ class StreamJob(abc.ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .foreachBatch(self._on_batch)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
@@ -44,3 +46,9 @@ class StreamJob(abc.ABC):
     @abc.abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last committed batch."""
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.output_mode == "update":
+            # Spark's state advances only if the batch is read in full, even when it is a replay.
+            batch = snapshot(batch).frame
+        self.apply(batch, batch_id + 1)
