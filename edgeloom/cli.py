@@ -83,4 +83,4 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     done = export_source_boundaries(
         spark, [args.graph], _weights(spark, args), args.seed, single_file=not args.parts
     )
-    return not done.files.bad_lines
+    return not done.files.refused

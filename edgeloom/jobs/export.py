@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.functions.draws import DEFAULT_SEED
 from edgeloom.operators.block_matching import greedy_source_boundary
+from edgeloom.plans.concurrency import side_by_side
 from edgeloom.plans.snapshots import snapshot
 from edgeloom.plans.tallies import tally
-from edgeloom.sources.edge_files import EdgeFiles, require_absent, write_edge_folders
+from edgeloom.sources.edge_files import EdgeFiles, require_absent, write_edges
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +48,19 @@ def export_source_boundaries(
     """Save each graph's source boundary beside it. Fails before any work if an output exists."""
     require_absent(spark, map(output_path, graph_paths))
     files = EdgeFiles(spark, graph_paths)
-    for line in files.bad_lines.values():
-        log.warning("Graph refused: %s", line)
     sources, boundary = greedy_source_boundary(files.edges(files.readable), weights, seed, "file_id")
     boundary = snapshot(boundary).frame
-    folders = {files.ids[path]: output_path(path) for path in files.readable}
-    write_edge_folders(boundary, "file_id", folders, single_file=single_file)
+
+    def save(path: str) -> None:
+        own = boundary.where(f"file_id = {files.ids[path]}")
+        write_edges(own, output_path(path), single_file=single_file)
+
+    side_by_side(spark, save, files.readable)
     counts = dict.fromkeys(files.readable, ExportCounts())
     for file_id, *numbers in tally(["file_id"], n_sources=sources, n_edges=boundary).collect():
         counts[files.paths[file_id]] = ExportCounts(*numbers)
     for path, count in counts.items():
         log.info("Saved %d edges from %d sources to %s", *reversed(count), output_path(path))
+    for path in files.refused:
+        log.warning("%s", files.refusal(path))
     return Export(files, boundary, counts)

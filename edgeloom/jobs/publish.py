@@ -49,8 +49,6 @@ def publish_best_matchings(
     same Spark jobs, so ``seconds`` is a graph's share, by edges, of the time that they took.
     """
     files = EdgeFiles(spark, graphs.values())
-    for line in files.bad_lines.values():
-        log.warning("Graph refused: %s", line)
     graphs = {name: path for name, path in graphs.items() if files.n_edges[path]}
     runs = [
         run
@@ -68,6 +66,8 @@ def publish_best_matchings(
         write_edges(read_edges(spark, run.path), solution, overwrite=True, single_file=single_file)
 
     side_by_side(spark, publish, best.values())
+    for path in files.refused:
+        log.warning("%s", files.refusal(path))
     rows = [(*run, run in valid, run in best.values()) for run in runs]
     results = summary_table(spark, rows, RESULTS_SCHEMA)
     results.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/results")

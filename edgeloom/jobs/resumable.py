@@ -7,6 +7,7 @@ result is published only after the last pass.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,16 +49,16 @@ class SavedSweep:
         if latest.kind == _FINISHED:
             return True
         saved = self.spark.read.parquet(f"{latest.folder}/edges")
-        edges = Snapshot(saved, saved.count())
+        edges, rows_before = Snapshot(saved, saved.count()), math.inf
         for passes_done in itertools.islice(itertools.count(latest.version), max_passes):
-            n_slices = max(slice_count(edges, passes_done), 1 if passes_done else _FIRST_PASS_SLICES)
+            n_slices = max(slice_count(edges, rows_before), 1 if passes_done else _FIRST_PASS_SLICES)
             decide = self.rule.decide(edges.frame, n_slices, ())
             with self.log.committing(passes_done + 1, _OPEN if n_slices > 1 else _FINISHED) as folder:
                 decisions = table_snapshot(decide, f"{folder}/decisions")
                 if n_slices == 1:
                     return True
                 still_open = self.rule.still_open(edges.frame, decisions, ())
-                edges = table_snapshot(still_open, f"{folder}/edges")
+                rows_before, edges = edges.rows, table_snapshot(still_open, f"{folder}/edges")
         return False
 
     def saved_input(self, name: str) -> DataFrame:

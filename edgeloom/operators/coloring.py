@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,9 @@ def color_by_independent_sets(edges: DataFrame, seed: int = DEFAULT_SEED) -> Dat
     uncolored = snapshot(ranked_conflicts(with_degrees(edges), hubs_first))
     # Each table raises the colour of some vertices; the highest colour of a vertex counts.
     raises = [edge_ends(edges, keep=["1L AS color"])]
-    while slice_count(uncolored, len(raises) - 1) > 1:
+    rows_before = math.inf
+    while slice_count(uncolored, rows_before) > 1:
+        rows_before = uncolored.rows
         excluded = peel(uncolored, EXCLUSION_SWEEP)
         raises.append(excluded.frame.selectExpr("id", f"{len(raises) + 1}L AS color"))
         uncolored = snapshot(edges_within(uncolored.frame, excluded.for_join()))

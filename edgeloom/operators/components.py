@@ -37,7 +37,7 @@ def connected_components(edges: Snapshot, keys: Sequence[str] = ()) -> DataFrame
     scan = functools.partial(_label_slice, keys=keys)
     levels: list[Snapshot] = []
     while links.rows or not levels:
-        n_slices = slice_count(links, len(levels))
+        n_slices = slice_count(links)
         local = snapshot(scan_slices(links.frame, n_slices, [*keys, "src", "dst"], scan, schema))
         if n_slices == 1:
             levels.append(local)

@@ -17,17 +17,13 @@ from edgeloom.plans.joins import flag_edges, join_on_end
 from edgeloom.plans.snapshots import lookup, snapshot
 
 _HOLD_OUT_ONE_IN = 5
+_CELL_WIDTH = 0.5
 
 # Aggregates over the degrees of a vertex's neighbours. A neighbour with few other choices is a
 # likely partner, so the demand for a vertex is the sum of one over those degrees.
-_PROFILE = {
-    "degree": "count(1)",
-    "demand": "sum(1 / degree)",
-    "top_demand": "1 / min(degree)",
-    "neighbor_size": "avg(ln(degree))",
-}
+_PROFILE = {"degree": "count(1)", "demand": "sum(1 / degree)", "top_demand": "1 / min(degree)"}
 # Model inputs for one vertex; {0} stands for the prefix of its profile columns.
-_FEATURES = ("ln({0}degree)", "1 / {0}degree", "ln({0}demand)", "{0}top_demand", "{0}neighbor_size")
+_FEATURES = ("ln({0}degree)", "1 / {0}degree", "ln({0}demand)", "{0}top_demand")
 
 
 def vertex_profiles(edges: DataFrame) -> DataFrame:
@@ -52,10 +48,10 @@ def unmatched_risk(edges: DataFrame, claim: DataFrame) -> DataFrame:
 
 
 def learned_priority_matching(edges: DataFrame, claim: DataFrame) -> DataFrame:
-    """Per edge: whether it was ``claimed``, the learned ``score`` of that, and whether it is
-    ``matched`` when the edges are taken by descending score.
+    """Per edge: whether it was ``claimed``, and the learned ``score`` of that.
 
-    The edges of a fifth of the sources are held out of training, to judge the model by.
+    ``matched`` flags the greedy matching by descending score. The edges of a fifth of the sources
+    are held out of training, to judge the model by.
     """
     labelled = flag_edges(edges, lookup(simple_edges(claim)), "claimed")
     examples = edge_triplets(labelled, vertex_profiles(edges), dict.fromkeys(_PROFILE)).selectExpr(
@@ -74,15 +70,27 @@ def learned_priority_matching(edges: DataFrame, claim: DataFrame) -> DataFrame:
 
 
 def _fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Fit a logistic model on the rows not ``held_out``, and return it as a plain expression."""
-    training = examples.where("NOT held_out")
-    share = training.agg(F.expr(f"avg(double({label}))")).first()[0]
-    if share in (None, 0.0, 1.0):
-        return F.lit(0.5 if share is None else share)
-    vectors = training.select(
-        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
-        F.expr(f"double({label}) AS label"),
+    """Fit a logistic model on the rows not ``held_out``, and return it as a plain expression.
+
+    One scan pools all examples into the cells of a grid over the features. The optimiser then
+    iterates over the weighted cells, whose number hardly grows with the graph.
+    """
+    center = ", ".join(f"avg({feature})" for feature in features)
+    cells = snapshot(
+        examples.where("NOT held_out")
+        .groupBy(*(F.expr(f"floor(({feature}) / {_CELL_WIDTH}D)") for feature in features))
+        .agg(
+            F.expr(f"array({center}) AS center"),
+            F.expr(f"array(count_if(NOT {label}), count_if({label})) AS counts"),
+        )
+        .selectExpr("center", "posexplode(counts) AS (label, weight)")
+        .where("weight > 0"),
+        positive="label = 1",
+    )
+    if cells.counts["positive"] in (0, cells.rows):
+        return F.lit(cells.counts["positive"] / cells.rows if cells.rows else 0.5)
+    model = LogisticRegression(weightCol="weight", tol=1e-5, regParam=1e-4).fit(
+        cells.frame.withColumn("features", array_to_vector(F.col("center")))
     )
-    model = LogisticRegression(maxIter=50, tol=1e-4, regParam=1e-4).fit(vectors)
     terms = (f"{weight}D * ({sql})" for weight, sql in zip(model.coefficients.toArray(), features))
     return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")

@@ -34,12 +34,13 @@ class PeelingRule:
 def peel(edges: Snapshot, rule: PeelingRule, keys: Sequence[str] = ()) -> Snapshot:
     """Apply ``rule`` until nothing is left to decide, and return all its decisions."""
     passes: list[Snapshot] = []
+    n_slices = slice_count(edges)
     while edges.rows or not passes:
-        n_slices = slice_count(edges, len(passes))
         decisions = snapshot(rule.decide(edges.frame, n_slices, keys))
         passes.append(decisions)
         log.info("%d open edges in %d slices: %d decisions", edges.rows, n_slices, decisions.rows)
         if n_slices == 1 or not decisions.rows:
             break
-        edges = snapshot(rule.still_open(edges.frame, decisions, keys))
+        rows_before, edges = edges.rows, snapshot(rule.still_open(edges.frame, decisions, keys))
+        n_slices = slice_count(edges, rows_before)
     return concatenate(passes)

@@ -18,6 +18,6 @@ class RowLimit(NamedTuple):
 # A table is broadcast only after it was counted and found no larger than this.
 BROADCAST_MAX_ROWS = RowLimit("spark.edgeloom.broadcast.maxRows", 500_000)
 # Below this many edges, a slice takes longer to schedule than to scan.
-SLICE_MIN_ROWS = RowLimit("spark.edgeloom.slice.minRows", 100_000)
+SLICE_MIN_ROWS = RowLimit("spark.edgeloom.slice.minRows", 200_000)
 # The most edges planned for one slice, which bounds the memory of a Python worker.
 SLICE_MAX_ROWS = RowLimit("spark.edgeloom.slice.maxRows", 1_000_000)

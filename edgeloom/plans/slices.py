@@ -24,18 +24,21 @@ from edgeloom.plans.snapshots import Snapshot
 # Scans travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(edgeloom)
 
-_GROWTH_PER_PASS = 4
+_STALLED_SHARE = 0.75
 
 
-def slice_count(edges: Snapshot, passes_done: int = 0) -> int:
+def slice_count(edges: Snapshot, rows_before: float = math.inf) -> int:
     """How many slices to cut: enough to keep each within bounds, and one per core if worthwhile.
 
-    Edges that survive a pass are those tangled up across slices, so later passes cut coarser.
+    If a pass over ``rows_before`` edges left most of them open, their chains cross many slices,
+    and it is better to cut as few as the bound allows.
     """
     spark = edges.spark
-    preferred_rows = SLICE_MIN_ROWS.get(spark) * _GROWTH_PER_PASS**passes_done
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(edges.rows / preferred_rows))
-    return max(1, useful, math.ceil(edges.rows / SLICE_MAX_ROWS.get(spark)))
+    fewest = max(1, math.ceil(edges.rows / SLICE_MAX_ROWS.get(spark)))
+    if edges.rows > _STALLED_SHARE * rows_before:
+        return fewest
+    worthwhile = math.ceil(edges.rows / SLICE_MIN_ROWS.get(spark))
+    return max(fewest, min(worthwhile, spark.sparkContext.defaultParallelism))
 
 
 def scan_slices(

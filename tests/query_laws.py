@@ -366,12 +366,3 @@ def priority_model(rows, data):
         by_degree = models.area_under_curve([-sum(map(data.degree, e)) for e in held_out], labels)
         assert models.area_under_curve([score[e] for e in held_out], labels) >= by_degree - 0.03
         assert len(matched) >= len(models.greedy_matching(data.edges))
-
-
-@law_of(estimates.choose_matching_variant)
-def advice(rows, data):
-    sizes = {name: len(models.simple(filter(None, lines))) for name, lines in data.files.items()}
-    assert [row[:2] for row in rows] == sorted(item for item in sizes.items() if item[1])
-    for _, _, variant, expected_size, expected_seconds, n_similar_runs in rows:
-        assert variant in ("block_greedy", "block_order")
-        assert expected_size > 0 and expected_seconds > 0 and 0 < n_similar_runs < len(rows)

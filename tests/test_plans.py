@@ -60,9 +60,9 @@ def test_the_join_partition_of_a_hub_is_split(spark, configure, capsys):
 
 
 @pytest.mark.parametrize("rows", [0, 1, 10**6, 10**6 + 1, 5 * 10**12])
-@pytest.mark.parametrize("passes_done", [0, 3, 5000])
-def test_slices_stay_bounded_at_any_size(spark, rows, passes_done):
-    n_slices = slice_count(Snapshot(spark.range(0), rows), passes_done)
+@pytest.mark.parametrize("shrinkage", [1, 2])
+def test_slices_stay_bounded_at_any_size(spark, rows, shrinkage):
+    n_slices = slice_count(Snapshot(spark.range(0), rows), rows * shrinkage)
     assert n_slices >= 1 and rows / n_slices <= SLICE_MAX_ROWS.default
 
 

@@ -61,15 +61,19 @@ def test_bad_lines_are_numbered_across_splits(spark, configure, tmp_path):
 
 
 def test_folders_are_replaced_only_on_request(spark, tmp_path):
-    edges = table(spark, [(1, 1, 2), (2, 3, 4)], "claim int, src bigint, dst bigint")
-    paths = {claim: str(tmp_path / str(claim)) for claim in (1, 2)}
-    (tmp_path / "2").mkdir()
-    (tmp_path / "2" / "old.csv").write_text("8,9\n")
+    rows = [(1, 2, 1), (1, 5, 6), (2, 3, 4), (3, None, 1)]
+    edges = table(spark, rows, "claim bigint, src bigint, dst bigint")
+    for claim in (2, 3, 4):
+        (tmp_path / f"claim={claim}").mkdir()
+        (tmp_path / f"claim={claim}" / "old.csv").write_text("8,9\n")
+    before = sorted(tmp_path.rglob("*"))
     with pytest.raises(FileExistsError):
-        edge_files.write_edge_folders(edges, "claim", paths)
-    assert sorted(path.name for path in tmp_path.rglob("*")) == ["2", "old.csv"]
-    edge_files.write_edge_folders(edges, "claim", paths, overwrite=True)
-    assert rows_of(edge_files.read_edges(spark, paths[2])) == [(3, 4)]
+        edge_files.write_edge_sets(edges, "claim", str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == before
+    edge_files.write_edge_sets(edges, "claim", str(tmp_path), overwrite=True, single_file=True)
+    lines = rows_of(edge_files.read_edge_sets(spark, "claim", str(tmp_path)))
+    assert lines == [(1, "1,2"), (1, "5,6"), (2, "3,4"), (4, "8,9")]
+    assert len(list(tmp_path.glob("claim=1/part-*"))) == 1
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../up", "/root", "a*"])
