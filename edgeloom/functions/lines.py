@@ -17,18 +17,16 @@ def parse_lines(lines: DataFrame, allow_padding: bool = False) -> DataFrame:
     tabs around the two numbers.
     """
     pattern = _PADDED_LINE if allow_padding else _STRICT_LINE
-    first = "substring_index(line_text, ',', 1)"
-    second = "substring_index(substring_index(line_text, ',', 2), ',', -1)"
+    first = "try_cast(substring_index(line_text, ',', 1) AS bigint)"
+    second = "try_cast(substring_index(substring_index(line_text, ',', 2), ',', -1) AS bigint)"
+    fields = f"struct(_fits, if(_fits, {first}, NULL), if(_fits, {second}, NULL))"
     readable = "_first IS NOT NULL AND _second IS NOT NULL"
     return (
-        lines.withColumn("_digits", F.col("line_text").rlike(pattern))
+        lines.withColumn("_fits", F.col("line_text").rlike(pattern))
+        # Filters cannot be pushed through a generator, where each would parse the line anew.
+        .selectExpr("*", f"inline(array({fields})) AS (_digits, _first, _second)")
         .selectExpr(
-            "*",
-            f"if(_digits, try_cast({first} AS bigint), NULL) AS _first",
-            f"if(_digits, try_cast({second} AS bigint), NULL) AS _second",
-        )
-        .selectExpr(
-            "* EXCEPT (_digits, _first, _second)",
+            "* EXCEPT (_fits, _digits, _first, _second)",
             f"if({readable}, least(_first, _second), NULL) AS src",
             f"if({readable}, greatest(_first, _second), NULL) AS dst",
             f"""CASE WHEN {readable} THEN NULL

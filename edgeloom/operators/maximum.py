@@ -107,7 +107,8 @@ def estimate_matching_size(
     stored = snapshot(edges)
     leaves = leaf_reduction(stored, keys)
 
-    def bounds(core_matching: DataFrame) -> Snapshot:
+    def bounds(core_matching: DataFrame, ends_per_pair: int) -> Snapshot:
+        """Bounds, given the most ends that a largest matching has per pair of this one."""
         counts = tally(
             keys,
             groups,
@@ -115,18 +116,20 @@ def estimate_matching_size(
             n_leaf_pairs=leaves.matching,
             n_core_vertices=graph_vertices(leaves.core.frame, keys),
             n_core_pairs=core_matching,
+        ).selectExpr(
+            *keys,
+            "n_vertices",
+            "n_leaf_pairs + n_core_pairs AS low",
+            f"n_leaf_pairs + least(n_core_vertices, {ends_per_pair} * n_core_pairs) div 2 AS high",
         )
-        return snapshot(counts, too_wide="2 * (n_core_vertices div 2) > 3 * n_core_pairs")
+        return snapshot(counts, too_wide="2 * high > 3 * low")
 
     greedy = stored_matching(leaves.core.frame, [random_edge_order(seed)], keys)
-    counts = bounds(greedy.frame)
-    if counts.counts["too_wide"]:
-        counts = bounds(augment_matching(leaves.core.frame, greedy, seed, keys))
-    return counts.frame.selectExpr(
-        "*",
-        "double(n_leaf_pairs + n_core_pairs) AS low",
-        "double(n_leaf_pairs + least(n_core_vertices, 3 * n_core_pairs) div 2) AS high",
-    ).selectExpr(*keys, "n_vertices", "if(low = high, low, 2 * low * high / (low + high)) AS estimate")
+    bounded = bounds(greedy.frame, ends_per_pair=4)
+    if bounded.counts["too_wide"]:
+        bounded = bounds(augment_matching(leaves.core.frame, greedy, seed, keys), ends_per_pair=3)
+    harmonic_mean = "if(low = high, double(low), 2D * low * high / (low + high))"
+    return bounded.frame.selectExpr(*keys, "n_vertices", f"{harmonic_mean} AS estimate")
 
 
 def _pairs(vertices: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Drop a checkpoint's files once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every pass of a loop generates the same code, which should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_WILDCARDS = re.compile(r"[\\*?\[\]{}]")
+
+
+class Match(NamedTuple):
+    """A file or folder: the ``path`` to give a reader, and the ``uri`` that scans report."""
+
+    path: str
+    uri: str
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _open(spark, path)
     return filesystem.exists(location)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, which may hold wildcards as in Spark's readers, names anything."""
+def expand(spark: SparkSession, pattern: str) -> list[Match]:
+    """The files and folders named by a path, which may hold wildcards as in Spark's readers."""
     filesystem, location = _open(spark, pattern)
-    return bool(filesystem.globStatus(location))
+    paths = [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    return [
+        Match(_WILDCARDS.sub(r"\\\g<0>", path), _location(spark, path).toUri().toString())
+        for path in paths
+    ]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -65,6 +79,10 @@ def child(folder: str, name: str, prefix: str = "") -> str:
     return f"{folder}/{prefix}{escaped or '%'}"
 
 
+def _location(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _location(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,8 +3,10 @@ import gzip
 import pytest
 
 from edgeloom.functions.lines import parse_lines
+from edgeloom.operators.graph import simple_edges
 from edgeloom.sources import edge_files, filesystem
 from edgeloom.sources.versioned import AppendTable, KeyedTable
+from tests import models
 from tests.graphs import LARGEST_ID, SMALLEST_ID, rows_of, table
 
 # The corrupted lines are made up for the test.
@@ -45,6 +47,23 @@ def test_compressed_files_with_windows_line_ends_are_read(spark, tmp_path):
     assert rows_of(edge_files.read_edges(spark, str(tmp_path / "*.gz"))) == [(1, 2), (3, 4)]
 
 
+def test_overlapping_paths_each_get_their_own_lines(spark, tmp_path):
+    folder = tmp_path / "a b%20[c]"
+    folder.mkdir()
+    (folder / "one").write_text("1,1\n")
+    (folder / "two").write_text("2,2\n")
+    paths = [f"{tmp_path}/a*", f"{tmp_path}/*/one", f"{tmp_path}/*/*", f"file://{tmp_path}/"]
+    lines = models.grouped(rows_of(edge_files.read_lines(spark, paths).drop("split")))
+    both = [("1,1",), ("2,2",)]
+    assert lines == {0: both, 1: both[:1], 2: both, 3: both}
+
+
+def test_filters_do_not_multiply_the_parsing(spark, capsys):
+    lines = spark.range(1).selectExpr("concat(id, ',1') AS line_text")
+    simple_edges(parse_lines(lines)).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+
+
 def test_the_strict_reader_names_a_bad_line(spark, tmp_path):
     (tmp_path / "graph.csv").write_text("1,2\nsrc,dst\n")
     with pytest.raises(Exception, match=r"graph.csv is not an edge: \[src,dst\]"):
