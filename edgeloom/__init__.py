@@ -1 +1,27 @@
 """Matchings and independent sets of large undirected graphs, as Spark DataFrame jobs."""
+
+from edgeloom.jobs.compute import compute_matching
+from edgeloom.operators.graph import simple_edges
+from edgeloom.operators.matching import greedy_matching, random_matching, resolve_matching
+from edgeloom.operators.random_sets import maximal_independent_set
+from edgeloom.operators.variants import match
+from edgeloom.operators.verification import matching_quality, verify_matching
+from edgeloom.plans.snapshots import snapshot
+from edgeloom.session import build_session
+from edgeloom.sources.edge_files import read_edges, write_edges
+
+__all__ = [
+    "build_session",
+    "compute_matching",
+    "greedy_matching",
+    "match",
+    "matching_quality",
+    "maximal_independent_set",
+    "random_matching",
+    "read_edges",
+    "resolve_matching",
+    "simple_edges",
+    "snapshot",
+    "verify_matching",
+    "write_edges",
+]

@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     verify.set_defaults(run=_verify)
 
     export = commands.add_parser(
-        "export", parents=[writing], help=f"save the greedy sources' edges to <graph>{OUTPUT_SUFFIX}"
+        "export", parents=[writing], help=f"save greedy sources' edges to <graph>{OUTPUT_SUFFIX}"
     )
     export.set_defaults(run=_export)
     return parser

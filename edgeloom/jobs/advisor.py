@@ -17,7 +17,9 @@ from edgeloom.plans.concurrency import side_by_side
 from edgeloom.plans.snapshots import snapshot
 from edgeloom.sources.tables import summary_table
 
-HISTORY_SCHEMA = "graph_name string, variant string, size bigint, seconds double, out_of_memory boolean"
+HISTORY_SCHEMA = (
+    "graph_name string, variant string, size bigint, seconds double, out_of_memory boolean"
+)
 
 # Graphs count as similar if they agree in the first few of these traits; the more, the closer.
 _TRAITS = (
@@ -81,9 +83,8 @@ def choose_variants(
     """
     traits = f"array({', '.join(_TRAITS)})"
     # One row per graph and closeness, so that similar graphs meet in an equi-join.
-    cells = profiles.selectExpr("*", f"explode(sequence(0, {len(_TRAITS)})) AS closeness").selectExpr(
-        "*", f"slice({traits}, 1, closeness) AS cell"
-    )
+    levels = profiles.selectExpr("*", f"explode(sequence(0, {len(_TRAITS)})) AS closeness")
+    cells = levels.selectExpr("*", f"slice({traits}, 1, closeness) AS cell")
     measures = {
         "n_runs": "1",
         "pairs_per_vertex": "size / n_vertices",
@@ -121,15 +122,21 @@ def choose_variants(
         profiles.join(_best_option(options, size_tolerance), "graph_name", "left")
         .fillna({"variant": RANDOM_ORDER.name, "n_similar_runs": 0})
         .select(
-            "graph_name", "n_edges", "variant", "expected_size", "expected_seconds", "n_similar_runs"
+            "graph_name",
+            "n_edges",
+            "variant",
+            "expected_size",
+            "expected_seconds",
+            "n_similar_runs",
         )
     )
 
 
 def _best_option(options: DataFrame, size_tolerance: float) -> DataFrame:
+    best_size = "max(expected_size) OVER (PARTITION BY graph_name)"
     steps = (
         "closeness = max(closeness) OVER (PARTITION BY graph_name, variant)",
-        f"expected_size >= {1 - size_tolerance}D * max(expected_size) OVER (PARTITION BY graph_name)",
+        f"expected_size >= {1 - size_tolerance}D * {best_size}",
         "row_number() OVER (PARTITION BY graph_name ORDER BY expected_seconds, variant) = 1",
     )
     options = options.repartition("graph_name")

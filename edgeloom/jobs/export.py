@@ -48,7 +48,8 @@ def export_source_boundaries(
     """Save each graph's source boundary beside it. Fails before any work if an output exists."""
     require_absent(spark, map(output_path, graph_paths))
     files = EdgeFiles(spark, graph_paths)
-    sources, boundary = greedy_source_boundary(files.edges(files.readable), weights, seed, "file_id")
+    edges = files.edges(files.readable)
+    sources, boundary = greedy_source_boundary(edges, weights, seed, "file_id")
     boundary = snapshot(boundary).frame
 
     def save(path: str) -> None:

@@ -85,7 +85,9 @@ def _run_and_save(
     started = time.monotonic()
     run = run_variant(files, list(graphs.values()), variant, weights, id_order=True)
     outputs = {name: child(f"{folder}/{variant.name}", name) for name in graphs}
-    side_by_side(spark, lambda name: run.save(graphs[name], outputs[name], single_file=False), graphs)
+    side_by_side(
+        spark, lambda name: run.save(graphs[name], outputs[name], single_file=False), graphs
+    )
     seconds_per_edge = (time.monotonic() - started) / max(1, sum(files.n_edges.values()))
     return [
         _Run(

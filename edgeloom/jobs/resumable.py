@@ -51,9 +51,11 @@ class SavedSweep:
         saved = self.spark.read.parquet(f"{latest.folder}/edges")
         edges, rows_before = Snapshot(saved, saved.count()), math.inf
         for passes_done in itertools.islice(itertools.count(latest.version), max_passes):
-            n_slices = max(slice_count(edges, rows_before), 1 if passes_done else _FIRST_PASS_SLICES)
+            fewest_slices = 1 if passes_done else _FIRST_PASS_SLICES
+            n_slices = max(slice_count(edges, rows_before), fewest_slices)
             decide = self.rule.decide(edges.frame, n_slices, ())
-            with self.log.committing(passes_done + 1, _OPEN if n_slices > 1 else _FINISHED) as folder:
+            state = _OPEN if n_slices > 1 else _FINISHED
+            with self.log.committing(passes_done + 1, state) as folder:
                 decisions = table_snapshot(decide, f"{folder}/decisions")
                 if n_slices == 1:
                     return True

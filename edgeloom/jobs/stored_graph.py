@@ -11,7 +11,7 @@ from edgeloom.plans.snapshots import Snapshot, snapshot
 from edgeloom.sources.versioned import KeyedTable
 
 PAIR = ["src", "dst"]
-EDGE_STATE_SCHEMA = "src bigint, dst bigint, present boolean, changed_at timestamp, change_id bigint"
+_STATE_SCHEMA = "src bigint, dst bigint, present boolean, changed_at timestamp, change_id bigint"
 
 
 class StoredGraph:
@@ -22,7 +22,7 @@ class StoredGraph:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, EDGE_STATE_SCHEMA, PAIR)
+        self.table = KeyedTable(spark, path, _STATE_SCHEMA, PAIR)
 
     def create(self, edges: DataFrame) -> None:
         """Store simple edges as the starting graph."""

@@ -45,7 +45,8 @@ def augment_matching(
 
     Every matched vertex stays matched, and the result has at least two thirds of the largest size.
     """
-    maximal = concatenate([matching, missing_pairs(edges, matching, [random_edge_order(seed)], keys)])
+    added = missing_pairs(edges, matching, [random_edge_order(seed)], keys)
+    maximal = concatenate([matching, added])
     # The pairs that a swap makes have an end without wings, so the wings only ever shrink.
     wings = snapshot(_wings(edges, maximal, keys))
     swaps = []

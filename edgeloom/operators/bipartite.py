@@ -24,7 +24,8 @@ class BipartiteGraph:
         self.left, self.right = left, right
         edges = snapshot(rows.select(left, right).dropna().distinct()).frame
         sides = (
-            f"array(struct(false AS is_right, {left} AS id), struct(true AS is_right, {right} AS id))"
+            f"array(struct(false AS is_right, {left} AS id), "
+            f"struct(true AS is_right, {right} AS id))"
         )
         vertices = edges.selectExpr(f"inline({sides})").distinct()
         self._vertices = snapshot(ranked(vertices, ["is_right", "id"]))

@@ -109,7 +109,8 @@ def sweep_block_counts(
 ) -> DataFrame:
     """Run the greedy block matching of stored simple edges for several ``k`` at once."""
     each_k = F.explode(F.lit(sorted(set(group_counts)))).alias("k")
-    selection = select_in_blocks(edges.select(each_k, "*"), Selector.GREEDY, "k", weights, keys=["k"])
+    copies = edges.select(each_k, "*")
+    selection = select_in_blocks(copies, Selector.GREEDY, "k", weights, keys=["k"])
     matching = selection.resolve(seed=None)
     per_block = tally(
         ["k", *BLOCK],

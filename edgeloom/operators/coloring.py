@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
 from edgeloom.operators.degrees import with_degrees
@@ -47,8 +46,7 @@ def color_by_independent_sets(edges: DataFrame, seed: int = DEFAULT_SEED) -> Dat
         excluded = peel(uncolored, EXCLUSION_SWEEP)
         raises.append(excluded.frame.selectExpr("id", f"{len(raises) + 1}L AS color"))
         uncolored = snapshot(edges_within(uncolored.frame, excluded.for_join()))
-    schema = StructType.fromDDL("id bigint, color bigint")
-    rest = scan_slices(uncolored.frame, 1, ["rank"], _first_fit, schema)
+    rest = scan_slices(uncolored.frame, 1, ["rank"], _first_fit, "id bigint, color bigint")
     raises.append(rest.selectExpr("id", f"color + {len(raises)} AS color"))
     return union_all(raises).groupBy("id").agg(F.expr("cast(max(color) AS int) AS color"))
 
@@ -61,4 +59,5 @@ def _first_fit(table: pa.Table) -> pa.Table:
     for neighbors in lists_by_vertex(later, earlier, n_vertices):
         taken = {colors[neighbor] for neighbor in neighbors}
         colors.append(next(color for color in itertools.count() if color not in taken))
-    return vertex_table(table, earlier, later, n_vertices).append_column("color", [np.array(colors)])
+    vertices = vertex_table(table, earlier, later, n_vertices)
+    return vertices.append_column("color", [np.array(colors)])

@@ -93,7 +93,9 @@ def _window_links(items: DataFrame, class_links: DataFrame, window: int) -> Data
         line.where("NOT is_member")
         .join(last_seats, "dst_class")
         .where("seat < last_seat")
-        .selectExpr("*", f"explode(sequence(seat + 1, least(seat + {window}, last_seat))) AS wanted")
+        .selectExpr(
+            "*", f"explode(sequence(seat + 1, least(seat + {window}, last_seat))) AS wanted"
+        )
         .join(lookup(seats.selectExpr("seat AS wanted", "id AS dst")), "wanted")
         .selectExpr(
             "id AS src",
@@ -106,7 +108,9 @@ def _window_links(items: DataFrame, class_links: DataFrame, window: int) -> Data
 
 def _first_exhausted_turn(offered: DataFrame, matching: Snapshot) -> str | None:
     """SQL for the earliest turn at which an item is still unmatched at the end of a window."""
-    matched_at = matching.frame.selectExpr("explode(array(src, dst)) AS item", f"{_TURN} AS matched")
+    matched_at = matching.frame.selectExpr(
+        "explode(array(src, dst)) AS item", f"{_TURN} AS matched"
+    )
     turn = (
         offered.where("ends_window")
         .selectExpr("src AS item", f"{_TURN} AS turn")

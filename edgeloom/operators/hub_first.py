@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import adjacency, edge_triplets, graph_vertices
-from edgeloom.plans.ordering import numbered, ranked, running_totals
+from edgeloom.plans.ordering import ranked, running_totals
 from edgeloom.plans.peeling import PeelingRule, peel
 from edgeloom.plans.settings import SLICE_MAX_ROWS
-from edgeloom.plans.slices import lists_by_vertex, number_vertices, scan_slices, take_rows
-from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
+from edgeloom.plans.slices import lists_by_vertex, number_vertices, scan_slices
+from edgeloom.plans.snapshots import lookup, snapshot
 from edgeloom.plans.sweeps import FREE, USED, WAITING, starting_states
 from edgeloom.plans.tallies import tally
 
+# One row per removed vertex: the hub that took it, and that hub's degree at the time.
+_STAR_SCHEMA = "id bigint, hub bigint, degree bigint"
+
 
 def max_degree_independent_set(edges: DataFrame, include_isolated: bool = False) -> DataFrame:
     """The vertices taken from simple edges, ties to the smallest id, with their ``degree`` then.
@@ -37,98 +40,101 @@ def max_degree_independent_set(edges: DataFrame, include_isolated: bool = False)
     them with degree 0 and makes the set maximal.
     """
     stored = snapshot(edges)
-    spokes = peel(stored, _TAKE_HUBS)
+    removed = peel(stored, _TAKE_HUBS)
+    hubs = removed.frame.where("id = hub").select("id", "degree")
     if not include_isolated:
-        return _hubs(spokes)
-    gone = lookup(spokes.ids(_TAKE_HUBS.uses).frame.distinct())
-    isolated = graph_vertices(stored.frame).join(gone, "id", "left_anti")
-    return _hubs(spokes).unionByName(isolated.selectExpr("id", "0L AS degree"))
+        return hubs
+    isolated = graph_vertices(stored.frame).join(removed.for_join(), "id", "left_anti")
+    return hubs.unionByName(isolated.selectExpr("id", "0L AS degree"))
 
 
 def hub_first_trace(edges: DataFrame) -> DataFrame:
     """How the graph shrinks when one hub is taken per ``round``; round 0 is the input."""
     stored = snapshot(edges)
-    spokes = peel(stored, _TAKE_HUBS)
-    turns = numbered(_hubs(spokes), [F.desc("degree"), "id"], "round").frame.select("id", "round")
-    removals = snapshot(
-        spokes.frame.join(lookup(turns), "id")
-        .selectExpr("explode(array(id, neighbor)) AS id", "round")
-        .distinct()
-    ).frame
-    edge_removals = (
-        edge_triplets(stored.frame, removals, {"round": None})
-        .selectExpr("least(src_round, dst_round) AS round")
-        .where("round IS NOT NULL")
+    # Taken one at a time, hubs come by descending degree and then by id. Null sorts before them.
+    turn_type = "struct<lateness bigint, hub bigint>"
+    start = f"cast(NULL AS {turn_type}) AS turn"
+    removed = peel(stored, _TAKE_HUBS).frame.selectExpr(
+        "id", f"cast(struct(-degree, hub) AS {turn_type}) AS turn"
     )
-    losses = tally(
-        ["round"],
-        groups=edges.sparkSession.range(1).toDF("round"),
-        n_at_start=graph_vertices(stored.frame).selectExpr("0L AS round"),
-        n_removed=removals,
-        n_edges_lost=edge_removals,
+    lost_edges = (
+        edge_triplets(stored.frame, removed, {"turn": None})
+        .selectExpr("least(src_turn, dst_turn) AS turn")
+        .where("turn IS NOT NULL")
     )
-    totals = {"n_vertices_left": "n_at_start - n_removed", "n_edges_gone": "n_edges_lost"}
-    return running_totals(losses, ["round"], totals).frame.selectExpr(
-        "round", "n_removed", "n_vertices_left", f"{stored.rows} - n_edges_gone AS n_edges_left"
+    per_turn = tally(
+        ["turn"],
+        groups=edges.sparkSession.range(1).selectExpr(start),
+        n_at_start=graph_vertices(stored.frame).selectExpr(start),
+        n_removed=removed,
+        n_lost=lost_edges,
+    )
+    totals = {
+        "round": "int(turn IS NOT NULL)",
+        "n_vertices_left": "n_at_start - n_removed",
+        "n_gone": "n_lost",
+    }
+    return running_totals(per_turn, ["turn"], totals).frame.selectExpr(
+        "round", "n_removed", "n_vertices_left", f"{stored.rows} - n_gone AS n_edges_left"
     )
 
 
-def _hubs(spokes: Snapshot) -> DataFrame:
-    return spokes.frame.groupBy("id").agg(F.expr("count(1) AS degree"))
-
-
-def _spokes_of_safe_hubs(edges: DataFrame, n_slices: int, keys: Sequence[str]) -> DataFrame:
-    """The ``id`` and ``neighbor`` of each edge that a hub still has when it is taken."""
+def _safe_stars(edges: DataFrame, n_slices: int, _keys: Sequence[str]) -> DataFrame:
+    scan = functools.partial(_take_hubs, alone=n_slices == 1)
     if n_slices == 1:
-        scan = functools.partial(_take_hubs, alone=True)
-        return scan_slices(adjacency(edges), 1, ["id"], scan)
-    vertices = snapshot(ranked(vertex_degrees(edges), [F.desc("degree"), "id"]))
+        return scan_slices(adjacency(edges), 1, ["id"], scan, _STAR_SCHEMA)
+    fits = f"degree <= {SLICE_MAX_ROWS.get(edges.sparkSession)}"
+    by_degree = ranked(vertex_degrees(edges), [F.desc("degree"), "id"])
+    vertices = snapshot(by_degree, giants=f"NOT {fits}")
     spokes = adjacency(edges).join(vertices.for_join(), "id")
-    homes = snapshot(
+    homes = (
         spokes.selectExpr("neighbor AS id", "degree", "rank")
         .unionByName(vertices.frame)
         .groupBy("id")
         .agg(F.expr("min(rank) AS rank"), F.expr("max(degree) AS degree"))
-    ).frame
-    fits = f"degree <= {SLICE_MAX_ROWS.get(edges.sparkSession)}"
+    )
     marked = spokes.unionByName(homes.selectExpr("*", "id AS neighbor")).where(fits).drop("degree")
-    sliced = scan_slices(marked, n_slices, ["rank"], functools.partial(_take_hubs, alone=False))
+    stars = scan_slices(marked, n_slices, ["rank"], scan, _STAR_SCHEMA)
+    if not vertices.counts["giants"]:
+        return stars
     # A hub too large for a slice is safe if it is the best vertex around each of its neighbours.
+    around_giants = snapshot(homes.where(f"NOT {fits}")).frame
     safe_giants = (
-        homes.where(f"NOT {fits}")
-        .groupBy("rank", "degree")
-        .agg(F.expr("count(1) AS n_at_home"))
-        .where("n_at_home = degree + 1")
+        around_giants.groupBy("rank")
+        .count()
+        .join(vertices.frame, "rank")
+        .where("count = degree + 1")
+        .selectExpr("rank", "id AS hub")
     )
-    giant_spokes = spokes.join(lookup(safe_giants.select("rank")), "rank", "left_semi")
-    return sliced.unionByName(giant_spokes.drop("degree")).select("id", "neighbor")
+    return stars.unionByName(around_giants.join(lookup(safe_giants), "rank").drop("rank"))
 
 
 def _take_hubs(table: pa.Table, alone: bool) -> pa.Table:
-    owners, neighbors, n_vertices = number_vertices(table, ("id", "neighbor"))
-    state = starting_states(owners, neighbors, n_vertices, alone)
-    rows = np.flatnonzero(owners != neighbors)
-    spokes = lists_by_vertex(owners[rows], rows, n_vertices)
-    ids, neighbors = table["id"].to_numpy(), neighbors.tolist()
-    queue = sorted((-len(own), int(ids[own[0]]), hub) for hub, own in enumerate(spokes) if own)
+    owners, others, n_vertices = number_vertices(table, ("id", "neighbor"))
+    state = starting_states(owners, others, n_vertices, alone)
+    neighbors = lists_by_vertex(owners[owners != others], others[owners != others], n_vertices)
+    ids = np.empty(n_vertices, np.int64)
+    ids[owners], ids[others] = table["id"].to_numpy(), table["neighbor"].to_numpy()
+    queue = sorted((-len(own), int(ids[hub]), hub) for hub, own in enumerate(neighbors) if own)
     # A vertex that falls behind the slice's last one may be overtaken from a later slice.
     last = queue[-1]
-    taken = []
+    taken_by, degrees = np.full(n_vertices, -1), np.zeros(n_vertices, np.int64)
     while queue and (alone or queue[0] <= last):
         negated_degree, hub_id, hub = heapq.heappop(queue)
         if state[hub] == USED:
             continue
-        spokes[hub] = [row for row in spokes[hub] if state[neighbors[row]] != USED]
-        if len(spokes[hub]) == -negated_degree:
-            star = [hub, *(neighbors[row] for row in spokes[hub])]
+        around = neighbors[hub] = [other for other in neighbors[hub] if state[other] != USED]
+        if len(around) == -negated_degree:
+            star = [hub, *around]
             is_safe = all(state[vertex] == FREE for vertex in star)
             for vertex in star:
                 state[vertex] = USED if is_safe else WAITING
             if is_safe:
-                taken += spokes[hub]
-        elif spokes[hub]:
-            heapq.heappush(queue, (-len(spokes[hub]), hub_id, hub))
-    return take_rows(table, taken)
+                taken_by[star], degrees[hub] = hub, len(around)
+        elif around:
+            heapq.heappush(queue, (-len(around), hub_id, hub))
+    hubs = taken_by[taken_by >= 0]
+    return pa.table({"id": ids[taken_by >= 0], "hub": ids[hubs], "degree": degrees[hubs]})
 
 
-_TAKE_HUBS = PeelingRule(_spokes_of_safe_hubs, uses=("id", "neighbor"))
+_TAKE_HUBS = PeelingRule(_safe_stars, uses=("id",))

@@ -1,4 +1,4 @@
-"""Maximal matchings. Each is the greedy matching of some edge order, so at least half the largest."""
+"""Maximal matchings: greedy in some edge order, and so at least half the largest size."""
 
 from __future__ import annotations
 
@@ -32,7 +32,9 @@ def random_edge_order(seed: int = DEFAULT_SEED) -> Column:
     return F.expr(random_long(seed, "edge", "src", "dst"))
 
 
-def ranked_candidates(edges: DataFrame, order_by: Order = (), keys: Sequence[str] = ()) -> DataFrame:
+def ranked_candidates(
+    edges: DataFrame, order_by: Order = (), keys: Sequence[str] = ()
+) -> DataFrame:
     """The loop-free edges, ranked by ``order_by`` and then by their ends."""
     return ranked(edges.where("src != dst"), [*keys, *order_by, "src", "dst"])
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from edgeloom.functions.draws import DEFAULT_SEED
 from edgeloom.operators.alternating_paths import augment_along_paths
 from edgeloom.operators.augmentation import augment_matching
-from edgeloom.operators.components import connected_components
+from edgeloom.operators.components import component_sizes, connected_components
 from edgeloom.operators.degrees import vertex_degrees
-from edgeloom.operators.graph import adjacency, graph_vertices
+from edgeloom.operators.graph import graph_vertices
 from edgeloom.operators.leaves import leaf_reduction
 from edgeloom.operators.matching import (
     low_degree_first_matching,
@@ -28,7 +28,7 @@ from edgeloom.operators.matching import (
     stored_matching,
 )
 from edgeloom.operators.small_components import ODD, UNREACHED, match_components
-from edgeloom.plans.joins import join_on_end
+from edgeloom.plans.joins import edges_avoiding, join_on_end
 from edgeloom.plans.settings import SLICE_MAX_ROWS
 from edgeloom.plans.slices import slice_count
 from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
@@ -58,7 +58,7 @@ def near_maximum_matching(
     """A maximal matching of simple edges with at least ``share`` of the largest possible size.
 
     Only components too large for a slice can fall short of their optimum. Their search stops once
-    the share is proven by counting vertices; if it runs out of paths first, a warning is logged.
+    an upper bound proves the share; if it runs out of paths before that, a warning is logged.
     """
     leaves = leaf_reduction(edges)
     core = _split_core(leaves.core)
@@ -66,12 +66,21 @@ def near_maximum_matching(
     if core.large is None:
         return exact
     n_exact = exact.count()
-    enough = math.ceil(share * (n_exact + core.large_bound)) - n_exact
+
+    def enough(large_bound: int) -> int:
+        return math.ceil(share * (n_exact + large_bound)) - n_exact
+
+    needed = enough(core.large_bound)
     start = low_degree_first_matching(core.large)
-    grown = snapshot(_pairs(augment_along_paths(core.large, start, enough, _ODD_CYCLE_RETRIES, seed)))
-    if grown.rows < enough:
-        proven = (n_exact + grown.rows) / (n_exact + core.large_bound)
-        log.warning("No augmenting path was left to find, but only a share of %.4f is proven", proven)
+    vertices = augment_along_paths(core.large, start, needed, seed=seed)
+    grown = snapshot(_pairs(vertices))
+    if grown.rows < needed:
+        needed = min(needed, enough(_barrier_bound(core.large, vertices.where(f"role = {ODD}"))))
+    if grown.rows < needed:
+        retried = augment_along_paths(core.large, grown.frame, needed, _ODD_CYCLE_RETRIES, seed + 1)
+        grown = snapshot(_pairs(retried))
+    if grown.rows < needed:
+        log.warning("No path is left, but a proof needs %d more pairs", needed - grown.rows)
     return exact.unionByName(grown.frame)
 
 
@@ -136,10 +145,18 @@ def _pairs(vertices: DataFrame) -> DataFrame:
     return vertices.where("id < mate").selectExpr("id AS src", "mate AS dst")
 
 
+def _barrier_bound(edges: DataFrame, barrier: DataFrame) -> int:
+    """An upper bound: each pair uses a barrier vertex, or lies in a component of the rest."""
+    barrier = snapshot(barrier.select("id"))
+    rest = component_sizes(edges_avoiding(edges, barrier.for_join()))
+    return barrier.rows + rest.selectExpr("coalesce(sum(n_vertices div 2), 0)").first()[0]
+
+
 def _split_core(core: Snapshot) -> _SplitCore:
     n_slices = slice_count(core)
     if n_slices == 1:
-        return _SplitCore(snapshot(match_components(core.frame.selectExpr("*", "0 AS component"), 1)).frame)
+        together = core.frame.selectExpr("*", "0 AS component")
+        return _SplitCore(snapshot(match_components(together, 1)).frame)
     labels = connected_components(core).drop("side")
     large_components = snapshot(
         labels.join(vertex_degrees(core.frame), "id")

@@ -110,4 +110,5 @@ def remove_vertices(edges: DataFrame, sets: VertexSets) -> Subgraph:
 def residual_graph(edges: DataFrame, sets: VertexSets) -> DataFrame:
     """Per set, the edges left once the members and all their neighbours are gone."""
     covered = lookup(closed_neighborhood(edges, sets).drop("is_member"))
-    return edges_avoiding(sets.give_each(edges), covered, sets.keys).select(*sets.keys, "src", "dst")
+    still_open = edges_avoiding(sets.give_each(edges), covered, sets.keys)
+    return still_open.select(*sets.keys, "src", "dst")

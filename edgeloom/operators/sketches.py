@@ -26,10 +26,11 @@ def approx_graph_size(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     def sketch(value: str) -> str:
         return f"hll_sketch_agg({value}, {_HLL_LOG_BUCKETS})"
 
+    either_end = f"hll_union({sketch('src')}, {sketch('dst')})"
     pair = "if(src < dst, xxhash64(src, dst), NULL)"
     return edges.groupBy(*keys).agg(
         F.expr("count(src) AS n_rows"),
-        F.expr(f"hll_sketch_estimate(hll_union({sketch('src')}, {sketch('dst')})) AS approx_vertices"),
+        F.expr(f"hll_sketch_estimate({either_end}) AS approx_vertices"),
         F.expr(f"hll_sketch_estimate({sketch(pair)}) AS approx_edges"),
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from edgeloom.plans.slices import lists_by_vertex, number_vertices, scan_slices, vertex_table
 
@@ -17,7 +16,7 @@ _NOBODY = -1
 
 def match_components(edges: DataFrame, n_slices: int) -> DataFrame:
     """The ``id``, ``mate`` and ``role`` of each end of simple edges that carry a ``component``."""
-    schema = StructType.fromDDL("id bigint, mate bigint, role bigint")
+    schema = "id bigint, mate bigint, role bigint"
     return scan_slices(edges, n_slices, ["component"], match_slice, schema, then_by=["src", "dst"])
 
 

@@ -46,7 +46,7 @@ def scan_slices(
     n_slices: int,
     cut_by: Sequence[str],
     scan: Callable[[pa.Table], pa.Table],
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Cut ``rows`` into ranges of ``cut_by`` and apply ``scan`` to each, sorted.

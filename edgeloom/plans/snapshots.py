@@ -86,7 +86,7 @@ def concatenate(parts: Sequence[Snapshot]) -> Snapshot:
 
 def _counted(frame: DataFrame, conditions: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     counter = Observation()
-    counts = (F.expr(f"count_if({condition}) AS `{name}`") for name, condition in conditions.items())
+    counts = (F.expr(f"count_if({sql}) AS `{name}`") for name, sql in conditions.items())
     return frame.observe(counter, F.expr("count(1) AS rows"), *counts), counter
 
 

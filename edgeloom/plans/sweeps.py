@@ -95,7 +95,8 @@ def _excluded_vertices(edges: DataFrame, n_slices: int, keys: Sequence[str]) ->
         return accepted.selectExpr(*keys, "dst AS id")
     # A selected hub also rules out the neighbours that lie beyond its home slice.
     selected = lookup(accepted.select(*keys, "src").distinct())
-    return edges.join(selected, [*keys, "src"], "left_semi").selectExpr(*keys, "dst AS id").distinct()
+    ruled_out = edges.join(selected, [*keys, "src"], "left_semi")
+    return ruled_out.selectExpr(*keys, "dst AS id").distinct()
 
 
 # Takes ranked, loop-free edges and decides on the matched ones.

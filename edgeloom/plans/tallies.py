@@ -16,7 +16,7 @@ def tally(keys: Sequence[str], groups: DataFrame | None = None, **tables: DataFr
     One shuffle of partial counts replaces a chain of outer joins. Keys found in ``groups`` get a
     row even if no table holds them. Without keys the result is one row.
     """
-    labelled = [table.selectExpr(*keys, f"{n} AS _table") for n, table in enumerate(tables.values())]
+    labelled = [rows.selectExpr(*keys, f"{n} AS _table") for n, rows in enumerate(tables.values())]
     if groups is not None:
         labelled.append(groups.selectExpr(*keys, "-1 AS _table"))
     counts = (F.expr(f"count_if(_table = {n}) AS {name}") for n, name in enumerate(tables))

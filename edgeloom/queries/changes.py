@@ -41,7 +41,8 @@ def update_matching_after_changes(
     table = matching_table(spark, f"{output_dir or new_folder(spark, 'update')}/matching")
     if not table.exists():
         table.create(sound_pairs(edges, *earliest_claims(spark, data_dir, 1)).frame)
-    return update_matching(table, snapshot(apply_changes(edges, change_feed(spark, data_dir))).frame)
+    changed = snapshot(apply_changes(edges, change_feed(spark, data_dir)))
+    return update_matching(table, changed.frame)
 
 
 UPDATE_MATCHING_SQL = f"""{VIEWS_SQL},

@@ -48,7 +48,8 @@ DUPLICATE_EDGES_SQL = f"{_VIOLATIONS_SQL} FROM duplicates"
 
 def foreign_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claimed pairs that are not in the graph."""
-    return verification.foreign_edges(friend_rows(spark, data_dir), claims(spark, data_dir), [_CLAIM])
+    edges = friend_rows(spark, data_dir)
+    return verification.foreign_edges(edges, claims(spark, data_dir), [_CLAIM])
 
 
 FOREIGN_EDGES_SQL = f"{_VIOLATIONS_SQL} FROM strangers"
@@ -116,7 +117,7 @@ GROUP BY ALL"""
 
 
 def augmentable_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim's sound pairs that could be swapped for two, proving that it is not the largest."""
+    """Each claim's sound pairs that could be swapped for two, so that it is not the largest."""
     edges = stored_friend_graph(spark, data_dir)
     sound = reports.sound_pairs(edges, claims(spark, data_dir), [_CLAIM])
     return augmentation.augmentable_edges(edges, sound, [_CLAIM])
@@ -161,7 +162,7 @@ def augmented_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_two_matchings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound pairs of the two earliest claims, combined into a matching no smaller than either."""
+    """The sound pairs of the two earliest claims, as one matching no smaller than either."""
     edges = stored_friend_graph(spark, data_dir)
     first, second = (
         reports.sound_pairs(edges, claim, [_CLAIM]).frame.select("src", "dst", _CLAIM)

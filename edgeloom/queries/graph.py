@@ -128,7 +128,7 @@ FROM edges LEFT JOIN vertex_attrs ON id = src"""
 
 
 def aggregate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each vertex hears from its marked neighbours: how many, the lowest, and if any is lighter."""
+    """Each vertex's marked neighbours: how many, the lowest id, and whether any is lighter."""
 
     def message(sender: str, receiver: str):
         content = f"struct({sender} AS sender, {sender}_weight < {receiver}_weight AS is_lighter)"

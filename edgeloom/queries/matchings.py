@@ -246,7 +246,8 @@ SELECT follower_id, channel_id FROM kept"""
 def maximum_bipartite_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """A largest pairing of followers and channels, with a cover that proves it largest."""
     vertices = _follower_graph(spark, data_dir).maximum_matching()
-    return vertices.selectExpr("if(is_right, 'channel', 'follower') AS side", "id", "mate", "in_cover")
+    side = "if(is_right, 'channel', 'follower') AS side"
+    return vertices.selectExpr(side, "id", "mate", "in_cover")
 
 
 def copurchase_part_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

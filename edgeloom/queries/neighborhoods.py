@@ -28,7 +28,8 @@ FROM ends SEMI JOIN (FROM end_counts ORDER BY degree DESC, id LIMIT 1) USING (id
 
 def edges_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per set, the edges whose smaller end is a member."""
-    return neighborhoods.edges_from_sources(friend_rows(spark, data_dir), vertex_sets(spark, data_dir))
+    edges = friend_rows(spark, data_dir)
+    return neighborhoods.edges_from_sources(edges, vertex_sets(spark, data_dir))
 
 
 EDGES_FROM_SOURCES_SQL = f"{VIEWS_SQL} SELECT set_id, src, dst FROM edges JOIN members ON id = src"

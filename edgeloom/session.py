@@ -18,6 +18,12 @@ RECOMMENDED_SETTINGS = {
     # Every pass of a loop generates the same code, which should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Rows are a few integers wide, so the row limit suffices and measuring each row is wasted.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Streams remember every change, however old, so their state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -57,7 +57,7 @@ class BlockActivity(StreamJob):
             .agg(
                 F.expr("count_if(present) AS n_added"),
                 F.expr("count_if(NOT present) AS n_removed"),
-                F.expr("count_if(unix_micros(arrived_at) - unix_micros(changed_at) > 3600e6) AS n_late"),
+                F.expr("count_if(arrived_at > changed_at + INTERVAL 1 HOUR) AS n_late"),
             )
             .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
         )

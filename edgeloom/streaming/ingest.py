@@ -14,7 +14,7 @@ _EDGE = ["graph_name", "src", "dst"]
 
 
 def read_edge_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``graph_name`` and ``line_text`` of files in ``delivery=<n>/name=<URL-encoded graph>``."""
+    """The ``graph_name`` and ``line_text`` of files in ``delivery=<n>/name=<URL-encoded>``."""
     files = spark.readStream.schema("value string, delivery bigint, name string").text(inbox)
     return files.selectExpr("url_decode(name) AS graph_name", "value AS line_text")
 

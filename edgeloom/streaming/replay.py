@@ -46,7 +46,7 @@ def replay_lines(
 
 
 def _deliver(job: StreamJob, open_stream: Callable[[str], DataFrame]) -> DataFrame:
-    """Move one delivery at a time to the inbox. The job stops after each and resumes for the next."""
+    """Move one delivery at a time to the inbox. The job stops after each, and then resumes."""
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
     filesystem.make_folder(job.spark, inbox)
     names = filesystem.list_names(job.spark, waiting)

@@ -127,7 +127,8 @@ def largest_matching_size(edges):
         index = {vertex: n for n, vertex in enumerate(component)}
         matrix = np.zeros((len(index), len(index)), np.int64)
         for a in component:
-            matrix[index[a], [index[b] for b in around[a]]] = rng.integers(_PRIME, size=len(around[a]))
+            columns = [index[b] for b in around[a]]
+            matrix[index[a], columns] = rng.integers(_PRIME, size=len(columns))
         size += _rank((matrix - matrix.T) % _PRIME) // 2
     return size
 
@@ -226,5 +227,5 @@ def assert_near_expectation(count, expected):
 def area_under_curve(scores, labels):
     scores, labels = np.array(scores, float), np.array(labels, bool)
     negatives = np.sort(scores[~labels])
-    below, not_above = (np.searchsorted(negatives, scores[labels], side) for side in ("left", "right"))
+    below, not_above = (negatives.searchsorted(scores[labels], side) for side in ("left", "right"))
     return (below + not_above).mean() / 2 / len(negatives)

@@ -342,7 +342,8 @@ def _can_judge(labels):
 @law_of(estimates.learn_unmatched_vertices)
 def unmatched_model(rows, data):
     matched = models.ends(set(models.simple(data.first_claim)) & set(data.edges))
-    assert [row[:3] for row in rows] == [(v, v not in matched, v % 5 == 0) for v in sorted(data.neighbors)]
+    expected = sorted((vertex, vertex not in matched, vertex % 5 == 0) for vertex in data.neighbors)
+    assert [row[:3] for row in rows] == expected
     assert all(0 <= row[3] <= 1 for row in rows)
     held_out = [row for row in rows if row[2]]
     labels, risks = [row[1] for row in held_out], np.array([row[3] for row in held_out])

@@ -32,9 +32,11 @@ def test_weights_change_with_the_seed_and_not_with_the_partitioning(spark):
 
 def test_components_and_sides_span_many_slices(spark, slices_of):
     ids = graphs.scattered_ids(1500, 1)
-    edges = [*graphs.path(ids[:900]), *graphs.cycle(ids[900:1200]), *graphs.star(ids[-1], ids[1200:-1])]
+    edges = graphs.path(ids[:900]) + graphs.cycle(ids[900:1200])
+    edges += graphs.star(ids[-1], ids[1200:-1])
     slices_of(250)
-    labels = {row[0]: row[1:] for row in rows_of(connected_components(snapshot(table(spark, edges))))}
+    found = connected_components(snapshot(table(spark, edges)))
+    labels = {row[0]: row[1:] for row in rows_of(found)}
     for part in models.components(edges):
         (label,) = {labels[vertex][0] for vertex in part}
         assert label in part
@@ -42,8 +44,7 @@ def test_components_and_sides_span_many_slices(spark, slices_of):
 
 
 def test_long_cycles_are_told_apart_by_parity(spark, slices_of):
-    ids = [4 * (vertex // 4) for vertex in range(0, 4 * 401, 4)]
-    ids = [ids[n * 173 % 401] for n in range(401)]
+    ids = [4 * (n * 173 % 401) for n in range(401)]
     slices_of(150)
     edges = table(spark, [*graphs.cycle(ids[:200]), *graphs.cycle(ids[200:]), (1, 2)])
     assert rows_of(blocks.block_bipartiteness(edges)) == [(0, 0, 2, 1, False), (1, 2, 1, 0, True)]

@@ -45,7 +45,8 @@ def test_a_random_set_is_maximal_repeatable_and_traced(spark, rule):
         assert counts == (step, n_selected, len(left), sum(left.issuperset(e) for e in edges))
     assert result.trace[-1].n_vertices_left == 0
     scrambled = simple_edges(table(spark, graphs.soiled(edges, 2)).repartition(3))
-    assert rows_of(random_sets.maximal_independent_set(scrambled, extra, rule=rule).vertices) == rows
+    again = random_sets.maximal_independent_set(scrambled, extra, rule=rule)
+    assert rows_of(again.vertices) == rows
 
 
 def test_a_hub_waits_for_better_vertices_two_hops_away(spark, slices_of):
@@ -76,6 +77,7 @@ def test_colours_are_the_same_however_many_are_peeled_one_by_one(spark, slices_o
 
 
 def test_a_single_set_is_verified_and_repaired(spark):
-    edges, members = table(spark, graphs.path(range(6))), VertexSets(id_table(spark, [1, 2, 9, None]))
+    edges = table(spark, graphs.path(range(6)))
+    members = VertexSets(id_table(spark, [1, 2, 9, None]))
     assert rows_of(verify_independent_sets(edges, members)) == [(3, 1, 1, 2, False, False)]
     assert rows_of(repair_independent_sets(edges, members)) == [(1, False), (3, True), (5, True)]

@@ -105,7 +105,8 @@ def test_a_matching_stopped_after_every_pass_equals_an_unbroken_one(spark, slice
 
 
 def test_an_unfinished_set_is_not_published(spark, tmp_path):
-    weights, output = table(spark, [(9, 0.5), (0, 0.5)], "id bigint, weight double"), tmp_path / "set"
+    weights = table(spark, [(9, 0.5), (0, 0.5)], "id bigint, weight double")
+    output = tmp_path / "set"
     job = (table(spark, graphs.path(range(5))), weights, str(tmp_path / "progress"), str(output))
     assert not resumable.resumable_independent_set(*job, max_passes=1) and not output.exists()
     assert resumable.resumable_independent_set(*job)
@@ -128,7 +129,8 @@ def test_merging_is_idempotent_and_ignores_stale_changes(spark, tmp_path):
 def test_updating_a_matching_twice_changes_it_once(spark, tmp_path):
     stored, edges = matching_table(spark, str(tmp_path)), table(spark, [(0, 1), (1, 2), (3, 4)])
     stored.create(table(spark, [(1, 2), (3, 9)]))
-    assert rows_of(update_matching(stored, edges)) == [(1, 2, "kept"), (3, 4, "added"), (3, 9, "dropped")]
+    changes = rows_of(update_matching(stored, edges))
+    assert changes == [(1, 2, "kept"), (3, 4, "added"), (3, 9, "dropped")]
     assert rows_of(update_matching(stored, edges)) == [(1, 2, "kept"), (3, 4, "kept")]
     assert (rows_of(stored.read()), stored.log.next_version()) == ([(1, 2), (3, 4)], 2)
 

@@ -1,3 +1,4 @@
+import collections
 import random
 
 import pytest
@@ -48,11 +49,15 @@ def test_loops_and_repeats_are_never_matched(spark):
 
 @pytest.mark.parametrize(
     ("weights", "expected"),
-    [([(0, 0.1), (1, 0.2), (2, 0.3)], [(0, 1), (2, 3)]), ([(0, 0.5), (1, None), (2, 0.5)], [(1, 2)])],
+    [
+        ([(0, 0.1), (1, 0.2), (2, 0.3)], [(0, 1), (2, 3)]),
+        ([(0, 0.5), (1, None), (2, 0.5)], [(1, 2)]),
+    ],
 )
 def test_the_lightest_source_chooses_first(spark, weights, expected):
     edges = table(spark, graphs.path(range(4)))
-    assert rows_of(matching.greedy_matching(edges, table(spark, weights, WEIGHT_SCHEMA))) == expected
+    found = matching.greedy_matching(edges, table(spark, weights, WEIGHT_SCHEMA))
+    assert rows_of(found) == expected
 
 
 def test_a_random_matching_depends_on_its_seed_and_on_nothing_else(spark, slices_of):
@@ -116,12 +121,12 @@ def test_merging_keeps_the_better_half_of_each_piece(spark, slices_of):
 def test_windows_over_large_baskets_give_the_exact_pairing(spark, window):
     rng, items = random.Random(5), graphs.scattered_ids(30, 5)
     baskets = [rng.sample(items, size) for size in [22, 9, 8, *[2, 3] * 4]]
-    shared = models.grouped((pair, n) for n, own in enumerate(baskets) for pair in graphs.clique(own))
-    expected = models.greedy_matching(shared, lambda pair: -len(shared[pair]))
+    shared = collections.Counter(pair for own in baskets for pair in graphs.clique(own))
+    expected = models.greedy_matching(shared, lambda pair: -shared[pair])
     rows = [(n, item) for n, own in enumerate(baskets) for item in [*own, own[0], None]]
     contents = table(spark, rows, "basket bigint, id bigint")
     found = pair_by_cooccurrence(contents, max_listed_basket=3, window=window)
-    assert rows_of(found) == [(*pair, len(shared[pair])) for pair in expected]
+    assert rows_of(found) == [(*pair, shared[pair]) for pair in expected]
 
 
 def test_a_huge_basket_is_paired_without_listing_its_pairs(spark):

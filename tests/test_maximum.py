@@ -75,6 +75,13 @@ def test_a_core_larger_than_a_slice_reaches_the_share(spark, slices_of):
     assert len(pairs) >= 0.97 * models.largest_matching_size(edges)
 
 
+def test_a_lopsided_core_is_proven_by_its_barrier(spark, slices_of, caplog):
+    edges = [*graphs.clique(range(3)), *((hub, fan) for hub in range(3) for fan in range(10, 60))]
+    slices_of(100)
+    assert maximum.near_maximum_matching(snapshot(table(spark, edges))).count() == 3
+    assert "a proof needs" not in caplog.text
+
+
 def trap_for_greedy(size):
     """A clique whose members all need to be matched outside it, in a graph without leaves."""
     outside = [(inner % size, size + n) for n in range(size) for inner in (n, n + 1)]
@@ -82,7 +89,8 @@ def trap_for_greedy(size):
 
 
 def test_the_size_estimate_holds_where_greedy_finds_half(spark):
-    [(n_vertices, estimate)] = rows_of(maximum.estimate_matching_size(table(spark, trap_for_greedy(120))))
+    edges = table(spark, trap_for_greedy(120))
+    [(n_vertices, estimate)] = rows_of(maximum.estimate_matching_size(edges))
     assert n_vertices == 240 and 0.8 * 120 <= estimate <= 120
 
 
