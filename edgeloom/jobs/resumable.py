@@ -18,7 +18,7 @@ from edgeloom.operators.matching import ranked_candidates
 from edgeloom.plans.ordering import Order
 from edgeloom.plans.peeling import PeelingRule
 from edgeloom.plans.slices import slice_count
-from edgeloom.plans.snapshots import Snapshot, table_snapshot
+from edgeloom.plans.snapshots import Snapshot, saved_snapshot
 from edgeloom.plans.sweeps import EXCLUSION_SWEEP, MATCHING_SWEEP
 from edgeloom.sources.edge_files import write_edges
 from edgeloom.sources.versioned import CommitLog
@@ -56,11 +56,11 @@ class SavedSweep:
             decide = self.rule.decide(edges.frame, n_slices, ())
             state = _OPEN if n_slices > 1 else _FINISHED
             with self.log.committing(passes_done + 1, state) as folder:
-                decisions = table_snapshot(decide, f"{folder}/decisions")
+                decisions = saved_snapshot(decide, f"{folder}/decisions")
                 if n_slices == 1:
                     return True
                 still_open = self.rule.still_open(edges.frame, decisions, ())
-                rows_before, edges = edges.rows, table_snapshot(still_open, f"{folder}/edges")
+                rows_before, edges = edges.rows, saved_snapshot(still_open, f"{folder}/edges")
         return False
 
     def saved_input(self, name: str) -> DataFrame:

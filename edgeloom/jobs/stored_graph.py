@@ -65,8 +65,8 @@ def update_matching(table: KeyedTable, edges: DataFrame) -> DataFrame:
 
     Returns each pair with the ``status`` kept, dropped or added. New pairs are taken in id order.
     """
-    old = snapshot(flag_edges(table.read(), edges, "is_edge"), kept="is_edge")
-    kept = Snapshot(old.frame.where("is_edge"), old.counts["kept"])
+    old = snapshot(flag_edges(table.read(), edges, "is_edge"), n_kept="count_if(is_edge)")
+    kept = Snapshot(old.frame.where("is_edge"), old.measures["n_kept"])
     added = missing_pairs(edges.select(PAIR), kept)
     if added.rows or kept.rows < old.rows:
         table.merge(table.log.next_version(), added.frame, old.frame.where("NOT is_edge"))

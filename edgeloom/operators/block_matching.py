@@ -13,19 +13,14 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.draws import DEFAULT_SEED
+from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
 from edgeloom.operators.blocks import BLOCK, DEFAULT_GROUPS, edge_blocks
 from edgeloom.operators.graph import graph_vertices, with_source_weight
 from edgeloom.operators.independent_sets import random_order_independent_set
-from edgeloom.operators.matching import (
-    greedy_matching,
-    random_edge_order,
-    stored_matching,
-    with_mates,
-)
+from edgeloom.operators.matching import greedy_matching, stored_matching, with_mates
 from edgeloom.operators.neighborhoods import Subgraph, VertexSets, boundary_edges
 from edgeloom.plans.joins import edges_avoiding, join_on_end
-from edgeloom.plans.snapshots import Snapshot, snapshot
+from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 from edgeloom.plans.tallies import tally
 
 
@@ -42,6 +37,7 @@ class BlockSelection:
     """Blocked ``edges``, each block's ``selected`` vertices, and the ``candidates`` they source."""
 
     keys: tuple[str, ...]
+    k: int | str
     edges: DataFrame
     selected: DataFrame
     candidates: DataFrame
@@ -51,9 +47,13 @@ class BlockSelection:
 
         The result is maximal among the candidates, so in the graph only if all were selected.
         """
-        within_block = [] if seed is None else [random_edge_order(seed)]
         candidates = self.candidates.select(*self.keys, *BLOCK, "src", "dst")
-        return stored_matching(candidates, [*BLOCK, *within_block], self.keys)
+        if seed is None:
+            return stored_matching(candidates, BLOCK, self.keys)
+        # One number that holds both the block and the draw sorts much faster than three columns.
+        draw = random_fraction(seed, "edge", "src", "dst")
+        turns = candidates.selectExpr("*", f"2D * {self.k} * block_lo + block_hi + {draw} AS turn")
+        return stored_matching(turns, ["turn", *BLOCK], self.keys, drop=["turn"])
 
     def funnel(self, matching: DataFrame) -> DataFrame:
         """Per block, how many rows each stage holds."""
@@ -92,16 +92,16 @@ def select_in_blocks(
     group = [*keys, *BLOCK]
     match Selector(selector):
         case Selector.ALL:
-            return BlockSelection(tuple(keys), blocked, graph_vertices(blocked, group), blocked)
+            return BlockSelection(tuple(keys), k, blocked, graph_vertices(blocked, group), blocked)
         case Selector.GREEDY:
             weighted = with_source_weight(blocked, weights, seed, redraw_per=BLOCK)
-            picks = stored_matching(weighted, ["src_weight"], group)
+            picks = stored_matching(weighted, ["src_weight"], group, drop=["src_weight"])
             sources = picks.frame.selectExpr(*group, "src AS id", "dst AS pick")
             selected = Snapshot(sources, picks.rows)
         case Selector.INDEPENDENT_SET:
             selected = snapshot(random_order_independent_set(blocked, seed, group, BLOCK))
-    candidates = join_on_end(blocked, selected.for_join(), "src", "inner", group)
-    return BlockSelection(tuple(keys), blocked, selected.frame, candidates)
+    candidates = table_snapshot(join_on_end(blocked, selected.for_join(), "src", "inner", group))
+    return BlockSelection(tuple(keys), k, blocked, selected.frame, candidates.frame)
 
 
 def sweep_block_counts(

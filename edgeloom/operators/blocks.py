@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import edge_triplets
-from edgeloom.plans.snapshots import snapshot
+from edgeloom.plans.snapshots import table_snapshot
 
 BLOCK = ("block_lo", "block_hi")
 DEFAULT_GROUPS = 4
@@ -39,7 +39,7 @@ def block_sizes(edges: DataFrame, k: int = DEFAULT_GROUPS) -> DataFrame:
 
 def block_bipartiteness(edges: DataFrame, k: int = DEFAULT_GROUPS) -> DataFrame:
     """Per block of simple edges: its components, and how many of them hold an odd cycle."""
-    blocked = snapshot(edge_blocks(edges, k))
+    blocked = table_snapshot(edge_blocks(edges, k))
     labels = connected_components(blocked, BLOCK)
     # Between two different groups, the groups themselves are the sides.
     one_group = "block_lo = block_hi"

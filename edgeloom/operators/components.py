@@ -23,7 +23,7 @@ from edgeloom.plans.slices import (
     slice_count,
     vertex_table,
 )
-from edgeloom.plans.snapshots import Snapshot, snapshot
+from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 
 
 def connected_components(edges: Snapshot, keys: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +38,9 @@ def connected_components(edges: Snapshot, keys: Sequence[str] = ()) -> DataFrame
     levels: list[Snapshot] = []
     while links.rows or not levels:
         n_slices = slice_count(links)
-        local = snapshot(scan_slices(links.frame, n_slices, [*keys, "src", "dst"], scan, schema))
+        local = snapshot(
+            scan_slices(links.frame, n_slices, [*keys, "src", "dst"], scan, schema, sort_by=["src"])
+        )
         if n_slices == 1:
             levels.append(local)
             break
@@ -59,7 +61,7 @@ def connected_components(edges: Snapshot, keys: Sequence[str] = ()) -> DataFrame
 
 def component_sizes(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per component of simple edges, named by its smallest id: ``n_vertices`` and ``n_edges``."""
-    stored = snapshot(edges)
+    stored = table_snapshot(edges)
     return (
         connected_components(stored, keys)
         .join(vertex_degrees(stored.frame, keys), [*keys, "id"])

@@ -25,7 +25,7 @@ from edgeloom.plans.ordering import ranked, running_totals
 from edgeloom.plans.peeling import PeelingRule, peel
 from edgeloom.plans.settings import SLICE_MAX_ROWS
 from edgeloom.plans.slices import lists_by_vertex, number_vertices, scan_slices
-from edgeloom.plans.snapshots import lookup, snapshot
+from edgeloom.plans.snapshots import lookup, snapshot, table_snapshot
 from edgeloom.plans.sweeps import FREE, USED, WAITING, starting_states
 from edgeloom.plans.tallies import tally
 
@@ -39,7 +39,7 @@ def max_degree_independent_set(edges: DataFrame, include_isolated: bool = False)
     Vertices that lose all their edges are left out unless ``include_isolated`` is set, which adds
     them with degree 0 and makes the set maximal.
     """
-    stored = snapshot(edges)
+    stored = table_snapshot(edges)
     removed = peel(stored, _TAKE_HUBS)
     hubs = removed.frame.where("id = hub").select("id", "degree")
     if not include_isolated:
@@ -50,7 +50,7 @@ def max_degree_independent_set(edges: DataFrame, include_isolated: bool = False)
 
 def hub_first_trace(edges: DataFrame) -> DataFrame:
     """How the graph shrinks when one hub is taken per ``round``; round 0 is the input."""
-    stored = snapshot(edges)
+    stored = table_snapshot(edges)
     # Taken one at a time, hubs come by descending degree and then by id. Null sorts before them.
     turn_type = "struct<lateness bigint, hub bigint>"
     start = f"cast(NULL AS {turn_type}) AS turn"
@@ -85,7 +85,7 @@ def _safe_stars(edges: DataFrame, n_slices: int, _keys: Sequence[str]) -> DataFr
         return scan_slices(adjacency(edges), 1, ["id"], scan, _STAR_SCHEMA)
     fits = f"degree <= {SLICE_MAX_ROWS.get(edges.sparkSession)}"
     by_degree = ranked(vertex_degrees(edges), [F.desc("degree"), "id"])
-    vertices = snapshot(by_degree, giants=f"NOT {fits}")
+    vertices = snapshot(by_degree, n_giants=f"count_if(NOT {fits})")
     spokes = adjacency(edges).join(vertices.for_join(), "id")
     homes = (
         spokes.selectExpr("neighbor AS id", "degree", "rank")
@@ -95,7 +95,7 @@ def _safe_stars(edges: DataFrame, n_slices: int, _keys: Sequence[str]) -> DataFr
     )
     marked = spokes.unionByName(homes.selectExpr("*", "id AS neighbor")).where(fits).drop("degree")
     stars = scan_slices(marked, n_slices, ["rank"], scan, _STAR_SCHEMA)
-    if not vertices.counts["giants"]:
+    if not vertices.measures["n_giants"]:
         return stars
     # A hub too large for a slice is safe if it is the best vertex around each of its neighbours.
     around_giants = snapshot(homes.where(f"NOT {fits}")).frame

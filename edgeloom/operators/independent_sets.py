@@ -10,9 +10,8 @@ from edgeloom.functions.draws import DEFAULT_SEED, random_long
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import edge_triplets, graph_vertices
 from edgeloom.plans.ordering import ranked
-from edgeloom.plans.peeling import peel
 from edgeloom.plans.snapshots import Snapshot, snapshot
-from edgeloom.plans.sweeps import EXCLUSION_SWEEP
+from edgeloom.plans.sweeps import EXCLUSION_SWEEP, sweep
 
 # Gives the SQL for the priority of an edge's end, "src" or "dst". Lower values go first.
 Priority = Callable[[str], str]
@@ -36,12 +35,12 @@ def ranked_conflicts(edges: DataFrame, priority: Priority, keys: Sequence[str] =
         f"if({first} <= {second}, src, dst) AS src",
         f"if({first} <= {second}, dst, src) AS dst",
     )
-    return ranked(directed, [*keys, "priority", "src", "dst"]).drop("priority")
+    return ranked(directed, ["priority", "src", "dst"]).drop("priority")
 
 
 def excluded_vertices(edges: DataFrame, priority: Priority, keys: Sequence[str] = ()) -> Snapshot:
     """The vertices that find a neighbour already selected when their turn comes."""
-    return peel(snapshot(ranked_conflicts(edges, priority, keys)), EXCLUSION_SWEEP, keys)
+    return sweep(ranked_conflicts(edges, priority, keys), EXCLUSION_SWEEP, keys)
 
 
 def ordered_independent_set(

@@ -85,10 +85,10 @@ def _fit_probability(examples: DataFrame, features: Sequence[str], label: str) -
         )
         .selectExpr("center", "posexplode(counts) AS (label, weight)")
         .where("weight > 0"),
-        positive="label = 1",
+        n_positive="count_if(label = 1)",
     )
-    if cells.counts["positive"] in (0, cells.rows):
-        return F.lit(cells.counts["positive"] / cells.rows if cells.rows else 0.5)
+    if cells.measures["n_positive"] in (0, cells.rows):
+        return F.lit(cells.measures["n_positive"] / cells.rows if cells.rows else 0.5)
     model = LogisticRegression(weightCol="weight", tol=1e-5, regParam=1e-4).fit(
         cells.frame.withColumn("features", array_to_vector(F.col("center")))
     )

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.draws import DEFAULT_SEED, random_long
+from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
 from edgeloom.operators.degrees import with_degrees
 from edgeloom.operators.graph import (
     adjacency,
@@ -18,9 +18,8 @@ from edgeloom.operators.graph import (
     with_source_weight,
 )
 from edgeloom.plans.ordering import Order, ranked
-from edgeloom.plans.peeling import peel
-from edgeloom.plans.snapshots import Snapshot, snapshot
-from edgeloom.plans.sweeps import MATCHING_SWEEP
+from edgeloom.plans.snapshots import Snapshot
+from edgeloom.plans.sweeps import MATCHING_SWEEP, sweep
 
 
 class CoarseGraph(NamedTuple):
@@ -29,19 +28,19 @@ class CoarseGraph(NamedTuple):
 
 
 def random_edge_order(seed: int = DEFAULT_SEED) -> Column:
-    return F.expr(random_long(seed, "edge", "src", "dst"))
+    return F.expr(random_fraction(seed, "edge", "src", "dst"))
 
 
-def ranked_candidates(
-    edges: DataFrame, order_by: Order = (), keys: Sequence[str] = ()
-) -> DataFrame:
+def ranked_candidates(edges: DataFrame, order_by: Order = ()) -> DataFrame:
     """The loop-free edges, ranked by ``order_by`` and then by their ends."""
-    return ranked(edges.where("src != dst"), [*keys, *order_by, "src", "dst"])
+    return ranked(edges.where("src != dst"), [*order_by, "src", "dst"])
 
 
-def stored_matching(edges: DataFrame, order_by: Order = (), keys: Sequence[str] = ()) -> Snapshot:
-    """``resolve_matching`` with its size, for callers that go on to join against the result."""
-    return peel(snapshot(ranked_candidates(edges, order_by, keys)), MATCHING_SWEEP, keys)
+def stored_matching(
+    edges: DataFrame, order_by: Order = (), keys: Sequence[str] = (), drop: Sequence[str] = ()
+) -> Snapshot:
+    """``resolve_matching`` with its size. The columns in ``drop`` serve only to sort by."""
+    return sweep(ranked_candidates(edges, order_by).drop(*drop), MATCHING_SWEEP, keys)
 
 
 def resolve_matching(edges: DataFrame, order_by: Order = (), keys: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +67,7 @@ def greedy_matching(
 ) -> DataFrame:
     """Match canonical edges by ascending weight of ``src``; random weights unless given."""
     weighted = with_source_weight(edges, weights, seed)
-    return resolve_matching(weighted, ["src_weight"], keys).drop("src_weight")
+    return stored_matching(weighted, ["src_weight"], keys, drop=["src_weight"]).frame
 
 
 def random_matching(
@@ -81,7 +80,8 @@ def random_matching(
 def low_degree_first_matching(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Match stored simple edges, serving the vertices with the fewest choices first."""
     order = [F.expr("least(src_degree, dst_degree)"), F.expr("greatest(src_degree, dst_degree)")]
-    return resolve_matching(with_degrees(edges, keys), order, keys).select(edges.columns)
+    sized = with_degrees(edges, keys)
+    return stored_matching(sized, order, keys, drop=["src_degree", "dst_degree"]).frame
 
 
 def with_mates(edges: DataFrame, matching: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

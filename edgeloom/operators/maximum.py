@@ -31,7 +31,7 @@ from edgeloom.operators.small_components import ODD, UNREACHED, match_components
 from edgeloom.plans.joins import edges_avoiding, join_on_end
 from edgeloom.plans.settings import SLICE_MAX_ROWS
 from edgeloom.plans.slices import slice_count
-from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
+from edgeloom.plans.snapshots import Snapshot, lookup, snapshot, table_snapshot
 from edgeloom.plans.tallies import tally
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def maximum_two_sided_matching(edges: DataFrame, seed: int = DEFAULT_SEED) -> Ce
 
     The ``cover`` touches every edge and has one vertex per pair, so no matching is larger.
     """
-    leaves = leaf_reduction(snapshot(edges))
+    leaves = leaf_reduction(table_snapshot(edges))
     core = _split_core(leaves.core)
     vertices = core.solved
     if core.large is not None:
@@ -113,7 +113,7 @@ def estimate_matching_size(
     The true size is held between bounds that differ by a factor of 3/2 at most, so their harmonic
     mean is within a fifth of it. ``groups`` lists keys that get a row even without edges.
     """
-    stored = snapshot(edges)
+    stored = table_snapshot(edges)
     leaves = leaf_reduction(stored, keys)
 
     def bounds(core_matching: DataFrame, ends_per_pair: int) -> Snapshot:
@@ -131,11 +131,11 @@ def estimate_matching_size(
             "n_leaf_pairs + n_core_pairs AS low",
             f"n_leaf_pairs + least(n_core_vertices, {ends_per_pair} * n_core_pairs) div 2 AS high",
         )
-        return snapshot(counts, too_wide="2 * high > 3 * low")
+        return snapshot(counts, n_too_wide="count_if(2 * high > 3 * low)")
 
     greedy = stored_matching(leaves.core.frame, [random_edge_order(seed)], keys)
     bounded = bounds(greedy.frame, ends_per_pair=4)
-    if bounded.counts["too_wide"]:
+    if bounded.measures["n_too_wide"]:
         bounded = bounds(augment_matching(leaves.core.frame, greedy, seed, keys), ends_per_pair=3)
     harmonic_mean = "if(low = high, double(low), 2D * low * high / (low + high))"
     return bounded.frame.selectExpr(*keys, "n_vertices", f"{harmonic_mean} AS estimate")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.draws import DEFAULT_SEED, random_fraction, random_long
 from edgeloom.operators.graph import adjacency, edge_ends
 from edgeloom.plans.joins import edges_within, join_on_end
-from edgeloom.plans.snapshots import Snapshot, snapshot, union_all
+from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot, union_all
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ def maximal_independent_set(
     ``vertices`` adds ids that need not be on the simple ``edges``. Returns every vertex with
     whether it was ``selected`` and the ``round`` that removed it, and the counts per round.
     """
-    open_edges = snapshot(edges)
+    open_edges = table_snapshot(edges)
     ids = edge_ends(open_edges.frame)
     left = snapshot((ids if vertices is None else ids.union(vertices.select("id"))).distinct())
     trace = [RoundCounts(0, 0, left.rows, open_edges.rows)]
@@ -116,11 +116,12 @@ def maximal_independent_set(
     while open_edges.rows:
         round_number = len(trace)
         selected = snapshot(rule(left.frame, open_edges.frame, seed, round_number))
-        fates = snapshot(_fates(left.frame, open_edges.frame, selected), left="selected IS NULL")
+        fates = snapshot(_fates(left.frame, open_edges.frame, selected), n_gone="count(selected)")
         removed.append(
             fates.frame.where("selected IS NOT NULL").selectExpr("*", f"{round_number} AS round")
         )
-        left = Snapshot(fates.frame.where("selected IS NULL").select("id"), fates.counts["left"])
+        n_left = fates.rows - fates.measures["n_gone"]
+        left = Snapshot(fates.frame.where("selected IS NULL").select("id"), n_left)
         open_edges = snapshot(edges_within(open_edges.frame, left.for_join()))
         trace.append(RoundCounts(round_number, selected.rows, left.rows, open_edges.rows))
         log.info("%s", trace[-1])

@@ -17,7 +17,7 @@ _NOBODY = -1
 def match_components(edges: DataFrame, n_slices: int) -> DataFrame:
     """The ``id``, ``mate`` and ``role`` of each end of simple edges that carry a ``component``."""
     schema = "id bigint, mate bigint, role bigint"
-    return scan_slices(edges, n_slices, ["component"], match_slice, schema, then_by=["src", "dst"])
+    return scan_slices(edges, n_slices, ["component"], match_slice, schema, sort_by=["src", "dst"])
 
 
 def match_slice(table: pa.Table) -> pa.Table:

@@ -17,7 +17,8 @@ def join_on_end(
     edges: DataFrame, vertices: DataFrame, end: str, how: str = "inner", keys: Sequence[str] = ()
 ) -> DataFrame:
     """Join the ``id`` of ``vertices`` to the column ``end``, within equal ``keys``."""
-    return edges.join(vertices.withColumnRenamed("id", end), [*keys, end], how)
+    # The id leads the join key because a sort compares its first column fastest.
+    return edges.join(vertices.withColumnRenamed("id", end), [end, *keys], how)
 
 
 def edges_avoiding(edges: DataFrame, vertices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,28 @@ def ranked(rows: DataFrame, order: Order) -> DataFrame:
     return rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS rank")
 
 
+class Backlog:
+    """Stored ranked rows, handed out in order, in ``count`` stretches of roughly equal size."""
+
+    def __init__(self, ordered: Snapshot, last_rank: int, count: int):
+        self._rows = ordered.frame
+        self._rows_per_stretch = ordered.rows // count
+        # The sort made its ranges about equally long, so ranks can be cut without counting rows.
+        n_ranges = (last_rank >> _ROW_BITS) + 1
+        places = (divmod(stretch * n_ranges, count) for stretch in range(count + 1))
+        step = self._rows_per_stretch // n_ranges
+        self._cuts = [(whole << _ROW_BITS) + rest * step for whole, rest in places]
+
+    def __bool__(self) -> bool:
+        return len(self._cuts) > 1
+
+    def take(self, rows_wanted: int = 0) -> DataFrame:
+        """The next stretch, or as many as it takes to make up about ``rows_wanted``."""
+        count = min(max(1, math.ceil(rows_wanted / self._rows_per_stretch)), len(self._cuts) - 1)
+        start, self._cuts = self._cuts[0], self._cuts[count:]
+        return self._rows.where(f"rank >= {start} AND rank < {self._cuts[0]}")
+
+
 def numbered(rows: DataFrame, order: Order, name: str) -> Snapshot:
     """Add a column that counts from 1, without gaps, along ``order``."""
     ordered = snapshot(ranked(rows, order))

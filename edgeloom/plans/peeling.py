@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from edgeloom.plans.joins import edges_avoiding
+from edgeloom.plans.ordering import Backlog
 from edgeloom.plans.slices import slice_count
-from edgeloom.plans.snapshots import Snapshot, concatenate, snapshot
+from edgeloom.plans.snapshots import Snapshot, concatenate, snapshot, table_snapshot
 
 log = logging.getLogger(__name__)
 
+_ADMITTED_PER_DECISION = 4
+
 
 @dataclass(frozen=True)
 class PeelingRule:
@@ -31,16 +35,30 @@ class PeelingRule:
         return edges_avoiding(edges, decisions.ids(self.uses, keys).for_join(), keys)
 
 
-def peel(edges: Snapshot, rule: PeelingRule, keys: Sequence[str] = ()) -> Snapshot:
-    """Apply ``rule`` until nothing is left to decide, and return all its decisions."""
+def peel(
+    edges: Snapshot, rule: PeelingRule, keys: Sequence[str] = (), backlog: Backlog | None = None
+) -> Snapshot:
+    """Apply ``rule`` until nothing is left to decide, and return all its decisions.
+
+    ``backlog`` holds further edges, on which no decision about earlier ones depends. Some join the
+    open edges after each pass: enough to be worth their join against all decisions so far.
+    """
     passes: list[Snapshot] = []
-    n_slices = slice_count(edges)
-    while edges.rows or not passes:
+    # Start from a view, since the caller's files are not this loop's to release.
+    edges, n_slices = Snapshot(edges.frame, edges.rows), slice_count(edges)
+    while edges.rows or backlog or not passes:
         decisions = snapshot(rule.decide(edges.frame, n_slices, keys))
         passes.append(decisions)
         log.info("%d open edges in %d slices: %d decisions", edges.rows, n_slices, decisions.rows)
-        if n_slices == 1 or not decisions.rows:
+        if not backlog and (n_slices == 1 or not decisions.rows):
             break
-        rows_before, edges = edges.rows, snapshot(rule.still_open(edges.frame, decisions, keys))
+        still_open, rows_before = rule.still_open(edges.frame, decisions, keys), edges.rows
+        if backlog:
+            decided, rows_before = concatenate(passes), math.inf
+            admitted = backlog.take(_ADMITTED_PER_DECISION * decided.rows)
+            still_open = still_open.unionByName(rule.still_open(admitted, decided, keys))
+        superseded, edges = edges, table_snapshot(still_open)
+        superseded.release()
         n_slices = slice_count(edges, rows_before)
+    edges.release()
     return concatenate(passes)

@@ -47,11 +47,12 @@ def scan_slices(
     cut_by: Sequence[str],
     scan: Callable[[pa.Table], pa.Table],
     schema: StructType | str | None = None,
-    then_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Cut ``rows`` into ranges of ``cut_by`` and apply ``scan`` to each, sorted.
 
-    Rows that are equal in ``cut_by`` share a slice. ``schema`` defaults to that of ``rows``.
+    Rows that are equal in ``cut_by`` share a slice. ``schema`` defaults to that of ``rows``, and
+    ``sort_by`` to ``cut_by``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def scan_slices(
         if batches:
             yield from scan(pa.Table.from_batches(batches).combine_chunks()).to_batches()
 
-    slices = rows.repartitionByRange(n_slices, *cut_by).sortWithinPartitions(*cut_by, *then_by)
+    slices = rows.repartitionByRange(n_slices, *cut_by).sortWithinPartitions(*(sort_by or cut_by))
     return slices.mapInArrow(run, schema or rows.schema)
 
 
@@ -76,9 +77,11 @@ def number_vertices(
     Equal ids are different vertices where their ``keys`` differ.
     """
     numbers = _dense(pa.array(np.concatenate([table[end].to_numpy() for end in ends])))
+    groups = np.zeros(len(table), np.int64)
     for key in keys:
-        group = np.tile(_dense(table[key].combine_chunks()), 2)
-        numbers = _dense(pa.array(group * len(numbers) + numbers))
+        groups = _dense(pa.array(groups * len(table) + _dense(table[key].combine_chunks())))
+    if groups.any():
+        numbers = _dense(pa.array(np.tile(groups, 2) * len(numbers) + numbers))
     return numbers[: len(table)], numbers[len(table) :], int(numbers.max()) + 1
 
 

@@ -6,28 +6,29 @@ while they are written, so loops get their stop test, and joins their size check
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS
-from edgeloom.plans.workspace import shared_folder
+from edgeloom.plans.workspace import ScratchFolder, shared_folder
 
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_CORES_PER_TASK = 16
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Snapshot:
     """Stored rows, or a cheap view of them, with an upper bound on their number."""
 
     frame: DataFrame
     rows: int
-    counts: Mapping[str, int] = field(default_factory=dict)
+    measures: Mapping[str, int] = dataclasses.field(default_factory=dict)
+    scratch: ScratchFolder | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -37,10 +38,14 @@ class Snapshot:
         """The rows as the lookup side of a join.
 
         They are broadcast if they are few. Otherwise they enter the join through a plain shuffle,
-        the plan shape in which adaptive execution splits the partitions that hubs overload.
+        the plan shape in which adaptive execution splits the partitions that hubs overload. If
+        each partition's share is few, it is hashed, which saves sorting the other side.
         """
-        if self.rows <= BROADCAST_MAX_ROWS.get(self.spark):
+        limit = BROADCAST_MAX_ROWS.get(self.spark)
+        if self.rows <= limit:
             return F.broadcast(self.frame)
+        if self.rows <= limit * int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            return self.frame.hint("shuffle_hash")
         return self.frame
 
     def ids(self, columns: Sequence[str] = ("src", "dst"), keys: Sequence[str] = ()) -> Snapshot:
@@ -48,27 +53,37 @@ class Snapshot:
         ids = self.frame.selectExpr(*keys, f"explode(array({', '.join(columns)})) AS id")
         return Snapshot(ids, self.rows * len(columns))
 
+    def release(self) -> None:
+        """Free the files of a table snapshot that nothing will read again."""
+        if self.scratch:
+            self.scratch.remove()
 
-def snapshot(frame: DataFrame, **conditions: str) -> Snapshot:
-    """Compute ``frame`` into a reliable checkpoint.
 
-    The rows that meet each of the named SQL ``conditions`` are counted as well.
-    """
+def snapshot(frame: DataFrame, **measures: str) -> Snapshot:
+    """Compute ``frame`` into a reliable checkpoint, along with the SQL aggregates ``measures``."""
     shared_folder(frame.sparkSession)
-    observed, counter = _counted(frame, conditions)
+    observed, observation = _measured(frame, measures)
     stored = observed.checkpoint()
-    return _sized(stored, counter.get)
+    return _sized(stored, observation.get)
 
 
-def table_snapshot(frame: DataFrame, path: str) -> Snapshot:
-    """Compute ``frame`` into a new Parquet table at ``path``.
+def table_snapshot(frame: DataFrame, **measures: str) -> Snapshot:
+    """``snapshot`` as a Parquet table, which lasts until it is released or the application ends.
 
-    Unlike a checkpoint, the table can be opened by another application, and it does not inherit
-    the size estimate of its plan, which repeated self-joins inflate without bound.
+    A table costs more to set up than a checkpoint and much less to scan, which suits edges. Nor
+    does it inherit the size estimate of its plan, which repeated self-joins inflate without bound.
     """
-    observed, counter = _counted(frame, {})
-    observed.write.parquet(path)
-    return _sized(frame.sparkSession.read.schema(frame.schema).parquet(path), counter.get)
+    scratch = ScratchFolder(frame.sparkSession)
+    stored = saved_snapshot(frame, f"{scratch.path}/rows", **measures)
+    return dataclasses.replace(stored, scratch=scratch)
+
+
+def saved_snapshot(frame: DataFrame, path: str, **measures: str) -> Snapshot:
+    """``snapshot`` as a new Parquet table at ``path``, where it stays."""
+    observed, observation = _measured(frame, measures)
+    # Ids seldom repeat within a page, so trying a dictionary only slows the write down.
+    observed.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return _sized(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get)
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -84,14 +99,14 @@ def concatenate(parts: Sequence[Snapshot]) -> Snapshot:
     return Snapshot(union_all(part.frame for part in parts), sum(part.rows for part in parts))
 
 
-def _counted(frame: DataFrame, conditions: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    counter = Observation()
-    counts = (F.expr(f"count_if({sql}) AS `{name}`") for name, sql in conditions.items())
-    return frame.observe(counter, F.expr("count(1) AS rows"), *counts), counter
+def _measured(frame: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = (F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(1)", **measures}.items())
+    return frame.observe(observation, *named), observation
 
 
-def _sized(stored: DataFrame, counts: Mapping[str, int]) -> Snapshot:
+def _sized(stored: DataFrame, measures: Mapping[str, int]) -> Snapshot:
     """Let the number of tasks shrink with the data, short of one task opening every file."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(counts["rows"] / _MIN_ROWS_PER_TASK, cores / _MAX_CORES_PER_TASK))
-    return Snapshot(stored.coalesce(tasks), counts["rows"], counts)
+    rows, cores = measures["n_rows"], stored.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(rows / _MIN_ROWS_PER_TASK, cores / _MAX_CORES_PER_TASK))
+    return Snapshot(stored.coalesce(tasks), rows, measures)

@@ -20,23 +20,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.peeling import PeelingRule
-from edgeloom.plans.slices import number_vertices, scan_slices, take_rows
-from edgeloom.plans.snapshots import lookup
+from edgeloom.plans.ordering import Backlog
+from edgeloom.plans.peeling import PeelingRule, peel
+from edgeloom.plans.settings import SLICE_MIN_ROWS
+from edgeloom.plans.slices import number_vertices, scan_slices
+from edgeloom.plans.snapshots import Snapshot, lookup, table_snapshot
 
 FREE, WAITING, USED = range(3)
 
-Sweep = Callable[[list[int], list[int], list[int]], list[int]]
+_MAX_STRETCHES = 8
+_ROWS_PER_STEP = 4096
 
+Step = Callable[[list[int], list[int], bytearray], list[int]]
 
-def starting_states(src: np.ndarray, dst: np.ndarray, n_vertices: int, alone: bool) -> list[int]:
+
+def sweep(ranked_edges: DataFrame, rule: PeelingRule, keys: Sequence[str] = ()) -> Snapshot:
+    """Store ranked edges and return the decisions of one of the two sweeps below.
+
+    A large input is admitted one stretch of the order per pass. Most edges of a later stretch have
+    lost an end by then, and are dropped by a join without ever being sliced.
+    """
+    edges = table_snapshot(ranked_edges, last_rank="max(rank)")
+    full_load = edges.spark.sparkContext.defaultParallelism * SLICE_MIN_ROWS.get(edges.spark)
+    count = min(_MAX_STRETCHES, edges.rows // full_load)
+    if count > 1:
+        backlog = Backlog(edges, edges.measures["last_rank"], count)
+        first = backlog.take()
+        decisions = peel(Snapshot(first, first.count()), rule, keys, backlog)
+    else:
+        decisions = peel(edges, rule, keys)
+    edges.release()
+    return decisions
+
+
+def starting_states(src: np.ndarray, dst: np.ndarray, n_vertices: int, alone: bool) -> bytearray:
     """A vertex starts free if the slice is the only one, or holds its home mark: a loop row."""
-    states = np.full(n_vertices, FREE if alone else WAITING)
+    states = np.full(n_vertices, FREE if alone else WAITING, np.uint8)
     states[src[src == dst]] = FREE
-    return states.tolist()
+    return bytearray(states)
 
 
-def _match_ends(src: list[int], dst: list[int], state: list[int]) -> list[int]:
+def _match_ends(src: list[int], dst: list[int], state: bytearray) -> list[int]:
     """Positions of the edges that find both ends free, and use both."""
     accepted = []
     for position, (a, b) in enumerate(zip(src, dst)):
@@ -50,7 +74,7 @@ def _match_ends(src: list[int], dst: list[int], state: list[int]) -> list[int]:
     return accepted
 
 
-def _exclude_later_end(src: list[int], dst: list[int], state: list[int]) -> list[int]:
+def _exclude_later_end(src: list[int], dst: list[int], state: bytearray) -> list[int]:
     """Positions of the edges whose earlier end is free, and so rules out the later end."""
     accepted = []
     for position, (earlier, later) in enumerate(zip(src, dst)):
@@ -64,14 +88,20 @@ def _exclude_later_end(src: list[int], dst: list[int], state: list[int]) -> list
     return accepted
 
 
-def _sweep_slice(table: pa.Table, sweep: Sweep, keys: Sequence[str], alone: bool) -> pa.Table:
+def _sweep_slice(table: pa.Table, step: Step, keys: Sequence[str], alone: bool) -> pa.Table:
     src, dst, n_vertices = number_vertices(table, ("src", "dst"), keys)
-    edges = np.flatnonzero(src != dst)
-    states = starting_states(src, dst, n_vertices, alone)
-    return take_rows(table, edges[sweep(src[edges].tolist(), dst[edges].tolist(), states)])
+    state = starting_states(src, dst, n_vertices, alone)
+    current = np.frombuffer(state, np.uint8)
+    accepted = []
+    for rows in np.array_split(np.flatnonzero(src != dst), len(table) // _ROWS_PER_STEP + 1):
+        # Only an edge with a free end and no used one can change anything.
+        first, second = current[src[rows]], current[dst[rows]]
+        rows = rows[(np.minimum(first, second) == FREE) & (np.maximum(first, second) != USED)]
+        accepted.append(rows[step(src[rows].tolist(), dst[rows].tolist(), state)])
+    return table.take(np.concatenate(accepted))
 
 
-def _accepted(edges: DataFrame, n_slices: int, keys: Sequence[str], sweep: Sweep) -> DataFrame:
+def _accepted(edges: DataFrame, n_slices: int, keys: Sequence[str], step: Step) -> DataFrame:
     if n_slices > 1:
         # A home mark has the rank of the vertex's first edge, so it lands in that edge's slice.
         home_marks = (
@@ -81,8 +111,8 @@ def _accepted(edges: DataFrame, n_slices: int, keys: Sequence[str], sweep: Sweep
             .selectExpr(*keys, "id AS src", "id AS dst", "rank")
         )
         edges = edges.unionByName(home_marks, allowMissingColumns=True)
-    scan = functools.partial(_sweep_slice, sweep=sweep, keys=keys, alone=n_slices == 1)
-    return scan_slices(edges, n_slices, ["rank"], scan)
+    scan = functools.partial(_sweep_slice, step=step, keys=keys, alone=n_slices == 1)
+    return scan_slices(edges, n_slices, [*keys, "rank"], scan, sort_by=["rank"])
 
 
 def _matched_edges(edges: DataFrame, n_slices: int, keys: Sequence[str]) -> DataFrame:

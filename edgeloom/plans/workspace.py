@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from edgeloom.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
@@ -40,3 +42,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     log.info("Files of %s go to %s", label, folder)
     return folder
+
+
+class ScratchFolder:
+    """A new folder for intermediate data, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        self._filesystem, self._location = locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import canonical_edges, simple_edges
 from edgeloom.operators.neighborhoods import VertexSets
-from edgeloom.plans.snapshots import snapshot
+from edgeloom.plans.snapshots import table_snapshot
 from edgeloom.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def friend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_friend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """``friend_graph``, computed once for operators that read it in several steps."""
-    return snapshot(friend_graph(spark, data_dir)).frame
+    return table_snapshot(friend_graph(spark, data_dir)).frame
 
 
 def vertex_attrs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from edgeloom.operators.bipartite import BipartiteGraph
 from edgeloom.operators.blocks import BLOCK
 from edgeloom.operators.cooccurrence import pair_by_cooccurrence
 from edgeloom.operators.degrees import vertex_degrees
-from edgeloom.plans.snapshots import snapshot
+from edgeloom.plans.snapshots import table_snapshot
 from edgeloom.plans.workspace import new_folder
 from edgeloom.queries.inputs import (
     VIEWS_SQL,
@@ -208,7 +208,7 @@ def leaf_reduction(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The edges of the core are written to the table ``core_edges``.
     """
-    edges = snapshot(friend_graph(spark, data_dir))
+    edges = table_snapshot(friend_graph(spark, data_dir))
     pairs, core = leaves.leaf_reduction(edges)
     core.frame.write.parquet(f"{output_dir or new_folder(spark, 'leaf-reduction')}/core_edges")
     return (
@@ -220,7 +220,7 @@ def leaf_reduction(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def near_maximum_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with its mate in a matching of at least 97% of the largest size."""
-    edges = snapshot(friend_graph(spark, data_dir))
+    edges = table_snapshot(friend_graph(spark, data_dir))
     return matching.with_mates(edges.frame, maximum.near_maximum_matching(edges))
 
 

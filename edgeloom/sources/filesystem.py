@@ -19,13 +19,13 @@ class Match(NamedTuple):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def expand(spark: SparkSession, pattern: str) -> list[Match]:
     """The files and folders named by a path, which may hold wildcards as in Spark's readers."""
-    filesystem, location = _open(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     paths = [status.getPath().toString() for status in filesystem.globStatus(location) or []]
     return [
         Match(_WILDCARDS.sub(r"\\\g<0>", path), _location(spark, path).toUri().toString())
@@ -35,7 +35,7 @@ def expand(spark: SparkSession, pattern: str) -> list[Match]:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; none if it does not exist."""
-    filesystem, location = _open(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
@@ -43,24 +43,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, location = _open(spark, source)
-    if not filesystem.rename(location, _open(spark, target)[1]):
+    filesystem, location = locate(spark, source)
+    if not filesystem.rename(location, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme, so that two paths can be compared."""
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
@@ -83,6 +83,7 @@ def _location(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = _location(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

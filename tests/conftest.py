@@ -51,10 +51,10 @@ def configure(spark):
 def slices_of(configure):
     """Make small inputs take the paths of large ones: many slices, and no broadcasts."""
 
-    def limit(rows):
+    def limit(rows, at_least=None):
         configure(
             {
-                SLICE_MIN_ROWS.key: rows,
+                SLICE_MIN_ROWS.key: at_least or rows,
                 SLICE_MAX_ROWS.key: rows,
                 BROADCAST_MAX_ROWS.key: 0,
                 "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -14,7 +14,8 @@ def id_table(spark, ids):
     return table(spark, [(vertex,) for vertex in ids], "id bigint")
 
 
-def test_sliced_exclusion_equals_the_sequential_pass(spark, slices_of):
+@pytest.mark.parametrize("smallest", [10**6, 1], ids=["all at once", "in stretches"])
+def test_sliced_exclusion_equals_the_sequential_pass(spark, slices_of, smallest):
     # The first vertex is a hub over several slices, and the last is one too.
     first, last = graphs.SMALLEST_ID, graphs.LARGEST_ID
     edges = models.simple(
@@ -25,7 +26,7 @@ def test_sliced_exclusion_equals_the_sequential_pass(spark, slices_of):
             *graphs.star(last, range(200, 400)),
         ]
     )
-    slices_of(90)
+    slices_of(90, at_least=smallest)
     frame = table(spark, edges)
     found = independent_sets.ordered_independent_set(graph_vertices(frame), frame)
     expected = models.greedy_independent_set(edges, sorted(models.ends(edges)))

@@ -16,7 +16,8 @@ from tests.graphs import rows_of, table
 WEIGHT_SCHEMA = "id bigint, weight double"
 
 
-def test_sliced_sweep_equals_the_sequential_pass_in_every_graph(spark, slices_of):
+@pytest.mark.parametrize("smallest", [10**6, 1], ids=["all at once", "in stretches"])
+def test_sliced_sweep_equals_the_sequential_pass_in_every_graph(spark, slices_of, smallest):
     rng = random.Random(1)
     # The graphs share ids, so that mixing them up would show.
     rows = [
@@ -25,7 +26,7 @@ def test_sliced_sweep_equals_the_sequential_pass_in_every_graph(spark, slices_of
         for edge in rng.sample(graphs.random_graph(30, 200, 0), rng.randrange(1, 90))
     ]
     rows += [("hub", *edge, rng.randrange(12)) for edge in graphs.mixed_graph(1)]
-    slices_of(100)
+    slices_of(100, at_least=smallest)
     edges = table(spark, rows, "name string, src bigint, dst bigint, score int")
     found = rows_of(matching.resolve_matching(edges, [F.desc("score")], ["name"]))
     for name, own in models.grouped(rows).items():

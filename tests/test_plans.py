@@ -1,10 +1,12 @@
 import itertools
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import edge_triplets
+from edgeloom.operators.matching import resolve_matching
 from edgeloom.plans.joins import Owners
 from edgeloom.plans.ordering import numbered, running_totals
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS, SLICE_MAX_ROWS
@@ -31,21 +33,32 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_snapshot_counts_its_rows(spark):
-    stored = snapshot(spark.range(10), even="id % 2 = 0")
-    assert (stored.rows, stored.counts["even"], stored.frame.count()) == (10, 5, 10)
+    stored = snapshot(spark.range(10), total="sum(id)")
+    assert (stored.rows, stored.measures["total"], stored.frame.count()) == (10, 45, 10)
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(100, True), (99, False)])
-def test_only_tables_within_the_limit_are_broadcast(spark, configure, capsys, limit, is_broadcast):
+def test_a_sweep_frees_its_tables(spark, slices_of):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("scratch-*"))
+    slices_of(20)
+    pairs = resolve_matching(spark.range(50).selectExpr("0L AS src", "id + 1 AS dst"))
+    assert set(folder.glob("scratch-*")) == before and rows_of(pairs) == [(0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("limit", "join"), [(100, "BroadcastHashJoin"), (99, "ShuffledHashJoin"), (9, "SortMergeJoin")]
+)
+def test_only_tables_within_the_limit_are_held_in_memory(spark, configure, capsys, limit, join):
     configure({BROADCAST_MAX_ROWS.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
     joined = spark.range(1000).join(snapshot(spark.range(100)).for_join(), "id")
-    assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == is_broadcast
+    assert join in final_plan(joined, capsys)
 
 
-def test_the_join_partition_of_a_hub_is_split(spark, configure, capsys):
+@pytest.mark.parametrize("limit", [0, 20_000], ids=["sorted", "hashed"])
+def test_the_join_partition_of_a_hub_is_split(spark, configure, capsys, limit):
     configure(
         {
-            BROADCAST_MAX_ROWS.key: 0,
+            BROADCAST_MAX_ROWS.key: limit,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
