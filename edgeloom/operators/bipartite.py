@@ -31,13 +31,13 @@ class BipartiteGraph:
         self._vertices = snapshot(ranked(vertices, ["is_right", "id"]))
         for column, end, side in ((left, "src", "NOT is_right"), (right, "dst", "is_right")):
             numbers = self._vertices.for_join().where(side)
-            edges = edges.join(numbers.selectExpr(f"id AS {column}", f"rank AS {end}"), column)
+            edges = edges.join(numbers.selectExpr(f"id AS {column}", f"_rank AS {end}"), column)
         self.edges = edges
 
     def greedy_matching(self, left_weights: DataFrame) -> DataFrame:
         """Pair the sides by ascending weight of the left vertex, then by left and right id."""
         numbers = self._vertices.frame.where("NOT is_right")
-        weights = numbers.join(left_weights, "id").selectExpr("rank AS id", "weight")
+        weights = numbers.join(left_weights, "id").selectExpr("_rank AS id", "weight")
         return greedy_matching(self.edges, weights).select(self.left, self.right)
 
     def maximum_matching(self, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -46,10 +46,10 @@ class BipartiteGraph:
         ``in_cover`` flags one end of each pair so that every edge has a flagged end.
         """
         result = maximum_two_sided_matching(self.edges.select("src", "dst"), seed)
-        originals = self._vertices.for_join().selectExpr("rank AS neighbor", "id AS mate")
+        originals = self._vertices.for_join().selectExpr("_rank AS neighbor", "id AS mate")
         mates = adjacency(result.matching).join(originals, "neighbor")
         return (
-            self._vertices.frame.join(mates.selectExpr("id AS rank", "mate"), "rank", "left")
-            .join(result.cover.selectExpr("id AS rank", "true AS in_cover"), "rank", "left")
+            self._vertices.frame.join(mates.selectExpr("id AS _rank", "mate"), "_rank", "left")
+            .join(result.cover.selectExpr("id AS _rank", "true AS in_cover"), "_rank", "left")
             .select("is_right", "id", "mate", F.expr("in_cover IS NOT NULL AS in_cover"))
         )

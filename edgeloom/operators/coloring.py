@@ -17,10 +17,10 @@ from edgeloom.operators.independent_sets import ranked_conflicts
 from edgeloom.plans.joins import edges_within
 from edgeloom.plans.peeling import peel
 from edgeloom.plans.slices import (
-    lists_by_vertex,
     number_vertices,
     scan_slices,
     slice_count,
+    values_by_vertex,
     vertex_table,
 )
 from edgeloom.plans.snapshots import snapshot, union_all
@@ -46,7 +46,7 @@ def color_by_independent_sets(edges: DataFrame, seed: int = DEFAULT_SEED) -> Dat
         excluded = peel(uncolored, EXCLUSION_SWEEP)
         raises.append(excluded.frame.selectExpr("id", f"{len(raises) + 1}L AS color"))
         uncolored = snapshot(edges_within(uncolored.frame, excluded.for_join()))
-    rest = scan_slices(uncolored.frame, 1, ["rank"], _first_fit, "id bigint, color bigint")
+    rest = scan_slices(uncolored.frame, 1, ["_rank"], _first_fit, "id bigint, color bigint")
     raises.append(rest.selectExpr("id", f"color + {len(raises)} AS color"))
     return union_all(raises).groupBy("id").agg(F.expr("cast(max(color) AS int) AS color"))
 
@@ -56,7 +56,7 @@ def _first_fit(table: pa.Table) -> pa.Table:
     earlier, later, n_vertices = number_vertices(table, ("src", "dst"))
     # Vertices are numbered as they first appear in src, so after all their earlier neighbours.
     colors: list[int] = []
-    for neighbors in lists_by_vertex(later, earlier, n_vertices):
+    for neighbors in values_by_vertex(later, earlier, n_vertices):
         taken = {colors[neighbor] for neighbor in neighbors}
         colors.append(next(color for color in itertools.count() if color not in taken))
     vertices = vertex_table(table, earlier, later, n_vertices)

@@ -24,7 +24,7 @@ from edgeloom.operators.graph import adjacency, edge_triplets, graph_vertices
 from edgeloom.plans.ordering import ranked, running_totals
 from edgeloom.plans.peeling import PeelingRule, peel
 from edgeloom.plans.settings import SLICE_MAX_ROWS
-from edgeloom.plans.slices import lists_by_vertex, number_vertices, scan_slices
+from edgeloom.plans.slices import number_vertices, scan_slices, values_by_vertex
 from edgeloom.plans.snapshots import lookup, snapshot, table_snapshot
 from edgeloom.plans.sweeps import FREE, USED, WAITING, starting_states
 from edgeloom.plans.tallies import tally
@@ -88,31 +88,31 @@ def _safe_stars(edges: DataFrame, n_slices: int, _keys: Sequence[str]) -> DataFr
     vertices = snapshot(by_degree, n_giants=f"count_if(NOT {fits})")
     spokes = adjacency(edges).join(vertices.for_join(), "id")
     homes = (
-        spokes.selectExpr("neighbor AS id", "degree", "rank")
+        spokes.selectExpr("neighbor AS id", "degree", "_rank")
         .unionByName(vertices.frame)
         .groupBy("id")
-        .agg(F.expr("min(rank) AS rank"), F.expr("max(degree) AS degree"))
+        .agg(F.expr("min(_rank) AS _rank"), F.expr("max(degree) AS degree"))
     )
     marked = spokes.unionByName(homes.selectExpr("*", "id AS neighbor")).where(fits).drop("degree")
-    stars = scan_slices(marked, n_slices, ["rank"], scan, _STAR_SCHEMA)
+    stars = scan_slices(marked, n_slices, ["_rank"], scan, _STAR_SCHEMA)
     if not vertices.measures["n_giants"]:
         return stars
     # A hub too large for a slice is safe if it is the best vertex around each of its neighbours.
     around_giants = snapshot(homes.where(f"NOT {fits}")).frame
     safe_giants = (
-        around_giants.groupBy("rank")
+        around_giants.groupBy("_rank")
         .count()
-        .join(vertices.frame, "rank")
+        .join(vertices.frame, "_rank")
         .where("count = degree + 1")
-        .selectExpr("rank", "id AS hub")
+        .selectExpr("_rank", "id AS hub")
     )
-    return stars.unionByName(around_giants.join(lookup(safe_giants), "rank").drop("rank"))
+    return stars.unionByName(around_giants.join(lookup(safe_giants), "_rank").drop("_rank"))
 
 
 def _take_hubs(table: pa.Table, alone: bool) -> pa.Table:
     owners, others, n_vertices = number_vertices(table, ("id", "neighbor"))
     state = starting_states(owners, others, n_vertices, alone)
-    neighbors = lists_by_vertex(owners[owners != others], others[owners != others], n_vertices)
+    neighbors = values_by_vertex(owners[owners != others], others[owners != others], n_vertices)
     ids = np.empty(n_vertices, np.int64)
     ids[owners], ids[others] = table["id"].to_numpy(), table["neighbor"].to_numpy()
     queue = sorted((-len(own), int(ids[hub]), hub) for hub, own in enumerate(neighbors) if own)

@@ -89,13 +89,21 @@ def closed_neighborhood(edges: DataFrame, sets: VertexSets) -> DataFrame:
     )
 
 
-def remove_vertices(edges: DataFrame, sets: VertexSets) -> Subgraph:
-    """Per set, the graph without its members. Survivors stay, with their remaining ``degree``."""
-    # Subtracting the lost ends shuffles far fewer rows than counting every set's surviving ends.
+def remove_vertices(
+    edges: DataFrame, sets: VertexSets, vertices: DataFrame | None = None
+) -> Subgraph:
+    """Per set, the graph without its members. Survivors stay, with their remaining ``degree``.
+
+    ``vertices`` adds ids that need not be on any edge.
+    """
     shared = [key for key in sets.keys if key in edges.columns]
+    degrees = vertex_degrees(edges, shared)
+    if vertices is not None:
+        degrees = degrees.unionByName(vertices.selectExpr(*shared, "id", "0L AS degree"))
+    # Subtracting the lost ends shuffles far fewer rows than counting every set's surviving ends.
     lost = sets.holding(adjacency(edges, shared), "neighbor")
-    vertices = (
-        sets.give_each(vertex_degrees(edges, shared))
+    survivors = (
+        sets.give_each(degrees)
         .unionByName(lost.selectExpr(*sets.keys, "id", "-1L AS degree"))
         .unionByName(sets.members, allowMissingColumns=True)
         .groupBy(*sets.keys, "id")
@@ -104,7 +112,7 @@ def remove_vertices(edges: DataFrame, sets: VertexSets) -> Subgraph:
         .drop("is_member")
     )
     surviving = edges_avoiding(sets.give_each(edges), sets.lookup, sets.keys)
-    return Subgraph(vertices, surviving.select(*sets.keys, "src", "dst"))
+    return Subgraph(survivors, surviving.select(*sets.keys, "src", "dst"))
 
 
 def residual_graph(edges: DataFrame, sets: VertexSets) -> DataFrame:

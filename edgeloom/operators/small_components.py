@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from edgeloom.plans.slices import lists_by_vertex, number_vertices, scan_slices, vertex_table
+from edgeloom.plans.slices import number_vertices, scan_slices, values_by_vertex, vertex_table
 
 # A vertex's role: whether alternating paths from unmatched vertices reach it, and at what length.
 UNREACHED, EVEN, ODD = range(3)
@@ -23,7 +23,7 @@ def match_components(edges: DataFrame, n_slices: int) -> DataFrame:
 def match_slice(table: pa.Table) -> pa.Table:
     """``match_components`` for the edges of one slice."""
     src, dst, n_vertices = number_vertices(table, ("src", "dst"))
-    neighbors = lists_by_vertex(np.concatenate([src, dst]), np.concatenate([dst, src]), n_vertices)
+    neighbors = values_by_vertex(np.concatenate([src, dst]), np.concatenate([dst, src]), n_vertices)
     mate = [_NOBODY] * n_vertices
     while (forest := _Forest(neighbors, mate)).augment():
         pass

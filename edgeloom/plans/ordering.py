@@ -17,12 +17,12 @@ _ROW_BITS = 33
 
 
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
-    """Add a ``rank`` that rises, with gaps, along ``order``.
+    """Add a ``_rank`` that rises, with gaps, along ``order``.
 
     Later steps compare this one integer in place of the whole sort key. The gaps differ from one
     evaluation to the next, so store the result before using it.
     """
-    return rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS rank")
+    return rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _rank")
 
 
 class Backlog:
@@ -44,31 +44,31 @@ class Backlog:
         """The next stretch, or as many as it takes to make up about ``rows_wanted``."""
         count = min(max(1, math.ceil(rows_wanted / self._rows_per_stretch)), len(self._cuts) - 1)
         start, self._cuts = self._cuts[0], self._cuts[count:]
-        return self._rows.where(f"rank >= {start} AND rank < {self._cuts[0]}")
+        return self._rows.where(f"_rank >= {start} AND _rank < {self._cuts[0]}")
 
 
 def numbered(rows: DataFrame, order: Order, name: str) -> Snapshot:
     """Add a column that counts from 1, without gaps, along ``order``."""
     ordered = snapshot(ranked(rows, order))
     positions = _with_offsets(ordered.frame, {name: "1"}).withColumn(
-        name, F.expr(f"{name} + rank - shiftleft(_range, {_ROW_BITS}) + 1")
+        name, F.expr(f"{name} + _rank - shiftleft(_range, {_ROW_BITS}) + 1")
     )
-    return Snapshot(positions.drop("rank", "_range"), ordered.rows)
+    return Snapshot(positions.drop("_rank", "_range"), ordered.rows)
 
 
 def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]) -> Snapshot:
     """Add, for each name and SQL expression in ``totals``, its sum up to and including the row."""
     ordered = snapshot(ranked(rows, order))
-    so_far = "OVER (PARTITION BY _range ORDER BY rank ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (PARTITION BY _range ORDER BY _rank ROWS UNBOUNDED PRECEDING)"
     summed = _with_offsets(ordered.frame, totals).withColumns(
         {name: F.expr(f"{name} + sum({term}) {so_far}") for name, term in totals.items()}
     )
-    return Snapshot(summed.drop("rank", "_range"), ordered.rows)
+    return Snapshot(summed.drop("_rank", "_range"), ordered.rows)
 
 
 def _with_offsets(ordered: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     """Attach the totals of all earlier sort ranges. The window sees one row per range."""
-    ranges = ordered.selectExpr("*", f"shiftright(rank, {_ROW_BITS}) AS _range")
+    ranges = ordered.selectExpr("*", f"shiftright(_rank, {_ROW_BITS}) AS _range")
     offsets = (
         ranges.groupBy("_range")
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))

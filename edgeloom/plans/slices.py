@@ -97,16 +97,12 @@ def vertex_table(
     return pa.table({**{key: table[key].take(row) for key in keys}, "id": ids})
 
 
-def lists_by_vertex(vertices: np.ndarray, values: np.ndarray, n_vertices: int) -> list[list[int]]:
+def values_by_vertex(vertices: np.ndarray, values: np.ndarray, n_vertices: int) -> list[list[int]]:
     """For each vertex number, the ``values`` that stand beside it."""
     grouped = values[np.argsort(vertices, kind="stable")].tolist()
     bounds = [0, *np.bincount(vertices, minlength=n_vertices).cumsum().tolist()]
     return [grouped[start:stop] for start, stop in itertools.pairwise(bounds)]
 
 
-def take_rows(table: pa.Table, rows: Sequence[int]) -> pa.Table:
-    return table.take(np.asarray(rows, np.int64))
-
-
 def _dense(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)

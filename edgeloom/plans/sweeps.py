@@ -13,6 +13,7 @@ Slices are ranges of edges, not of vertices, so a hub is spread over as many as
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from edgeloom.plans.ordering import Backlog
 from edgeloom.plans.peeling import PeelingRule, peel
-from edgeloom.plans.settings import SLICE_MIN_ROWS
+from edgeloom.plans.settings import SLICE_MAX_ROWS, SLICE_MIN_ROWS
 from edgeloom.plans.slices import number_vertices, scan_slices
 from edgeloom.plans.snapshots import Snapshot, lookup, table_snapshot
 
 FREE, WAITING, USED = range(3)
 
-_MAX_STRETCHES = 8
+_USUAL_STRETCHES = 8
+# Spark draws a sample of limited size to cut ranges, too small to balance more slices than this.
+_MAX_SLICES_PER_STRETCH = 50_000
 _ROWS_PER_STEP = 4096
 
 Step = Callable[[list[int], list[int], bytearray], list[int]]
@@ -40,9 +43,8 @@ def sweep(ranked_edges: DataFrame, rule: PeelingRule, keys: Sequence[str] = ())
     A large input is admitted one stretch of the order per pass. Most edges of a later stretch have
     lost an end by then, and are dropped by a join without ever being sliced.
     """
-    edges = table_snapshot(ranked_edges, last_rank="max(rank)")
-    full_load = edges.spark.sparkContext.defaultParallelism * SLICE_MIN_ROWS.get(edges.spark)
-    count = min(_MAX_STRETCHES, edges.rows // full_load)
+    edges = table_snapshot(ranked_edges, last_rank="max(_rank)")
+    count = _stretch_count(edges)
     if count > 1:
         backlog = Backlog(edges, edges.measures["last_rank"], count)
         first = backlog.take()
@@ -53,6 +55,14 @@ def sweep(ranked_edges: DataFrame, rule: PeelingRule, keys: Sequence[str] = ())
     return decisions
 
 
+def _stretch_count(edges: Snapshot) -> int:
+    """Stretches that each keep all cores busy, and more of them if they would be too large."""
+    spark = edges.spark
+    full_load = spark.sparkContext.defaultParallelism * SLICE_MIN_ROWS.get(spark)
+    largest = _MAX_SLICES_PER_STRETCH * SLICE_MAX_ROWS.get(spark)
+    return max(min(_USUAL_STRETCHES, edges.rows // full_load), math.ceil(edges.rows / largest))
+
+
 def starting_states(src: np.ndarray, dst: np.ndarray, n_vertices: int, alone: bool) -> bytearray:
     """A vertex starts free if the slice is the only one, or holds its home mark: a loop row."""
     states = np.full(n_vertices, FREE if alone else WAITING, np.uint8)
@@ -105,18 +115,18 @@ def _accepted(edges: DataFrame, n_slices: int, keys: Sequence[str], step: Step)
     if n_slices > 1:
         # A home mark has the rank of the vertex's first edge, so it lands in that edge's slice.
         home_marks = (
-            edges.selectExpr(*keys, "explode(array(src, dst)) AS id", "rank")
+            edges.selectExpr(*keys, "explode(array(src, dst)) AS id", "_rank")
             .groupBy(*keys, "id")
-            .agg(F.expr("min(rank) AS rank"))
-            .selectExpr(*keys, "id AS src", "id AS dst", "rank")
+            .agg(F.expr("min(_rank) AS _rank"))
+            .selectExpr(*keys, "id AS src", "id AS dst", "_rank")
         )
         edges = edges.unionByName(home_marks, allowMissingColumns=True)
     scan = functools.partial(_sweep_slice, step=step, keys=keys, alone=n_slices == 1)
-    return scan_slices(edges, n_slices, [*keys, "rank"], scan, sort_by=["rank"])
+    return scan_slices(edges, n_slices, [*keys, "_rank"], scan, sort_by=["_rank"])
 
 
 def _matched_edges(edges: DataFrame, n_slices: int, keys: Sequence[str]) -> DataFrame:
-    return _accepted(edges, n_slices, keys, _match_ends).drop("rank")
+    return _accepted(edges, n_slices, keys, _match_ends).drop("_rank")
 
 
 def _excluded_vertices(edges: DataFrame, n_slices: int, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from edgeloom.sources.filesystem import locate
+from edgeloom.sources.filesystem import contains, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,10 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may fall back to a temporary folder, which lasts until Python exits.
     """
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder:
-        return folder
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if current and (not configured or contains(spark, configured, current)):
+        return current
     if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(configured or _local_folder().name)

@@ -53,8 +53,8 @@ def test_long_cycles_are_told_apart_by_parity(spark, slices_of):
 def test_removal_keeps_survivors_that_lose_all_edges(spark):
     edges = table(spark, [(0, 1), (1, 2), (2, 3), (2, 3), (3, 3), (1, 1)])
     members = neighborhoods.VertexSets(table(spark, [(1,), (1,), (9,), (None,)], "id bigint"))
-    rest = neighborhoods.remove_vertices(edges, members)
-    assert rows_of(rest.vertices) == [(0, 0), (2, 2), (3, 4)]
+    rest = neighborhoods.remove_vertices(edges, members, vertices=spark.range(8, 10))
+    assert rows_of(rest.vertices) == [(0, 0), (2, 2), (3, 4), (8, 0)]
     assert rows_of(rest.edges) == [(2, 3), (2, 3), (3, 3)]
 
 

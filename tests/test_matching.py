@@ -43,6 +43,11 @@ def test_a_chain_takes_one_pass_per_slice_not_per_link(spark, slices_of, caplog)
     assert 3 <= len(caplog.records) <= 5
 
 
+def test_kept_rows_keep_their_own_columns(spark):
+    edges = table(spark, [(0, 1, 2, "a"), (1, 2, 1, None)], "src int, dst int, rank int, id string")
+    assert rows_of(matching.resolve_matching(edges, ["rank"])) == [(1, 2, 1, None)]
+
+
 def test_loops_and_repeats_are_never_matched(spark):
     edges = table(spark, [(0, 0), (1, 2), (1, 2), (3, 3)])
     assert rows_of(matching.resolve_matching(edges)) == [(1, 2)]
