@@ -53,7 +53,7 @@ class SavedSweep:
         for passes_done in itertools.islice(itertools.count(latest.version), max_passes):
             fewest_slices = 1 if passes_done else _FIRST_PASS_SLICES
             n_slices = max(slice_count(edges, rows_before), fewest_slices)
-            decide = self.rule.decide(edges.frame, n_slices, ())
+            decide = self.rule.decide(edges, n_slices, ())
             state = _OPEN if n_slices > 1 else _FINISHED
             with self.log.committing(passes_done + 1, state) as folder:
                 decisions = saved_snapshot(decide, f"{folder}/decisions")

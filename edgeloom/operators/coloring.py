@@ -23,7 +23,7 @@ from edgeloom.plans.slices import (
     values_by_vertex,
     vertex_table,
 )
-from edgeloom.plans.snapshots import snapshot, union_all
+from edgeloom.plans.snapshots import table_snapshot, union_all
 from edgeloom.plans.sweeps import EXCLUSION_SWEEP
 
 
@@ -37,15 +37,16 @@ def color_by_independent_sets(edges: DataFrame, seed: int = DEFAULT_SEED) -> Dat
     def hubs_first(end: str) -> str:
         return f"({random_fraction(seed, 'color', end)} - {end}_degree)"
 
-    uncolored = snapshot(ranked_conflicts(with_degrees(edges), hubs_first))
+    uncolored = table_snapshot(ranked_conflicts(with_degrees(edges), hubs_first))
     # Each table raises the colour of some vertices; the highest colour of a vertex counts.
     raises = [edge_ends(edges, keep=["1L AS color"])]
     rows_before = math.inf
     while slice_count(uncolored, rows_before) > 1:
-        rows_before = uncolored.rows
         excluded = peel(uncolored, EXCLUSION_SWEEP)
         raises.append(excluded.frame.selectExpr("id", f"{len(raises) + 1}L AS color"))
-        uncolored = snapshot(edges_within(uncolored.frame, excluded.for_join()))
+        remaining = table_snapshot(edges_within(uncolored.frame, excluded.for_join()))
+        uncolored.release()
+        rows_before, uncolored = uncolored.rows, remaining
     rest = scan_slices(uncolored.frame, 1, ["_rank"], _first_fit, "id bigint, color bigint")
     raises.append(rest.selectExpr("id", f"color + {len(raises)} AS color"))
     return union_all(raises).groupBy("id").agg(F.expr("cast(max(color) AS int) AS color"))

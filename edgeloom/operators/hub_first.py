@@ -6,6 +6,7 @@ result is that of taking one vertex at a time.
 
 The adjacency is sliced by descending degree. A vertex is at home in the slice of the best vertex
 that is, or neighbours, it; a slice takes a hub only if the hub's whole neighbourhood is at home.
+*Giants*, whose edges would overload a slice, are dealt with first and are never sliced.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from edgeloom.plans.ordering import ranked, running_totals
 from edgeloom.plans.peeling import PeelingRule, peel
 from edgeloom.plans.settings import SLICE_MAX_ROWS
 from edgeloom.plans.slices import number_vertices, scan_slices, values_by_vertex
-from edgeloom.plans.snapshots import lookup, snapshot, table_snapshot
+from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 from edgeloom.plans.sweeps import FREE, USED, WAITING, starting_states
 from edgeloom.plans.tallies import tally
 
 # One row per removed vertex: the hub that took it, and that hub's degree at the time.
 _STAR_SCHEMA = "id bigint, hub bigint, degree bigint"
+# A vertex on more than one in this many edges is a giant even in a small graph.
+_GIANT_ONE_IN = 16
 
 
 def max_degree_independent_set(edges: DataFrame, include_isolated: bool = False) -> DataFrame:
@@ -79,34 +82,32 @@ def hub_first_trace(edges: DataFrame) -> DataFrame:
     )
 
 
-def _safe_stars(edges: DataFrame, n_slices: int, _keys: Sequence[str]) -> DataFrame:
+def _safe_stars(edges: Snapshot, n_slices: int, _keys: Sequence[str]) -> DataFrame:
     scan = functools.partial(_take_hubs, alone=n_slices == 1)
     if n_slices == 1:
-        return scan_slices(adjacency(edges), 1, ["id"], scan, _STAR_SCHEMA)
-    fits = f"degree <= {SLICE_MAX_ROWS.get(edges.sparkSession)}"
-    by_degree = ranked(vertex_degrees(edges), [F.desc("degree"), "id"])
-    vertices = snapshot(by_degree, n_giants=f"count_if(NOT {fits})")
-    spokes = adjacency(edges).join(vertices.for_join(), "id")
-    homes = (
-        spokes.selectExpr("neighbor AS id", "degree", "_rank")
-        .unionByName(vertices.frame)
-        .groupBy("id")
-        .agg(F.expr("min(_rank) AS _rank"), F.expr("max(degree) AS degree"))
-    )
-    marked = spokes.unionByName(homes.selectExpr("*", "id AS neighbor")).where(fits).drop("degree")
-    stars = scan_slices(marked, n_slices, ["_rank"], scan, _STAR_SCHEMA)
-    if not vertices.measures["n_giants"]:
-        return stars
-    # A hub too large for a slice is safe if it is the best vertex around each of its neighbours.
-    around_giants = snapshot(homes.where(f"NOT {fits}")).frame
-    safe_giants = (
-        around_giants.groupBy("_rank")
-        .count()
-        .join(vertices.frame, "_rank")
-        .where("count = degree + 1")
-        .selectExpr("_rank", "id AS hub")
-    )
-    return stars.unionByName(around_giants.join(lookup(safe_giants), "_rank").drop("_rank"))
+        return scan_slices(adjacency(edges.frame), 1, ["id"], scan, _STAR_SCHEMA)
+    is_giant = f"degree > {min(SLICE_MAX_ROWS.get(edges.spark), edges.rows // _GIANT_ONE_IN)}"
+    by_degree = ranked(vertex_degrees(edges.frame), [F.desc("degree"), "id"])
+    vertices = snapshot(by_degree, n_giants=f"count_if({is_giant})")
+    if n_giants := vertices.measures["n_giants"]:
+        return _safe_giant_stars(edges.frame, Snapshot(vertices.frame.where(is_giant), n_giants))
+    spokes = adjacency(edges.frame).join(vertices.for_join(), "id").drop("degree")
+    marks = _homes(spokes, vertices.frame).selectExpr("*", "id AS neighbor")
+    return scan_slices(spokes.unionByName(marks), n_slices, ["_rank"], scan, _STAR_SCHEMA)
+
+
+def _homes(spokes: DataFrame, hubs: DataFrame) -> DataFrame:
+    """For each vertex, the rank of the best hub that is, or neighbours, it."""
+    nearby = spokes.selectExpr("neighbor AS id", "_rank").union(hubs.select("id", "_rank"))
+    return nearby.groupBy("id").agg(F.expr("min(_rank) AS _rank"))
+
+
+def _safe_giant_stars(edges: DataFrame, giants: Snapshot) -> DataFrame:
+    """With joins alone: a giant is safe if it and all its neighbours are at home with it."""
+    homes = snapshot(_homes(adjacency(edges).join(giants.for_join(), "id"), giants.frame)).frame
+    safe = homes.groupBy("_rank").count().join(giants.for_join(), "_rank").where("count > degree")
+    hubs = Snapshot(safe.selectExpr("_rank", "id AS hub", "degree"), giants.rows)
+    return homes.join(hubs.for_join(), "_rank").drop("_rank")
 
 
 def _take_hubs(table: pa.Table, alone: bool) -> pa.Table:

@@ -28,7 +28,7 @@ class PeelingRule:
     single slice. ``uses`` names the columns of a decision that hold the vertices it uses up.
     """
 
-    decide: Callable[[DataFrame, int, Sequence[str]], DataFrame]
+    decide: Callable[[Snapshot, int, Sequence[str]], DataFrame]
     uses: tuple[str, ...]
 
     def still_open(self, edges: DataFrame, decisions: Snapshot, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def peel(
     # Start from a view, since the caller's files are not this loop's to release.
     edges, n_slices = Snapshot(edges.frame, edges.rows), slice_count(edges)
     while edges.rows or backlog or not passes:
-        decisions = snapshot(rule.decide(edges.frame, n_slices, keys))
+        decisions = snapshot(rule.decide(edges, n_slices, keys))
         passes.append(decisions)
         log.info("%d open edges in %d slices: %d decisions", edges.rows, n_slices, decisions.rows)
         if not backlog and (n_slices == 1 or not decisions.rows):

@@ -125,17 +125,17 @@ def _accepted(edges: DataFrame, n_slices: int, keys: Sequence[str], step: Step)
     return scan_slices(edges, n_slices, [*keys, "_rank"], scan, sort_by=["_rank"])
 
 
-def _matched_edges(edges: DataFrame, n_slices: int, keys: Sequence[str]) -> DataFrame:
-    return _accepted(edges, n_slices, keys, _match_ends).drop("_rank")
+def _matched_edges(edges: Snapshot, n_slices: int, keys: Sequence[str]) -> DataFrame:
+    return _accepted(edges.frame, n_slices, keys, _match_ends).drop("_rank")
 
 
-def _excluded_vertices(edges: DataFrame, n_slices: int, keys: Sequence[str]) -> DataFrame:
-    accepted = _accepted(edges, n_slices, keys, _exclude_later_end)
+def _excluded_vertices(edges: Snapshot, n_slices: int, keys: Sequence[str]) -> DataFrame:
+    accepted = _accepted(edges.frame, n_slices, keys, _exclude_later_end)
     if n_slices == 1:
         return accepted.selectExpr(*keys, "dst AS id")
     # A selected hub also rules out the neighbours that lie beyond its home slice.
     selected = lookup(accepted.select(*keys, "src").distinct())
-    ruled_out = edges.join(selected, [*keys, "src"], "left_semi")
+    ruled_out = edges.frame.join(selected, ["src", *keys], "left_semi")
     return ruled_out.selectExpr(*keys, "dst AS id").distinct()
 
 
