@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
 from edgeloom.plans.joins import join_on_end
 from edgeloom.plans.ordering import numbered
-from edgeloom.plans.snapshots import lookup
+from edgeloom.plans.snapshots import Snapshot, snapshot
 
 
 def canonical_edges(
@@ -63,7 +63,7 @@ def random_vertex_weights(vertices: DataFrame, seed: int = DEFAULT_SEED) -> Data
 
 def edge_triplets(
     edges: DataFrame,
-    vertices: DataFrame,
+    vertices: DataFrame | Snapshot,
     defaults: Mapping[str, object],
     ends: Sequence[str] = ("src", "dst"),
     keys: Sequence[str] = (),
@@ -72,7 +72,10 @@ def edge_triplets(
 
     ``vertices`` has one row per id. An absent or null value takes its default.
     """
-    attributes = lookup(vertices.selectExpr(*keys, "id", *defaults))
+    columns = [*keys, "id", *defaults]
+    if not isinstance(vertices, Snapshot):
+        vertices = snapshot(vertices.select(columns))
+    attributes = vertices.for_join().select(columns)
     for end in ends:
         filled = (
             F.coalesce(name, F.lit(default)).alias(f"{end}_{name}")

@@ -67,6 +67,6 @@ def random_order_independent_set(
 
 def low_degree_independent_set(edges: DataFrame) -> DataFrame:
     """A large maximal independent set of stored simple edges: fewest neighbours first."""
-    degrees = snapshot(vertex_degrees(edges)).frame
+    degrees = snapshot(vertex_degrees(edges))
     triplets = edge_triplets(edges, degrees, {"degree": 0})
-    return ordered_independent_set(degrees, triplets, by_attribute("degree"))
+    return ordered_independent_set(degrees.frame, triplets, by_attribute("degree"))

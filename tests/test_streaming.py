@@ -13,7 +13,7 @@ from edgeloom.streaming.job import StreamJob
 from tests import models
 from tests.datasets import awkward_tables, parse_line, write_dataset
 from tests.graphs import rows_of, table
-from tests.test_queries import QUERIES, check
+from tests.query_checks import QUERIES, check
 
 STREAM_QUERIES = [query for query in QUERIES if query.__module__ == streams.__name__]
 
