@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.draws import DEFAULT_SEED, random_long
 from edgeloom.operators.graph import adjacency, canonical_edges
-from edgeloom.operators.matching import random_edge_order
 from edgeloom.operators.repair import missing_pairs
 from edgeloom.plans.joins import join_on_end
 from edgeloom.plans.snapshots import Snapshot, concatenate, snapshot
@@ -45,7 +44,7 @@ def augment_matching(
 
     Every matched vertex stays matched, and the result has at least two thirds of the largest size.
     """
-    added = missing_pairs(edges, matching, [random_edge_order(seed)], keys)
+    added = missing_pairs(edges, matching, seed, keys)
     maximal = concatenate([matching, added])
     # The pairs that a swap makes have an end without wings, so the wings only ever shrink.
     wings = snapshot(_wings(edges, maximal, keys))

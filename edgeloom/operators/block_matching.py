@@ -13,11 +13,16 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
+from edgeloom.functions.draws import DEFAULT_SEED
 from edgeloom.operators.blocks import BLOCK, DEFAULT_GROUPS, edge_blocks
 from edgeloom.operators.graph import graph_vertices, with_source_weight
 from edgeloom.operators.independent_sets import random_order_independent_set
-from edgeloom.operators.matching import greedy_matching, stored_matching, with_mates
+from edgeloom.operators.matching import (
+    greedy_matching,
+    stored_matching,
+    stored_random_matching,
+    with_mates,
+)
 from edgeloom.operators.neighborhoods import Subgraph, VertexSets, boundary_edges
 from edgeloom.plans.joins import edges_avoiding, join_on_end
 from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
@@ -50,10 +55,8 @@ class BlockSelection:
         candidates = self.candidates.select(*self.keys, *BLOCK, "src", "dst")
         if seed is None:
             return stored_matching(candidates, BLOCK, self.keys)
-        # One number that holds both the block and the draw sorts much faster than three columns.
-        draw = random_fraction(seed, "edge", "src", "dst")
-        turns = candidates.selectExpr("*", f"2D * {self.k} * block_lo + block_hi + {draw} AS turn")
-        return stored_matching(turns, ["turn", *BLOCK], self.keys, drop=["turn"])
+        block_number = f"2L * {self.k} * block_lo + block_hi"
+        return stored_random_matching(candidates, seed, self.keys, tier=block_number)
 
     def funnel(self, matching: DataFrame) -> DataFrame:
         """Per block, how many rows each stage holds."""

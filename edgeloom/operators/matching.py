@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
@@ -27,10 +27,6 @@ class CoarseGraph(NamedTuple):
     id_map: DataFrame
 
 
-def random_edge_order(seed: int = DEFAULT_SEED) -> Column:
-    return F.expr(random_fraction(seed, "edge", "src", "dst"))
-
-
 def ranked_candidates(edges: DataFrame, order_by: Order = ()) -> DataFrame:
     """The loop-free edges, ranked by ``order_by`` and then by their ends."""
     return ranked(edges.where("src != dst"), [*order_by, "src", "dst"])
@@ -43,6 +39,19 @@ def stored_matching(
     return sweep(ranked_candidates(edges, order_by).drop(*drop), MATCHING_SWEEP, keys)
 
 
+def stored_random_matching(
+    edges: DataFrame, seed: int = DEFAULT_SEED, keys: Sequence[str] = (), tier: str = "0"
+) -> Snapshot:
+    """``random_matching`` with its size. Edges with a lower SQL integer ``tier`` go first.
+
+    A draw is a rank as it stands, so no global sort is needed. Sorting each partition lets the
+    scan for a stretch skip most pages.
+    """
+    draw = random_fraction(seed, "edge", "src", "dst")
+    drawn = edges.where("src != dst").selectExpr("*", f"2D * ({tier}) + {draw} AS _rank")
+    return sweep(drawn.sortWithinPartitions("_rank"), MATCHING_SWEEP, keys)
+
+
 def resolve_matching(edges: DataFrame, order_by: Order = (), keys: Sequence[str] = ()) -> DataFrame:
     """Go through the edges in order, keeping each that shares no vertex with one kept before.
 
@@ -73,8 +82,8 @@ def greedy_matching(
 def random_matching(
     edges: DataFrame, seed: int = DEFAULT_SEED, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Match canonical edges in a random order, which needs the fewest passes on any graph."""
-    return resolve_matching(edges, [random_edge_order(seed)], keys)
+    """Match simple edges in a random order, which needs few passes on any graph."""
+    return stored_random_matching(edges, seed, keys).frame
 
 
 def low_degree_first_matching(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -22,11 +22,7 @@ from edgeloom.operators.components import component_sizes, connected_components
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import graph_vertices
 from edgeloom.operators.leaves import leaf_reduction
-from edgeloom.operators.matching import (
-    low_degree_first_matching,
-    random_edge_order,
-    stored_matching,
-)
+from edgeloom.operators.matching import low_degree_first_matching, stored_random_matching
 from edgeloom.operators.small_components import ODD, UNREACHED, match_components
 from edgeloom.plans.joins import edges_avoiding, join_on_end
 from edgeloom.plans.settings import SLICE_MAX_ROWS
@@ -133,7 +129,7 @@ def estimate_matching_size(
         )
         return snapshot(counts, n_too_wide="count_if(2 * high > 3 * low)")
 
-    greedy = stored_matching(leaves.core.frame, [random_edge_order(seed)], keys)
+    greedy = stored_random_matching(leaves.core.frame, seed, keys)
     bounded = bounds(greedy.frame, ends_per_pair=4)
     if bounded.measures["n_too_wide"]:
         bounded = bounds(augment_matching(leaves.core.frame, greedy, seed, keys), ends_per_pair=3)

@@ -11,19 +11,20 @@ from edgeloom.operators.claims import sound_pairs
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.graph import graph_vertices
 from edgeloom.operators.independent_sets import by_id, excluded_vertices, ordered_independent_set
-from edgeloom.operators.matching import stored_matching
+from edgeloom.operators.matching import stored_matching, stored_random_matching
 from edgeloom.operators.neighborhoods import VertexSets, closed_neighborhood, inner_edges
 from edgeloom.plans.joins import Owners, edges_avoiding, join_on_end
-from edgeloom.plans.ordering import Order
 from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
 
 
 def missing_pairs(
-    edges: DataFrame, matching: Snapshot, order_by: Order = (), keys: Sequence[str] = ()
+    edges: DataFrame, matching: Snapshot, seed: int | None = None, keys: Sequence[str] = ()
 ) -> Snapshot:
-    """The edges that make ``matching`` maximal when they are added in order."""
+    """The edges that make ``matching`` maximal when added at random, or by id if no seed."""
     unmatched = edges_avoiding(edges, matching.ids(keys=keys).for_join(), keys)
-    return stored_matching(unmatched, order_by, keys)
+    if seed is None:
+        return stored_matching(unmatched, keys=keys)
+    return stored_random_matching(unmatched, seed, keys)
 
 
 def repair_matchings(edges: DataFrame, claims: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,7 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
+_SAMPLES_PER_STRETCH = 1000
 
 
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
@@ -26,16 +27,15 @@ def ranked(rows: DataFrame, order: Order) -> DataFrame:
 
 
 class Backlog:
-    """Stored ranked rows, handed out in order, in ``count`` stretches of roughly equal size."""
+    """Stored rows, handed out by ascending ``_rank`` in ``count`` stretches of similar size."""
 
-    def __init__(self, ordered: Snapshot, last_rank: int, count: int):
+    def __init__(self, ordered: Snapshot, count: int):
+        share = min(1.0, _SAMPLES_PER_STRETCH * count / ordered.rows)
+        sample = ordered.frame.select("_rank").sample(share, seed=0)
+        ends = sample.agg(F.percentile_approx("_rank", [n / count for n in range(1, count)]))
+        self._cuts = [None, *(ends.first()[0] or []), None]
         self._rows = ordered.frame
-        self._rows_per_stretch = ordered.rows // count
-        # The sort made its ranges about equally long, so ranks can be cut without counting rows.
-        n_ranges = (last_rank >> _ROW_BITS) + 1
-        places = (divmod(stretch * n_ranges, count) for stretch in range(count + 1))
-        step = self._rows_per_stretch // n_ranges
-        self._cuts = [(whole << _ROW_BITS) + rest * step for whole, rest in places]
+        self._rows_per_stretch = ordered.rows / count
 
     def __bool__(self) -> bool:
         return len(self._cuts) > 1
@@ -43,8 +43,9 @@ class Backlog:
     def take(self, rows_wanted: int = 0) -> DataFrame:
         """The next stretch, or as many as it takes to make up about ``rows_wanted``."""
         count = min(max(1, math.ceil(rows_wanted / self._rows_per_stretch)), len(self._cuts) - 1)
-        start, self._cuts = self._cuts[0], self._cuts[count:]
-        return self._rows.where(f"_rank >= {start} AND _rank < {self._cuts[0]}")
+        start, stop, self._cuts = self._cuts[0], self._cuts[count], self._cuts[count:]
+        rows = self._rows if start is None else self._rows.where(F.col("_rank") > start)
+        return rows if stop is None else rows.where(F.col("_rank") <= stop)
 
 
 def numbered(rows: DataFrame, order: Order, name: str) -> Snapshot:

@@ -2,7 +2,7 @@
 
 Greedy rules form chains in which each decision waits for the one before. Joins advance such a
 chain by one link per shuffle, whereas a scan settles all the links inside a slice at once. Spark
-sorts, cuts and shuffles; the functions that scan a slice never see more than that slice.
+cuts, shuffles and joins; the functions that scan a slice never see more than that slice.
 """
 
 from __future__ import annotations
@@ -58,10 +58,11 @@ def scan_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if batches:
-            yield from scan(pa.Table.from_batches(batches).combine_chunks()).to_batches()
+            table = pa.Table.from_batches(batches).combine_chunks()
+            order = [(column, "ascending") for column in sort_by or cut_by]
+            yield from scan(table.sort_by(order)).to_batches()
 
-    slices = rows.repartitionByRange(n_slices, *cut_by).sortWithinPartitions(*(sort_by or cut_by))
-    return slices.mapInArrow(run, schema or rows.schema)
+    return rows.repartitionByRange(n_slices, *cut_by).mapInArrow(run, schema or rows.schema)
 
 
 def extended_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:

@@ -38,15 +38,16 @@ Step = Callable[[list[int], list[int], bytearray], list[int]]
 
 
 def sweep(ranked_edges: DataFrame, rule: PeelingRule, keys: Sequence[str] = ()) -> Snapshot:
-    """Store ranked edges and return the decisions of one of the two sweeps below.
+    """Store edges and return the decisions of one of the two sweeps below.
 
+    The order is that of the number ``_rank``, in which few edges may tie, and then of the ends.
     A large input is admitted one stretch of the order per pass. Most edges of a later stretch have
     lost an end by then, and are dropped by a join without ever being sliced.
     """
-    edges = table_snapshot(ranked_edges, last_rank="max(_rank)")
+    edges = table_snapshot(ranked_edges)
     count = _stretch_count(edges)
     if count > 1:
-        backlog = Backlog(edges, edges.measures["last_rank"], count)
+        backlog = Backlog(edges, count)
         first = backlog.take()
         decisions = peel(Snapshot(first, first.count()), rule, keys, backlog)
     else:
@@ -122,7 +123,7 @@ def _accepted(edges: DataFrame, n_slices: int, keys: Sequence[str], step: Step)
         )
         edges = edges.unionByName(home_marks, allowMissingColumns=True)
     scan = functools.partial(_sweep_slice, step=step, keys=keys, alone=n_slices == 1)
-    return scan_slices(edges, n_slices, [*keys, "_rank"], scan, sort_by=["_rank"])
+    return scan_slices(edges, n_slices, [*keys, "_rank"], scan, sort_by=["_rank", "src", "dst"])
 
 
 def _matched_edges(edges: Snapshot, n_slices: int, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 import datetime
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from edgeloom import cli
 from edgeloom.jobs import advisor, resumable
@@ -9,6 +11,7 @@ from edgeloom.jobs.load import EdgeWarehouse
 from edgeloom.jobs.publish import publish_best_matchings
 from edgeloom.jobs.stored_graph import StoredGraph, matching_table, update_matching
 from edgeloom.jobs.verify import Claim, verify_files
+from edgeloom.operators.variants import RANDOM_ORDER
 from edgeloom.sources.tables import SCHEMAS
 from tests import graphs, models
 from tests.graphs import rows_of, table
@@ -135,6 +138,20 @@ def test_updating_a_matching_twice_changes_it_once(spark, tmp_path):
     assert (rows_of(stored.read()), stored.log.next_version()) == ([(1, 2), (3, 4)], 2)
 
 
+def test_runs_are_recorded_even_if_they_exhaust_their_memory(spark):
+    def exhaust(*_):
+        # The failure is made up for the test.
+        raise PySparkException("java.lang.OutOfMemoryError: Java heap space")
+
+    edges = table(spark, graphs.star(0, [1, 2, 3])).selectExpr("'star' AS graph_name", "*")
+    variants = [RANDOM_ORDER, SimpleNamespace(name="hungry", select=exhaust)]
+    assert rows_of(advisor.graph_profiles(edges)) == [("star", 4, 3, 1.5, 3, 0.75)]
+    assert rows_of(advisor.record_runs(edges, ["star"], variants).drop("seconds")) == [
+        ("star", "hungry", None, True),
+        ("star", "random_order", 1, False),
+    ]
+
+
 def test_advice_weighs_similarity_size_time_and_memory(spark):
     # The profiles and the history are made up for the test.
     shapes = {"mesh": (4.0, 4, 0.0), "star": (2.0, 900, 0.9)}

@@ -71,7 +71,7 @@ def test_a_random_matching_depends_on_its_seed_and_on_nothing_else(spark, slices
     first = rows_of(matching.random_matching(table(spark, edges)))
     models.assert_maximal_matching(edges, first)
     assert rows_of(matching.random_matching(table(spark, edges), seed=-1)) != first
-    slices_of(100)
+    slices_of(30, at_least=1)
     scrambled = simple_edges(table(spark, graphs.soiled(edges, 2)).repartition(5))
     assert rows_of(matching.random_matching(scrambled)) == first
 

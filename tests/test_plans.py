@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators.graph import edge_triplets
 from edgeloom.operators.matching import resolve_matching
 from edgeloom.plans.joins import Owners
-from edgeloom.plans.ordering import numbered, running_totals
+from edgeloom.plans.ordering import Backlog, numbered, running_totals
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS, SLICE_MAX_ROWS
 from edgeloom.plans.slices import slice_count
 from edgeloom.plans.snapshots import Snapshot, snapshot
@@ -87,6 +87,13 @@ def test_numbers_and_totals_run_across_sort_ranges(spark, configure):
     assert rows_of(totals) == sorted(zip(descending, itertools.accumulate(descending)))
 
 
+def test_a_backlog_hands_out_every_row_once_and_in_order(spark):
+    backlog = Backlog(snapshot(spark.range(400).selectExpr("id div 3 AS _rank")), count=4)
+    parts = [rows_of(backlog.take(wanted)) for wanted in (0, 150, 10**6)]
+    assert not backlog and [round(len(part), -2) for part in parts] == [100, 200, 100]
+    assert [row for part in parts for row in part] == [(n // 3,) for n in range(400)]
+
+
 @pytest.mark.parametrize("n_owners", [0, 3, 200])
 def test_every_owner_gets_a_copy(spark, n_owners):
     listed = spark.range(2 * n_owners).selectExpr("id div 2 AS owner")
