@@ -56,13 +56,13 @@ def mark_vertices(
 def resolve_marks(
     marked: DataFrame, edges: DataFrame, seed: int = DEFAULT_SEED, round_number: int = 1
 ) -> DataFrame:
-    """Toss a coin on every canonical edge between two ``marked`` vertices to name a loser.
+    """Toss a coin on every simple edge between two ``marked`` vertices to name a loser.
 
     Returns each marked vertex with its ``n_conflicts``, and whether it ``survives`` them all.
     """
     marked = snapshot(marked.select("id"))
     coin = random_long(seed, "coin", str(round_number), "src", "dst")
-    conflicts = edges_within(edges.where("src != dst"), marked.for_join()).distinct()
+    conflicts = edges_within(edges, marked.for_join())
     return (
         edge_ends(conflicts, keep=[f"if({coin} < 0, src, dst) AS loser"])
         .unionByName(marked.frame, allowMissingColumns=True)

@@ -17,7 +17,6 @@ from edgeloom.plans.workspace import new_folder
 from edgeloom.queries.inputs import (
     VIEWS_SQL,
     friend_graph,
-    friend_rows,
     stored_friend_graph,
     vertex_attrs,
     vertex_sets,
@@ -35,7 +34,7 @@ def mark_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that the caller marked, and which of them survive a coin toss per conflict."""
     marked = vertex_attrs(spark, data_dir).where("marked")
-    return random_sets.resolve_marks(marked, friend_rows(spark, data_dir))
+    return random_sets.resolve_marks(marked, friend_graph(spark, data_dir))
 
 
 def independent_set_round(spark: SparkSession, data_dir: str) -> DataFrame:

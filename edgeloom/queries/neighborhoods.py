@@ -9,6 +9,7 @@ from edgeloom.operators.degrees import max_degree_vertex
 from edgeloom.plans.workspace import new_folder
 from edgeloom.queries.inputs import (
     VIEWS_SQL,
+    friend_graph,
     friend_rows,
     stored_friend_graph,
     vertex_sets,
@@ -47,7 +48,7 @@ FROM edges JOIN members a ON a.id = src ANTI JOIN members b ON b.set_id = a.set_
 
 def closed_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per set, its members and everything next to them."""
-    edges = friend_rows(spark, data_dir)
+    edges = friend_graph(spark, data_dir)
     return neighborhoods.closed_neighborhood(edges, vertex_sets(spark, data_dir))
 
 
