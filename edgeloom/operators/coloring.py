@@ -1,4 +1,10 @@
-"""Colouring by peeling off one maximal independent set after another."""
+"""Greedy colouring: each vertex takes the lowest colour that none of its earlier neighbours has.
+
+The uncoloured vertices are sliced in order, each with its earlier neighbours. A slice colours all
+that wait for nothing outside it, with any number of colours, and a join then passes those colours
+on. Earlier neighbours have at least the vertex's own degree, so with ``m`` edges no vertex has more
+than ``sqrt(2m)`` of them, and a hub never overloads a slice.
+"""
 
 from __future__ import annotations
 
@@ -8,57 +14,71 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
-from edgeloom.operators.degrees import with_degrees
-from edgeloom.operators.graph import edge_ends
-from edgeloom.operators.independent_sets import ranked_conflicts
-from edgeloom.plans.joins import edges_within
-from edgeloom.plans.peeling import peel
-from edgeloom.plans.slices import (
-    number_vertices,
-    scan_slices,
-    slice_count,
-    values_by_vertex,
-    vertex_table,
-)
-from edgeloom.plans.snapshots import table_snapshot, union_all
-from edgeloom.plans.sweeps import EXCLUSION_SWEEP
+from edgeloom.operators.degrees import vertex_degrees
+from edgeloom.operators.graph import edge_triplets
+from edgeloom.plans.slices import number_vertices, scan_slices, slice_count, values_by_vertex
+from edgeloom.plans.snapshots import Pile, snapshot, table_snapshot
+
+_UNCOLORED = -1
 
 
 def color_by_independent_sets(edges: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each end of stored simple edges a ``color``, counted from 1.
 
     Each colour is a maximal independent set of what the lower colours leave. Hubs go first, which
-    needs few colours and drops edges fastest. The order is sorted once and serves every colour.
+    needs few colours.
     """
 
-    def hubs_first(end: str) -> str:
-        return f"({random_fraction(seed, 'color', end)} - {end}_degree)"
+    def place(vertex: str, degree: str) -> str:
+        turn = f"{random_fraction(seed, 'color', vertex)} - {degree}"
+        return f"struct({turn} AS turn, {vertex} AS id)"
+
+    degrees = snapshot(vertex_degrees(edges))
+    ends = f"{place('src', 'src_degree')}, {place('dst', 'dst_degree')}"
+    # A row names a neighbour that the vertex waits for; or the vertex itself, and a colour taken.
+    conditions = (
+        edge_triplets(edges, degrees, {"degree": 0})
+        .selectExpr(f"greatest({ends}) AS vertex", f"least({ends}).id AS awaited")
+        .union(degrees.frame.selectExpr(place("id", "degree"), "id"))
+    )
+    waiting = table_snapshot(conditions.selectExpr("vertex.*", "awaited", "0 AS taken"))
+    colored, n_left, rows_before = Pile(), degrees.rows, math.inf
+    while True:
+        n_slices = slice_count(waiting, rows_before)
+        scan = scan_slices(waiting.frame, n_slices, ["turn", "id"], _color, "id bigint, color int")
+        colored.add(new := snapshot(scan))
+        if not (n_left := n_left - new.rows):
+            waiting.release()
+            return colored.whole().frame
+        before, waiting = waiting, table_snapshot(_pass_on(waiting.frame, new.for_join()))
+        before.release()
+        rows_before = before.rows
+
 
-    uncolored = table_snapshot(ranked_conflicts(with_degrees(edges), hubs_first))
-    # Each table raises the colour of some vertices; the highest colour of a vertex counts.
-    raises = [edge_ends(edges, keep=["1L AS color"])]
-    rows_before = math.inf
-    while slice_count(uncolored, rows_before) > 1:
-        excluded = peel(uncolored, EXCLUSION_SWEEP)
-        raises.append(excluded.frame.selectExpr("id", f"{len(raises) + 1}L AS color"))
-        remaining = table_snapshot(edges_within(uncolored.frame, excluded.for_join()))
-        uncolored.release()
-        rows_before, uncolored = uncolored.rows, remaining
-    rest = scan_slices(uncolored.frame, 1, ["_rank"], _first_fit, "id bigint, color bigint")
-    raises.append(rest.selectExpr("id", f"color + {len(raises)} AS color"))
-    return union_all(raises).groupBy("id").agg(F.expr("cast(max(color) AS int) AS color"))
+def _pass_on(waiting: DataFrame, colored: DataFrame) -> DataFrame:
+    return (
+        waiting.join(colored, "id", "left_anti")
+        .join(colored.withColumnRenamed("id", "awaited"), "awaited", "left")
+        .selectExpr(
+            "turn", "id", "if(color IS NULL, awaited, id) AS awaited", "nvl(color, taken) AS taken"
+        )
+        .distinct()
+    )
 
 
-def _first_fit(table: pa.Table) -> pa.Table:
-    """Peel all colours of the last slice at once: the lowest that no earlier neighbour has."""
-    earlier, later, n_vertices = number_vertices(table, ("src", "dst"))
-    # Vertices are numbered as they first appear in src, so after all their earlier neighbours.
-    colors: list[int] = []
-    for neighbors in values_by_vertex(later, earlier, n_vertices):
-        taken = {colors[neighbor] for neighbor in neighbors}
-        colors.append(next(color for color in itertools.count() if color not in taken))
-    vertices = vertex_table(table, earlier, later, n_vertices)
-    return vertices.append_column("color", [np.array(colors)])
+def _color(table: pa.Table) -> pa.Table:
+    # The slice's own vertices are numbered first, and in their order.
+    vertices, awaited, n_vertices = number_vertices(table, ("id", "awaited"))
+    n_own, waits = vertices[-1] + 1, vertices != awaited
+    neighbors = values_by_vertex(vertices[waits], awaited[waits], n_own)
+    known = values_by_vertex(vertices[~waits], table["taken"].to_numpy()[~waits], n_own)
+    colors = [_UNCOLORED] * n_vertices
+    for vertex in range(n_own):
+        taken = {*known[vertex], *(colors[neighbor] for neighbor in neighbors[vertex])}
+        if _UNCOLORED not in taken:
+            colors[vertex] = next(color for color in itertools.count(1) if color not in taken)
+    own = np.array(colors[:n_own], np.int32)
+    ids = table["id"].take(np.searchsorted(vertices, np.arange(n_own)))
+    return pa.table({"id": ids, "color": own}).filter(own != _UNCOLORED)

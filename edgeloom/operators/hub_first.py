@@ -6,7 +6,8 @@ result is that of taking one vertex at a time.
 
 The adjacency is sliced by descending degree. A vertex is at home in the slice of the best vertex
 that is, or neighbours, it; a slice takes a hub only if the hub's whole neighbourhood is at home.
-*Giants*, whose edges would overload a slice, are dealt with first and are never sliced.
+*Giants*, whose edges would overload a slice, come before all others and are never sliced. They are
+settled among themselves, on their own edges, and the graph is pruned once for all of them.
 """
 
 from __future__ import annotations
@@ -22,17 +23,18 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import adjacency, edge_triplets, graph_vertices
+from edgeloom.plans.joins import join_on_end
 from edgeloom.plans.ordering import ranked, running_totals
-from edgeloom.plans.peeling import PeelingRule, peel
-from edgeloom.plans.settings import SLICE_MAX_ROWS
+from edgeloom.plans.peeling import Peeling, PeelingRule
+from edgeloom.plans.settings import SLICE_MAX_ROWS, SLICE_MIN_ROWS
 from edgeloom.plans.slices import number_vertices, scan_slices, values_by_vertex
-from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
+from edgeloom.plans.snapshots import Pile, Snapshot, snapshot, table_snapshot
 from edgeloom.plans.sweeps import FREE, USED, WAITING, starting_states
 from edgeloom.plans.tallies import tally
 
 # One row per removed vertex: the hub that took it, and that hub's degree at the time.
 _STAR_SCHEMA = "id bigint, hub bigint, degree bigint"
-# A vertex on more than one in this many edges is a giant even in a small graph.
+# A vertex on more than one in this many edges is a giant even if it would fit into a slice.
 _GIANT_ONE_IN = 16
 
 
@@ -43,7 +45,7 @@ def max_degree_independent_set(edges: DataFrame, include_isolated: bool = False)
     them with degree 0 and makes the set maximal.
     """
     stored = table_snapshot(edges)
-    removed = peel(stored, _TAKE_HUBS)
+    removed = Peeling(stored, _TAKE_HUBS).finish()
     hubs = removed.frame.where("id = hub").select("id", "degree")
     if not include_isolated:
         return hubs
@@ -57,9 +59,8 @@ def hub_first_trace(edges: DataFrame) -> DataFrame:
     # Taken one at a time, hubs come by descending degree and then by id. Null sorts before them.
     turn_type = "struct<lateness bigint, hub bigint>"
     start = f"cast(NULL AS {turn_type}) AS turn"
-    removed = peel(stored, _TAKE_HUBS).frame.selectExpr(
-        "id", f"cast(struct(-degree, hub) AS {turn_type}) AS turn"
-    )
+    stars = Peeling(stored, _TAKE_HUBS).finish().frame
+    removed = stars.selectExpr("id", f"cast(struct(-degree, hub) AS {turn_type}) AS turn")
     lost_edges = (
         edge_triplets(stored.frame, removed, {"turn": None})
         .selectExpr("least(src_turn, dst_turn) AS turn")
@@ -83,44 +84,66 @@ def hub_first_trace(edges: DataFrame) -> DataFrame:
 
 
 def _safe_stars(edges: Snapshot, n_slices: int, _keys: Sequence[str]) -> DataFrame:
-    scan = functools.partial(_take_hubs, alone=n_slices == 1)
-    if n_slices == 1:
-        return scan_slices(adjacency(edges.frame), 1, ["id"], scan, _STAR_SCHEMA)
-    is_giant = f"degree > {min(SLICE_MAX_ROWS.get(edges.spark), edges.rows // _GIANT_ONE_IN)}"
-    by_degree = ranked(vertex_degrees(edges.frame), [F.desc("degree"), "id"])
-    vertices = snapshot(by_degree, n_giants=f"count_if({is_giant})")
+    smallest, largest = SLICE_MIN_ROWS.get(edges.spark), SLICE_MAX_ROWS.get(edges.spark)
+    is_giant = f"degree > {min(largest, max(edges.rows, smallest) // _GIANT_ONE_IN)}"
+    vertices = snapshot(
+        _by_degree(vertex_degrees(edges.frame)), n_giants=f"count_if({is_giant})", end="max(_rank)"
+    )
     if n_giants := vertices.measures["n_giants"]:
-        return _safe_giant_stars(edges.frame, Snapshot(vertices.frame.where(is_giant), n_giants))
+        giants = Snapshot(vertices.frame.where(is_giant), n_giants)
+        return _giant_stars(adjacency(edges.frame), giants, is_giant)
     spokes = adjacency(edges.frame).join(vertices.for_join(), "id").drop("degree")
     marks = _homes(spokes, vertices.frame).selectExpr("*", "id AS neighbor")
+    scan = functools.partial(_take_hubs, last_rank=vertices.measures["end"])
     return scan_slices(spokes.unionByName(marks), n_slices, ["_rank"], scan, _STAR_SCHEMA)
 
 
+def _by_degree(vertices: DataFrame) -> DataFrame:
+    return ranked(vertices, [F.desc("degree"), "id"])
+
+
 def _homes(spokes: DataFrame, hubs: DataFrame) -> DataFrame:
     """For each vertex, the rank of the best hub that is, or neighbours, it."""
     nearby = spokes.selectExpr("neighbor AS id", "_rank").union(hubs.select("id", "_rank"))
     return nearby.groupBy("id").agg(F.expr("min(_rank) AS _rank"))
 
 
-def _safe_giant_stars(edges: DataFrame, giants: Snapshot) -> DataFrame:
+def _giant_stars(spokes: DataFrame, giants: Snapshot, is_giant: str) -> DataFrame:
+    """Take giants until none is left that still has the degree of one."""
+    taken = Pile()
+    while giants.rows:
+        stars = snapshot(_safe_giant_stars(spokes, giants), n_hubs="count_if(id = hub)")
+        taken.add(stars)
+        if stars.measures["n_hubs"] == giants.rows:
+            break
+        spokes = spokes.join(giants.for_join(), "id", "left_semi")
+        for end in ("id", "neighbor"):
+            spokes = join_on_end(spokes, stars.for_join(), end, "left_anti")
+        spokes = snapshot(spokes).frame
+        degrees = spokes.groupBy("id").agg(F.expr("count(1) AS degree"))
+        giants = snapshot(_by_degree(degrees.where(is_giant)))
+    return taken.whole().frame
+
+
+def _safe_giant_stars(spokes: DataFrame, giants: Snapshot) -> DataFrame:
     """With joins alone: a giant is safe if it and all its neighbours are at home with it."""
-    homes = snapshot(_homes(adjacency(edges).join(giants.for_join(), "id"), giants.frame)).frame
+    homes = snapshot(_homes(spokes.join(giants.for_join(), "id"), giants.frame)).frame
     safe = homes.groupBy("_rank").count().join(giants.for_join(), "_rank").where("count > degree")
     hubs = Snapshot(safe.selectExpr("_rank", "id AS hub", "degree"), giants.rows)
     return homes.join(hubs.for_join(), "_rank").drop("_rank")
 
 
-def _take_hubs(table: pa.Table, alone: bool) -> pa.Table:
+def _take_hubs(table: pa.Table, last_rank: int) -> pa.Table:
     owners, others, n_vertices = number_vertices(table, ("id", "neighbor"))
-    state = starting_states(owners, others, n_vertices, alone)
+    state = starting_states(owners, others, n_vertices, alone=False)
     neighbors = values_by_vertex(owners[owners != others], others[owners != others], n_vertices)
     ids = np.empty(n_vertices, np.int64)
     ids[owners], ids[others] = table["id"].to_numpy(), table["neighbor"].to_numpy()
     queue = sorted((-len(own), int(ids[hub]), hub) for hub, own in enumerate(neighbors) if own)
     # A vertex that falls behind the slice's last one may be overtaken from a later slice.
-    last = queue[-1]
+    last, is_final_slice = queue[-1], table["_rank"][-1].as_py() == last_rank
     taken_by, degrees = np.full(n_vertices, -1), np.zeros(n_vertices, np.int64)
-    while queue and (alone or queue[0] <= last):
+    while queue and (is_final_slice or queue[0] <= last):
         negated_degree, hub_id, hub = heapq.heappop(queue)
         if state[hub] == USED:
             continue
@@ -138,4 +161,4 @@ def _take_hubs(table: pa.Table, alone: bool) -> pa.Table:
     return pa.table({"id": ids[taken_by >= 0], "hub": ids[hubs], "degree": degrees[hubs]})
 
 
-_TAKE_HUBS = PeelingRule(_safe_stars, uses=("id",))
+_TAKE_HUBS = PeelingRule(_safe_stars, uses=("id",), one_slice_suffices=False)

@@ -103,6 +103,11 @@ def with_mates(edges: DataFrame, matching: DataFrame, keys: Sequence[str] = ())
     )
 
 
+def matched_pairs(vertices: DataFrame) -> DataFrame:
+    """The matching that rows of ``id`` and ``mate`` describe."""
+    return vertices.where("id < mate").selectExpr("id AS src", "mate AS dst")
+
+
 def coarsen(edges: DataFrame, matching: DataFrame) -> CoarseGraph:
     """Merge the ends of every matched edge into the smaller one.
 

@@ -1,83 +1,52 @@
 """Matchings of the largest size, or provably close to it.
 
 Leaves are matched first, which loses nothing and leaves a core that is usually a small part of
-the graph. Core components that fit into a slice are solved exactly, many at a time. Larger ones
-start from a greedy matching and are grown along augmenting paths with joins.
+the graph. The core starts from a greedy matching, which is grown along augmenting paths.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgeloom.functions.draws import DEFAULT_SEED
 from edgeloom.operators.alternating_paths import augment_along_paths
 from edgeloom.operators.augmentation import augment_matching
-from edgeloom.operators.components import component_sizes, connected_components
-from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import graph_vertices
-from edgeloom.operators.leaves import leaf_reduction
-from edgeloom.operators.matching import low_degree_first_matching, stored_random_matching
-from edgeloom.operators.small_components import ODD, UNREACHED, match_components
-from edgeloom.plans.joins import edges_avoiding, join_on_end
-from edgeloom.plans.settings import SLICE_MAX_ROWS
-from edgeloom.plans.slices import slice_count
-from edgeloom.plans.snapshots import Snapshot, lookup, snapshot, table_snapshot
+from edgeloom.operators.leaves import WORTHWHILE_GAIN, leaf_reduction
+from edgeloom.operators.matching import (
+    low_degree_first_matching,
+    matched_pairs,
+    stored_random_matching,
+)
+from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 from edgeloom.plans.tallies import tally
 
-log = logging.getLogger(__name__)
-
-_ODD_CYCLE_RETRIES = 8
-
 
 class CertifiedMatching(NamedTuple):
     matching: DataFrame
     cover: DataFrame
 
 
-class _SplitCore(NamedTuple):
-    """Vertices of the ``solved`` components, and the ``large`` ones with a bound on their pairs."""
-
-    solved: DataFrame
-    large: DataFrame | None = None
-    large_bound: int = 0
-
-
 def near_maximum_matching(
     edges: Snapshot, share: float = 0.97, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A maximal matching of simple edges with at least ``share`` of the largest possible size.
 
-    Only components too large for a slice can fall short of their optimum. Their search stops once
-    an upper bound proves the share; if it runs out of paths before that, a warning is logged.
+    The share is always proven: by the number of vertices that are left to match, or else by a
+    search that finds no short augmenting path.
     """
-    leaves = leaf_reduction(edges)
-    core = _split_core(leaves.core)
-    exact = leaves.matching.select("src", "dst").unionByName(_pairs(core.solved))
-    if core.large is None:
-        return exact
-    n_exact = exact.count()
-
-    def enough(large_bound: int) -> int:
-        return math.ceil(share * (n_exact + large_bound)) - n_exact
-
-    needed = enough(core.large_bound)
-    start = low_degree_first_matching(core.large)
-    vertices = augment_along_paths(core.large, start, needed, seed=seed)
-    grown = snapshot(_pairs(vertices))
-    if grown.rows < needed:
-        needed = min(needed, enough(_barrier_bound(core.large, vertices.where(f"role = {ODD}"))))
-    if grown.rows < needed:
-        retried = augment_along_paths(core.large, grown.frame, needed, _ODD_CYCLE_RETRIES, seed + 1)
-        grown = snapshot(_pairs(retried))
-    if grown.rows < needed:
-        log.warning("No path is left, but a proof needs %d more pairs", needed - grown.rows)
-    return exact.unionByName(grown.frame)
+    if not 0 < share <= 1:
+        raise ValueError("The share must lie in (0, 1]")
+    pairs, core = leaf_reduction(edges, min_gain=WORTHWHILE_GAIN)
+    upper_bound = pairs.rows + graph_vertices(core.frame).count() // 2
+    enough = math.ceil(share * upper_bound) - pairs.rows
+    start = low_degree_first_matching(core.frame)
+    grown = augment_along_paths(core.frame, start, share, enough, seed)
+    return pairs.frame.select("src", "dst").unionByName(matched_pairs(grown))
 
 
 def maximum_two_sided_matching(edges: DataFrame, seed: int = DEFAULT_SEED) -> CertifiedMatching:
@@ -85,16 +54,12 @@ def maximum_two_sided_matching(edges: DataFrame, seed: int = DEFAULT_SEED) -> Ce
 
     The ``cover`` touches every edge and has one vertex per pair, so no matching is larger.
     """
-    leaves = leaf_reduction(table_snapshot(edges))
-    core = _split_core(leaves.core)
-    vertices = core.solved
-    if core.large is not None:
-        start = low_degree_first_matching(core.large)
-        vertices = vertices.unionByName(augment_along_paths(core.large, start, seed=seed))
-    in_cover = f"role = {ODD} OR (role = {UNREACHED} AND id < mate)"
+    pairs, core = leaf_reduction(table_snapshot(edges), min_gain=WORTHWHILE_GAIN)
+    grown = augment_along_paths(core.frame, low_degree_first_matching(core.frame), seed=seed)
+    in_cover = grown.where("if(reached, NOT even, id < mate)").select("id")
     return CertifiedMatching(
-        leaves.matching.select("src", "dst").unionByName(_pairs(vertices)),
-        leaves.matching.selectExpr("partner AS id").union(vertices.where(in_cover).select("id")),
+        pairs.frame.select("src", "dst").unionByName(matched_pairs(grown)),
+        pairs.frame.selectExpr("partner AS id").union(in_cover),
     )
 
 
@@ -107,10 +72,12 @@ def estimate_matching_size(
     """Per graph of simple edges: ``n_vertices``, and an ``estimate`` of its largest matching.
 
     The true size is held between bounds that differ by a factor of 3/2 at most, so their harmonic
-    mean is within a fifth of it. ``groups`` lists keys that get a row even without edges.
+    mean is within a fifth of it. One pass over the leaves and a greedy matching mostly give such
+    bounds, and the matching is improved only if they do not. ``groups`` lists keys that get a row
+    even without edges.
     """
     stored = table_snapshot(edges)
-    leaves = leaf_reduction(stored, keys)
+    pairs, core = leaf_reduction(stored, keys, min_gain=1)
 
     def bounds(core_matching: DataFrame, ends_per_pair: int) -> Snapshot:
         """Bounds, given the most ends that a largest matching has per pair of this one."""
@@ -118,8 +85,8 @@ def estimate_matching_size(
             keys,
             groups,
             n_vertices=graph_vertices(stored.frame, keys),
-            n_leaf_pairs=leaves.matching,
-            n_core_vertices=graph_vertices(leaves.core.frame, keys),
+            n_leaf_pairs=pairs.frame,
+            n_core_vertices=graph_vertices(core.frame, keys),
             n_core_pairs=core_matching,
         ).selectExpr(
             *keys,
@@ -129,42 +96,9 @@ def estimate_matching_size(
         )
         return snapshot(counts, n_too_wide="count_if(2 * high > 3 * low)")
 
-    greedy = stored_random_matching(leaves.core.frame, seed, keys)
+    greedy = stored_random_matching(core.frame, seed, keys)
     bounded = bounds(greedy.frame, ends_per_pair=4)
     if bounded.measures["n_too_wide"]:
-        bounded = bounds(augment_matching(leaves.core.frame, greedy, seed, keys), ends_per_pair=3)
+        bounded = bounds(augment_matching(core.frame, greedy, seed, keys), ends_per_pair=3)
     harmonic_mean = "if(low = high, double(low), 2D * low * high / (low + high))"
     return bounded.frame.selectExpr(*keys, "n_vertices", f"{harmonic_mean} AS estimate")
-
-
-def _pairs(vertices: DataFrame) -> DataFrame:
-    return vertices.where("id < mate").selectExpr("id AS src", "mate AS dst")
-
-
-def _barrier_bound(edges: DataFrame, barrier: DataFrame) -> int:
-    """An upper bound: each pair uses a barrier vertex, or lies in a component of the rest."""
-    barrier = snapshot(barrier.select("id"))
-    rest = component_sizes(edges_avoiding(edges, barrier.for_join()))
-    return barrier.rows + rest.selectExpr("coalesce(sum(n_vertices div 2), 0)").first()[0]
-
-
-def _split_core(core: Snapshot) -> _SplitCore:
-    n_slices = slice_count(core)
-    if n_slices == 1:
-        together = core.frame.selectExpr("*", "0 AS component")
-        return _SplitCore(snapshot(match_components(together, 1)).frame)
-    labels = connected_components(core).drop("side")
-    large_components = snapshot(
-        labels.join(vertex_degrees(core.frame), "id")
-        .groupBy("component")
-        .agg(F.expr("sum(degree) div 2 AS n_edges"), F.expr("count(1) div 2 AS bound"))
-        .where(f"n_edges > {SLICE_MAX_ROWS.get(core.spark)}")
-    )
-    labelled = join_on_end(core.frame, lookup(labels), "src")
-    small = labelled.join(large_components.for_join(), "component", "left_anti")
-    solved = snapshot(match_components(small, n_slices)).frame
-    if not large_components.rows:
-        return _SplitCore(solved)
-    large = labelled.join(large_components.for_join(), "component", "left_semi")
-    bound = large_components.frame.agg(F.sum("bound")).first()[0]
-    return _SplitCore(solved, snapshot(large.select("src", "dst")).frame, bound)

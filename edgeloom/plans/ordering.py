@@ -27,27 +27,37 @@ def ranked(rows: DataFrame, order: Order) -> DataFrame:
 
 
 class Backlog:
-    """Stored rows, handed out by ascending ``_rank`` in ``count`` stretches of similar size."""
+    """Stored rows, handed out by ascending ``_rank`` in ``count`` stretches of similar size.
 
-    def __init__(self, ordered: Snapshot, count: int):
-        share = min(1.0, _SAMPLES_PER_STRETCH * count / ordered.rows)
-        sample = ordered.frame.select("_rank").sample(share, seed=0)
-        ends = sample.agg(F.percentile_approx("_rank", [n / count for n in range(1, count)]))
-        self._cuts = [None, *(ends.first()[0] or []), None]
+    ``cuts`` are the ranks around the stretches still to come, with None for an open end. Passing
+    those of an earlier backlog continues where that one stopped.
+    """
+
+    def __init__(self, ordered: Snapshot, count: int, cuts: list[float | None] | None = None):
+        self.cuts = cuts or [None, *_quantiles(ordered, count), None]
         self._rows = ordered.frame
-        self._rows_per_stretch = ordered.rows / count
+        self._rows_per_stretch = max(ordered.rows, 1) / count
 
     def __bool__(self) -> bool:
-        return len(self._cuts) > 1
+        return len(self.cuts) > 1
 
     def take(self, rows_wanted: int = 0) -> DataFrame:
         """The next stretch, or as many as it takes to make up about ``rows_wanted``."""
-        count = min(max(1, math.ceil(rows_wanted / self._rows_per_stretch)), len(self._cuts) - 1)
-        start, stop, self._cuts = self._cuts[0], self._cuts[count], self._cuts[count:]
+        count = min(max(1, math.ceil(rows_wanted / self._rows_per_stretch)), len(self.cuts) - 1)
+        start, stop, self.cuts = self.cuts[0], self.cuts[count], self.cuts[count:]
         rows = self._rows if start is None else self._rows.where(F.col("_rank") > start)
         return rows if stop is None else rows.where(F.col("_rank") <= stop)
 
 
+def _quantiles(ordered: Snapshot, count: int) -> list[float]:
+    if count == 1:
+        return []
+    share = min(1.0, _SAMPLES_PER_STRETCH * count / ordered.rows)
+    sample = ordered.frame.select("_rank").sample(share, seed=0)
+    ends = sample.agg(F.percentile_approx("_rank", [n / count for n in range(1, count)]))
+    return ends.first()[0] or []
+
+
 def numbered(rows: DataFrame, order: Order, name: str) -> Snapshot:
     """Add a column that counts from 1, without gaps, along ``order``."""
     ordered = snapshot(ranked(rows, order))

@@ -11,54 +11,81 @@ from pyspark.sql import DataFrame
 
 from edgeloom.plans.joins import edges_avoiding
 from edgeloom.plans.ordering import Backlog
-from edgeloom.plans.slices import slice_count
-from edgeloom.plans.snapshots import Snapshot, concatenate, snapshot, table_snapshot
+from edgeloom.plans.slices import STALLED_SHARE, slice_count
+from edgeloom.plans.snapshots import Pile, Snapshot, snapshot, table_snapshot
 
 log = logging.getLogger(__name__)
 
 _ADMITTED_PER_DECISION = 4
 
+Store = Callable[..., Snapshot]
+
 
 @dataclass(frozen=True)
 class PeelingRule:
     """One pass of a greedy operator.
 
     ``decide(edges, n_slices, keys)`` returns decisions that are final whatever happens to the
-    other edges. It returns some as long as any are left to make, and all of them when given a
-    single slice. ``uses`` names the columns of a decision that hold the vertices it uses up.
+    other edges, and returns some as long as any are left to make. ``uses`` names the columns of a
+    decision that hold the vertices it uses up. If ``one_slice_suffices``, a pass over a single
+    slice is known to leave nothing open.
     """
 
     decide: Callable[[Snapshot, int, Sequence[str]], DataFrame]
     uses: tuple[str, ...]
+    one_slice_suffices: bool = True
 
     def still_open(self, edges: DataFrame, decisions: Snapshot, keys: Sequence[str]) -> DataFrame:
         return edges_avoiding(edges, decisions.ids(self.uses, keys).for_join(), keys)
 
 
-def peel(
-    edges: Snapshot, rule: PeelingRule, keys: Sequence[str] = (), backlog: Backlog | None = None
-) -> Snapshot:
-    """Apply ``rule`` until nothing is left to decide, and return all its decisions.
+class Peeling:
+    """The ``decisions`` of a rule so far and the ``edges`` still open, one pass at a time.
 
     ``backlog`` holds further edges, on which no decision about earlier ones depends. Some join the
-    open edges after each pass: enough to be worth their join against all decisions so far.
+    open edges after each pass: enough to be worth their join against all decisions so far. None do
+    while the passes leave most edges open, since those would only be written again and again.
     """
-    passes: list[Snapshot] = []
-    # Start from a view, since the caller's files are not this loop's to release.
-    edges, n_slices = Snapshot(edges.frame, edges.rows), slice_count(edges)
-    while edges.rows or backlog or not passes:
-        decisions = snapshot(rule.decide(edges, n_slices, keys))
-        passes.append(decisions)
-        log.info("%d open edges in %d slices: %d decisions", edges.rows, n_slices, decisions.rows)
-        if not backlog and (n_slices == 1 or not decisions.rows):
-            break
-        still_open, rows_before = rule.still_open(edges.frame, decisions, keys), edges.rows
-        if backlog:
-            decided, rows_before = concatenate(passes), math.inf
-            admitted = backlog.take(_ADMITTED_PER_DECISION * decided.rows)
-            still_open = still_open.unionByName(rule.still_open(admitted, decided, keys))
-        superseded, edges = edges, table_snapshot(still_open)
-        superseded.release()
-        n_slices = slice_count(edges, rows_before)
-    edges.release()
-    return concatenate(passes)
+
+    def __init__(
+        self,
+        edges: Snapshot,
+        rule: PeelingRule,
+        keys: Sequence[str] = (),
+        backlog: Backlog | None = None,
+    ):
+        self.rule, self.keys, self.backlog = rule, keys, backlog
+        # Start from a view, since the caller's files are not this loop's to release.
+        self.edges = Snapshot(edges.frame, edges.rows)
+        self.n_slices = slice_count(edges)
+        self.decisions = Pile()
+        self.finished = self._stalled = False
+
+    def advance(self, keep_decisions: Store = snapshot, keep_edges: Store = table_snapshot) -> None:
+        """Run one pass, storing its two results with the given functions."""
+        rule, edges, n_slices = self.rule, self.edges, self.n_slices
+        decided = keep_decisions(rule.decide(edges, n_slices, self.keys))
+        self.decisions.add(decided)
+        log.info("%d open edges in %d slices: %d decisions", edges.rows, n_slices, decided.rows)
+        if not self.backlog and (not decided.rows or (n_slices == 1 and rule.one_slice_suffices)):
+            self.finished = True
+            return
+        still_open = rule.still_open(edges.frame, decided, self.keys)
+        is_left, rows_before = "true", edges.rows
+        if self.backlog and not self._stalled:
+            is_left, rows_before = f"_rank <= {self.backlog.cuts[0]!r}", math.inf
+            so_far = self.decisions.whole()
+            admitted = self.backlog.take(_ADMITTED_PER_DECISION * so_far.rows)
+            still_open = still_open.unionByName(rule.still_open(admitted, so_far, self.keys))
+        self.edges = keep_edges(still_open, n_left=f"count_if({is_left})")
+        edges.release()
+        self._stalled = self.edges.measures["n_left"] > STALLED_SHARE * edges.rows
+        self.n_slices = slice_count(self.edges, rows_before)
+        self.finished = not self.edges.rows and not self.backlog
+
+    def finish(self) -> Snapshot:
+        """Run all remaining passes, and return all decisions."""
+        while not self.finished:
+            self.advance()
+        self.edges.release()
+        return self.decisions.whole()

@@ -21,3 +21,5 @@ BROADCAST_MAX_ROWS = RowLimit("spark.edgeloom.broadcast.maxRows", 500_000)
 SLICE_MIN_ROWS = RowLimit("spark.edgeloom.slice.minRows", 200_000)
 # The most edges planned for one slice, which bounds the memory of a Python worker.
 SLICE_MAX_ROWS = RowLimit("spark.edgeloom.slice.maxRows", 1_000_000)
+# The rows planned for one bucket of a keyed table, which is the least that a lookup reads.
+BUCKET_ROWS = RowLimit("spark.edgeloom.table.bucketRows", 100_000)

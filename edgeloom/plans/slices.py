@@ -24,7 +24,8 @@ from edgeloom.plans.snapshots import Snapshot
 # Scans travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(edgeloom)
 
-_STALLED_SHARE = 0.75
+# A pass that leaves more than this share of its rows open has stalled.
+STALLED_SHARE = 0.75
 
 
 def slice_count(edges: Snapshot, rows_before: float = math.inf) -> int:
@@ -35,7 +36,7 @@ def slice_count(edges: Snapshot, rows_before: float = math.inf) -> int:
     """
     spark = edges.spark
     fewest = max(1, math.ceil(edges.rows / SLICE_MAX_ROWS.get(spark)))
-    if edges.rows > _STALLED_SHARE * rows_before:
+    if edges.rows > STALLED_SHARE * rows_before:
         return fewest
     worthwhile = math.ceil(edges.rows / SLICE_MIN_ROWS.get(spark))
     return max(fewest, min(worthwhile, spark.sparkContext.defaultParallelism))

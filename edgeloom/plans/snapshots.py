@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS
 from edgeloom.plans.workspace import ScratchFolder, shared_folder
+from edgeloom.session import SKEW_SETTINGS, apply_defaults
 
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_CORES_PER_TASK = 16
+_MAX_LOOSE_PARTS = 16
 
 
 @dataclasses.dataclass(frozen=True)
@@ -44,6 +46,7 @@ class Snapshot:
         limit = BROADCAST_MAX_ROWS.get(self.spark)
         if self.rows <= limit:
             return F.broadcast(self.frame)
+        apply_defaults(self.spark, SKEW_SETTINGS)
         if self.rows <= limit * int(self.spark.conf.get("spark.sql.shuffle.partitions")):
             return self.frame.hint("shuffle_hash")
         return self.frame
@@ -59,6 +62,29 @@ class Snapshot:
             self.scratch.remove()
 
 
+class Pile:
+    """The rows that the passes of a loop have produced so far.
+
+    Once there are many parts, the smaller half is stored as one, so that plans stay small.
+    """
+
+    def __init__(self) -> None:
+        self._parts: list[Snapshot] = []
+
+    def __bool__(self) -> bool:
+        return bool(self._parts)
+
+    def add(self, part: Snapshot) -> None:
+        self._parts.append(part)
+        if len(self._parts) > _MAX_LOOSE_PARTS:
+            self._parts.sort(key=lambda part: -part.rows)
+            smaller = concatenate(self._parts[_MAX_LOOSE_PARTS // 2 :])
+            self._parts[_MAX_LOOSE_PARTS // 2 :] = [snapshot(smaller.frame)]
+
+    def whole(self) -> Snapshot:
+        return concatenate(self._parts)
+
+
 def snapshot(frame: DataFrame, **measures: str) -> Snapshot:
     """Compute ``frame`` into a reliable checkpoint, along with the SQL aggregates ``measures``."""
     shared_folder(frame.sparkSession)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans.ordering import Backlog
-from edgeloom.plans.peeling import PeelingRule, peel
+from edgeloom.plans.peeling import Peeling, PeelingRule
 from edgeloom.plans.settings import SLICE_MAX_ROWS, SLICE_MIN_ROWS
 from edgeloom.plans.slices import number_vertices, scan_slices
 from edgeloom.plans.snapshots import Snapshot, lookup, table_snapshot
@@ -45,23 +45,24 @@ def sweep(ranked_edges: DataFrame, rule: PeelingRule, keys: Sequence[str] = ())
     lost an end by then, and are dropped by a join without ever being sliced.
     """
     edges = table_snapshot(ranked_edges)
-    count = _stretch_count(edges)
-    if count > 1:
-        backlog = Backlog(edges, count)
-        first = backlog.take()
-        decisions = peel(Snapshot(first, first.count()), rule, keys, backlog)
-    else:
-        decisions = peel(edges, rule, keys)
+    decisions = start_sweep(edges, rule, keys).finish()
     edges.release()
     return decisions
 
 
-def _stretch_count(edges: Snapshot) -> int:
+def start_sweep(edges: Snapshot, rule: PeelingRule, keys: Sequence[str] = ()) -> Peeling:
+    """A sweep over stored, ranked edges, with its first stretch admitted."""
+    backlog = in_stretches(edges)
+    first = backlog.take()
+    return Peeling(Snapshot(first, first.count() if backlog else edges.rows), rule, keys, backlog)
+
+
+def in_stretches(edges: Snapshot, cuts: list[float | None] | None = None) -> Backlog:
     """Stretches that each keep all cores busy, and more of them if they would be too large."""
     spark = edges.spark
     full_load = spark.sparkContext.defaultParallelism * SLICE_MIN_ROWS.get(spark)
-    largest = _MAX_SLICES_PER_STRETCH * SLICE_MAX_ROWS.get(spark)
-    return max(min(_USUAL_STRETCHES, edges.rows // full_load), math.ceil(edges.rows / largest))
+    fewest = math.ceil(edges.rows / (_MAX_SLICES_PER_STRETCH * SLICE_MAX_ROWS.get(spark)))
+    return Backlog(edges, max(1, fewest, min(_USUAL_STRETCHES, edges.rows // full_load)), cuts)
 
 
 def starting_states(src: np.ndarray, dst: np.ndarray, n_vertices: int, alone: bool) -> bytearray:

@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
     if current and (not configured or contains(spark, configured, current)):
         return current
-    if not configured and not context.master.startswith("local"):
+    if not configured and not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(configured or _local_folder().name)
     return context.getCheckpointDir()
@@ -43,6 +43,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """``new_folder`` for files that must outlive the application, even in a local session."""
+    if spark.conf.get(CHECKPOINT_SETTING, None) or not _is_local(spark):
+        return new_folder(spark, label)
+    folder = tempfile.mkdtemp(prefix=f"edgeloom-{label}-")
+    log.info("Files of %s go to %s", label, folder)
+    return folder
+
+
+def _is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 class ScratchFolder:
     """A new folder for intermediate data, which is removed when the application ends."""
 

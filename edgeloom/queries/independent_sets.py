@@ -13,7 +13,7 @@ from edgeloom.operators import (
     repair,
     verification,
 )
-from edgeloom.plans.workspace import new_folder
+from edgeloom.plans.workspace import lasting_folder, new_folder
 from edgeloom.queries.inputs import (
     VIEWS_SQL,
     friend_graph,
@@ -87,7 +87,7 @@ def resumable_independent_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The maximal independent set by stored weights, from a run that stops once and resumes."""
-    folder = output_dir or new_folder(spark, "resumable-set")
+    folder = output_dir or lasting_folder(spark, "resumable-set")
     job = (
         friend_graph(spark, data_dir),
         vertex_attrs(spark, data_dir),

@@ -11,7 +11,7 @@ from edgeloom.operators.blocks import BLOCK
 from edgeloom.operators.cooccurrence import pair_by_cooccurrence
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.plans.snapshots import table_snapshot
-from edgeloom.plans.workspace import new_folder
+from edgeloom.plans.workspace import lasting_folder, new_folder
 from edgeloom.queries.inputs import (
     VIEWS_SQL,
     block_sql,
@@ -80,7 +80,7 @@ def resumable_id_order_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The maximal matching by ascending ids, from a run that stops once and resumes."""
-    folder = output_dir or new_folder(spark, "resumable-matching")
+    folder = output_dir or lasting_folder(spark, "resumable-matching")
     job = (friend_graph(spark, data_dir), f"{folder}/progress", f"{folder}/matching")
     resumable_matching(*job, max_passes=1)
     resumable_matching(*job)
@@ -212,7 +212,7 @@ def leaf_reduction(spark: SparkSession, data_dir: str, output_dir: str | None =
     pairs, core = leaves.leaf_reduction(edges)
     core.frame.write.parquet(f"{output_dir or new_folder(spark, 'leaf-reduction')}/core_edges")
     return (
-        matching.with_mates(edges.frame, pairs)
+        matching.with_mates(edges.frame, pairs.frame)
         .join(vertex_degrees(core.frame), "id", "left")
         .selectExpr("id", "coalesce(degree, 0) AS core_degree", "mate")
     )

@@ -6,24 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Hubs overload single partitions of edge-to-vertex joins; always split those.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Streams remember every change, however old, so their state must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Hubs overload single partitions of edge-to-vertex joins; always split those.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Drop a checkpoint's files once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every pass of a loop generates the same code, which should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Rows are a few integers wide, so the row limit suffices and measuring each row is wasted.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Streams remember every change, however old, so their state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,3 +39,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session that was built elsewhere those ``settings`` that its owner has left unset."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -57,24 +57,38 @@ def test_a_hub_waits_for_better_vertices_two_hops_away(spark, slices_of):
 
 
 @pytest.mark.parametrize("edges", [graphs.mixed_graph(3), graphs.random_graph(160, 330, 3)])
-def test_sliced_hub_selection_equals_one_hub_at_a_time(spark, slices_of, edges):
-    slices_of(90)
+@pytest.mark.parametrize("rows_per_slice", [1000, 140, 90])
+def test_sliced_hub_selection_equals_one_hub_at_a_time(spark, slices_of, edges, rows_per_slice):
+    slices_of(rows_per_slice)
     found = hub_first.max_degree_independent_set(table(spark, edges))
     assert rows_of(found) == sorted(step[:2] for step in models.hub_first(edges))
 
 
+def test_overlapping_giants_cost_one_pass_over_the_graph(spark, slices_of, caplog):
+    # Each giant shares a neighbour with the one before, and must wait for it.
+    fans = {n: [*range(1000 * n, 1000 * n + 300 - n), 1000 * (n + 1)] for n in range(1, 21)}
+    stars = map(graphs.star, fans, fans.values())
+    edges = [*(edge for star in stars for edge in star), *graphs.path(range(-150, 0))]
+    slices_of(200, at_least=10**6)
+    caplog.set_level("INFO", "edgeloom.plans.peeling")
+    found = hub_first.max_degree_independent_set(table(spark, edges))
+    assert rows_of(found) == sorted(step[:2] for step in models.hub_first(edges))
+    assert [record.args[0] for record in caplog.records] == [len(edges), 149]
+
+
 def test_isolated_leftovers_make_the_hub_set_maximal(spark):
     edges = table(spark, graphs.path(range(4)))
     assert rows_of(hub_first.max_degree_independent_set(edges)) == [(1, 2)]
     assert rows_of(hub_first.max_degree_independent_set(edges, True)) == [(1, 2), (3, 0)]
 
 
-def test_colours_are_the_same_however_many_are_peeled_one_by_one(spark, slices_of):
+def test_colours_are_the_same_with_any_number_of_slices(spark, slices_of):
     edges = graphs.mixed_graph(4)
     at_once = rows_of(color_by_independent_sets(table(spark, edges)))
     models.assert_layered_coloring(edges, at_once)
-    slices_of(60)
-    assert rows_of(color_by_independent_sets(table(spark, edges))) == at_once
+    for rows_per_slice in (200, 60):
+        slices_of(rows_per_slice)
+        assert rows_of(color_by_independent_sets(table(spark, edges))) == at_once
 
 
 def test_a_single_set_is_verified_and_repaired(spark):

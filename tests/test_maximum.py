@@ -1,46 +1,71 @@
 import random
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from edgeloom.operators import maximum
 from edgeloom.operators.alternating_paths import augment_along_paths
 from edgeloom.operators.leaves import leaf_reduction
-from edgeloom.operators.small_components import match_slice
 from edgeloom.operators.sparsify import matching_sparsifier
 from edgeloom.plans.snapshots import snapshot
 from tests import graphs, models
 from tests.graphs import rows_of, table
 
-small_graphs = st.builds(
-    graphs.random_graph, st.integers(12, 40), st.integers(1, 66), st.integers(0, 10**6)
-)
+
+@pytest.fixture(params=[False, True], ids=["default slices", "tiny slices"])
+def any_slices(request, slices_of):
+    if request.param:
+        slices_of(200, at_least=10**6)
+
+
+def grown(spark, edges, start, **options):
+    vertices = augment_along_paths(table(spark, edges), table(spark, start), **options)
+    return models.pairs_from_mates(edges, rows_of(vertices.select("id", "mate")))
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(small_graphs)
-def test_a_slice_gets_a_largest_matching(edges):
-    vertices = match_slice(pa.table(list(zip(*edges)), ["src", "dst"])).to_pylist()
-    pairs = models.pairs_from_mates(edges, [(row["id"], row["mate"]) for row in vertices])
-    assert len(pairs) == models.largest_matching_size(edges)
+def chain_of_five_cycles(length):
+    """Greedy passes leave a vertex of each cycle free, and each path to it goes round the cycle."""
+    cycles = (graphs.cycle([n, n + 1, n + 2, n + 4, n + 3]) for n in range(0, 5 * length, 5))
+    return [*graphs.path(range(4, 5 * length, 5)), *(edge for own in cycles for edge in own)]
 
 
-def test_slices_agree_on_the_leaves(spark, slices_of):
+def test_the_search_finds_a_largest_matching_in_hundreds_of_random_graphs(spark):
+    rng = random.Random(1)
+    edges = [
+        edge
+        for first in range(0, 40 * 500, 40)
+        for size in [rng.randint(12, 40)]
+        for edge in rng.sample(graphs.clique(range(first, first + size)), rng.randint(size, 66))
+    ]
+    start = models.greedy_matching(edges, lambda _: rng.random())
+    assert len(grown(spark, edges, start)) == models.largest_matching_size(edges)
+
+
+def test_the_same_leaves_are_matched_with_any_number_of_slices(spark, slices_of):
     ids = iter(random.Random(1).sample(range(2 * 10**6, 3 * 10**6), 500))
     paths = [graphs.path([next(ids) for _ in range(length)]) for length in [*range(2, 12)] * 3]
     edges = [*graphs.random_graph(200, 300, 1), *(edge for own in paths for edge in own)]
-    slices_of(150)
-    result = leaf_reduction(snapshot(table(spark, edges)))
-    rows = rows_of(result.matching.select("src", "dst", "partner"))
     n_pairs, core = models.leaf_reduction(edges)
-    models.assert_matching(edges, [row[:2] for row in rows])
-    assert (len(rows), rows_of(result.core.frame.select("src", "dst"))) == (n_pairs, core)
-    partners = {row[2] for row in rows}
+    results = []
+    for rows_per_slice in (1000, 160, 10):
+        slices_of(rows_per_slice)
+        pairs, rest = leaf_reduction(snapshot(table(spark, edges)))
+        tables = pairs.frame.select("partner", "src", "dst"), rest.frame.select("src", "dst")
+        results.append(list(map(rows_of, tables)))
+    rows, found_core = results[0]
+    assert results[0] == results[1] == results[2] and (len(rows), found_core) == (n_pairs, core)
+    models.assert_matching(edges, [row[1:] for row in rows])
+    partners = {row[0] for row in rows}
     assert sorted(edge for edge in edges if partners.isdisjoint(edge)) == core
 
 
+def test_a_long_scattered_path_is_reduced_in_one_pass(spark, slices_of, caplog):
+    slices_of(100)
+    caplog.set_level("INFO", "edgeloom.plans.peeling")
+    chain = graphs.path(graphs.scattered_ids(10_001, 1))
+    pairs, core = leaf_reduction(snapshot(table(spark, chain)))
+    assert (pairs.rows, core.rows, len(caplog.records)) == (5000, 0, 1)
+
+
 def test_a_two_sided_matching_is_proven_largest_in_small_and_large_components(spark, slices_of):
     rng = random.Random(2)
     large = [(a, b) for a in range(45) for b in rng.sample(range(1000, 1040), 3)]
@@ -54,17 +79,22 @@ def test_a_two_sided_matching_is_proven_largest_in_small_and_large_components(sp
     assert len(pairs) == len(cover) and not any(cover.isdisjoint(edge) for edge in edges)
 
 
-def test_a_long_augmenting_path_is_flipped(spark):
+def test_a_long_augmenting_path_is_flipped_unless_the_share_is_proven_without_it(spark):
     chain = graphs.path(graphs.scattered_ids(40, 3))
-    vertices = augment_along_paths(table(spark, chain), table(spark, chain[1::2]))
-    assert models.pairs_from_mates(chain, rows_of(vertices.drop("role"))) == sorted(chain[::2])
+    assert grown(spark, chain, chain[1::2]) == sorted(chain[::2])
+    assert grown(spark, chain, chain[1::2], share=0.7) == sorted(chain[1::2])
 
 
 def test_a_path_behind_an_odd_cycle_is_found(spark):
     edges = [(0, 1), (1, 2), (2, 3), (3, 4), (0, 4), (1, 5), (5, 6), (6, 7)]
-    start = table(spark, [(1, 2), (3, 4), (5, 6)])
-    vertices = augment_along_paths(table(spark, edges), start, enough=4, retries=8)
-    assert len(models.pairs_from_mates(edges, rows_of(vertices.drop("role")))) == 4
+    assert len(grown(spark, edges, [(1, 2), (3, 4), (5, 6)])) == 4
+
+
+def test_a_chain_of_odd_cycles_reaches_the_share(spark, any_slices):
+    edges = chain_of_five_cycles(400)
+    pairs = rows_of(maximum.near_maximum_matching(snapshot(table(spark, edges))))
+    models.assert_maximal_matching(edges, pairs)
+    assert len(pairs) >= 970
 
 
 def test_a_core_larger_than_a_slice_reaches_the_share(spark, slices_of):
@@ -75,11 +105,10 @@ def test_a_core_larger_than_a_slice_reaches_the_share(spark, slices_of):
     assert len(pairs) >= 0.97 * models.largest_matching_size(edges)
 
 
-def test_a_lopsided_core_is_proven_by_its_barrier(spark, slices_of, caplog):
+def test_a_lopsided_core_is_proven_by_the_end_of_the_search(spark, slices_of):
     edges = [*graphs.clique(range(3)), *((hub, fan) for hub in range(3) for fan in range(10, 60))]
     slices_of(100)
     assert maximum.near_maximum_matching(snapshot(table(spark, edges))).count() == 3
-    assert "a proof needs" not in caplog.text
 
 
 def trap_for_greedy(size):
@@ -100,9 +129,12 @@ def test_the_size_estimate_holds_where_greedy_finds_half(spark):
         trap_for_greedy(120),
         [(a, 1000 + b) for a in range(120) for b in range(a + 1)],
         [(a, 1000 + b) for a in range(120) for b in range(120) if a == b or a // 20 == b // 20 + 1],
+        chain_of_five_cycles(400),
     ],
-    ids=["dense core", "staircase", "layers"],
+    ids=["dense core", "staircase", "layers", "five-cycles"],
 )
-def test_the_sparsifier_keeps_a_large_matching_in_hard_graphs(spark, edges):
-    kept = rows_of(matching_sparsifier(snapshot(table(spark, edges))))
-    assert len(kept) <= 2 * 240 and models.largest_matching_size(kept) >= 0.9 * 120
+def test_the_sparsifier_keeps_a_large_matching_in_hard_graphs(spark, any_slices, edges):
+    kept, vertices = rows_of(matching_sparsifier(snapshot(table(spark, edges)))), models.ends(edges)
+    assert set(kept) <= set(edges) and models.ends(kept) == vertices
+    assert len(kept) <= 1.5 * len(vertices)
+    assert models.largest_matching_size(kept) >= 0.9 * len(vertices) / 2

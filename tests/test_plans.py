@@ -1,4 +1,5 @@
 import itertools
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,13 @@ from edgeloom.operators.graph import edge_triplets
 from edgeloom.operators.matching import resolve_matching
 from edgeloom.plans.joins import Owners
 from edgeloom.plans.ordering import Backlog, numbered, running_totals
+from edgeloom.plans.peeling import Peeling
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS, SLICE_MAX_ROWS
 from edgeloom.plans.slices import slice_count
-from edgeloom.plans.snapshots import Snapshot, snapshot
-from edgeloom.plans.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
+from edgeloom.plans.snapshots import Pile, Snapshot, snapshot
+from edgeloom.plans.sweeps import MATCHING_SWEEP
+from edgeloom.plans.workspace import CHECKPOINT_SETTING, lasting_folder, new_folder, shared_folder
+from edgeloom.session import SKEW_SETTINGS
 from tests.graphs import rows_of
 
 
@@ -32,6 +36,39 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_progress_gets_a_folder_of_its_own_in_a_local_session(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]"), conf={})
+    assert Path(lasting_folder(session, "progress")).parent == tmp_path
+
+
+def test_a_foreign_session_gets_the_skew_setting_unless_it_has_its_own(spark):
+    [key], session = SKEW_SETTINGS, spark.newSession()
+    session.conf.unset(key)
+    for expected in ("true", "false"):
+        Snapshot(session.range(1), 10**9).for_join()
+        assert session.conf.get(key) == expected
+        session.conf.set(key, "false")
+
+
+def test_a_pile_keeps_all_rows_in_a_small_plan(spark, capsys):
+    pile = Pile()
+    for n in range(40):
+        pile.add(Snapshot(spark.range(n, n + 1), 1))
+    assert rows_of(pile.whole().frame) == [(n,) for n in range(40)]
+    assert len(final_plan(pile.whole().frame, capsys).splitlines()) < 30
+
+
+def test_no_backlog_is_admitted_while_the_open_edges_stall(spark, slices_of):
+    slices_of(20)
+    chain = snapshot(spark.range(3200).selectExpr("id AS src", "id + 1 AS dst", "id AS _rank"))
+    backlog = Backlog(chain, count=8)
+    peeling = Peeling(snapshot(backlog.take()), MATCHING_SWEEP, backlog=backlog)
+    for _ in range(4):
+        peeling.advance()
+    assert len(backlog.cuts) == 7 and peeling.edges.rows < 800
+
+
 def test_a_snapshot_counts_its_rows(spark):
     stored = snapshot(spark.range(10), total="sum(id)")
     assert (stored.rows, stored.measures["total"], stored.frame.count()) == (10, 45, 10)
