@@ -1,9 +1,10 @@
 """Pair up items that share baskets, the most shared first, without listing a large basket's pairs.
 
-Small baskets list their links. The items of large baskets fall into classes, one per combination
-of large baskets, and all links between two classes have the same strength. So an item needs only
-a short window of the next items in each class that it is linked to. The matching is exact up to
-the first item that runs through a whole window unmatched; from there the windows are refilled.
+Small baskets list their links. In a large basket, an item needs only a short window of the next
+items. Items that share several large baskets are found by class, one class per combination of
+large baskets, and likewise get a window into each class that overlaps theirs. The matching is
+exact up to the first item that runs through a whole window unmatched; from there the windows are
+refilled.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.graph import edge_triplets
 from edgeloom.operators.matching import stored_matching
+from edgeloom.operators.overlaps import count_shared, repeated_overlaps
 from edgeloom.plans.joins import edges_avoiding
 from edgeloom.plans.ordering import running_totals
 from edgeloom.plans.snapshots import Snapshot, lookup, snapshot, union_all
@@ -30,21 +31,19 @@ def pair_by_cooccurrence(
     """
     contents = snapshot(contents.select("basket", "id").dropna().distinct()).frame
     large = snapshot(contents.groupBy("basket").count().where(f"count > {max_listed_basket}"))
-    listed = _links(contents.join(large.for_join(), "basket", "left_anti"), "id", "src < dst")
+    listed = _links(contents.join(large.for_join(), "basket", "left_anti"))
     if not large.rows:
         return _match(listed).frame
-    in_large = contents.join(large.for_join(), "basket", "left_semi")
-    items = snapshot(_classes(in_large))
-    class_baskets = in_large.join(items.for_join(), "id").select("basket", "class").distinct()
-    class_links = lookup(_links(class_baskets, "class").toDF("src_class", "dst_class", "n_large"))
+    in_large = snapshot(contents.join(large.for_join(), "basket", "left_semi")).frame
     listed = snapshot(
-        edge_triplets(listed, items.frame, {"class": ""})
-        .join(class_links, ["src_class", "dst_class"], "left")
-        .selectExpr("src", "dst", "n_baskets + coalesce(n_large, 0) AS n_baskets")
+        listed.join(count_shared(listed, in_large), ["src", "dst"], "left").selectExpr(
+            "src", "dst", "n_baskets + coalesce(n_shared, 0) AS n_baskets"
+        )
     )
+    pools = snapshot(_pools(in_large))
     settled = []
     while True:
-        offered = snapshot(_window_links(items.frame, class_links, window)).frame
+        offered = snapshot(_window_links(pools.frame, window)).frame
         matching = _match(listed.frame.unionByName(offered.drop("ends_window")))
         horizon = _first_exhausted_turn(offered, matching)
         if horizon is None:
@@ -52,17 +51,17 @@ def pair_by_cooccurrence(
         exact = snapshot(matching.frame.where(f"{_TURN} <= {horizon}"))
         settled.append(exact.frame)
         listed = snapshot(edges_avoiding(listed.frame, exact.ids().for_join()))
-        items = snapshot(items.frame.join(exact.ids().for_join(), "id", "left_anti"))
+        pools = snapshot(pools.frame.join(exact.ids().for_join(), "id", "left_anti"))
 
 
 def _match(links: DataFrame) -> Snapshot:
     return stored_matching(links.select("src", "dst", "n_baskets"), [F.desc("n_baskets")])
 
 
-def _links(contents: DataFrame, column: str, condition: str = "true") -> DataFrame:
-    """For every two values of ``column`` that meet, the number of baskets in which they do."""
-    first, second = (contents.selectExpr("basket", f"{column} AS {end}") for end in ("src", "dst"))
-    met = first.join(second, "basket").where(condition)
+def _links(contents: DataFrame) -> DataFrame:
+    """For every two items that meet in the small baskets, the number in which they do."""
+    first, second = (contents.selectExpr("basket", f"id AS {end}") for end in ("src", "dst"))
+    met = first.join(second, "basket").where("src < dst")
     return met.groupBy("src", "dst").agg(F.expr("count(1) AS n_baskets"))
 
 
@@ -72,26 +71,35 @@ def _classes(contents: DataFrame) -> DataFrame:
     return contents.groupBy("id").agg(F.expr(f"concat_ws(':', {halves}) AS class"))
 
 
-def _window_links(items: DataFrame, class_links: DataFrame, window: int) -> DataFrame:
-    """Links from each item to the next ``window`` larger items of every class it is linked to."""
-    members = items.selectExpr("class AS dst_class", "id", "true AS is_member")
-    seekers = (
-        items.withColumnRenamed("class", "src_class")
-        .join(class_links, "src_class")
-        .selectExpr("dst_class", "id", "false AS is_member", "n_large")
+def _pools(contents: DataFrame) -> DataFrame:
+    """The members of each basket and class, and the items that seek a partner among them.
+
+    A seeker shares at least ``n_large`` large baskets with every member of the pool.
+    """
+    items = snapshot(_classes(contents))
+    classes = contents.join(items.for_join(), "id").selectExpr("basket", "class AS id").distinct()
+    links = repeated_overlaps(snapshot(classes).frame).withColumnRenamed("src", "class")
+    in_baskets = contents.selectExpr("concat('basket ', basket) AS pool", "id")
+    members = in_baskets.union(items.frame.select("class", "id"))
+    return (
+        items.frame.join(links, "class")
+        .selectExpr("dst AS pool", "id", "n_shared AS n_large")
+        .union(in_baskets.withColumn("n_large", F.lit(1)))
+        .unionByName(members, allowMissingColumns=True)
+        .withColumn("is_member", F.isnull("n_large"))
     )
+
+
+def _window_links(pools: DataFrame, window: int) -> DataFrame:
+    """Links from each seeker to the next ``window`` larger members of its pool."""
     # Counting members along the sorted line seats them, and tells a seeker whom it stands behind.
-    line = running_totals(
-        seekers.unionByName(members, allowMissingColumns=True),
-        ["dst_class", "id", F.desc("is_member")],
-        {"seat": "int(is_member)"},
-    )
+    line = running_totals(pools, ["pool", "id", F.desc("is_member")], {"seat": "int(is_member)"})
     line = snapshot(line.frame).frame
     seats = line.where("is_member")
-    last_seats = lookup(seats.groupBy("dst_class").agg(F.expr("max(seat) AS last_seat")))
+    last_seats = lookup(seats.groupBy("pool").agg(F.expr("max(seat) AS last_seat")))
     return (
         line.where("NOT is_member")
-        .join(last_seats, "dst_class")
+        .join(last_seats, "pool")
         .where("seat < last_seat")
         .selectExpr(
             "*", f"explode(sequence(seat + 1, least(seat + {window}, last_seat))) AS wanted"

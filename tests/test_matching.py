@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.operators import block_matching, matching, variants
+from edgeloom.operators import block_matching, matching, overlaps, variants
 from edgeloom.operators.augmentation import augment_matching, augmentable_edges
 from edgeloom.operators.cooccurrence import pair_by_cooccurrence
 from edgeloom.operators.graph import simple_edges
@@ -140,3 +140,27 @@ def test_a_huge_basket_is_paired_without_listing_its_pairs(spark):
     assert rows_of(pair_by_cooccurrence(contents, window=2)) == [
         (n, n + 1, 1) for n in range(0, 20_000, 2)
     ]
+
+
+def test_only_pairs_that_share_two_baskets_are_listed(spark):
+    # Rows and columns of a grid meet once. Some items are in many further baskets, some in few.
+    rng, items = random.Random(6), range(900)
+    baskets = [*(items[n::30] for n in range(30)), *(items[n : n + 30] for n in items[::30])]
+    baskets += [rng.sample(items, 40) for _ in range(5)]
+    baskets += [{0, rng.randrange(9), rng.choice(items)} for _ in range(50)]
+    shared = collections.Counter((a, b) for own in baskets for a in own for b in own)
+    rows = [(n, item) for n, own in enumerate(baskets) for item in own]
+    contents = table(spark, rows, "basket bigint, id bigint")
+    listed = rows_of(overlaps.repeated_overlaps(contents))
+    assert listed == sorted((*pair, n) for pair, n in shared.items() if n > 1)
+    assert len(listed) < len(shared) / 20
+    expected = models.greedy_matching(models.simple(shared), lambda pair: -shared[pair])
+    found = pair_by_cooccurrence(contents, max_listed_basket=2, window=40)
+    assert rows_of(found) == [(*pair, shared[pair]) for pair in expected]
+
+
+def test_the_pairs_of_two_crowded_baskets_are_spread_over_the_tasks(spark):
+    named = snapshot(spark.range(3000).selectExpr("id", "array(1, 2) AS baskets")).frame
+    loads = overlaps._meetings(named).groupBy(F.spark_partition_id()).count().collect()
+    counts = [row["count"] for row in loads]
+    assert sum(counts) == 3000 * 2999 / 2 and max(counts) < sum(counts) / 3
