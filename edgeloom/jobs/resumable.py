@@ -1,14 +1,15 @@
 """Long sweeps that save every pass, so that a new application can pick up after a stop.
 
-A progress folder stands for one run. The input is read only if the folder is still empty, and the
-result is published only after the last pass.
+A progress folder stands for one input in one order, and is refused for any other. The result is
+published only after the last pass.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
-import math
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,51 +17,58 @@ from edgeloom.operators.graph import edge_ends, edge_triplets
 from edgeloom.operators.independent_sets import by_attribute, ranked_conflicts
 from edgeloom.operators.matching import ranked_candidates
 from edgeloom.plans.ordering import Order
-from edgeloom.plans.peeling import PeelingRule
-from edgeloom.plans.slices import slice_count
+from edgeloom.plans.peeling import Peeling, PeelingRule
 from edgeloom.plans.snapshots import Snapshot, saved_snapshot
-from edgeloom.plans.sweeps import EXCLUSION_SWEEP, MATCHING_SWEEP
+from edgeloom.plans.sweeps import EXCLUSION_SWEEP, MATCHING_SWEEP, in_stretches, start_sweep
+from edgeloom.sources import filesystem
 from edgeloom.sources.edge_files import write_edges
 from edgeloom.sources.versioned import CommitLog
 
 # The first pass is always split, so that even a short run has a point to resume from.
 _FIRST_PASS_SLICES = 2
-_OPEN, _FINISHED = "open", "finished"
 
 
 class SavedSweep:
-    """The passes of ``rule`` below one folder. Each commits its decisions and the open edges."""
+    """The passes of ``rule`` below one folder.
+
+    Each pass commits its decisions, the open edges and how much of the input it has admitted. It
+    then frees the open edges of the pass before, if the same run wrote them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rule: PeelingRule):
         self.spark = spark
         self.log = CommitLog(spark, folder)
         self.rule = rule
 
-    def start(self, inputs: Callable[[], Mapping[str, DataFrame]]) -> None:
+    def start(self, fingerprint: str, inputs: Callable[[], Mapping[str, DataFrame]]) -> None:
         """Save the input tables, the ranked ``edges`` among them, unless that was done before."""
-        if not self.log.commits():
-            with self.log.committing(0, _OPEN) as folder:
-                for name, table in inputs().items():
-                    table.write.parquet(f"{folder}/{name}")
+        if commits := self.log.commits():
+            if filesystem.read_text(self.spark, f"{commits[0].folder}/fingerprint") != fingerprint:
+                raise ValueError(f"{self.log.path} holds the progress of another input or order")
+            return
+        with self.log.committing(0, "input") as folder:
+            for name, table in inputs().items():
+                table.write.parquet(f"{folder}/{name}")
+            filesystem.write_text(self.spark, f"{folder}/fingerprint", fingerprint)
 
     def advance(self, max_passes: int | None = None) -> bool:
-        """Run further passes, at most ``max_passes``, and say whether the sweep is finished."""
+        """Run at most ``max_passes`` more. True if the sweep ended with passes to spare."""
         latest = self.log.commits()[-1]
-        if latest.kind == _FINISHED:
-            return True
-        saved = self.spark.read.parquet(f"{latest.folder}/edges")
-        edges, rows_before = Snapshot(saved, saved.count()), math.inf
-        for passes_done in itertools.islice(itertools.count(latest.version), max_passes):
-            fewest_slices = 1 if passes_done else _FIRST_PASS_SLICES
-            n_slices = max(slice_count(edges, rows_before), fewest_slices)
-            decide = self.rule.decide(edges, n_slices, ())
-            state = _OPEN if n_slices > 1 else _FINISHED
-            with self.log.committing(passes_done + 1, state) as folder:
-                decisions = saved_snapshot(decide, f"{folder}/decisions")
-                if n_slices == 1:
-                    return True
-                still_open = self.rule.still_open(edges.frame, decisions, ())
-                rows_before, edges = edges.rows, saved_snapshot(still_open, f"{folder}/edges")
+        peeling = self._resume(latest.folder) if latest.version else self._begin()
+        superseded = None
+        for version in itertools.islice(itertools.count(latest.version + 1), max_passes):
+            if peeling is None or peeling.finished:
+                return True
+            with self.log.committing(version, "pass") as folder:
+                peeling.advance(
+                    functools.partial(saved_snapshot, path=f"{folder}/decisions"),
+                    functools.partial(saved_snapshot, path=f"{folder}/edges"),
+                )
+                state = {"finished": peeling.finished, "cuts": peeling.backlog.cuts}
+                filesystem.write_text(self.spark, f"{folder}/state", json.dumps(state))
+            if superseded:
+                filesystem.remove(self.spark, superseded)
+            superseded = f"{folder}/edges"
         return False
 
     def saved_input(self, name: str) -> DataFrame:
@@ -70,6 +78,21 @@ class SavedSweep:
         passes = self.log.commits()[1:]
         return self.spark.read.parquet(*(f"{commit.folder}/decisions" for commit in passes))
 
+    def _begin(self) -> Peeling:
+        peeling = start_sweep(_counted(self.saved_input("edges")), self.rule)
+        peeling.n_slices = max(peeling.n_slices, _FIRST_PASS_SLICES)
+        return peeling
+
+    def _resume(self, folder: str) -> Peeling | None:
+        state = json.loads(filesystem.read_text(self.spark, f"{folder}/state"))
+        if state["finished"]:
+            return None
+        backlog = in_stretches(_counted(self.saved_input("edges")), state["cuts"])
+        still_open = _counted(self.spark.read.parquet(f"{folder}/edges"))
+        peeling = Peeling(still_open, self.rule, backlog=backlog)
+        peeling.decisions.add(_counted(self.decisions()))
+        return peeling
+
 
 def resumable_matching(
     edges: DataFrame,
@@ -83,7 +106,8 @@ def resumable_matching(
     Returns whether it is finished, in which case ``output_path`` holds it as ``src,dst`` lines.
     """
     sweep = SavedSweep(edges.sparkSession, progress_folder, MATCHING_SWEEP)
-    sweep.start(lambda: {"edges": ranked_candidates(edges, order_by)})
+    fingerprint = _fingerprint(["matching", *map(str, order_by)], [edges])
+    sweep.start(fingerprint, lambda: {"edges": ranked_candidates(edges, order_by)})
     finished = sweep.advance(max_passes)
     if finished:
         write_edges(sweep.decisions(), output_path, overwrite=True)
@@ -111,9 +135,20 @@ def resumable_independent_set(
         }
 
     sweep = SavedSweep(edges.sparkSession, progress_folder, EXCLUSION_SWEEP)
-    sweep.start(inputs)
+    sweep.start(_fingerprint(["independent set"], [edges, weights.select("id", "weight")]), inputs)
     finished = sweep.advance(max_passes)
     if finished:
         selected = sweep.saved_input("vertices").join(sweep.decisions(), "id", "left_anti")
         selected.write.mode("overwrite").parquet(output_path)
     return finished
+
+
+def _fingerprint(job: Sequence[str], tables: Sequence[DataFrame]) -> str:
+    """Identifies a job and its input rows, in whatever order and partitions they come."""
+    summary = ("count(1)", "string(sum(cast(xxhash64(*) AS decimal(38, 0))))")
+    contents = [(rows.columns, rows.selectExpr(*summary).first()) for rows in tables]
+    return json.dumps([job, contents])
+
+
+def _counted(saved: DataFrame) -> Snapshot:
+    return Snapshot(saved, saved.count())

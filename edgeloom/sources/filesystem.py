@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import re
 from typing import NamedTuple
 from urllib.parse import quote
@@ -47,6 +48,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    filesystem, location = locate(spark, path)
+    with contextlib.closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = locate(spark, path)
+    with contextlib.closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for paths that the running job has made up and written."""
+    filesystem, location = locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)

@@ -8,17 +8,22 @@ makes a replayed stream batch harmless. A table takes one writer at a time.
 from __future__ import annotations
 
 import contextlib
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from edgeloom.plans.settings import BUCKET_ROWS
+from edgeloom.plans.snapshots import table_snapshot
 from edgeloom.sources import filesystem
 from edgeloom.sources.tables import summary_table
 
-_FULL, _CHANGES = "full", "changes"
+# Bounds the folders of one layer, and the bucket numbers that a lookup collects.
+_MAX_BUCKET_BITS = 18
 
 
 class Commit(NamedTuple):
@@ -33,6 +38,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._written: set[str] = set()
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The commits in order of version and kind, optionally only those below ``before``."""
@@ -53,11 +59,20 @@ class CommitLog:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         yield f"{self.path}/data/{name}"
         filesystem.create_marker(self.spark, f"{self.path}/commits/{name}")
-
-    def read(self, commits: Sequence[Commit], schema: str) -> DataFrame:
-        if not commits:
+        self._written.add(name)
+
+    def discard(self, commit: Commit) -> None:
+        """Remove a superseded step, if this very object wrote it. Steps of other runs stay."""
+        name = commit.folder.rpartition("/")[2]
+        if name in self._written:
+            filesystem.remove(self.spark, f"{self.path}/commits/{name}")
+            filesystem.remove(self.spark, commit.folder)
+            self._written.remove(name)
+
+    def read(self, folders: Sequence[str], schema: str) -> DataFrame:
+        if not folders:
             return summary_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class AppendTable:
@@ -68,19 +83,30 @@ class AppendTable:
         self.schema = schema
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.log.read(self.log.commits(before), self.schema)
+        return self.log.read([commit.folder for commit in self.log.commits(before)], self.schema)
 
     def append(self, version: int, rows: DataFrame) -> None:
         if version >= self.log.next_version():
-            with self.log.committing(version, _CHANGES) as folder:
+            with self.log.committing(version, "rows") as folder:
                 rows.write.parquet(folder)
 
 
+class _Layer(NamedTuple):
+    """The net changes of the versions from ``first`` to that of its commit, in 2**bits buckets."""
+
+    commit: Commit
+    first: int
+    rows: int
+    bits: int
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
-    A version stores only the rows that it changes. After ``compact_after`` such versions the
-    whole table is written out once, which bounds the work of a reader.
+    A version stores only the rows that it changes, as a layer that is cut into buckets by the hash
+    of ``lookup_keys``, by default all keys. A lookup reads only the buckets that it touches. Once
+    there are ``compact_after`` layers, the newest are merged up to one that is much larger than
+    they are together, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -89,11 +115,12 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        lookup_keys: Sequence[str] | None = None,
         compact_after: int = 16,
     ):
         self.log = CommitLog(spark, path)
         self.schema = schema
-        self.keys = list(keys)
+        self.keys, self.lookup_keys = list(keys), list(lookup_keys or keys)
         self.compact_after = compact_after
 
     def exists(self) -> bool:
@@ -103,29 +130,16 @@ class KeyedTable:
         """Store the starting rows as version 0."""
         if self.exists():
             raise FileExistsError(f"{self.log.path} already holds a table")
-        self._write(0, _FULL, rows)
+        self.merge(0, rows)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows as they stood below version ``before``, or as they stand now.
 
-        ``only`` holds the keys of interest; other rows are dropped before versions are merged.
+        ``only`` holds the lookup keys of interest. Use the result before the next merge but one,
+        which may compact its files away.
         """
-        base, steps = self._current(before)
-
-        def scan(commits: Sequence[Commit], schema: str) -> DataFrame:
-            rows = self.log.read(commits, schema)
-            return rows if only is None else rows.join(only.select(self.keys), self.keys, "semi")
-
-        rows = scan(base, self.schema)
-        if not steps:
-            return rows
-        changes = scan(steps, f"{self.schema}, _deleted boolean, _version bigint")
-        values = [name for name in [*rows.columns, "_deleted"] if name not in self.keys]
-        latest = changes.groupBy(self.keys).agg(
-            *(F.expr(f"max_by({name}, _version) AS {name}") for name in values)
-        )
-        untouched = rows.join(changes.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.where("NOT _deleted").drop("_deleted"))
+        latest = self._latest(self._layers(before), only)
+        return latest.where("NOT _deleted").drop("_deleted", "_version")
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Replace or insert ``upserts`` and remove the keys in ``deletes``. No key may repeat."""
@@ -135,16 +149,75 @@ class KeyedTable:
         if deletes is not None:
             removed = deletes.selectExpr(*self.keys, "true AS _deleted")
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._write(version, _CHANGES, changes.selectExpr("*", f"{version}L AS _version"))
-        if len(self._current()[1]) >= self.compact_after:
-            self._write(version, _FULL, self.read())
-
-    def _current(self, before: int | None = None) -> tuple[list[Commit], list[Commit]]:
-        """The latest full copy, if there is one, and the change sets after it."""
-        commits = self.log.commits(before)
-        base = [commit for commit in commits if commit.kind == _FULL][-1:]
-        return base, [commit for commit in commits if not base or commit.version > base[0].version]
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        with self.log.committing(version, kind) as folder:
-            rows.write.parquet(folder)
+        self._write(version, version, changes.selectExpr("*", f"{version}L AS _version"))
+        # The new version stays apart, so that a replay of it can still read what came before.
+        if len(earlier := self._layers(version)) >= self.compact_after:
+            self._compact(earlier)
+
+    def _layers(self, before: int | None) -> list[_Layer]:
+        """The fewest layers that cover all versions below ``before``, oldest first."""
+        found = [_Layer(c, *map(int, c.kind.split("."))) for c in self.log.commits()]
+        layers, covered_from = [], math.inf if before is None else before
+        for layer in sorted(found, key=lambda layer: (-layer.commit.version, layer.first)):
+            if layer.commit.version < covered_from:
+                layers.insert(0, layer)
+                covered_from = layer.first
+            elif layer.first < covered_from:
+                raise LookupError(f"The versions of {self.log.path} below {before} were compacted")
+        return layers
+
+    def _latest(self, layers: Sequence[_Layer], only: DataFrame | None = None) -> DataFrame:
+        """Each key's last row. The oldest layer, which is the largest, is never regrouped."""
+        bits = max((layer.bits for layer in layers), default=0)
+        touched = None
+        if only is not None and bits:
+            touched = [bucket for (bucket,) in only.select(self._bucket(bits)).distinct().collect()]
+
+        def folders(layer: _Layer) -> list[str]:
+            names = filesystem.list_names(self.log.spark, layer.commit.folder)
+            buckets = {int(name.partition("=")[2]) for name in names if name.startswith("bucket=")}
+            if touched is not None:
+                buckets &= {bucket >> bits - layer.bits for bucket in touched}
+            return [f"{layer.commit.folder}/bucket={bucket}" for bucket in sorted(buckets)]
+
+        def scan(some: Sequence[_Layer]) -> DataFrame:
+            schema = f"{self.schema}, _deleted boolean, _version bigint"
+            rows = self.log.read([path for layer in some for path in folders(layer)], schema)
+            if only is None:
+                return rows
+            return rows.join(only.select(self.lookup_keys), self.lookup_keys, "semi")
+
+        base = scan(layers[:1])
+        if len(layers) <= 1:
+            return base
+        changes = scan(layers[1:])
+        values = [name for name in base.columns if name not in self.keys]
+        latest = changes.groupBy(self.keys).agg(
+            *(F.max_by(name, "_version").alias(name) for name in values)
+        )
+        return base.join(changes.select(self.keys), self.keys, "left_anti").unionByName(latest)
+
+    def _compact(self, layers: list[_Layer]) -> None:
+        merged, older = layers[-2:], layers[:-2]
+        while older and older[-1].rows <= 2 * sum(layer.rows for layer in merged):
+            merged.insert(0, older.pop())
+        rows = self._latest(merged)
+        rows = rows if older else rows.where("NOT _deleted")
+        self._write(merged[0].first, merged[-1].commit.version, rows)
+        for layer in merged:
+            self.log.discard(layer.commit)
+
+    def _write(self, first: int, version: int, rows: DataFrame) -> None:
+        counted = table_snapshot(rows)
+        n_buckets = math.ceil(counted.rows / BUCKET_ROWS.get(self.log.spark))
+        bits = min(max(n_buckets - 1, 0).bit_length(), _MAX_BUCKET_BITS)
+        bucketed = counted.frame.withColumn("bucket", self._bucket(bits))
+        with self.log.committing(version, f"{first}.{counted.rows}.{bits}") as folder:
+            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        counted.release()
+
+    def _bucket(self, bits: int) -> Column:
+        """The leading bits of the hash, so that a finer layer's buckets nest in a coarser one's."""
+        fields = StructType.fromDDL(self.schema)
+        hashed = F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in self.lookup_keys))
+        return F.shiftright(F.shiftrightunsigned(hashed, 1), 63 - bits)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.draws import DEFAULT_SEED
-from edgeloom.jobs.stored_graph import PAIR, StoredGraph, matching_table
+from edgeloom.jobs.stored_graph import PAIR, StoredGraph
 from edgeloom.operators.changes import effective_changes
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import adjacency, canonical_edges, edge_ends
-from edgeloom.operators.matching import random_matching, resolve_matching, with_mates
+from edgeloom.operators.matching import matched_pairs, random_matching, resolve_matching, with_mates
 from edgeloom.plans.joins import edges_avoiding
 from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
 from edgeloom.sources.versioned import AppendTable, KeyedTable
@@ -68,8 +68,8 @@ class GreedyMatching(StreamJob):
 class DynamicMatching(StreamJob):
     """Keeps a maximal matching of a changing graph. A pair ends only when its edge is removed.
 
-    After a batch, an edge can be addable only if it is new or touches a broken pair, so only
-    those edges are shuffled and matched.
+    After a batch, an edge can be addable only if it is new or touches a broken pair. Neighbours
+    and mates are stored by vertex, so that only those around the batch are read.
     """
 
     def __init__(
@@ -78,28 +78,33 @@ class DynamicMatching(StreamJob):
         super().__init__(spark, folder)
         self.seed = seed
         self.graph = _open_graph(spark, folder, starting_edges)
-        self.matching = matching_table(spark, f"{folder}/matching")
-        if not self.matching.exists():
-            self.matching.create(random_matching(self.graph.edges().select(PAIR), seed))
+        self.neighbors = KeyedTable(
+            spark, f"{folder}/neighbors", "id bigint, neighbor bigint", ["id", "neighbor"], ["id"]
+        )
+        self.mates = KeyedTable(spark, f"{folder}/mates", "id bigint, mate bigint", ["id"])
+        if not self.neighbors.exists():
+            self.neighbors.create(adjacency(self.graph.edges()))
+        if not self.mates.exists():
+            self.mates.create(self._match(self.graph.edges().select(PAIR)))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         changes = self.graph.merge(batch, version)
-        removed = changes.for_join().where("NOT present")
-        broken = snapshot(self.matching.read(version, only=removed))
-        around_broken = adjacency(self.graph.edges(version + 1)).join(
-            broken.ids().for_join(), "id", "left_semi"
-        )
-        addable = snapshot(
-            canonical_edges(around_broken, "id", "neighbor")
-            .union(changes.frame.where("present AND NOT was_present").select(PAIR))
-            .distinct()
-        )
-        intact = self.matching.read(version).join(broken.for_join(), PAIR, "left_anti")
-        gained = random_matching(_between_unmatched(addable, intact), self.seed)
-        self.matching.merge(version, gained, deletes=broken.frame)
+        added = changes.frame.where("present AND NOT was_present").select(PAIR)
+        removed = changes.frame.where("was_present AND NOT present").select(PAIR)
+        self.neighbors.merge(version, adjacency(added), deletes=adjacency(removed))
+        lost = Snapshot(adjacency(removed, other="mate"), 2 * changes.rows).for_join()
+        freed = snapshot(self.mates.read(version, only=lost).join(lost, ["id", "mate"]))
+        around = self.neighbors.read(version + 1, only=freed.for_join())
+        addable = snapshot(canonical_edges(around, "id", "neighbor").union(added).distinct())
+        used = self.mates.read(version, only=_ends(addable)).join(freed.for_join(), "id", "anti")
+        gained = self._match(edges_avoiding(addable.frame, lookup(used.select("id"))))
+        self.mates.merge(version, gained, deletes=freed.frame.join(gained, "id", "anti"))
 
     def result(self) -> DataFrame:
-        return with_mates(self.graph.edges(), self.matching.read())
+        return with_mates(self.graph.edges(), matched_pairs(self.mates.read()))
+
+    def _match(self, edges: DataFrame) -> DataFrame:
+        return adjacency(random_matching(edges, self.seed), other="mate")
 
 
 def _open_graph(spark: SparkSession, folder: str, starting_edges: DataFrame) -> StoredGraph:

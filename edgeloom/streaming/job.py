@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from edgeloom.plans.snapshots import snapshot
+from edgeloom.session import STATE_SETTINGS, apply_defaults
 
 
 class StreamJob(abc.ABC):
@@ -26,6 +27,7 @@ class StreamJob(abc.ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it stops once it has caught up."""
+        apply_defaults(stream.sparkSession, STATE_SETTINGS)
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

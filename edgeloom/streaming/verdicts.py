@@ -25,7 +25,9 @@ class ClaimVerdicts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame):
         super().__init__(spark, folder)
-        self.graph = snapshot(canonical_edges(edges).distinct()).frame
+        self.graph = KeyedTable(spark, f"{folder}/graph", "src bigint, dst bigint", ["src", "dst"])
+        if not self.graph.exists():
+            self.graph.create(canonical_edges(edges).distinct())
         self.verdicts = KeyedTable(
             spark,
             f"{folder}/verdicts",
@@ -57,7 +59,8 @@ class ClaimVerdicts(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         uses = snapshot(batch)
-        known = self.graph.join(uses.for_join().where("kind = 'pair'"), ["src", "dst"])
+        pairs = uses.for_join().where("kind = 'pair'")
+        known = self.graph.read(only=pairs).join(pairs, ["src", "dst"])
         findings = (
             uses.frame.unionByName(known.withColumn("kind", F.lit("known")))
             .groupBy("claim_id")

@@ -4,6 +4,7 @@ import pytest
 
 from edgeloom.functions.lines import parse_lines
 from edgeloom.operators.graph import simple_edges
+from edgeloom.plans.settings import BUCKET_ROWS
 from edgeloom.sources import edge_files, filesystem
 from edgeloom.sources.versioned import AppendTable, KeyedTable
 from tests import models
@@ -108,11 +109,32 @@ def test_a_keyed_table_merges_versions_and_compacts(spark, tmp_path):
     stored.merge(1, table(spark, [(2, "c"), (3, "d")], schema), deletes=spark.range(1, 2))
     stored.merge(1, table(spark, [(9, "replayed")], schema))
     stored.merge(2, table(spark, [(1, "e"), (2, None)], schema))
-    stored.merge(3, table(spark, [], schema), deletes=spark.range(3, 4))
-    assert [commit.kind for commit in stored.log.commits()].count("full") == 2
     assert rows_of(stored.read(before=2)) == [(2, "c"), (3, "d")]
+    stored.merge(3, table(spark, [], schema), deletes=spark.range(3, 4))
     assert rows_of(stored.read()) == [(1, "e"), (2, None)]
     assert rows_of(stored.read(only=spark.range(2, 9))) == [(2, None)]
+    assert len(list(tmp_path.glob("data/*"))) == len(stored.log.commits()) == 2
+    with pytest.raises(LookupError):
+        stored.read(before=2)
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, configure):
+    configure({BUCKET_ROWS.key: 100})
+    stored = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=3)
+    stored.create(spark.range(3000))
+    [base] = stored.log.commits()
+    for version in range(1, 6):
+        stored.merge(version, spark.range(-version, 1 - version), spark.range(version, version + 1))
+    assert stored.log.commits()[0] == base and len(stored.log.commits()) == 3
+    assert rows_of(stored.read()) == [(n,) for n in range(-5, 3000) if not 1 <= n <= 5]
+    assert rows_of(stored.read(only=spark.range(-1, 7))) == [(-1,), (0,), (6,)]
+
+
+def test_a_table_leaves_the_files_of_other_runs_alone(spark, tmp_path):
+    for version in range(4):
+        stored = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=2)
+        stored.merge(version, spark.range(version, version + 1))
+    assert len(stored.log.commits()) == 6 and rows_of(stored.read()) == [(n,) for n in range(4)]
 
 
 def test_an_unfinished_version_is_invisible(spark, tmp_path):

@@ -1,15 +1,21 @@
 """Streaming jobs must end with the same tables however their batches fail and are replayed."""
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from edgeloom.operators.matching import matched_pairs
+from edgeloom.plans.settings import BUCKET_ROWS
 from edgeloom.queries import streams
 from edgeloom.sources import filesystem
-from edgeloom.streaming.dynamic_graph import DynamicMatching
+from edgeloom.sources.tables import SCHEMAS
+from edgeloom.sources.versioned import CommitLog
+from edgeloom.streaming.dynamic_graph import DynamicMatching, VertexDegrees
 from edgeloom.streaming.ingest import EdgeFileIngest, read_edge_file_stream
 from edgeloom.streaming.job import StreamJob
+from edgeloom.streaming.verdicts import ClaimVerdicts
 from tests import models
 from tests.datasets import awkward_tables, parse_line, write_dataset
 from tests.graphs import rows_of, table
@@ -71,10 +77,10 @@ def test_each_bad_line_is_quarantined_once(spark, data, interrupted_runs):
 def test_the_matching_is_maximal_and_stable_after_every_batch(spark, interrupted_runs):
     folder, _ = interrupted_runs[streams.stream_dynamic_matching]
     job, earlier = DynamicMatching(spark, folder, table(spark, [])), set()
-    assert job.matching.log.next_version() == 4
+    assert job.mates.log.next_version() == 4
     for version in range(4):
         edges = rows_of(job.graph.edges(version + 1).drop("changed_at"))
-        pairs = rows_of(job.matching.read(version + 1))
+        pairs = rows_of(matched_pairs(job.mates.read(version + 1)))
         models.assert_maximal_matching(edges, pairs)
         assert earlier & set(edges) <= set(pairs)
         earlier = set(pairs)
@@ -94,3 +100,30 @@ def test_a_running_job_picks_up_files_that_land_later(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.result()) == [("two words", 1, 2, 2)]
+
+
+@pytest.mark.parametrize("kind", [VertexDegrees, DynamicMatching, ClaimVerdicts, EdgeFileIngest])
+def test_a_batch_of_one_edge_reads_a_small_part_of_the_tables(
+    spark, tmp_path, configure, monkeypatch, kind
+):
+    configure({BUCKET_ROWS.key: 100})
+    edges = spark.range(6400).selectExpr("2 * id AS src", "2 * id + 1 AS dst")
+    if kind is EdgeFileIngest:
+        lines = edges.selectExpr("'g' AS graph_name", "concat(src, ',', dst) AS line_text")
+        job, batch = kind(spark, str(tmp_path)), lines.where("line_text = '0,1'")
+        job.apply(lines, 1)
+    elif kind is ClaimVerdicts:
+        job = kind(spark, str(tmp_path), edges)
+        batch = job.prepare(table(spark, [(1, 0, 1)], SCHEMAS["claimed_edges"]))
+    else:
+        job, now = kind(spark, str(tmp_path), edges), datetime.datetime(2024, 1, 1)
+        batch = table(spark, [(1, now, now, "remove", 0, 1)], SCHEMAS["edge_changes"])
+    read, n_read = CommitLog.read, []
+
+    def counting_read(*arguments):
+        n_read.append((rows := read(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(CommitLog, "read", counting_read)
+    job.apply(batch, 2)
+    assert 0 < sum(n_read) < 6400 / 10
