@@ -1,145 +1,142 @@
-"""Choose a matching variant for a graph from how the variants fared on similar graphs."""
+"""What the log of earlier runs says: a table of results, and which variant suits a new graph.
+
+A log has one row per run: the graph's ``graph_name`` and profile, the ``variant``, the ``size``
+found, the ``seconds`` taken and whether it ran ``out_of_memory``. The results table of
+``publish.publish_best_matchings`` is such a log.
+"""
 
 from __future__ import annotations
 
-import itertools
-import time
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import vertex_degrees
-from edgeloom.operators.variants import RANDOM_ORDER, Variant
-from edgeloom.plans.concurrency import side_by_side
-from edgeloom.plans.snapshots import snapshot
-from edgeloom.sources.tables import summary_table
+from edgeloom.operators.variants import BLOCK_GREEDY, BLOCK_ORDER, RANDOM_ORDER
+from edgeloom.plans.snapshots import lookup
 
-HISTORY_SCHEMA = (
-    "graph_name string, variant string, size bigint, seconds double, out_of_memory boolean"
-)
+PROFILE = ("n_vertices", "n_edges", "max_degree")
+STANDARD_VARIANTS = (BLOCK_GREEDY.name, BLOCK_ORDER.name)
 
 # Graphs count as similar if they agree in the first few of these traits; the more, the closer.
 _TRAITS = (
-    "floor(log2(mean_degree))",
-    "floor(log(8, max_degree / mean_degree))",
-    "floor(4 * leaf_share)",
     "floor(log10(n_edges))",
+    "floor(log2(n_edges / n_vertices))",
+    "floor(log(8, max_degree / (n_edges / n_vertices)))",
+    "floor(log2(n_edges))",
 )
 
 
-def graph_profiles(edges: DataFrame) -> DataFrame:
-    """Size, density and skew of each ``graph_name`` of simple edges."""
+def graph_profiles(edges: DataFrame, key: str = "graph_name") -> DataFrame:
+    """The ``PROFILE`` of each graph of simple edges."""
     return (
-        vertex_degrees(edges, ["graph_name"])
-        .groupBy("graph_name")
+        vertex_degrees(edges, [key])
+        .groupBy(key)
         .agg(
             F.expr("count(1) AS n_vertices"),
             F.expr("sum(degree) div 2 AS n_edges"),
-            F.expr("avg(degree) AS mean_degree"),
             F.expr("max(degree) AS max_degree"),
-            F.expr("count_if(degree = 1) / count(1) AS leaf_share"),
         )
     )
 
 
-def record_runs(
-    edges: DataFrame,
-    graph_names: Sequence[str],
-    variants: Sequence[Variant],
-    weights: DataFrame | None = None,
-) -> DataFrame:
-    """Run and time each variant on each graph of stored simple edges, as rows of history.
+def tabulate_runs(history: DataFrame, variants: Sequence[str] = STANDARD_VARIANTS) -> DataFrame:
+    """Per graph and variant: its runs, its failures, and its best run if any finished.
 
-    A run that exhausts its memory is recorded as such. Any other error is raised.
+    A graph is a name with a number of edges. The best run found most, then was fastest, then has
+    the smallest ``run_id``; ``is_best`` marks the best of each graph.
     """
-
-    def run(trial: tuple[str, Variant]) -> tuple:
-        name, variant = trial
-        graph = edges.where(F.col("graph_name") == name).select("src", "dst")
-        started = time.monotonic()
-        try:
-            size = variant.select(graph, weights).resolve().rows
-        except (Py4JJavaError, PySparkException) as error:
-            if "MemoryError" not in str(error):
-                raise
-            size = None
-        return name, variant.name, size, time.monotonic() - started, size is None
-
-    rows = side_by_side(edges.sparkSession, run, itertools.product(graph_names, variants))
-    return summary_table(edges.sparkSession, rows, HISTORY_SCHEMA)
+    run = F.when(F.col("finished"), F.struct((-F.col("size")).alias("lack"), "seconds", "run_id"))
+    per_variant = (
+        F.struct(
+            F.lit(name).alias("variant"),
+            F.count_if(own).alias("n_runs"),
+            F.count_if(own & ~F.col("finished")).alias("n_failed"),
+            F.min(F.when(own, run)).alias("best"),
+        )
+        for name in variants
+        for own in [F.col("variant") == name]
+    )
+    return (
+        _usable_runs(history, variants)
+        .groupBy("graph_name", "n_edges")
+        .agg(F.min(run).alias("winner"), F.array(*per_variant).alias("variants"))
+        .selectExpr("* EXCEPT (variants)", "inline(variants)")
+        .selectExpr(
+            "* EXCEPT (winner, best)",
+            "best.run_id AS best_run_id",
+            "-best.lack AS size",
+            "best.seconds",
+            "coalesce(best = winner, false) AS is_best",
+        )
+    )
 
 
 def choose_variants(
-    profiles: DataFrame, history: DataFrame, size_tolerance: float = 0.005
+    profiles: DataFrame,
+    history: DataFrame,
+    variants: Sequence[str] = STANDARD_VARIANTS,
+    size_tolerance: float = 0.005,
+    max_failure_share: float = 0.2,
+    min_similar_graphs: int = 3,
 ) -> DataFrame:
-    """Recommend a ``variant`` for every profiled graph, from the history of the other graphs.
+    """Recommend a ``variant`` for every profiled graph. The same log always gives the same advice.
 
-    A variant that ran out of memory on a graph no larger is ruled out. The rest are judged on the
-    most similar graphs they ran on: the fastest wins among those whose expected size is within
-    ``size_tolerance`` of the best. Without usable history the choice is the random order.
+    Each variant is judged on the most similar graphs that it ran on, ``min_similar_graphs`` or
+    more if there are so many. It is ruled out if more than ``max_failure_share`` of those runs
+    lacked memory. Of the rest, the fastest wins among those whose expected size is within
+    ``size_tolerance`` of the best. If none is left, the choice is the random order.
     """
-    traits = f"array({', '.join(_TRAITS)})"
-    # One row per graph and closeness, so that similar graphs meet in an equi-join.
-    levels = profiles.selectExpr("*", f"explode(sequence(0, {len(_TRAITS)})) AS closeness")
-    cells = levels.selectExpr("*", f"slice({traits}, 1, closeness) AS cell")
-    measures = {
-        "n_runs": "1",
-        "pairs_per_vertex": "size / n_vertices",
-        "seconds_per_edge": "seconds / n_edges",
+    rates = {
+        "failure_share": "int(NOT finished)",
+        "pairs_per_vertex": "if(finished, least(size / n_vertices, 0.5), NULL)",
+        "log_seconds_per_edge": "if(finished, ln(seconds) - ln(n_edges), NULL)",
     }
-    own = snapshot(
-        cells.join(history.where("NOT out_of_memory"), "graph_name")
-        .groupBy("cell", "variant", "graph_name")
-        .agg(*(F.expr(f"sum({term}) AS own_{name}") for name, term in measures.items()))
-    ).frame
-    totals = own.groupBy("cell", "variant").agg(
-        *(F.expr(f"sum(own_{name}) AS {name}") for name in measures)
+    # Decimals add up exactly in any order. Each graph counts once, however often it was run.
+    per_graph = (
+        _usable_runs(history, variants)
+        .where("n_vertices > 0 AND max_degree > 0")
+        .groupBy("graph_name", *PROFILE, "variant")
+        .agg(*(F.avg(F.expr(sql).cast("decimal(18, 12)")).alias(n) for n, sql in rates.items()))
     )
-    memory_limits = (
-        history.where("out_of_memory")
-        .join(profiles, "graph_name")
-        .groupBy("variant")
-        .agg(F.expr("min(n_edges) AS fails_from"))
+    per_cell = (
+        _in_cells(per_graph)
+        .groupBy("cell", "variant")
+        .agg(F.expr("count(1) AS n_similar_graphs"), *(F.avg(name).alias(name) for name in rates))
+        .where(f"n_similar_graphs >= {min_similar_graphs} OR size(cell) = 0")
     )
     options = (
-        cells.join(snapshot(totals.join(memory_limits, "variant", "left")).for_join(), "cell")
-        .join(own, ["cell", "variant", "graph_name"], "left")
-        .withColumns({name: F.expr(f"{name} - coalesce(own_{name}, 0)") for name in measures})
-        .where("n_runs > 0 AND (fails_from IS NULL OR n_edges < fails_from)")
-        .selectExpr(
-            "graph_name",
-            "variant",
-            "closeness",
-            "n_runs AS n_similar_runs",
-            "n_vertices * pairs_per_vertex / n_runs AS expected_size",
-            "n_edges * seconds_per_edge / n_runs AS expected_seconds",
-        )
-    )
-    return (
-        profiles.join(_best_option(options, size_tolerance), "graph_name", "left")
-        .fillna({"variant": RANDOM_ORDER.name, "n_similar_runs": 0})
-        .select(
-            "graph_name",
-            "n_edges",
-            "variant",
-            "expected_size",
-            "expected_seconds",
-            "n_similar_runs",
-        )
+        _in_cells(profiles)
+        .join(lookup(per_cell), "cell")
+        .withColumn("expected_size", F.expr("n_vertices * double(pairs_per_vertex)"))
+        .withColumn("expected_seconds", F.expr("n_edges * exp(log_seconds_per_edge)"))
+        .repartition("graph_name")
     )
-
-
-def _best_option(options: DataFrame, size_tolerance: float) -> DataFrame:
     best_size = "max(expected_size) OVER (PARTITION BY graph_name)"
-    steps = (
-        "closeness = max(closeness) OVER (PARTITION BY graph_name, variant)",
+    for condition in (
+        "size(cell) = max(size(cell)) OVER (PARTITION BY graph_name, variant)",
+        f"failure_share <= {max_failure_share}",
         f"expected_size >= {1 - size_tolerance}D * {best_size}",
         "row_number() OVER (PARTITION BY graph_name ORDER BY expected_seconds, variant) = 1",
-    )
-    options = options.repartition("graph_name")
-    for condition in steps:
+    ):
         options = options.withColumn("stays", F.expr(condition)).where("stays")
-    return options
+    advice = options.select(
+        "graph_name", "variant", "expected_size", "expected_seconds", "n_similar_graphs"
+    )
+    defaults = {"variant": RANDOM_ORDER.name, "n_similar_graphs": 0}
+    return profiles.join(advice, "graph_name", "left").fillna(defaults)
+
+
+def _usable_runs(history: DataFrame, variants: Sequence[str]) -> DataFrame:
+    """The runs that lacked memory, or ``finished`` with a sound size and time."""
+    failed = F.expr("out_of_memory <=> true")
+    sound = F.expr("size > 0 AND seconds > 0 AND seconds < double('inf')")
+    known = F.col("variant").isin(*variants) & (F.col("n_edges") > 0)
+    return history.where(known & (failed | sound)).withColumn("finished", ~failed)
+
+
+def _in_cells(profiles: DataFrame) -> DataFrame:
+    """One row per graph and closeness, so that similar graphs meet in an equi-join."""
+    prefixes = (f"array({', '.join(_TRAITS[:n])})" for n in range(len(_TRAITS) + 1))
+    return profiles.selectExpr("*", f"explode(array({', '.join(prefixes)})) AS cell")

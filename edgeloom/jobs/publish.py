@@ -7,9 +7,11 @@ import time
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.jobs.compute import run_variant
+from edgeloom.jobs.advisor import graph_profiles
 from edgeloom.jobs.verify import Claim, verify_files
 from edgeloom.operators.variants import BLOCK_GREEDY, BLOCK_ORDER, Variant
 from edgeloom.plans.concurrency import side_by_side
@@ -20,18 +22,19 @@ from edgeloom.sources.tables import summary_table
 log = logging.getLogger(__name__)
 
 RESULTS_SCHEMA = (
-    "graph_name string, variant string, n_edges bigint, size bigint, seconds double, "
-    "path string, is_valid boolean, is_best boolean"
+    "run_id bigint, graph_name string, variant string, size bigint, seconds double, "
+    "out_of_memory boolean, path string, n_vertices bigint, n_edges bigint, max_degree bigint, "
+    "is_valid boolean, is_best boolean"
 )
 
 
 class _Run(NamedTuple):
     graph_name: str
     variant: str
-    n_edges: int
-    size: int
+    size: int | None
     seconds: float
-    path: str
+    out_of_memory: bool
+    path: str | None
 
 
 def publish_best_matchings(
@@ -42,21 +45,22 @@ def publish_best_matchings(
     variants: Sequence[Variant] = (BLOCK_GREEDY, BLOCK_ORDER),
     single_file: bool = True,
 ) -> DataFrame:
-    """Match the named graph files, and return the results table.
+    """Match the named graph files, and return the results table, which is a log for the advisor.
 
     ``output_dir`` receives ``runs/<variant>/<graph>``, ``solutions/<graph>`` and ``results``. Of
-    equally large matchings the earlier variant's is published. A variant matches all graphs in the
-    same Spark jobs, so ``seconds`` is a graph's share, by edges, of the time that they took.
+    equally large matchings the earlier variant's is published. Runs take turns, so ``seconds`` is
+    the time that one of them alone needed to match its parsed graph and save the pairs.
     """
     files = EdgeFiles(spark, graphs.values())
     graphs = {name: path for name, path in graphs.items() if files.n_edges[path]}
     runs = [
-        run
+        _timed_run(name, files.edges([path]), variant, weights, f"{output_dir}/runs")
+        for name, path in graphs.items()
         for variant in variants
-        for run in _run_and_save(spark, files, graphs, variant, weights, f"{output_dir}/runs")
     ]
-    verdicts = verify_files(spark, [Claim(graphs[run.graph_name], run.path) for run in runs])
-    valid = [run for run, verdict in zip(runs, verdicts) if verdict.size == run.size]
+    saved = [run for run in runs if run.path]
+    verdicts = verify_files(spark, [Claim(graphs[run.graph_name], run.path) for run in saved])
+    valid = [run for run, verdict in zip(saved, verdicts) if verdict.size == run.size]
     best: dict[str, _Run] = {}
     for run in sorted(valid, key=lambda run: -run.size):
         best.setdefault(run.graph_name, run)
@@ -68,35 +72,27 @@ def publish_best_matchings(
     side_by_side(spark, publish, best.values())
     for path in files.refused:
         log.warning("%s", files.refusal(path))
-    rows = [(*run, run in valid, run in best.values()) for run in runs]
+    profiled = graph_profiles(files.edges(graphs.values()), "file_id").collect()
+    profiles = {files.paths[file_id]: profile for file_id, *profile in profiled}
+    rows = [
+        (run_id, *run, *profiles[graphs[run.graph_name]], run in valid, run in best.values())
+        for run_id, run in enumerate(runs)
+    ]
     results = summary_table(spark, rows, RESULTS_SCHEMA)
     results.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/results")
     return spark.read.schema(RESULTS_SCHEMA).parquet(f"{output_dir}/results")
 
 
-def _run_and_save(
-    spark: SparkSession,
-    files: EdgeFiles,
-    graphs: Mapping[str, str],
-    variant: Variant,
-    weights: DataFrame | None,
-    folder: str,
-) -> list[_Run]:
-    started = time.monotonic()
-    run = run_variant(files, list(graphs.values()), variant, weights, id_order=True)
-    outputs = {name: child(f"{folder}/{variant.name}", name) for name in graphs}
-    side_by_side(
-        spark, lambda name: run.save(graphs[name], outputs[name], single_file=False), graphs
-    )
-    seconds_per_edge = (time.monotonic() - started) / max(1, sum(files.n_edges.values()))
-    return [
-        _Run(
-            name,
-            variant.name,
-            files.n_edges[path],
-            run.size(path),
-            seconds_per_edge * files.n_edges[path],
-            outputs[name],
-        )
-        for name, path in graphs.items()
-    ]
+def _timed_run(
+    name: str, edges: DataFrame, variant: Variant, weights: DataFrame | None, folder: str
+) -> _Run:
+    """Match and save one graph. Running out of memory is recorded; any other error is raised."""
+    path, started = child(f"{folder}/{variant.name}", name), time.monotonic()
+    try:
+        matching = variant.select(edges.select("src", "dst"), weights).resolve(seed=None)
+        write_edges(matching.frame, path, overwrite=True, single_file=False)
+    except (Py4JJavaError, PySparkException) as error:
+        if "MemoryError" not in str(error):
+            raise
+        return _Run(name, variant.name, None, time.monotonic() - started, True, None)
+    return _Run(name, variant.name, matching.rows, time.monotonic() - started, False, path)

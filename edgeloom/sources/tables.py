@@ -26,6 +26,10 @@ SCHEMAS = {
     "run_requests": (
         "request_id bigint, graph_name string, algorithm_name string, output_name string"
     ),
+    "run_history": (
+        "run_id bigint, graph_name string, n_vertices bigint, n_edges bigint, max_degree bigint, "
+        "variant string, size bigint, seconds double, out_of_memory boolean"
+    ),
 }
 
 

@@ -1,4 +1,5 @@
 import datetime
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from edgeloom.jobs.publish import publish_best_matchings
 from edgeloom.jobs.stored_graph import StoredGraph, matching_table, update_matching
 from edgeloom.jobs.verify import Claim, verify_files
 from edgeloom.operators.variants import RANDOM_ORDER
+from edgeloom.sources.edge_files import read_edges
 from edgeloom.sources.tables import SCHEMAS
 from tests import graphs, models
 from tests.graphs import rows_of, table
@@ -93,13 +95,16 @@ def test_loading_again_replaces_one_graph_only(spark, tmp_path, text_file):
     assert rows_of(warehouse.quarantine()) == [("b", "", "short")]
 
 
-def test_a_matching_stopped_after_every_pass_equals_an_unbroken_one(spark, slices_of, tmp_path):
+@pytest.mark.parametrize("smallest", [120, 1], ids=["all at once", "in stretches"])
+def test_a_matching_stopped_after_every_pass_equals_an_unbroken_one(
+    spark, slices_of, tmp_path, smallest
+):
     edges, output = graphs.mixed_graph(1), tmp_path / "matching"
     folders = (str(tmp_path / "progress"), str(output))
-    slices_of(120)
+    slices_of(120, at_least=smallest)
     assert not resumable.resumable_matching(table(spark, edges), *folders, max_passes=0)
     n_stops = 0
-    while not resumable.resumable_matching(table(spark, []), *folders, max_passes=1):
+    while not resumable.resumable_matching(table(spark, edges[::-1]), *folders, max_passes=1):
         n_stops += 1
         assert not output.exists()
     lines = [line for part in output.glob("part-*") for line in part.read_text().splitlines()]
@@ -107,6 +112,29 @@ def test_a_matching_stopped_after_every_pass_equals_an_unbroken_one(spark, slice
     assert sorted(lines) == sorted(f"{a},{b}" for a, b in models.greedy_matching(edges))
 
 
+def test_the_progress_of_another_input_or_order_is_refused(spark, tmp_path):
+    edges, folders = table(spark, [(1, 2)]), (str(tmp_path / "progress"), str(tmp_path / "out"))
+    weights = table(spark, [], "id bigint, weight double")
+    assert resumable.resumable_matching(edges, *folders)
+    for other_job in (
+        lambda: resumable.resumable_matching(table(spark, [(7, 8)]), *folders),
+        lambda: resumable.resumable_matching(edges, *folders, order_by=["dst"]),
+        lambda: resumable.resumable_independent_set(edges, weights, *folders),
+    ):
+        with pytest.raises(ValueError, match="another input"):
+            other_job()
+    assert rows_of(read_edges(spark, folders[1])) == [(1, 2)]
+
+
+def test_superseded_passes_are_freed(spark, slices_of, tmp_path):
+    slices_of(30)
+    job = (table(spark, graphs.path(range(200))), str(tmp_path / "progress"), str(tmp_path / "out"))
+    assert not resumable.resumable_matching(*job, max_passes=4)
+    [kept] = tmp_path.glob("progress/data/*-pass-*/edges")
+    assert kept.parent.name.startswith("0000000004-")
+    assert resumable.resumable_matching(*job) and read_edges(spark, job[2]).count() == 100
+
+
 def test_an_unfinished_set_is_not_published(spark, tmp_path):
     weights = table(spark, [(9, 0.5), (0, 0.5)], "id bigint, weight double")
     output = tmp_path / "set"
@@ -138,43 +166,55 @@ def test_updating_a_matching_twice_changes_it_once(spark, tmp_path):
     assert (rows_of(stored.read()), stored.log.next_version()) == ([(1, 2), (3, 4)], 2)
 
 
-def test_runs_are_recorded_even_if_they_exhaust_their_memory(spark):
+def test_each_published_run_is_timed_alone_and_informs_the_advice(spark, tmp_path, text_file):
+    # The delay and the failure are made up for the test.
+    def dawdle(edges, weights):
+        time.sleep(4 * (edges.count() == 1))
+        return RANDOM_ORDER.select(edges, weights)
+
     def exhaust(*_):
-        # The failure is made up for the test.
         raise PySparkException("java.lang.OutOfMemoryError: Java heap space")
 
-    edges = table(spark, graphs.star(0, [1, 2, 3])).selectExpr("'star' AS graph_name", "*")
-    variants = [RANDOM_ORDER, SimpleNamespace(name="hungry", select=exhaust)]
-    assert rows_of(advisor.graph_profiles(edges)) == [("star", 4, 3, 1.5, 3, 0.75)]
-    assert rows_of(advisor.record_runs(edges, ["star"], variants).drop("seconds")) == [
-        ("star", "hungry", None, True),
-        ("star", "random_order", 1, False),
+    files = {"pair": text_file("pair.csv", "1,2"), "star": text_file("star.csv", "0,1", "0,2")}
+    variants = [SimpleNamespace(name=run.__name__, select=run) for run in (dawdle, exhaust)]
+    results = publish_best_matchings(spark, files, str(tmp_path / "out"), variants=variants)
+    columns = ["graph_name", "variant", "size", "out_of_memory", "is_best", *advisor.PROFILE]
+    assert rows_of(results.select(columns)) == [
+        ("pair", "dawdle", 1, False, True, 2, 1, 1),
+        ("pair", "exhaust", None, True, False, 2, 1, 1),
+        ("star", "dawdle", 1, False, True, 3, 2, 2),
+        ("star", "exhaust", None, True, False, 3, 2, 2),
     ]
+    seconds = dict(rows_of(results.where("is_best").select("graph_name", "seconds")))
+    assert seconds["pair"] > max(4, seconds["star"])
+    profiles = results.select("graph_name", *advisor.PROFILE).distinct()
+    advice = advisor.choose_variants(profiles, results, ["dawdle", "exhaust"])
+    assert rows_of(advice.select("variant")) == [("dawdle",)] * 2
 
 
 def test_advice_weighs_similarity_size_time_and_memory(spark):
     # The profiles and the history are made up for the test.
-    shapes = {"mesh": (4.0, 4, 0.0), "star": (2.0, 900, 0.9)}
-    sizes = {"mesh": 2000, "mesh_failed": 6000, "mesh_new": 3000, "mesh_new_large": 8000}
-    sizes |= {"star": 2000, "star_new": 3000}
+    mesh, large_mesh, star = (1000, 2000, 4), (40_000, 80_000, 4), (1000, 1100, 900)
     profiles = table(
         spark,
-        [(name, n // 2, n, *shapes[name[:4]]) for name, n in sizes.items()],
-        "graph_name string, n_vertices bigint, n_edges bigint, mean_degree double, "
-        "max_degree bigint, leaf_share double",
+        [("large mesh", 41_000, 82_000, 4), ("mesh", 990, 2010, 4), ("star", 1050, 1200, 950)],
+        "graph_name string, n_vertices bigint, n_edges bigint, max_degree bigint",
     )
-    history = [
-        ("mesh", "thorough", 480, 9.0, False),
-        ("mesh", "quick", 400, 1.0, False),
-        ("mesh_failed", "thorough", None, 30.0, True),
-        ("star", "thorough", 50, 9.0, False),
-        ("star", "quick", 50, 1.0, False),
-    ]
-    advice = advisor.choose_variants(profiles, table(spark, history, advisor.HISTORY_SCHEMA))
-    assert rows_of(advice.where("graph_name LIKE '%new%'").select("graph_name", "variant")) == [
-        ("mesh_new", "thorough"),
-        ("mesh_new_large", "quick"),
-        ("star_new", "quick"),
+    runs = [
+        (*mesh, "block_order", 480, 9.0, False),
+        (*mesh, "block_greedy", 400, 1.0, False),
+        (*mesh, "block_greedy", 500, float("nan"), False),
+        (*large_mesh, "block_order", 20_000, 30.0, True),
+        (*large_mesh, "block_greedy", 16_000, 30.0, None),
+        (*star, "block_order", 50, 9.0, False),
+        (*star, "block_greedy", 50, 1.0, False),
     ]
-    untried = advisor.choose_variants(profiles, table(spark, [], advisor.HISTORY_SCHEMA))
-    assert rows_of(untried.select("variant").distinct()) == [("random_order",)]
+
+    def advice(some):
+        rows = [(run_id, "old", *run) for run_id, run in enumerate(some)]
+        history = table(spark, rows, SCHEMAS["run_history"])
+        return rows_of(advisor.choose_variants(profiles, history, min_similar_graphs=1))
+
+    assert [row[4] for row in advice(runs)] == ["block_greedy", "block_order", "block_greedy"]
+    assert advice(runs[::-1] * 3) == advice(runs)
+    assert [row[4] for row in advice([])] == ["random_order"] * 3
