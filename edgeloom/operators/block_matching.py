@@ -25,7 +25,7 @@ from edgeloom.operators.matching import (
 )
 from edgeloom.operators.neighborhoods import Subgraph, VertexSets, boundary_edges
 from edgeloom.plans.joins import edges_avoiding, join_on_end
-from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
+from edgeloom.plans.snapshots import Snapshot, snapshot
 from edgeloom.plans.tallies import tally
 
 
@@ -103,8 +103,8 @@ def select_in_blocks(
             selected = Snapshot(sources, picks.rows)
         case Selector.INDEPENDENT_SET:
             selected = snapshot(random_order_independent_set(blocked, seed, group, BLOCK))
-    candidates = table_snapshot(join_on_end(blocked, selected.for_join(), "src", "inner", group))
-    return BlockSelection(tuple(keys), k, blocked, selected.frame, candidates.frame)
+    candidates = join_on_end(blocked, selected.for_join(), "src", "inner", group)
+    return BlockSelection(tuple(keys), k, blocked, selected.frame, candidates)
 
 
 def sweep_block_counts(

@@ -115,15 +115,19 @@ def maximal_independent_set(
     removed = []
     while open_edges.rows:
         round_number = len(trace)
-        selected = snapshot(rule(left.frame, open_edges.frame, seed, round_number))
-        fates = snapshot(_fates(left.frame, open_edges.frame, selected), n_gone="count(selected)")
+        selected = Snapshot(rule(left.frame, open_edges.frame, seed, round_number), left.rows)
+        fates = table_snapshot(
+            _fates(left.frame, open_edges.frame, selected),
+            n_selected="count_if(selected)",
+            n_left="count_if(selected IS NULL)",
+        )
         removed.append(
             fates.frame.where("selected IS NOT NULL").selectExpr("*", f"{round_number} AS round")
         )
-        n_left = fates.rows - fates.measures["n_gone"]
+        n_selected, n_left = fates.measures["n_selected"], fates.measures["n_left"]
         left = Snapshot(fates.frame.where("selected IS NULL").select("id"), n_left)
         open_edges = snapshot(edges_within(open_edges.frame, left.for_join()))
-        trace.append(RoundCounts(round_number, selected.rows, left.rows, open_edges.rows))
+        trace.append(RoundCounts(round_number, n_selected, n_left, open_edges.rows))
         log.info("%s", trace[-1])
     # Whatever is left has no neighbours, so one more round selects all of it.
     removed.append(left.frame.selectExpr("id", "true AS selected", f"{len(trace)} AS round"))
