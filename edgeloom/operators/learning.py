@@ -1,4 +1,10 @@
-"""Learn from an earlier matching, using nothing but the structure of the graph as features."""
+"""Learn from an earlier matching, using nothing but the structure of the graph as features.
+
+Training examples are pooled on a grid over the features, and the model is fitted to the cells'
+means, weighted by their counts. ``cell_width`` is the side of a cell; most features are natural
+logarithms, so 0.5 pools degrees within a factor of 1.65. With 0, only equal examples are pooled,
+which is the same as fitting every row.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +22,9 @@ from edgeloom.operators.matching import stored_matching
 from edgeloom.plans.joins import flag_edges, join_on_end
 from edgeloom.plans.snapshots import lookup, snapshot
 
+DEFAULT_CELL_WIDTH = 0.5
+
 _HOLD_OUT_ONE_IN = 5
-_CELL_WIDTH = 0.5
 
 # Aggregates over the degrees of a vertex's neighbours. A neighbour with few other choices is a
 # likely partner, so the demand for a vertex is the sum of one over those degrees.
@@ -32,7 +39,9 @@ def vertex_profiles(edges: DataFrame) -> DataFrame:
     return spokes.groupBy("id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in _PROFILE.items()))
 
 
-def unmatched_risk(edges: DataFrame, claim: DataFrame) -> DataFrame:
+def unmatched_risk(
+    edges: DataFrame, claim: DataFrame, cell_width: float = DEFAULT_CELL_WIDTH
+) -> DataFrame:
     """Per vertex: whether ``claim`` leaves it ``unmatched``, and the learned ``risk`` of that.
 
     The labels of a fifth of the vertices are ``held_out`` of training, to judge the model by.
@@ -43,11 +52,14 @@ def unmatched_risk(edges: DataFrame, claim: DataFrame) -> DataFrame:
         .join(matched, "id", "left")
         .selectExpr("*", "seen IS NULL AS unmatched", f"id % {_HOLD_OUT_ONE_IN} = 0 AS held_out")
     ).frame
-    risk = _fit_probability(examples, [feature.format("") for feature in _FEATURES], "unmatched")
+    features = [feature.format("") for feature in _FEATURES]
+    risk = _fit_probability(examples, features, "unmatched", cell_width)
     return examples.select("id", "unmatched", "held_out", risk.alias("risk"))
 
 
-def learned_priority_matching(edges: DataFrame, claim: DataFrame) -> DataFrame:
+def learned_priority_matching(
+    edges: DataFrame, claim: DataFrame, cell_width: float = DEFAULT_CELL_WIDTH
+) -> DataFrame:
     """Per edge: whether it was ``claimed``, and the learned ``score`` of that.
 
     ``matched`` flags the greedy matching by descending score. The edges of a fifth of the sources
@@ -63,22 +75,26 @@ def learned_priority_matching(edges: DataFrame, claim: DataFrame) -> DataFrame:
         for feature in _FEATURES
         for extreme in ("least", "greatest")
     ]
-    score = _fit_probability(examples, [*features, "ln(src_degree + dst_degree)"], "claimed")
+    features.append("ln(src_degree + dst_degree)")
+    score = _fit_probability(examples, features, "claimed", cell_width)
     scored = snapshot(examples.select("src", "dst", "claimed", score.alias("score"))).frame
     matching = stored_matching(scored.drop("claimed"), [F.desc("score")])
     return flag_edges(scored, matching.for_join(), "matched")
 
 
-def _fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+def _fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, cell_width: float
+) -> Column:
     """Fit a logistic model on the rows not ``held_out``, and return it as a plain expression.
 
     One scan pools all examples into the cells of a grid over the features. The optimiser then
     iterates over the weighted cells, whose number hardly grows with the graph.
     """
     center = ", ".join(f"avg({feature})" for feature in features)
+    cell = [f"floor(({sql}) / {cell_width}D)" for sql in features] if cell_width else features
     cells = snapshot(
         examples.where("NOT held_out")
-        .groupBy(*(F.expr(f"floor(({feature}) / {_CELL_WIDTH}D)") for feature in features))
+        .groupBy(*map(F.expr, cell))
         .agg(
             F.expr(f"array({center}) AS center"),
             F.expr(f"array(count_if(NOT {label}), count_if({label})) AS counts"),
