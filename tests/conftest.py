@@ -6,7 +6,9 @@ import pytest
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS, SLICE_MAX_ROWS, SLICE_MIN_ROWS
 from edgeloom.session import build_session
 
-pytest.register_assert_rewrite("tests.models", "tests.query_checks", "tests.query_laws")
+pytest.register_assert_rewrite(
+    "tests.models", "tests.query_checks", "tests.query_laws", "tests.saved_outputs"
+)
 
 
 @pytest.fixture(scope="session")

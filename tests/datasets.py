@@ -123,10 +123,25 @@ def awkward_tables():
             (rng.choice([0, 1, rng.randrange(90)]), rng.choice([None, *ids[:150]]), quantity)
             for quantity in [None, float("nan"), 39.9, 40.0, 41.0, 45.0, 50.0] * 100
         ],
+        "run_history": _awkward_runs(rng),
         **_awkward_files(edges, matching),
     }
 
 
+def _awkward_runs(rng):
+    choices = [
+        ["a", "A", "a ", *map(str, range(20))],
+        [None, 0, 200, 200],
+        [None, 0, 30, 400, graphs.LARGEST_ID],
+        [None, 0, 9, 9],
+        [None, "BLOCK_ORDER", "block_order ", *["block_order", "block_greedy"] * 3],
+        [None, 0, graphs.SMALLEST_ID, 70, 70, 80, graphs.LARGEST_ID],
+        [None, 0.0, -1.0, float("nan"), float("inf"), 1e300, 1.5, 1.5, 2.0],
+        [None, True, *[False] * 20],
+    ]
+    return [(run_id, *map(rng.choice, choices)) for run_id in range(900)]
+
+
 def _awkward_changes(rng, pairs):
     start, changes = datetime.datetime(2024, 3, 1, tzinfo=datetime.UTC), []
     for change_id, pair in enumerate(graphs.soiled(pairs * 3, 4)):

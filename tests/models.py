@@ -2,8 +2,12 @@
 
 import collections
 import heapq
+import struct
 
 import numpy as np
+import xxhash
+
+from edgeloom.functions.draws import DEFAULT_SEED
 
 _PRIME = 2**31 - 1
 
@@ -40,6 +44,16 @@ def block(edge, k=4):
     return tuple(sorted(vertex % k if vertex >= 0 else -(-vertex % k) for vertex in edge))
 
 
+def draw(purpose, block, vertex):
+    """A vertex's draw in a block. Spark hashes each value with the hash so far, starting at 42."""
+    parts = [struct.pack("<q", DEFAULT_SEED), purpose.encode()]
+    parts += [*(struct.pack("<i", group) for group in block), struct.pack("<q", vertex)]
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - 2**64 * (value >= 2**63)
+
+
 def greedy_matching(edges, key=None):
     used, kept = set(), []
     for edge in sorted(sorted(edges), key=key):

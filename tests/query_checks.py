@@ -9,6 +9,7 @@ from edgeloom.queries import (
     estimates,
     files,
     graph,
+    history,
     independent_sets,
     matchings,
     neighborhoods,
@@ -24,6 +25,7 @@ MODULES = (
     changes,
     claims,
     graph,
+    history,
     independent_sets,
     matchings,
     neighborhoods,
@@ -66,6 +68,7 @@ def check(query, columns, rows, data):
     assert collections.Counter(rows) == collections.Counter(expected_rows)
 
 
-def run(spark, data, query):
-    result = query(spark, data.folder)
+def run(spark, data, query, output_dir=None):
+    saves = output_dir and "output_dir" in inspect.signature(query).parameters
+    result = query(spark, data.folder, *[str(output_dir)] * bool(saves))
     return result.columns, rows_of(result)

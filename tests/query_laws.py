@@ -11,6 +11,7 @@ from edgeloom.queries import (
     estimates,
     files,
     graph,
+    history,
     independent_sets,
     matchings,
     streams,
@@ -212,10 +213,27 @@ def block_order_pairs(rows, data):
     models.assert_lower_blocks_first(data.edges, rows)
 
 
-@law_of(matchings.block_greedy_matching, matchings.mis_matching)
-def valid_pairs(rows, data):
-    models.assert_matching(data.edges, rows)
-    assert len(rows) >= len(models.greedy_matching(data.edges)) // 2
+def _blocks(data):
+    return models.grouped((models.block(edge), *edge) for edge in data.edges).items()
+
+
+@law_of(matchings.block_greedy_matching)
+def block_greedy_pairs(rows, data):
+    candidates = []
+    for block, edges in _blocks(data):
+        weights = {src: models.draw("weight", block, src) % 2**64 for src, _ in edges}
+        candidates += models.greedy_candidates(edges, weights.get)
+    models.assert_lower_blocks_first(candidates, rows)
+
+
+@law_of(matchings.mis_matching)
+def block_independent_set_pairs(rows, data):
+    candidates = []
+    for block, edges in _blocks(data):
+        turns = {vertex: models.draw("turn", block, vertex) for vertex in models.ends(edges)}
+        chosen = models.greedy_independent_set(edges, sorted(turns, key=turns.get))
+        candidates += [edge for edge in edges if edge[0] in chosen]
+    models.assert_lower_blocks_first(candidates, rows)
 
 
 @law_of(matchings.random_maximal_matching)
@@ -367,3 +385,18 @@ def priority_model(rows, data):
         by_degree = models.area_under_curve([-sum(map(data.degree, e)) for e in held_out], labels)
         assert models.area_under_curve([score[e] for e in held_out], labels) >= by_degree - 0.03
         assert len(matched) >= len(models.greedy_matching(data.edges))
+
+
+@law_of(history.choose_matching_variant)
+def advice(rows, data):
+    assert [row[:4] for row in rows] == sorted(
+        (name, len(models.ends(edges)), len(edges), max(map(len, models.neighbors(edges).values())))
+        for name, edges in data.readable_graphs.items()
+        if edges
+    )
+    for _, n_vertices, _, _, variant, size, seconds, n_similar in rows:
+        if variant == "random_order":
+            assert (size, seconds, n_similar) == (None, None, 0)
+        else:
+            assert variant in ("block_greedy", "block_order")
+            assert 0 < size <= n_vertices / 2 and seconds > 0 and n_similar > 0
