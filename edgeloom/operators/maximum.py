@@ -22,6 +22,7 @@ from edgeloom.operators.matching import (
     matched_pairs,
     stored_random_matching,
 )
+from edgeloom.operators.scarcity import matching_upper_bound, neediness
 from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 from edgeloom.plans.tallies import tally
 
@@ -36,13 +37,13 @@ def near_maximum_matching(
 ) -> DataFrame:
     """A maximal matching of simple edges with at least ``share`` of the largest possible size.
 
-    The share is always proven: by the number of vertices that are left to match, or else by a
-    search that finds no short augmenting path.
+    The share is always proven: by an upper bound on all matchings, or else by a search that finds
+    no short augmenting path.
     """
     if not 0 < share <= 1:
         raise ValueError("The share must lie in (0, 1]")
     pairs, core = leaf_reduction(edges, min_gain=WORTHWHILE_GAIN)
-    upper_bound = pairs.rows + graph_vertices(core.frame).count() // 2
+    upper_bound = pairs.rows + matching_upper_bound(core.frame, neediness(core.frame))
     enough = math.ceil(share * upper_bound) - pairs.rows
     start = low_degree_first_matching(core.frame)
     grown = augment_along_paths(core.frame, start, share, enough, seed)

@@ -5,6 +5,7 @@ import pytest
 from edgeloom.operators import maximum
 from edgeloom.operators.alternating_paths import augment_along_paths
 from edgeloom.operators.leaves import leaf_reduction
+from edgeloom.operators.scarcity import matching_upper_bound, neediness
 from edgeloom.operators.sparsify import matching_sparsifier
 from edgeloom.plans.snapshots import snapshot
 from tests import graphs, models
@@ -105,12 +106,18 @@ def test_a_core_larger_than_a_slice_reaches_the_share(spark, slices_of):
     assert len(pairs) >= 0.97 * models.largest_matching_size(edges)
 
 
-def test_a_lopsided_core_is_proven_by_the_end_of_the_search(spark, slices_of):
+def test_a_lopsided_core_needs_no_more_than_its_hubs(spark, slices_of):
     edges = [*graphs.clique(range(3)), *((hub, fan) for hub in range(3) for fan in range(10, 60))]
     slices_of(100)
     assert maximum.near_maximum_matching(snapshot(table(spark, edges))).count() == 3
 
 
+@pytest.mark.parametrize("edges", [[], graphs.mixed_graph(5), graphs.random_graph(900, 900, 5)])
+def test_the_upper_bound_is_close_above_the_largest_size(spark, edges):
+    frame, largest = table(spark, edges), models.largest_matching_size(edges)
+    assert largest <= matching_upper_bound(frame, neediness(frame)) <= 1.05 * largest
+
+
 def trap_for_greedy(size):
     """A clique whose members all need to be matched outside it, in a graph without leaves."""
     outside = [(inner % size, size + n) for n in range(size) for inner in (n, n + 1)]
