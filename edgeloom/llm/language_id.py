@@ -39,6 +39,8 @@ _CELLS_PER_PRODUCT = 1 << 23
 _CHARACTERS_PER_SORT = 1 << 22
 _GRAM_MATRIX_TASKS = 8
 _HAS_LETTER = r"\p{L}"
+# The outputs add up to about 1 for texts like the examples, and to far less for foreign ones.
+_FAMILIAR_SUPPORT = 0.25
 
 
 @dataclasses.dataclass(frozen=True)
@@ -87,18 +89,20 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred`` and ``score``, from its whole text alone.
 
-    The score is the winner's share of all positive outputs; ties go to the first language in sort
-    order. A text that is null or has no letter is ``und`` with score 0, as is every text if the
-    model knows no language. Every input row gives one output row; further columns are ignored.
+    The score is the winner's share of all positive outputs, and is low too for a text that is like
+    no known language. Ties go to the first language in sort order. A text that is null or has no
+    letter is ``und`` with score 0, as is every text if the model knows no language. Every input row
+    gives one output row, whatever its id, and further columns are ignored.
     """
     predicted = docs.select("doc_id", _prediction(docs, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows, with all their columns, whose text is in a known language with ``min_score``.
 
-    A model that knows no language cannot judge, and drops only the texts without a letter.
+    The default keeps texts that quote other known languages at length. A model that knows no
+    language cannot judge, and drops only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_HAS_LETTER))
@@ -231,13 +235,14 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     found = spectra(texts, model.longest_gram)
     outputs = _presence_product(found, model.grams, model.weights.__getitem__)
-    support = np.maximum(outputs, 0) + 1e-6
+    support = np.maximum(outputs, 1e-6)
+    scores = support.max(axis=1) / np.maximum(support.sum(axis=1), _FAMILIAR_SUPPORT)
     has_letter = pc.match_substring_regex(texts, _HAS_LETTER)
     winners = pa.array(model.languages).take(outputs.argmax(axis=1))
     return pa.StructArray.from_arrays(
         [
             pc.if_else(has_letter, winners, UNDETERMINED),
-            pc.if_else(has_letter, support.max(axis=1) / support.sum(axis=1), 0.0),
+            pc.if_else(has_letter, scores, 0.0),
         ],
         ["lang_pred", "score"],
     )

@@ -19,6 +19,7 @@ RULE_SCHEMA = "verdict string, host string, path string"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _VERDICTS = ("allow", "block")
+_IS_SOUND_RULE = f"verdict IN {_VERDICTS} AND host RLIKE '^[^/]+$' AND path RLIKE '^(/|$)'"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -39,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         rules.select("verdict", _lower("host").alias("host"), "path").fillna("", ["path"]),
         label_counts="collect_set(size(split(host, '[.]')))",
         path_lengths="collect_set(length(path))",
-        n_sound=f"count_if(verdict IN {_VERDICTS} AND host RLIKE '^[^/]+$' AND path RLIKE '^(/|$)')",
+        n_sound=f"count_if({_IS_SOUND_RULE})",
     )
     if listed.measures["n_sound"] < listed.rows:
         raise ValueError(f"A rule needs a verdict of {_VERDICTS}, a host, and a path from the root")

@@ -57,6 +57,11 @@ def test_an_even_mixture_scores_low(spark, model):
     assert drop_unidentified(docs, model, min_score=0.5).isEmpty()
 
 
+def test_an_unknown_script_scores_low(spark, model):
+    docs = documents(spark, numbered(["это выдуманный текст, совсем не похожий на примеры"]))
+    assert drop_unidentified(docs, model).isEmpty()
+
+
 def test_the_model_does_not_depend_on_partitions_or_copies(spark, model):
     docs = documents(spark, labelled(range(60), 60) * 2).repartition(5)
     again = fit_language_model(docs, 40, n_landmarks=30)

@@ -112,9 +112,10 @@ def test_language_predictions(spark, folder, sql):
 
 def test_each_stage_drops_its_own_cases(spark):
     rows = [(n, prose(n, 200, lang), lang) for n, lang in enumerate(["en", "de", "fr"] * 8)]
+    # Junk, a text shifted into Cyrillic letters, an exact copy and a near copy.
     rows += [
         (30, junk(0), "en"),
-        (31, " ".join(prose(50, 200, lang) for lang in ("en", "de", "fr")), None),
+        (31, prose(50, 40).translate({n: n + 975 for n in range(97, 123)}), None),
         (32, rows[0][1].capitalize(), "en"),
         (33, edited(rows[3][1], 7), "en"),
     ]
