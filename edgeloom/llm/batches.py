@@ -96,7 +96,8 @@ def bytes_of(values: pa.Array) -> np.ndarray:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between ``offsets``, as the bytes that they occupy."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    in_bytes = offsets if data.itemsize == 1 else offsets * data.itemsize
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(in_bytes, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

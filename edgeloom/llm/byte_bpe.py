@@ -10,15 +10,18 @@ import base64
 import itertools
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from edgeloom.llm.batches import (
+    SPREAD_64,
     PerWorker,
     binary_array,
     bytes_of,
@@ -29,8 +32,10 @@ from edgeloom.llm.batches import (
     small_batches,
 )
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2048
+_MAX_REMEMBERED_BYTES = 96 << 20
+_SLOT_BITS = 22
+_WORDS_PER_STRING = 128
+_STRINGS_PER_CALL = 16
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -143,15 +148,12 @@ class ByteBpe:
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.diff(offsets_of(self._tokens))
         self._ends_word = _word_end_table([tokens[id_] for id_ in added])
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, as unsigned 32-bit integers, and each text's bounds."""
         data, text_bounds = bytes_of(texts), offsets_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if len(data) > 3:
-            windows = np.ndarray(len(data) - 3, "<u4", data, strides=1)
-            is_cut[2:-2] = self._ends_word[windows & 0xFFFFFF]
+        is_cut = self._sure_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -180,29 +182,98 @@ class ByteBpe:
         bounds = offsets_of(tokens)[offsets_of(lists)]
         return binary_array(bytes_of(tokens), bounds).cast(pa.binary())
 
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place in ``data``, both ends included: whether a match must end there."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[[0, -1]] = True
+        if len(data) > 3:
+            windows = np.ndarray(len(data) - 3, "<u4", data, strides=1)
+            is_cut[2:-2] = self._ends_word[windows & 0xFFFFFF]
+        return is_cut
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each of the distinct ``words``."""
-        keys = words.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._remembered.get, keys), object, len(keys))
-        unseen = np.flatnonzero(~packed.astype(bool))
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[start : start + _WORDS_PER_CALL]
-            packed[some] = self._ask_library(words.take(some)).to_numpy(zero_copy_only=False)
-        # Frequent words tend to be met first, so the latest ones make room.
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            while len(self._remembered) > _MAX_REMEMBERED_WORDS * 3 // 4:
-                self._remembered.popitem()
-        self._remembered.update(zip(keys[unseen], packed[unseen]))
-        return pa.array(packed, pa.large_binary())
+        if self._memory.n_bytes > _MAX_REMEMBERED_BYTES:
+            self._memory = _WordMemory()
+        return self._memory.recall(words, self._ask_library)
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        [encoding] = self._library.encode_batch_fast(
-            [strings], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, "<u4")
-        token_bounds = offsets_from(self._lengths[ids])
-        return binary_array(ids, np.searchsorted(token_bounds, offsets_of(words)))
+        """Words are strung together wherever they are sure to come apart again."""
+        data, bounds = bytes_of(words), offsets_of(words)
+        apart = ~self._sure_cuts(data)[bounds]
+        apart[::_WORDS_PER_STRING] = apart[-1] = True
+        strings = binary_array(data, bounds[apart]).cast(pa.large_string()).to_pylist()
+        listed = []
+        for start in range(0, len(strings), _STRINGS_PER_CALL):
+            some = strings[start : start + _STRINGS_PER_CALL]
+            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
+                listed += encoding.ids
+        ids = np.array(listed, "<u4")
+        return binary_array(ids, np.searchsorted(offsets_from(self._lengths[ids]), bounds))
+
+
+class _WordMemory:
+    """Words with their packed ids, in a hash table that is consulted for a whole batch at once.
+
+    A slot points to the last word that hashed to it. A word is known only if its bytes are equal.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = _GrowingArray(), _GrowingArray()
+
+    @property
+    def n_bytes(self) -> int:
+        return self._words.values.nbytes + self._ids.values.nbytes
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word, using ``encode`` for those that are not known."""
+        slots = _rough_hashes(words) >> np.uint64(64 - _SLOT_BITS)
+        entries = self._slots[slots]
+        differs = pc.not_equal(self._words.values.take(entries), words)
+        unknown = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        entries[unknown] = len(self._words.values) + np.arange(len(unknown))
+        self._slots[slots[unknown]] = entries[unknown]
+        new = words.take(unknown)
+        self._ids.extend(encode(new))
+        self._words.extend(new)
+        return self._ids.values.take(entries)
+
+
+class _GrowingArray:
+    """Binary ``values`` with room to spare. The first is empty, which no word is."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = np.zeros(1, np.uint8), np.zeros(2, np.int64)
+        self.values = binary_array(self._data, self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        count = len(self.values)
+        used = self._offsets[count]
+        self._data = _written(self._data, used, bytes_of(values))
+        self._offsets = _written(self._offsets, count, used + offsets_of(values))
+        self.values = binary_array(self._data, self._offsets[: count + len(values) + 1])
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """``buffer``, or a larger copy of it, with ``values`` from ``start`` on."""
+    if start + len(values) > len(buffer):
+        buffer, smaller = np.empty(2 * (start + len(values)), buffer.dtype), buffer
+        buffer[:start] = smaller[:start]
+    buffer[start : start + len(values)] = values
+    return buffer
+
+
+def _rough_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of the length and the first and last eight bytes of each word."""
+    bounds = offsets_of(words)
+    eights = np.ndarray(bounds[-1] + 9, "<u8", np.pad(bytes_of(words), 8), strides=1)
+    lengths = np.diff(bounds).astype(np.uint64)
+    foreign_bits = 64 - 8 * np.minimum(lengths, 8)
+    head, tail = eights[bounds[:-1] + 8] << foreign_bits, eights[bounds[1:]] >> foreign_bits
+    mixed = (head + lengths) * SPREAD_64
+    mixed = ((mixed ^ mixed >> 32) + tail) * SPREAD_64
+    return (mixed ^ mixed >> 32) * SPREAD_64
 
 
 def _word_end_table(added_tokens: list[bytes]) -> np.ndarray:

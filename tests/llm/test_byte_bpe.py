@@ -64,10 +64,12 @@ def test_every_short_character_is_cut_as_the_pattern_would():
     assert ids.tolist() == by_ranks(RANK_FILES[0])(text)
 
 
-def test_forgetting_words_changes_nothing(monkeypatch, ids_of):
-    monkeypatch.setattr(byte_bpe, "_MAX_REMEMBERED_WORDS", 20)
-    for text in map(prose, range(4)):
-        assert tokenizer("byte_bpe_50k.json").encode(pa.array([text]))[0].tolist() == ids_of(text)
+def test_colliding_and_forgotten_words_change_nothing(monkeypatch, ids_of):
+    monkeypatch.setattr(byte_bpe, "_MAX_REMEMBERED_BYTES", 5000)
+    monkeypatch.setattr(byte_bpe, "_SLOT_BITS", 5)
+    forgetful = ByteBpe(read_definition(vocabulary("byte_bpe_50k.json")))
+    for text in map(prose, range(8)):
+        assert forgetful.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
 def test_split_characters_and_unknown_ids_decode_to_replacements(spark, ids_of):
