@@ -19,10 +19,10 @@ from edgeloom.llm.packing import pack_documents
 from edgeloom.llm.quality_rules import apply_quality_rules
 from edgeloom.llm.token_counts import count_tokens
 from edgeloom.llm.token_files import read_token_files, write_token_files
-from edgeloom.llm.url_filter import RULE_SCHEMA, judge_urls
+from edgeloom.llm.url_filter import judge_urls
 from edgeloom.llm.weak_labels import fit_quality_model, score_quality
 from edgeloom.plans.workspace import ScratchFolder
-from edgeloom.sources.tables import read_table, summary_table
+from edgeloom.sources.tables import read_table
 
 CONTEXT_LIMIT = 4096
 
@@ -32,6 +32,7 @@ URL_RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
+_URL_RULE_VALUES = f"VALUES {', '.join(map(str, URL_RULES))}"
 
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -114,12 +115,12 @@ WINDOW copies AS (PARTITION BY normalised)
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES``."""
-    rules = summary_table(spark, URL_RULES, RULE_SCHEMA)
+    rules = spark.sql(_URL_RULE_VALUES).toDF("verdict", "host", "path")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
 URL_VERDICTS_SQL = f"""
-WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+WITH rules(verdict, host, path) AS ({_URL_RULE_VALUES}),
 parsed AS (
     SELECT page_id,
         translate(
