@@ -33,6 +33,8 @@ from edgeloom.sources.filesystem import create_marker, list_names
 from edgeloom.sources.tables import summary_table
 
 _KEY_BITS = 63
+# The directory travels with every job. At this depth it takes 2 MB, and buckets grow instead.
+_MAX_DEPTH = 18
 _ENTRY = (
     "key bigint, n_bytes bigint, text_sha256 string, keep_id bigint, group_size bigint, "
     "normalised binary"
@@ -94,9 +96,9 @@ class Directory:
 class HashIndex:
     """The index in the folder ``path``, which is empty until something is inserted.
 
-    It takes one writer at a time. ``bucket_bytes`` is the amount of text at which a bucket splits.
-    The directory, which travels with every job, has a few slots per ``bucket_bytes`` of corpus, so
-    raise that for very large corpora. Only the first ``key_bits`` of each hash are used as its key.
+    It takes one writer at a time. ``bucket_bytes`` is the amount of text at which a bucket splits;
+    owners stream their bucket, so it need not fit into memory. Only the first ``key_bits`` of each
+    hash are used as its key.
     """
 
     def __init__(
@@ -176,11 +178,12 @@ class HashIndex:
         while overfull := (
             keys.groupBy(self.directory.bucket_of("key").alias("bucket"))
             .agg((load / self._bucket_bytes).alias("fill"), F.expr("min(key) < max(key) AS mixed"))
-            .where("fill > 1 AND mixed")
+            .where(f"fill > 1 AND mixed AND bucket < {1 << _MAX_DEPTH}")
             .collect()
         ):
             for bucket, fill, _ in overfull:
-                self.directory.split(bucket, math.ceil(math.log2(fill)))
+                bits_left = _MAX_DEPTH + 1 - bucket.bit_length()
+                self.directory.split(bucket, min(math.ceil(math.log2(fill)), bits_left))
 
     def _commit(self, version: str, rewritten: set[int]) -> None:
         names = list_names(self._spark, f"{self._path}/{version}/buckets")

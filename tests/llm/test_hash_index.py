@@ -3,6 +3,7 @@ import hashlib
 
 import pytest
 
+from edgeloom.llm import hash_index
 from edgeloom.llm.groups import join_groups
 from edgeloom.llm.hash_index import Directory, HashIndex, drop_copies, find_copies
 from tests.llm.corpus import bag, documents, numbered, prose
@@ -58,6 +59,13 @@ def test_batches_grow_a_reopened_index_whatever_keys_collide(spark, tmp_path, ke
     assert len(list(tmp_path.glob("00000004-*/buckets/bucket=*"))) == 1
 
 
+def test_buckets_grow_once_the_directory_is_at_its_largest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_index, "_MAX_DEPTH", 2)
+    rows, index = numbered(map(str, range(500))), HashIndex(spark, str(tmp_path), 1000)
+    index.insert(documents(spark, rows))
+    assert (index.directory.depth, index.entries().count()) == (2, 500)
+
+
 def test_one_row_of_each_text_stays(spark, rows):
     docs = documents(spark, rows)
     kept = drop_copies(docs)
