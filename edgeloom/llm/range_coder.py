@@ -9,13 +9,11 @@ A lane's range is divided among the three orders by weight, and each part among
 count. A symbol so owns up to three intervals, and the range narrows to their joint length, which
 is its mixed probability. Decoding needs no search, since every point of the range names one
 earlier occurrence. The encoder finds the ranges going forward and the code going backward, which
-leaves no carries to propagate. All arithmetic is on integers, and so the same on every machine.
+leaves no carries to propagate. Every number is an exact integer, the same on all machines.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
 from edgeloom.llm.batches import SPREAD_32, offsets_from, run_starts
@@ -27,35 +25,39 @@ _RECOUNT_STEPS = frozenset({2, 8, 32, 96})
 _STEPS_PER_LESSON = 8
 _EVIDENCE_LEVELS = 6
 _CONTEXT_BITS = 17
+_MAX_SLOT_BITS = 19
 _WORD_BITS = 32
 # The weights of all orders add up to less than 2**25, so a range never narrows to nothing.
 _LEAST_RANGE = 1 << 30
 _BASE_WEIGHT = 1 << 19
 _WEIGHT_LIMITS = (1 << 12, 15 << 20)
-_FIELD_BITS = 20
+_FIELD_BITS = 21
 _FIELD = (1 << _FIELD_BITS) - 1
+# The rows of a *layout*: where the first two of a symbol's three intervals stop when they are laid
+# end to end, and the gap before each of the three in the whole range.
+_ENDS, _GAPS = slice(0, 2), slice(2, 5)
 
 
 def encode(symbols: np.ndarray, alphabet_size: int) -> bytes:
     """Code 1 to ``MAX_SYMBOLS`` symbols, each below ``alphabet_size``."""
     n_steps, n_lanes = _shape(len(symbols))
     model = _Mixture(n_steps, n_lanes, alphabet_size)
-    grid = np.resize(symbols.astype(np.uint32), (n_lanes, n_steps)).T.copy()
+    grid = np.resize(symbols.astype(np.uint32, copy=False), (n_lanes, n_steps)).T
     width = np.full(n_lanes, 1 << _WORD_BITS)
-    steps = []
-    for row in grid:
-        unit = width // model.predict()
-        owned = model.observe(row)
-        width = unit * owned.length
-        narrow = np.flatnonzero(width < _LEAST_RANGE)
+    units = np.empty((n_steps, n_lanes), np.int64)
+    layouts, narrowed = np.empty((n_steps, 5, n_lanes), np.int32), []
+    for row, unit, layout in zip(grid, units, layouts):
+        np.floor_divide(width, model.predict(), out=unit)
+        width = unit * model.observe(row, layout)
+        narrow = (width < _LEAST_RANGE).nonzero()
         width[narrow] <<= _WORD_BITS
-        steps.append((unit, owned, narrow))
+        narrowed.append(narrow)
     value = np.zeros(n_lanes, np.int64)
     words = []
-    for unit, owned, narrow in reversed(steps):
+    for unit, layout, narrow in zip(units[::-1], layouts[::-1], narrowed[::-1]):
         words.append(value[narrow])
         value[narrow] = words[-1] >> _WORD_BITS
-        value += unit * owned.skipped(*(value >= unit * end for end in owned.ends))
+        value += unit * _skipped(layout, value >= unit * layout[_ENDS])
     return np.concatenate([value, *reversed(words)]).astype("<u4").tobytes()
 
 
@@ -63,15 +65,14 @@ def decode(code: bytes, n_symbols: int, alphabet_size: int) -> np.ndarray:
     n_steps, n_lanes = _shape(n_symbols)
     model = _Mixture(n_steps, n_lanes, alphabet_size)
     words = np.frombuffer(code, "<u4").astype(np.int64)
-    width = np.full(n_lanes, 1 << _WORD_BITS)
+    width, layout = np.full(n_lanes, 1 << _WORD_BITS), np.empty((5, n_lanes), np.int32)
     value, words = words[:n_lanes], words[n_lanes:]
     for _ in range(n_steps):
         unit = width // model.predict()
-        row, reached = model.symbols_at(value // unit)
-        owned = model.observe(row)
-        value -= unit * owned.skipped(*reached)
-        width = unit * owned.length
-        narrow = np.flatnonzero(width < _LEAST_RANGE)
+        row, reached = model.symbols_at((value // unit).astype(np.int32))
+        width = unit * model.observe(row, layout)
+        value -= unit * _skipped(layout, reached)
+        [narrow] = (width < _LEAST_RANGE).nonzero()
         width[narrow] <<= _WORD_BITS
         value[narrow] = value[narrow] << _WORD_BITS | words[: len(narrow)]
         words = words[len(narrow) :]
@@ -83,137 +84,120 @@ def _shape(n_symbols: int) -> tuple[int, int]:
     return -(-n_symbols // n_lanes), n_lanes
 
 
-class _Intervals(NamedTuple):
-    """The three intervals of each lane's symbol, one per order.
-
-    Laid end to end they have ``length``, and the first two stop at ``ends``. In the whole range,
-    each is preceded by one of the ``gaps``.
-    """
-
-    length: np.ndarray
-    ends: tuple[np.ndarray, np.ndarray]
-    gaps: tuple[np.ndarray, np.ndarray, np.ndarray]
-
-    def skipped(self, past_first: np.ndarray, past_second: np.ndarray) -> np.ndarray:
-        """The length that other symbols own below a point of these intervals."""
-        return self.gaps[0] + past_first * self.gaps[1] + past_second * self.gaps[2]
+def _skipped(layout: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    """The length that other symbols own below a point that has ``reached`` orders 1 and 2."""
+    gaps = layout[_GAPS]
+    further = gaps[1:] * reached
+    return gaps[0] + further[0] + further[1]
 
 
 class _Mixture:
-    """The model. At each step, call ``predict`` and then ``observe``."""
+    """The model. At each step, call ``predict`` and then ``observe``.
+
+    Arrays with two rows hold orders 1 and 2, whose contexts are hashed to the two halves of one
+    table. All their occurrences are kept sorted by context and symbol, after those of order 0.
+    """
 
     def __init__(self, n_steps: int, n_lanes: int, alphabet_size: int):
         self.history = np.zeros((n_steps + 2, n_lanes), np.uint32)
         self._step = 0
         self._alphabet = np.arange(alphabet_size, dtype=np.uint32)
-        self._orders = [_Order(length, alphabet_size) for length in (1, 2)]
+        self._symbol_bits = alphabet_size.bit_length()
+        self._context_bits = min(_CONTEXT_BITS, 31 - self._symbol_bits, 2 * self._symbol_bits + 1)
+        # One weight per order and evidence: the magnitude of a context's occurrences per symbol.
+        doubling = np.clip(_BASE_WEIGHT // 4 << np.arange(_EVIDENCE_LEVELS), *_WEIGHT_LIMITS)
+        self._weights = np.tile(doubling, 2).astype(np.float64)
+        self._begins = np.empty((2, n_lanes), np.int32)
         self._recount()
 
     def predict(self) -> np.ndarray:
-        """Weigh the orders for each lane's context, and return the total weight."""
+        """Divide each lane's range among the orders, and return the total weight."""
         if self._step in _RECOUNT_STEPS:
             self._recount()
-        end = self._scale * len(self._occurrences)
-        for order in self._orders:
-            end = order.predict(*self.history[self._step : self._step + 2], end)
-        self._total = end
-        return end
+        self._context = self._contexts(*self.history[self._step : self._step + 2])
+        size, self._first, self._evidence = _unpack(self._by_context.take(self._context))
+        self._scales = (self._weights.take(self._evidence) / (size + 1)).astype(np.int32) + 1
+        self._claims = self._scales * size
+        np.add(self._begins[0], self._claims[0], out=self._begins[1])
+        self._total = self._begins[1] + self._claims[1]
+        return self._total
 
-    def symbols_at(self, points: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def symbols_at(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The owner of each lane's point, and whether the point reaches orders 1 and 2."""
-        symbols = self._occurrences.take(points // self._scale, mode="clip")
-        reached = [points >= order.begin for order in self._orders]
-        for order, within in zip(self._orders, reached):
-            symbols += within * (order.symbols_at(points) - symbols)
-        return symbols, reached
-
-    def observe(self, symbols: np.ndarray) -> _Intervals:
-        index = symbols.astype(np.intp)
-        low0, size0 = self._lows[index], self._sizes[index]
-        (low1, size1), (low2, size2) = (order.interval(symbols) for order in self._orders)
-        both = size0 + size1
-        length = both + size2
-        if self._step % _STEPS_PER_LESSON == _STEPS_PER_LESSON // 2:
-            for order, size in zip(self._orders, (size1, size2)):
-                order.learn(size, length, self._total)
+        beyond = points - self._begins
+        reached = beyond >= 0
+        places = points // self._base_scale
+        for within, place in zip(reached, self._first + (beyond / self._scales).astype(np.int32)):
+            places += within * (place - places)
+        return self._occurrences.take(places), reached
+
+    def observe(self, symbols: np.ndarray, layout: np.ndarray) -> np.ndarray:
+        """Fill in the ``layout`` of each symbol's intervals, and return their joint length."""
         self.history[self._step + 2] = symbols
+        symbols = self.history[self._step + 2]
+        base_low, base_size = self._base_intervals.take(symbols, axis=1)
+        hashed = (self._context << self._symbol_bits | symbols) * SPREAD_32
+        count, first, check = _unpack(self._by_pair.take(hashed >> self._slot_shift))
+        # An empty interval may start anywhere, since the gaps around it still add up.
+        lows = self._begins + (first - self._first) * self._scales
+        sizes = count * (check == hashed.view(np.int32) & _FIELD) * self._scales
+        layout[0], layout[1] = base_size, base_size + sizes[0]
+        layout[2], layout[3] = base_low, lows[0] - base_low - base_size
+        layout[4] = lows[1] - lows[0] - sizes[0]
+        length = layout[1] + sizes[1]
+        if self._step % _STEPS_PER_LESSON == _STEPS_PER_LESSON // 2:
+            self._learn(sizes / length, self._claims / self._total)
         self._step += 1
-        return _Intervals(length, (size0, both), (low0, low1 - low0 - size0, low2 - low1 - size1))
+        return length
+
+    def _learn(self, explained: np.ndarray, claimed: np.ndarray) -> None:
+        """Scale each weight by the share of symbols it explained over the share it claimed."""
+        evidence = self._evidence.ravel().astype(np.intp)
+        gain, cost = (
+            np.bincount(evidence, np.floor(1024 * share.ravel()), len(self._weights)) + 4096
+            for share in (explained, claimed)
+        )
+        self._weights = np.clip(self._weights * gain // cost, *_WEIGHT_LIMITS)
 
     def _recount(self) -> None:
-        """Order 0 counts every symbol once more than it was seen, so that any can be coded."""
         before, last, seen = (self.history[lag : lag + self._step].ravel() for lag in range(3))
+        # Order 0 counts every symbol once more than it was seen, so that any can be coded.
         counts = np.bincount(seen, minlength=len(self._alphabet)) + 1
-        self._occurrences = np.repeat(self._alphabet, counts)
-        self._scale = _BASE_WEIGHT // len(self._occurrences) + 1
-        self._sizes = counts * self._scale
-        self._lows = offsets_from(self._sizes)
-        for order in self._orders:
-            order.recount(before, last, seen)
-
-
-class _Order:
-    """Predictions from the last one or two symbols: all occurrences, sorted by hashed context."""
-
-    def __init__(self, length: int, alphabet_size: int):
-        self._length = length
-        self._symbol_bits = alphabet_size.bit_length()
-        self._context_bits = min(
-            _CONTEXT_BITS, 32 - self._symbol_bits, length * self._symbol_bits + 1
-        )
-        # A context's evidence is the binary magnitude of its occurrences per distinct symbol.
-        self._weights = np.clip(_BASE_WEIGHT // 4 << np.arange(_EVIDENCE_LEVELS), *_WEIGHT_LIMITS)
-
-    def recount(self, before: np.ndarray, last: np.ndarray, symbols: np.ndarray) -> None:
-        contexts = self._contexts(before, last)
-        pairs = np.sort(contexts << self._symbol_bits | symbols)
-        self._occurrences = np.append(pairs & (1 << self._symbol_bits) - 1, np.uint32(0))
+        n_base = len(seen) + len(counts)
+        self._base_scale = _BASE_WEIGHT // n_base + 1
+        self._begins[0] = n_base * self._base_scale
+        intervals = np.array([offsets_from(counts)[:-1], counts], np.int32)
+        self._base_intervals = intervals * self._base_scale
+
+        pairs = np.sort(self._contexts(before, last) << self._symbol_bits | seen).ravel()
+        later = pairs & (1 << self._symbol_bits) - 1
+        self._occurrences = np.concatenate([np.repeat(self._alphabet, counts), later])
         starts = run_starts(pairs)
-        contexts = pairs[starts] >> self._symbol_bits
+        pairs, starts = pairs[starts], starts + n_base
+        contexts = pairs >> self._symbol_bits
         firsts = run_starts(contexts)
-        sizes = np.diff(starts[firsts], append=len(pairs))
-        evidence = np.frexp(sizes // np.diff(firsts, append=len(starts)))[1]
-        self._by_context = np.zeros(1 << self._context_bits, np.int64)
-        self._by_context[contexts[firsts]] = _pack(
-            sizes, starts[firsts], np.minimum(evidence, _EVIDENCE_LEVELS - 1)
-        )
+        sizes = np.diff(starts[firsts], append=len(self._occurrences))
+        evidence = np.frexp(sizes / np.diff(firsts, append=len(starts)))[1]
+        contexts = contexts[firsts].astype(np.intp)
+        evidence = np.minimum(evidence, _EVIDENCE_LEVELS - 1)
+        evidence = evidence + (contexts >> self._context_bits) * _EVIDENCE_LEVELS
+        self._by_context = np.zeros(2 << self._context_bits, np.int64)
+        self._by_context[contexts] = _pack(sizes, starts[firsts], evidence)
+
         # Of pairs that share a slot the most frequent keeps it, and the others count as unseen.
-        hashed = pairs[starts] * SPREAD_32
-        self._slot_shift = min(32 - (len(pairs) + len(starts)).bit_length(), _FIELD_BITS)
+        hashed = pairs * SPREAD_32
+        slot_bits = min((32 * len(starts)).bit_length(), _MAX_SLOT_BITS)
+        self._slot_shift = min(32 - slot_bits, _FIELD_BITS)
         self._by_pair = np.zeros(1 << 32 - self._slot_shift, np.int64)
-        entries = _pack(np.diff(starts, append=len(pairs)), starts, hashed & _FIELD)
+        entries = _pack(np.diff(starts, append=len(self._occurrences)), starts, hashed & _FIELD)
         np.maximum.at(self._by_pair, (hashed >> self._slot_shift).astype(np.intp), entries)
 
-    def predict(self, before: np.ndarray, last: np.ndarray, begin: np.ndarray | int) -> np.ndarray:
-        """Claim this order's part of each lane's range, from ``begin`` on, and return its end."""
-        self._context = self._contexts(before, last)
-        size, self._first, self._evidence = _unpack(self._by_context.take(self._context))
-        self._scale = self._weights.take(self._evidence) // (size + 1) + 1
-        self.begin, self._weight = begin, self._scale * size
-        return begin + self._weight
-
-    def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        positions = self._first + np.maximum(points - self.begin, 0) // self._scale
-        return self._occurrences.take(positions, mode="clip")
-
-    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and length of each symbol's interval. An empty one may start anywhere."""
-        hashed = (self._context << self._symbol_bits | symbols) * SPREAD_32
-        count, first, check = _unpack(self._by_pair.take(hashed >> self._slot_shift))
-        count *= check == hashed & _FIELD
-        return self.begin + (first - self._first) * self._scale, count * self._scale
-
-    def learn(self, size: np.ndarray, length: np.ndarray, total: np.ndarray) -> None:
-        """Scale each weight by the share of symbols it explained over the share it claimed."""
-        explained, claimed = (
-            np.bincount(self._evidence, share, len(self._weights)).astype(np.int64) + 4096
-            for share in ((size << 10) // length, (self._weight << 10) // total)
-        )
-        self._weights = np.clip(self._weights * explained // claimed, *_WEIGHT_LIMITS)
-
     def _contexts(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
-        key = last if self._length == 1 else before << self._symbol_bits | last
-        return key * SPREAD_32 >> 32 - self._context_bits
+        contexts = np.array([last, before << self._symbol_bits | last])
+        contexts *= SPREAD_32
+        contexts >>= 32 - self._context_bits
+        contexts[1] |= 1 << self._context_bits
+        return contexts
 
 
 def _pack(high: np.ndarray, middle: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -222,4 +206,6 @@ def _pack(high: np.ndarray, middle: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 
 def _unpack(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return entries >> 2 * _FIELD_BITS, entries >> _FIELD_BITS & _FIELD, entries & _FIELD
+    high = (entries >> 2 * _FIELD_BITS).astype(np.int32)
+    middle = (entries >> _FIELD_BITS).astype(np.int32)
+    return high, middle & _FIELD, entries.astype(np.int32) & _FIELD

@@ -21,9 +21,10 @@ def bits_per_id(ids):
 
 def markov_chain(order, length=200_000):
     """Ids below 32, each one of two that the ``order`` before it allow: one bit per id."""
-    successors = RANDOM.integers(32, size=(32,) * order + (2,))
+    random = np.random.default_rng(order)
+    successors = random.integers(32, size=(32,) * order + (2,))
     ids = [0] * order
-    for coin in RANDOM.integers(2, size=length).tolist():
+    for coin in random.integers(2, size=length).tolist():
         ids.append(successors[(*ids[-order:], coin)])
     return np.array(ids)
 
@@ -59,8 +60,8 @@ def test_damage_is_detected_by_either_checksum():
 @pytest.mark.parametrize("block_tokens", [3000, MAX_SYMBOLS])
 def test_files_hold_all_ids_in_order(spark, rows, ids_of, tmp_path, configure, block_tokens):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    path = str(tmp_path / "tokens")
-    write_token_files(documents(spark, rows), path, vocabulary("byte_bpe_50k.json"), 7, block_tokens)
+    docs, path = documents(spark, rows), str(tmp_path / "tokens")
+    write_token_files(docs, path, vocabulary("byte_bpe_50k.json"), 7, block_tokens)
     stored = read_token_files(spark, path).orderBy("start").collect()
 
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
