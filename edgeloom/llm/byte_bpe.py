@@ -39,23 +39,32 @@ _STRINGS_PER_CALL = 16
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, offsets: bool = True) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: str, offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Per document, ``doc_id`` and the ``ids`` of its whole text; none if it is null or empty.
 
     ``vocabulary`` is the path of a ``.tiktoken`` rank file or a byte-level ``.json`` tokenizer.
     With ``offsets``, token ``i`` covers the characters ``text[starts[i]:ends[i]]``; a character
-    whose bytes are split between tokens is covered by each of them. Every input row gives one
-    output row, and further columns are ignored.
+    whose bytes are split between tokens is covered by each of them. ``round_trip`` adds the bytes
+    ``decoded`` from the ids, in the same pass. Every input row gives one output row, and further
+    columns are ignored.
     """
-    tokenizer = shared_tokenizer(docs.sparkSession, vocabulary)
+    shared = shared_tokenizer(docs.sparkSession, vocabulary)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = tokenizer.get().encode(texts)
-        covered = tokenizer.get().character_spans(texts, ids, bounds) if offsets else ()
-        return [list_array(values.astype(np.int32), bounds) for values in (ids, *covered)]
-
-    names = ("ids", "starts", "ends") if offsets else ("ids",)
-    return map_texts(docs, encode, ", ".join(f"{name} array<int>" for name in names))
+        tokenizer = shared.get()
+        ids, bounds = tokenizer.encode(texts)
+        covered = tokenizer.character_spans(texts, ids, bounds) if offsets else ()
+        lists = [list_array(values.astype(np.int32), bounds) for values in (ids, *covered)]
+        return [*lists, tokenizer.decode(lists[0])] if round_trip else lists
+
+    columns = "ids array<int>"
+    if offsets:
+        columns += ", starts array<int>, ends array<int>"
+    if round_trip:
+        columns += ", decoded binary"
+    return map_texts(docs, encode, columns)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.byte_bpe import decode_documents, encode_documents
+from edgeloom.llm.byte_bpe import encode_documents
 from edgeloom.llm.hash_index import find_copies
 from edgeloom.llm.jaccard_join import similarity_classes
 from edgeloom.llm.language_id import fit_language_model, identify_languages
@@ -69,16 +69,13 @@ def encoding_digests(
 ) -> DataFrame:
     """Encode and decode each document, with digests to compare against another tokenizer."""
     vocabulary = vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    digested = encoded.selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, vocabulary, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "bigint(coalesce(try_element_at(ends, -1), 0)) AS n_chars",
-        "ids",
-    )
-    return decode_documents(digested, vocabulary).selectExpr(
-        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "n_chars"
     )
 
 
