@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
 from edgeloom.llm.batches import (
     SPREAD_32,
     WHOLE_TEXT,
@@ -182,20 +183,19 @@ def _presence_product(
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` distinct texts of lowest hash per language, each with its ``place``.
 
-    Only hashes are shuffled to find them, and each task sends no more than ``limit`` per language.
+    A sketch of each language's size tells roughly how low those hashes lie. Only about twice as
+    many texts are shuffled, however common the language.
     """
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = "row_number() OVER (PARTITION BY {} ORDER BY draw)"
-    lowest = (
-        drawn.select("lang", "draw")
-        .distinct()
-        .withColumn("place", F.expr(place.format("lang, pmod(draw, 64)")))
-        .where(F.col("place") <= limit)
-        .withColumn("place", F.expr(place.format("lang")))
+    drawn = labelled.withColumn("draw", F.expr(random_fraction(DEFAULT_SEED, "example", "text")))
+    cut_off = (2 * limit + 64) / F.approx_count_distinct("draw")
+    return (
+        drawn.join(lookup(drawn.groupBy("lang").agg(cut_off.alias("cut_off"))), "lang")
+        .where("draw < cut_off")
+        .groupBy("lang", "draw")
+        .agg(F.min("text").alias("text"))
+        .selectExpr("lang", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place", "text")
         .where(F.col("place") <= limit)
     )
-    chosen = drawn.join(lookup(lowest), ["lang", "draw"])
-    return chosen.groupBy("lang", "place").agg(F.min("text").alias("text"))
 
 
 def _normal_equations(
