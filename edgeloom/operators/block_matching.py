@@ -21,6 +21,7 @@ from edgeloom.operators.matching import (
     greedy_matching,
     stored_matching,
     stored_random_matching,
+    stored_random_source_matching,
     with_mates,
 )
 from edgeloom.operators.neighborhoods import Subgraph, VertexSets, boundary_edges
@@ -97,8 +98,11 @@ def select_in_blocks(
         case Selector.ALL:
             return BlockSelection(tuple(keys), k, blocked, graph_vertices(blocked, group), blocked)
         case Selector.GREEDY:
-            weighted = with_source_weight(blocked, weights, seed, redraw_per=BLOCK)
-            picks = stored_matching(weighted, ["src_weight"], group, drop=["src_weight"])
+            if weights is None:
+                picks = stored_random_source_matching(blocked, seed, group, redraw_per=BLOCK)
+            else:
+                weighted = with_source_weight(blocked, weights)
+                picks = stored_matching(weighted, ["src_weight"], group, drop=["src_weight"])
             sources = picks.frame.selectExpr(*group, "src AS id", "dst AS pick")
             selected = Snapshot(sources, picks.rows)
         case Selector.INDEPENDENT_SET:

@@ -86,15 +86,12 @@ def edge_triplets(
 
 
 def with_source_weight(
-    edges: DataFrame,
-    weights: DataFrame | None = None,
-    seed: int = DEFAULT_SEED,
-    redraw_per: Sequence[str] = (),
+    edges: DataFrame, weights: DataFrame | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``src_weight``: from ``weights`` (0.0 if absent or null), or else drawn at random."""
     if weights is not None:
         return edge_triplets(edges, weights, {"weight": 0.0}, ends=["src"])
-    drawn = random_fraction(seed, "weight", *redraw_per, "src")
+    drawn = random_fraction(seed, "weight", "src")
     return edges.selectExpr("*", f"{drawn} AS src_weight")
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
+from edgeloom.functions.draws import DEFAULT_SEED, random_fraction, random_long
 from edgeloom.operators.degrees import with_degrees
 from edgeloom.operators.graph import (
     adjacency,
@@ -21,6 +21,8 @@ from edgeloom.plans.ordering import Order, ranked
 from edgeloom.plans.snapshots import Snapshot
 from edgeloom.plans.sweeps import MATCHING_SWEEP, sweep
 
+_TIE_MASK = (1 << 20) - 1
+
 
 class CoarseGraph(NamedTuple):
     edges: DataFrame
@@ -42,13 +44,28 @@ def stored_matching(
 def stored_random_matching(
     edges: DataFrame, seed: int = DEFAULT_SEED, keys: Sequence[str] = (), tier: str = "0"
 ) -> Snapshot:
-    """``random_matching`` with its size. Edges with a lower SQL integer ``tier`` go first.
+    """``random_matching`` with its size. Edges with a lower SQL integer ``tier`` go first."""
+    draw = random_fraction(seed, "edge", "src", "dst")
+    return _match_by_draw(edges, f"2D * ({tier}) + {draw}", keys)
+
+
+def stored_random_source_matching(
+    edges: DataFrame, seed: int, keys: Sequence[str], redraw_per: Sequence[str] = ()
+) -> Snapshot:
+    """Match canonical edges source by source, both the sources and their edges in random order.
 
-    A draw is a rank as it stands, so no global sort is needed. Sorting each partition lets the
-    scan for a stretch skip most pages.
+    The source's draw fills the high bits of the rank. The low bits let a hub span many slices.
     """
-    draw = random_fraction(seed, "edge", "src", "dst")
-    drawn = edges.where("src != dst").selectExpr("*", f"2D * ({tier}) + {draw} AS _rank")
+    source, edge = random_long(seed, "weight", *redraw_per, "src"), random_long(seed, "tie", "dst")
+    return _match_by_draw(edges, f"({source} & ~{_TIE_MASK}) | ({edge} & {_TIE_MASK})", keys)
+
+
+def _match_by_draw(edges: DataFrame, rank: str, keys: Sequence[str]) -> Snapshot:
+    """A draw is a rank as it stands, so no global sort is needed.
+
+    Sorting each partition lets the scan for a stretch skip most pages.
+    """
+    drawn = edges.where("src != dst").selectExpr("*", f"{rank} AS _rank")
     return sweep(drawn.sortWithinPartitions("_rank"), MATCHING_SWEEP, keys)
 
 

@@ -221,8 +221,12 @@ def _blocks(data):
 def block_greedy_pairs(rows, data):
     candidates = []
     for block, edges in _blocks(data):
-        weights = {src: models.draw("weight", block, src) % 2**64 for src, _ in edges}
-        candidates += models.greedy_candidates(edges, weights.get)
+        turns = {
+            (a, b): (models.draw("weight", block, a) >> 20, models.draw("tie", (), b) % 2**20)
+            for a, b in edges
+        }
+        sources = {src for src, _ in models.greedy_matching(edges, turns.get)}
+        candidates += [edge for edge in edges if edge[0] in sources]
     models.assert_lower_blocks_first(candidates, rows)
 
 

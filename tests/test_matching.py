@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.operators import block_matching, matching, overlaps, variants
+from edgeloom.operators import block_matching, learning, matching, overlaps, variants
 from edgeloom.operators.augmentation import augment_matching, augmentable_edges
 from edgeloom.operators.cooccurrence import pair_by_cooccurrence
 from edgeloom.operators.graph import simple_edges
@@ -164,3 +164,10 @@ def test_the_pairs_of_two_crowded_baskets_are_spread_over_the_tasks(spark):
     loads = overlaps._meetings(named).groupBy(F.spark_partition_id()).count().collect()
     counts = [row["count"] for row in loads]
     assert sum(counts) == 3000 * 2999 / 2 and max(counts) < sum(counts) / 3
+
+
+def test_pooling_examples_hardly_changes_the_learned_risks(spark):
+    edges = graphs.random_graph(900, 1500, 7)
+    graph, claim = table(spark, edges), table(spark, models.greedy_matching(edges))
+    pooled, exact = (rows_of(learning.unmatched_risk(graph, claim, width)) for width in (0.5, 0))
+    assert 0 < sum(abs(a[-1] - b[-1]) for a, b in zip(pooled, exact)) < 0.02 * len(exact)
