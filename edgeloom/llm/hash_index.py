@@ -90,7 +90,16 @@ class Directory:
         own_slots[:] = np.arange(bucket << times, bucket + 1 << times)[:, None]
 
     def bucket_of(self, key: str) -> Column:
-        return long_array(self.slots)[F.shiftright(key, _KEY_BITS - self.depth).cast("int")]
+        return long_array(self.slots)[self._slot_of(key)]
+
+    def deal(self, entries: DataFrame) -> DataFrame:
+        """Send the entries of each bucket to a task of their own."""
+        buckets, owners = np.unique(self.slots, return_inverse=True)
+        owner = long_array(owners)[self._slot_of("key")].cast("int")
+        return entries.repartitionById(len(buckets), owner)
+
+    def _slot_of(self, key: str) -> Column:
+        return F.shiftright(key, _KEY_BITS - self.depth).cast("int")
 
 
 class HashIndex:
@@ -137,14 +146,12 @@ class HashIndex:
         arriving = docs.select(doc_id(), _text_bytes()).mapInArrow(
             lambda batches: _as_batches(_combine(batches, key_bits), schema), _ENTRY
         )
-        bucket = self.directory.bucket_of("key")
         version = f"{len(self._versions):08}-{uuid.uuid4().hex}"
         (
-            arriving.union(stored)
-            .repartition(bucket)
+            self.directory.deal(arriving.union(stored))
             .sortWithinPartitions("key")
             .mapInArrow(lambda batches: _as_batches(_merge_chains(batches), schema), _ENTRY)
-            .withColumn("bucket", bucket)
+            .withColumn("bucket", self.directory.bucket_of("key"))
             .write.parquet(f"{self._path}/{version}/buckets", None, "bucket", "zstd")
         )
         self._commit(version, touched)
