@@ -27,7 +27,6 @@ from edgeloom.llm.batches import (
 )
 from edgeloom.llm.byte_bpe import shared_tokenizer
 from edgeloom.plans.ordering import running_totals
-from edgeloom.plans.snapshots import Snapshot
 from edgeloom.plans.workspace import ScratchFolder
 
 _DIMENSIONS = 6
@@ -67,16 +66,15 @@ def pack_documents(
             yield pa.record_batch(_pieces(batch, length), schema=schema)
 
     placed = map_texts(docs, place, "curve_key bigint, doc_tokens bigint, ids binary")
-    placed = placed.selectExpr("*", "crc32(ids) AS checksum", "monotonically_increasing_id() AS row")
+    placed = placed.selectExpr("*", "crc32(ids) AS crc", "monotonically_increasing_id() AS row")
     path = f"{ScratchFolder(spark).path}/tokens"
     placed.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     tokens = spark.read.schema(placed.schema).parquet(path)
     # Only keys and lengths are sorted. The ids stay behind and are joined to their place.
-    order = ["curve_key", "doc_id", "checksum", "row"]
+    order = ["curve_key", "doc_id", "crc", "row"]
     line = running_totals(tokens.drop("ids"), order, {"line_end": "doc_tokens"})
-    ends = Snapshot(line.frame.select("row", "line_end"), line.rows)
     return (
-        tokens.join(ends.for_join(), "row")
+        tokens.join(line.frame.select("row", "line_end"), "row")
         .select("doc_id", "curve_key", "doc_tokens", "line_end", "ids")
         .mapInArrow(cut, _PIECE)
     )
