@@ -32,6 +32,7 @@ from edgeloom.llm.batches import (
     list_array,
     map_values,
     offsets_from,
+    offsets_of,
     owners,
     run_starts,
 )
@@ -40,7 +41,7 @@ from edgeloom.llm.words import Words
 from edgeloom.operators.components import connected_components
 from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 
-_MAX_HASHES = 192
+_MAX_HASHES = 324
 # A block is planned for this many n-grams per node, so a longer text counts as several nodes.
 _GRAMS_PER_NODE = 512
 _GRAMS_PER_PRODUCT = 4096
@@ -56,7 +57,7 @@ class Similarity(NamedTuple):
 
     n: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
+    recall: float = 1 - 1e-7
     block_nodes: int = 512
     seed: int = 42
 
@@ -160,7 +161,7 @@ def _sign(texts: pa.Array, similarity: Similarity, n_bands: int, n_rows: int) ->
 
 
 def _plan_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per node with a candidate: its ``block``, and the ``blocks`` in its buckets.
+    """Per node with a candidate: its ``block``, its shared ``bands`` and the ``blocks`` in them.
 
     Nodes go together if the first node in any of their buckets, their anchor, is the same. That
     only saves copies of texts: any other choice of blocks would give the same links.
@@ -187,7 +188,10 @@ def _plan_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         join_groups(placed, meetings, "band")
         .groupBy("node", "block")
-        .agg(F.expr("array_distinct(flatten(collect_list(blocks))) AS blocks"))
+        .agg(
+            F.expr("collect_list(band) AS bands"),
+            F.expr("array_distinct(flatten(collect_list(blocks))) AS blocks"),
+        )
     )
 
 
@@ -195,7 +199,7 @@ def _verify(
     texts: DataFrame, nodes: DataFrame, plan: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Bring one text per candidate node to each of its tiles, and verify those."""
-    candidates = snapshot(plan.join(nodes, "node"))
+    candidates = snapshot(plan.join(nodes.drop("bands"), "node"))
     wanted = candidates.frame.selectExpr("digest AS wanted", "first_id")
     is_wanted = F.expr("digest = wanted AND doc_id <=> first_id")
     return (
@@ -215,9 +219,10 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     node, n_copies, block, other = (
         tile[name].to_numpy() for name in ("node", "n_copies", "block", "other")
     )
-    is_candidate = np.zeros((len(tile), len(tile)), bool)
-    for band in pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1).T.copy():
-        is_candidate |= band[:, None] == band
+    bands = tile["bands"].combine_chunks()
+    hashes, members = bands.flatten().to_numpy(), owners(offsets_of(bands))
+    order = np.argsort(hashes)
+    is_candidate = _intersections(hashes[order], members[order], len(tile)) > 0
     is_candidate &= other[:, None] == block
     np.fill_diagonal(is_candidate, False)
 
@@ -236,9 +241,9 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return found.filter(linked.any(axis=1))
 
 
-def _intersections(grams: np.ndarray, holders: np.ndarray, n_texts: int) -> np.ndarray:
-    """How many n-grams any two different texts share, from the sorted sets of ``gram_sets``."""
-    n_holders = np.diff(run_starts(grams), append=len(grams))
+def _intersections(items: np.ndarray, holders: np.ndarray, n_texts: int) -> np.ndarray:
+    """How many items any two different texts share, given sorted items and who holds each."""
+    n_holders = np.diff(run_starts(items), append=len(items))
     holders = holders[np.repeat(n_holders > 1, n_holders)]
     bounds = offsets_from(n_holders[n_holders > 1])
     common = np.zeros((n_texts, n_texts), np.int64)
