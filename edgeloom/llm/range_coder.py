@@ -18,11 +18,16 @@ import numpy as np
 
 from edgeloom.llm.batches import SPREAD_32, offsets_from, run_starts
 
-MAX_SYMBOLS = 1 << 19
+MAX_SYMBOLS = 1 << 21
+MAX_ALPHABET = 1 << 20
 
 _STEPS = 256
-_RECOUNT_STEPS = frozenset({2, 8, 32, 96})
+# Lanes start all over the block, so its first steps are a fair sample of it. Once that sample is
+# large, only the weights go on adapting.
+_RECOUNT_STEPS = frozenset({1, 4, 12, 32, 96})
+_MAX_COUNTED = 1 << 18
 _STEPS_PER_LESSON = 8
+_STRIP_ROWS = 32
 _EVIDENCE_LEVELS = 6
 _CONTEXT_BITS = 17
 _MAX_SLOT_BITS = 19
@@ -40,9 +45,12 @@ _ENDS, _GAPS = slice(0, 2), slice(2, 5)
 
 def encode(symbols: np.ndarray, alphabet_size: int) -> bytes:
     """Code 1 to ``MAX_SYMBOLS`` symbols, each below ``alphabet_size``."""
+    if alphabet_size > MAX_ALPHABET:
+        raise ValueError(f"A block holds at most {MAX_ALPHABET} different symbols")
     n_steps, n_lanes = _shape(len(symbols))
     model = _Mixture(n_steps, n_lanes, alphabet_size)
-    grid = np.resize(symbols.astype(np.uint32, copy=False), (n_lanes, n_steps)).T
+    padded = np.pad(symbols.astype(np.uint32, copy=False), (0, -len(symbols) % n_lanes), "edge")
+    grid = _transposed(padded.reshape(n_lanes, n_steps))
     width = np.full(n_lanes, 1 << _WORD_BITS)
     units = np.empty((n_steps, n_lanes), np.int64)
     layouts, narrowed = np.empty((n_steps, 5, n_lanes), np.int32), []
@@ -76,7 +84,7 @@ def decode(code: bytes, n_symbols: int, alphabet_size: int) -> np.ndarray:
         width[narrow] <<= _WORD_BITS
         value[narrow] = value[narrow] << _WORD_BITS | words[: len(narrow)]
         words = words[len(narrow) :]
-    return model.history[2:].T.ravel()[:n_symbols]
+    return _transposed(model.history[2:]).ravel()[:n_symbols]
 
 
 def _shape(n_symbols: int) -> tuple[int, int]:
@@ -84,6 +92,16 @@ def _shape(n_symbols: int) -> tuple[int, int]:
     return -(-n_symbols // n_lanes), n_lanes
 
 
+def _transposed(grid: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(grid.shape[::-1], grid.dtype)
+    for row, column in np.ndindex(-(-len(grid) // _STRIP_ROWS), -(-grid.shape[1] // _STEPS)):
+        rows = slice(row * _STRIP_ROWS, (row + 1) * _STRIP_ROWS)
+        columns = slice(column * _STEPS, (column + 1) * _STEPS)
+        result[columns, rows] = grid[rows, columns].T
+    return result
+
+
 def _skipped(layout: np.ndarray, reached: np.ndarray) -> np.ndarray:
     """The length that other symbols own below a point that has ``reached`` orders 1 and 2."""
     gaps = layout[_GAPS]
@@ -112,7 +130,7 @@ class _Mixture:
 
     def predict(self) -> np.ndarray:
         """Divide each lane's range among the orders, and return the total weight."""
-        if self._step in _RECOUNT_STEPS:
+        if self._step in _RECOUNT_STEPS and self.history[: self._step].size <= _MAX_COUNTED:
             self._recount()
         self._context = self._contexts(*self.history[self._step : self._step + 2])
         size, self._first, self._evidence = _unpack(self._by_context.take(self._context))
@@ -135,7 +153,7 @@ class _Mixture:
         """Fill in the ``layout`` of each symbol's intervals, and return their joint length."""
         self.history[self._step + 2] = symbols
         symbols = self.history[self._step + 2]
-        base_low, base_size = self._base_intervals.take(symbols, axis=1)
+        base_low, base_size = self._base_intervals.take(symbols, axis=0).T.copy()
         hashed = (self._context << self._symbol_bits | symbols) * SPREAD_32
         count, first, check = _unpack(self._by_pair.take(hashed >> self._slot_shift))
         # An empty interval may start anywhere, since the gaps around it still add up.
@@ -166,7 +184,7 @@ class _Mixture:
         n_base = len(seen) + len(counts)
         self._base_scale = _BASE_WEIGHT // n_base + 1
         self._begins[0] = n_base * self._base_scale
-        intervals = np.array([offsets_from(counts)[:-1], counts], np.int32)
+        intervals = np.column_stack([offsets_from(counts)[:-1], counts]).astype(np.int32)
         self._base_intervals = intervals * self._base_scale
 
         pairs = np.sort(self._contexts(before, last) << self._symbol_bits | seen).ravel()

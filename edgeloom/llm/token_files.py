@@ -125,10 +125,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    present = np.bincount(ids) > 0
+    present = np.zeros(int(ids.max()) + 1, bool)
+    present[ids] = True
     alphabet = np.flatnonzero(present)
     gaps = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4"))
-    code = range_coder.encode((present.cumsum() - 1).take(ids), len(alphabet))
+    code = range_coder.encode((present.cumsum(dtype=np.uint32) - 1)[ids], len(alphabet))
     body = struct.pack(_HEADER, len(ids), zlib.crc32(ids.astype("<u4")), len(gaps)) + gaps + code
     return _seal(body) + body
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgeloom.llm.range_coder import MAX_SYMBOLS
+from edgeloom.llm.range_coder import MAX_ALPHABET, MAX_SYMBOLS
 from edgeloom.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
 from tests.llm.corpus import bag, documents, vocabulary
 
@@ -37,7 +37,8 @@ def test_any_block_decodes_to_its_ids(ids, repeats):
 
 def test_the_extremes_of_a_full_block():
     assert bits_per_id(np.zeros(MAX_SYMBOLS, np.int64)) < 0.2
-    assert bits_per_id(RANDOM.permutation(MAX_SYMBOLS)) < 20
+    assert bits_per_id(RANDOM.permutation(1 << 19)) < 20
+    assert bits_per_id(RANDOM.permutation(MAX_SYMBOLS) % MAX_ALPHABET) < 21
     assert bits_per_id(np.where(np.arange(MAX_SYMBOLS) % 256 == 255, np.arange(MAX_SYMBOLS), 0)) < 1
 
 
