@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import adjacency, edge_triplets
+from edgeloom.plans.settings import shuffle_partitions
 from edgeloom.plans.snapshots import lookup, snapshot, table_snapshot
 
 _ITEMS_PER_SALT = 128
@@ -72,7 +73,7 @@ def _meetings(named: DataFrame) -> DataFrame:
     is therefore salted here, and the number of tasks is fixed.
     """
     salts = lookup(named.groupBy("baskets").agg(F.expr(f"ceil(count(1) / {_ITEMS_PER_SALT}) AS n")))
-    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(named.sparkSession)
 
     def side(end: str, salt: str) -> DataFrame:
         rows = named.join(salts, "baskets").selectExpr("baskets", f"{salt} AS salt", f"id AS {end}")

@@ -23,3 +23,7 @@ SLICE_MIN_ROWS = RowLimit("spark.edgeloom.slice.minRows", 200_000)
 SLICE_MAX_ROWS = RowLimit("spark.edgeloom.slice.maxRows", 1_000_000)
 # The rows planned for one bucket of a keyed table, which is the least that a lookup reads.
 BUCKET_ROWS = RowLimit("spark.edgeloom.table.bucketRows", 100_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.plans.settings import BROADCAST_MAX_ROWS
+from edgeloom.plans.settings import BROADCAST_MAX_ROWS, shuffle_partitions
 from edgeloom.plans.workspace import ScratchFolder, shared_folder
 from edgeloom.session import SKEW_SETTINGS, apply_defaults
 
@@ -47,7 +47,7 @@ class Snapshot:
         if self.rows <= limit:
             return F.broadcast(self.frame)
         apply_defaults(self.spark, SKEW_SETTINGS)
-        if self.rows <= limit * int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+        if self.rows <= limit * shuffle_partitions(self.spark):
             return self.frame.hint("shuffle_hash")
         return self.frame
 
