@@ -44,6 +44,8 @@ from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 _MAX_HASHES = 324
 # A block is planned for this many n-grams per node, so a longer text counts as several nodes.
 _GRAMS_PER_NODE = 512
+# Every further block of a group costs one more copy of its texts.
+_MIN_FAIR_SHARE = 128
 _GRAMS_PER_PRODUCT = 4096
 
 
@@ -53,6 +55,7 @@ class Similarity(NamedTuple):
     Words are runs of characters between ASCII white space, lower-cased. A text of fewer than ``n``
     words has one n-gram: all of them. ``recall`` is the chance of finding a pair that lies exactly
     at the ``threshold``; closer pairs are missed far more rarely, and no link is ever false.
+    ``block_nodes`` bounds the size of a block, and so a task's memory; it never changes a result.
     """
 
     n: int = 5
@@ -172,16 +175,22 @@ def _plan_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = entries.groupBy("band").agg(
         F.expr("count(1) AS n_members"), F.expr("min(node) AS anchor")
     )
-    shared = snapshot(join_groups(entries, buckets.where("n_members > 1"), "band")).frame
-    anchored = shared.groupBy("node", "weight").agg(F.expr("min(anchor) AS anchor"))
+    shared = snapshot(
+        join_groups(entries, buckets.where("n_members > 1"), "band"),
+        n_nodes="approx_count_distinct(node)",
+    )
+    # Blocks are cut finer where a tile would otherwise outweigh a whole task's share of the nodes.
+    tasks = int(shared.spark.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = max(shared.measures["n_nodes"] // (2 * tasks), _MIN_FAIR_SHARE)
+    anchored = shared.frame.groupBy("node", "weight").agg(F.expr("min(anchor) AS anchor"))
     anchors = anchored.groupBy("anchor").agg(
         F.expr("count(1) AS n_members"),
-        F.expr(f"ceil(sum(weight) / {similarity.block_nodes}) AS n_blocks"),
+        F.expr(f"ceil(sum(weight) / {min(similarity.block_nodes, fair_share)}) AS n_blocks"),
     )
     blocks = join_groups(anchored, anchors, "anchor").selectExpr(
         "node", "xxhash64(anchor, pmod(xxhash64(node), n_blocks)) AS block"
     )
-    placed = snapshot(shared.select("band", "node").join(blocks, "node")).frame
+    placed = snapshot(shared.frame.select("band", "node").join(blocks, "node")).frame
     meetings = placed.groupBy("band").agg(
         F.expr("count(1) AS n_members"), F.expr("collect_set(block) AS blocks")
     )
