@@ -25,6 +25,10 @@ from edgeloom.plans.slices import (
 )
 from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 
+_APART = "component != first.component"
+# An odd multiplier near 2**64 over the golden ratio, for multiplicative hashing.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 
 def connected_components(edges: Snapshot, keys: Sequence[str] = ()) -> DataFrame:
     """Label each vertex with a ``component``, which is the id of some vertex in it.
@@ -33,21 +37,20 @@ def connected_components(edges: Snapshot, keys: Sequence[str] = ()) -> DataFrame
     """
     # A link with side 1 joins opposite sides; one with side 0 joins equal sides.
     links = Snapshot(edges.frame.selectExpr(*keys, "src", "dst", "1L AS side"), edges.rows)
-    schema = extended_schema(links.frame, keys, "id bigint, component bigint, side bigint")
-    scan = functools.partial(_label_slice, keys=keys)
+    schema = extended_schema(
+        links.frame, keys, "id bigint, component bigint, side bigint, draw bigint"
+    )
     levels: list[Snapshot] = []
-    while links.rows or not levels:
-        n_slices = slice_count(links)
-        local = snapshot(
-            scan_slices(links.frame, n_slices, [*keys, "src", "dst"], scan, schema, sort_by=["src"])
-        )
-        if n_slices == 1:
-            levels.append(local)
+    while True:
+        scan = functools.partial(_label_slice, keys=keys, level=len(levels))
+        local = scan_slices(links.frame, slice_count(links), [*keys, "src", "dst"], scan, schema)
+        chosen = snapshot(_choose_stand_ins(local, keys), n_apart=f"count_if({_APART})")
+        firsts = chosen.frame.where("is_first").select(*keys, "id", "component", "side")
+        levels.append(Snapshot(firsts, chosen.rows))
+        if not chosen.measures["n_apart"]:
             break
-        chosen = snapshot(_choose_stand_ins(local.frame, keys))
-        levels.append(Snapshot(chosen.frame.where("is_first").select(schema.names), chosen.rows))
         links = snapshot(
-            chosen.frame.where("component != first.component")
+            chosen.frame.where(_APART)
             .selectExpr(
                 *keys, "first.component AS src", "component AS dst", "side ^ first.side AS side"
             )
@@ -77,7 +80,7 @@ def component_sizes(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def _choose_stand_ins(local: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pick each vertex's ``first`` label. The window holds one row per slice, even for a hub."""
-    window = f"OVER (PARTITION BY {', '.join([*keys, 'id'])} ORDER BY component, side)"
+    window = f"OVER (PARTITION BY {', '.join([*keys, 'id'])} ORDER BY draw, side)"
     return local.selectExpr(
         "*",
         f"row_number() {window} = 1 AS is_first",
@@ -95,12 +98,22 @@ def _follow(labels: DataFrame, coarser: Snapshot, keys: Sequence[str]) -> DataFr
     )
 
 
-def _label_slice(table: pa.Table, keys: Sequence[str]) -> pa.Table:
+def _draws(ids: np.ndarray, level: int) -> np.ndarray:
+    """A different number for each id, on which all slices of a pass agree."""
+    mixed = ids.view(np.uint64) + np.uint64(level)
+    for _ in range(3):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * _SPREAD
+    return mixed.view(np.int64)
+
+
+def _label_slice(table: pa.Table, keys: Sequence[str], level: int) -> pa.Table:
     """Hook roots onto lower-numbered roots and jump pointers, all rows at a time."""
     src, dst, n_vertices = number_vertices(table, ("src", "dst"), keys)
-    shuffled = np.random.default_rng(len(table)).permutation(n_vertices)
-    src, dst, side = shuffled[src], shuffled[dst], table["side"].to_numpy()
     vertices = vertex_table(table, src, dst, n_vertices, keys)
+    draws = _draws(vertices["id"].to_numpy(), level)
+    order = np.argsort(draws)
+    vertices, draws, renumbered = vertices.take(order), draws[order], np.argsort(order)
+    src, dst, side = renumbered[src], renumbered[dst], table["side"].to_numpy()
     # A pointer is twice the parent's number, plus one if the parent is on the other side.
     pointer = 2 * np.arange(n_vertices)
     while (apart := pointer[src] >> 1 != pointer[dst] >> 1).any():
@@ -109,5 +122,6 @@ def _label_slice(table: pa.Table, keys: Sequence[str]) -> pa.Table:
         np.minimum.at(pointer, high >> 1, low ^ (high & 1) ^ side)
         while not np.array_equal(jumped := pointer[pointer >> 1] ^ (pointer & 1), pointer):
             pointer = jumped
-    roots = vertices["id"].take(pointer >> 1)
-    return vertices.append_column("component", roots).append_column("side", [pointer & 1])
+    roots = pointer >> 1
+    labels = [vertices["id"].take(roots), pointer & 1, draws[roots]]
+    return pa.table([*vertices.columns, *labels], [*keys, "id", "component", "side", "draw"])

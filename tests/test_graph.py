@@ -1,7 +1,7 @@
 import pytest
 
 from edgeloom.operators import blocks, graph, neighborhoods, verification
-from edgeloom.operators.components import connected_components
+from edgeloom.operators.components import component_sizes, connected_components
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.plans.snapshots import snapshot
 from tests import graphs, models
@@ -89,3 +89,11 @@ def test_an_empty_matching_is_valid(spark):
 def test_only_a_maximal_matching_bounds_the_optimum_by_its_size(spark, edges, expected):
     quality = verification.matching_quality(table(spark, edges), table(spark, [(0, 1)]))
     assert rows_of(quality) == [expected]
+
+
+def test_components_hold_however_many_partitions_the_slices_get(spark, monkeypatch):
+    edges, frame = graphs.mixed_graph(8)[::2], type(spark.range(0))
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda rows, _, *by: by_range(rows, 24, *by))
+    expected = sorted((min(part), len(part)) for part in models.components(edges))
+    assert [row[:2] for row in rows_of(component_sizes(table(spark, edges)))] == expected
