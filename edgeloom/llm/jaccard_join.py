@@ -2,7 +2,8 @@
 
 1. Equal texts are collapsed into one *node*, so copies cost nothing further.
 2. Each node's MinHash signature is cut into bands. A shuffle on the band hashes finds the buckets,
-   and nodes that share a bucket are candidates.
+   and nodes that share a bucket are candidates. A node leaves the crowded buckets if so many of
+   its n-grams are its own that it provably has no link there.
 3. Candidates are dealt into blocks of bounded size, likely partners together. Two blocks that meet
    in some bucket form a *tile*, so every candidate pair lies in exactly one tile.
 4. A task verifies a tile on the full n-gram sets with matrix products, and reports one row per
@@ -36,9 +37,11 @@ from edgeloom.llm.batches import (
     owners,
     run_starts,
 )
+from edgeloom.llm.boilerplate import count_own_grams
 from edgeloom.llm.groups import join_groups, keep_one_per_group, text_digest
 from edgeloom.llm.words import Words
 from edgeloom.operators.components import connected_components
+from edgeloom.plans.settings import shuffle_partitions
 from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 
 _MAX_HASHES = 324
@@ -46,6 +49,7 @@ _MAX_HASHES = 324
 _GRAMS_PER_NODE = 512
 # Every further block of a group costs one more copy of its texts.
 _MIN_FAIR_SHARE = 128
+_CROWDED = "n_members > 64"
 _GRAMS_PER_PRODUCT = 4096
 
 
@@ -120,7 +124,10 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     ).frame
-    verified = snapshot(_verify(texts, nodes, _plan_tiles(nodes, similarity), similarity))
+    shared = _shared_buckets(nodes)
+    candidates = _candidate_texts(texts, nodes, shared)
+    plan = _plan_tiles(_without_loners(shared, candidates, similarity), candidates.rows, similarity)
+    verified = snapshot(_verify(candidates.frame.join(plan, "node"), similarity))
     spanning = verified.frame.where("node != root").selectExpr("node AS src", "root AS dst")
     components = connected_components(snapshot(spanning.distinct()))
     links = verified.frame.groupBy("node").agg(F.expr("sum(n_links) AS n_links"))
@@ -163,26 +170,56 @@ def _sign(texts: pa.Array, similarity: Similarity, n_bands: int, n_rows: int) ->
     return [np.diff(bounds), lists]
 
 
-def _plan_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per node with a candidate: its ``block``, its shared ``bands`` and the ``blocks`` in them.
-
-    Nodes go together if the first node in any of their buckets, their anchor, is the same. That
-    only saves copies of texts: any other choice of blocks would give the same links.
-    """
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` in a ``band`` bucket of several ``n_members``, the first its ``anchor``."""
     entries = nodes.selectExpr(
         "explode(bands) AS band", "node", f"ceil(n_grams / {_GRAMS_PER_NODE}) AS weight"
     )
     buckets = entries.groupBy("band").agg(
         F.expr("count(1) AS n_members"), F.expr("min(node) AS anchor")
     )
-    shared = snapshot(
-        join_groups(entries, buckets.where("n_members > 1"), "band"),
-        n_nodes="approx_count_distinct(node)",
+    return snapshot(join_groups(entries, buckets.where("n_members > 1"), "band")).frame
+
+
+def _candidate_texts(texts: DataFrame, nodes: DataFrame, shared: DataFrame) -> Snapshot:
+    """One ``text`` for each node in ``shared``, and whether some bucket of its is ``crowded``."""
+    crowds = shared.groupBy("node").agg(F.expr(f"any({_CROWDED}) AS crowded"))
+    candidates = snapshot(crowds.join(nodes.drop("bands"), "node"))
+    wanted = candidates.for_join().selectExpr("digest AS wanted", "first_id")
+    return snapshot(
+        texts.join(wanted, F.expr("digest = wanted AND doc_id <=> first_id"), "semi")
+        .groupBy("digest")
+        .agg(F.expr("first(text) AS text"))
+        .join(candidates.frame, "digest"),
+        crowded_grams="sum(if(crowded, n_grams, 0))",
+    )
+
+
+def _without_loners(shared: DataFrame, candidates: Snapshot, similarity: Similarity) -> DataFrame:
+    """Take a node out of the crowded buckets if too little of it occurs in their other members."""
+    if not (n_grams := candidates.measures["crowded_grams"]):
+        return shared
+    crowded = candidates.frame.where("crowded")
+    least = Fraction(similarity.threshold).limit_denominator()
+    # Counting repeated n-grams in n_grams can only make the shared part look larger.
+    loners = (
+        count_own_grams(crowded, similarity.n, n_grams)
+        .join(crowded.select("node", "n_grams"), "node")
+        .where(f"(n_grams - n_own) * {least.denominator} < n_grams * {least.numerator}")
+        .selectExpr("node AS loner")
     )
+    return snapshot(shared.join(loners, F.expr(f"node = loner AND {_CROWDED}"), "anti")).frame
+
+
+def _plan_tiles(shared: DataFrame, n_nodes: int, similarity: Similarity) -> DataFrame:
+    """Per node in ``shared``: its ``block``, its ``bands`` there and the ``blocks`` in them.
+
+    Nodes go together if the first of their buckets' anchors is the same. That only saves copies of
+    texts: any other choice of blocks would give the same links.
+    """
     # Blocks are cut finer where a tile would otherwise outweigh a whole task's share of the nodes.
-    tasks = int(shared.spark.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(shared.measures["n_nodes"] // (2 * tasks), _MIN_FAIR_SHARE)
-    anchored = shared.frame.groupBy("node", "weight").agg(F.expr("min(anchor) AS anchor"))
+    fair_share = max(n_nodes // (2 * shuffle_partitions(shared.sparkSession)), _MIN_FAIR_SHARE)
+    anchored = shared.groupBy("node", "weight").agg(F.expr("min(anchor) AS anchor"))
     anchors = anchored.groupBy("anchor").agg(
         F.expr("count(1) AS n_members"),
         F.expr(f"ceil(sum(weight) / {min(similarity.block_nodes, fair_share)}) AS n_blocks"),
@@ -190,7 +227,7 @@ def _plan_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = join_groups(anchored, anchors, "anchor").selectExpr(
         "node", "xxhash64(anchor, pmod(xxhash64(node), n_blocks)) AS block"
     )
-    placed = snapshot(shared.frame.select("band", "node").join(blocks, "node")).frame
+    placed = snapshot(shared.select("band", "node").join(blocks, "node")).frame
     meetings = placed.groupBy("band").agg(
         F.expr("count(1) AS n_members"), F.expr("collect_set(block) AS blocks")
     )
@@ -204,20 +241,16 @@ def _plan_tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verify(
-    texts: DataFrame, nodes: DataFrame, plan: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Bring one text per candidate node to each of its tiles, and verify those."""
-    candidates = snapshot(plan.join(nodes.drop("bands"), "node"))
-    wanted = candidates.frame.selectExpr("digest AS wanted", "first_id")
-    is_wanted = F.expr("digest = wanted AND doc_id <=> first_id")
+def _verify(planned: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bring each node's text to all its tiles, and verify those.
+
+    Near copies compress so well that adaptive execution would merge their tiles into few tasks.
+    """
     return (
-        texts.join(Snapshot(wanted, candidates.rows).for_join(), is_wanted, "semi")
-        .groupBy("digest")
-        .agg(F.expr("first(text) AS text"))
-        .join(candidates.frame, "digest")
-        .selectExpr("node", "n_copies", "bands", "text", "block", "explode(blocks) AS other")
-        .groupBy(F.least("block", "other"), F.greatest("block", "other"))
+        planned.selectExpr("node", "n_copies", "bands", "text", "block", "explode(blocks) AS other")
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .repartition(shuffle_partitions(planned.sparkSession), "low", "high")
+        .groupBy("low", "high")
         .applyInArrow(
             lambda tile: _verify_tile(tile, similarity), "node bigint, n_links bigint, root bigint"
         )

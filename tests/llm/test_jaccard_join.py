@@ -5,6 +5,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
+from edgeloom.llm import jaccard_join
 from edgeloom.llm.jaccard_join import (
     Similarity,
     choose_banding,
@@ -58,6 +59,22 @@ def test_links_and_classes_do_not_depend_on_the_tiles(spark, slices_of, block_no
     assert bag(classes) == brute_force(rows)
 
 
+def test_pages_of_one_template_leave_the_crowds_and_no_link_is_lost(spark, monkeypatch):
+    pages = [f"{prose(0, 150)} {prose(n, 50)}" for n in range(1, 700)]
+    rows = numbered([*pages, edited(pages[0], 170), prose(0, 150), f"{prose(0, 150)} more"])
+    without_loners, in_crowds = jaccard_join._without_loners, []
+
+    def watched(shared, *rest):
+        left = without_loners(shared, *rest)
+        for entries in (shared, left):
+            in_crowds.append(entries.where(jaccard_join._CROWDED).select("node").distinct().count())
+        return left
+
+    monkeypatch.setattr(jaccard_join, "_without_loners", watched)
+    assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows)
+    assert in_crowds[0] > 650 and in_crowds[1] == 4
+
+
 def test_other_gram_lengths_and_thresholds(spark):
     rows = near_copies()[55:95]
     classes = similarity_classes(documents(spark, rows), Similarity(n=2, threshold=0.55))
