@@ -2,6 +2,9 @@
 
 The tokenizers library does the merging. It spells every byte as a printable character; reversing
 that table gives the bytes of each token, and from those follow both offsets and decoded texts.
+
+No special token is added. Where a text spells one that a ``.json`` file defines, it gets that id,
+as it does in the library; a rank file defines none.
 """
 
 from __future__ import annotations
@@ -47,8 +50,8 @@ def encode_documents(
     ``vocabulary`` is the path of a ``.tiktoken`` rank file or a byte-level ``.json`` tokenizer.
     With ``offsets``, token ``i`` covers the characters ``text[starts[i]:ends[i]]``; a character
     whose bytes are split between tokens is covered by each of them. ``round_trip`` adds the bytes
-    ``decoded`` from the ids, in the same pass. Every input row gives one output row, and further
-    columns are ignored.
+    ``decoded`` from the ids, in the same pass. Every input row gives one output row, also if it
+    repeats or its id is null, so no rows give none. Further columns are ignored.
     """
     shared = shared_tokenizer(docs.sparkSession, vocabulary)
 

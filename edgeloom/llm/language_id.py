@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winner's share of all positive outputs, and is low too for a text that is like
     no known language. Ties go to the first language in sort order. A text that is null or has no
     letter is ``und`` with score 0, as is every text if the model knows no language. Every input row
-    gives one output row, whatever its id, and further columns are ignored.
+    gives one output row, also if it repeats or its id is null, so no rows give none. Further
+    columns are ignored.
     """
     predicted = docs.select("doc_id", _prediction(docs, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

@@ -64,8 +64,8 @@ def apply_quality_rules(
     """Per document: ``doc_id``, five basic counts, ``base_failed``, ``kept`` and ``failed_rules``.
 
     A document is kept if it passes ``BASE_THRESHOLDS`` and ``thresholds``. A null or empty text has
-    no words and is too short. Every input row gives one output row, whatever its id, and further
-    columns are ignored.
+    no words and is too short; no text is too long. Every input row gives one output row, also if it
+    repeats or its id is null, so no rows give none. Further columns are ignored.
     """
     return docs.select("doc_id", _report(thresholds).alias("report")).select("doc_id", "report.*")
 

@@ -38,7 +38,8 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes`` of UTF-8, and ``n_tokens`` without begin or end token.
 
     ``model`` is the path of a SentencePiece BPE model with byte fallback. A null or empty text has
-    no bytes and no tokens. Every input row gives one output row, and further columns are ignored.
+    no bytes and no tokens, and a long one is counted whole. Every input row gives one output row,
+    also if it repeats or its id is null, so no rows give none. Further columns are ignored.
     """
     serialized = Path(model).read_bytes()
     transducer = PerWorker(docs.sparkSession, lambda: CountingTransducer(serialized))

@@ -31,8 +31,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rules`` has the columns of ``RULE_SCHEMA``. A rule fits its host and all subdomains, where the
     path starts with its own; a null path fits all. The longest fitting rule wins, then the one with
     the longer host, then ``block``. Without one, ``rule`` is null and the verdict is ``default``.
-    Malformed rules are refused. Every input row gives one output row, whatever its id, and further
-    columns are ignored. ``pages`` is read more than once and must not change meanwhile.
+    Malformed rules are refused.
+
+    Every input row gives one output row, also if it repeats or its id is null, so no rows give
+    none. Further columns are ignored. ``pages`` is read more than once and must not change
+    meanwhile.
     """
     if default not in _VERDICTS:
         raise ValueError(f"The default verdict must be one of {_VERDICTS}")

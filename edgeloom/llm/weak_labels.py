@@ -132,8 +132,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Per document: ``doc_id``, a ``score`` from 0 to 1, and ``kept`` if it reaches ``threshold``.
 
-    A text without words, null included, scores 0. Every input row gives one output row, whatever
-    its id, and further columns are ignored.
+    A text without words, null included, scores 0, and a long one is scored whole. Every input row
+    gives one output row, also if it repeats or its id is null, so no rows give none. Further
+    columns are ignored.
     """
     weights = model.weights
 
