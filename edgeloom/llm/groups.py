@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.snapshots import Snapshot, snapshot
+from edgeloom.plans.settings import shuffle_partitions
+from edgeloom.plans.snapshots import snapshot
 
 # Splitting finer than this would copy group rows for no gain.
 _MIN_MEMBERS_PER_PART = 100
@@ -26,7 +27,7 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     which bounds the list that is broadcast.
     """
     stored = snapshot(groups, total="coalesce(sum(n_members), 0)", largest="max(n_members)")
-    partitions = int(stored.spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(stored.spark)
     share = max(_MIN_MEMBERS_PER_PART, math.ceil(stored.measures["total"] / partitions))
     if (stored.measures["largest"] or 0) <= share:
         return members.join(stored.frame, key)
@@ -42,7 +43,7 @@ def keep_one_per_group(docs: DataFrame, winners: DataFrame, group: str) -> DataF
     """The rows of ``docs`` that ``winners`` names by ``doc_id`` and ``digest``, one per ``group``.
 
     A group has several winners only where ids repeat or are null. The largest digest then decides,
-    and of rows equal in that too, any one stays.
+    and of rows equal in that too, any one stays. ``winners`` is read once, before this returns.
     """
     chosen = snapshot(
         winners.groupBy(group)
@@ -51,14 +52,13 @@ def keep_one_per_group(docs: DataFrame, winners: DataFrame, group: str) -> DataF
         n_tied="count_if(tied)",
     )
 
-    def rows_named(condition: str, count: int) -> DataFrame:
-        names = Snapshot(chosen.frame.where(condition), count).for_join()
+    def rows_named(condition: str) -> DataFrame:
         rows = docs.select(F.struct("*").alias("row"), text_digest().alias("row_digest"))
-        return rows.join(names, F.expr("row.doc_id <=> doc_id AND row_digest = digest"), "semi")
+        is_named = F.expr("row.doc_id <=> doc_id AND row_digest = digest")
+        return rows.join(chosen.frame.where(condition), is_named, "semi")
 
-    n_tied = chosen.measures["n_tied"]
-    kept = rows_named("NOT tied", chosen.rows - n_tied).select("row")
-    if n_tied:
-        tied = rows_named("tied", n_tied).groupBy("row_digest").agg(F.first("row").alias("row"))
+    kept = rows_named("NOT tied").select("row")
+    if chosen.measures["n_tied"]:
+        tied = rows_named("tied").groupBy("row_digest").agg(F.first("row").alias("row"))
         kept = kept.union(tied.select("row"))
     return kept.select("row.*")

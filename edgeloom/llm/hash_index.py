@@ -53,16 +53,19 @@ def find_copies(docs: DataFrame) -> DataFrame:
     texts, the one with the largest id is kept, and a null id only if there is no other. Repeated
     rows are each counted and returned. Further columns are ignored, and no rows give no rows.
     """
-    return _indexed(docs).drop("digest")
+    return _indexed(docs, ScratchFolder(docs.sparkSession)).drop("digest")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one row per distinct text, with all its columns, even if ids are null or repeat."""
-    return keep_one_per_group(docs, _indexed(docs).where("kept"), "text_sha256")
+    scratch = ScratchFolder(docs.sparkSession)
+    kept = keep_one_per_group(docs, _indexed(docs, scratch).where("kept"), "text_sha256")
+    scratch.remove()
+    return kept
 
 
-def _indexed(docs: DataFrame) -> DataFrame:
-    index = HashIndex(docs.sparkSession, ScratchFolder(docs.sparkSession).path)
+def _indexed(docs: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    index = HashIndex(docs.sparkSession, scratch.path)
     index.insert(docs)
     return index.look_up(docs)
 
