@@ -37,8 +37,8 @@ from edgeloom.llm.batches import (
 
 _MAX_REMEMBERED_BYTES = 96 << 20
 _SLOT_BITS = 22
-_WORDS_PER_STRING = 128
-_STRINGS_PER_CALL = 16
+_WORDS_PER_CALL = 1024
+_PLAIN_WORD = r"^ ?\pL+$"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -149,7 +149,8 @@ class ByteBpe:
         added = self._library.get_added_tokens_decoder()
         if any(token.lstrip or token.rstrip or token.single_word for token in added.values()):
             raise ValueError("Added tokens must not depend on the text around them")
-        byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
+        self._characters = np.array(byte_characters(), "<U1")
+        byte_of = {ord(character): byte for byte, character in enumerate(self._characters)}
         vocabulary = self._library.get_vocab()
         # One entry beyond the last id stands for all unknown ones.
         tokens = [_REPLACEMENT] * (max(vocabulary.values()) + 2)
@@ -160,14 +161,13 @@ class ByteBpe:
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.diff(offsets_of(self._tokens))
         self._ends_word = _word_end_table([tokens[id_] for id_ in added])
+        self._letters_are_plain = not any(t.content.strip().isalpha() for t in added.values())
         self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, as unsigned 32-bit integers, and each text's bounds."""
         data, text_bounds = bytes_of(texts), offsets_of(texts)
-        is_cut = self._sure_cuts(data)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
         spelled = self._encode_words(words.dictionary).take(words.indices)
         bounds = offsets_of(spelled)[np.searchsorted(cuts, text_bounds)] // 4
@@ -194,14 +194,15 @@ class ByteBpe:
         bounds = offsets_of(tokens)[offsets_of(lists)]
         return binary_array(bytes_of(tokens), bounds).cast(pa.binary())
 
-    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each place in ``data``, both ends included: whether a match must end there."""
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The places in ``data`` where a text ends, or a match of the split pattern must."""
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[[0, -1]] = True
         if len(data) > 3:
+            [places] = ((data < 0x80) & ((data | 0x20) - ord("a") >= 26))[2:-1].nonzero()
             windows = np.ndarray(len(data) - 3, "<u4", data, strides=1)
-            is_cut[2:-2] = self._ends_word[windows & 0xFFFFFF]
-        return is_cut
+            is_cut[places + 2] = self._ends_word.take(windows[places] & 0xFFFFFF)
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each of the distinct ``words``."""
@@ -210,18 +211,24 @@ class ByteBpe:
         return self._memory.recall(words, self._ask_library)
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
-        """Words are strung together wherever they are sure to come apart again."""
-        data, bounds = bytes_of(words), offsets_of(words)
-        apart = ~self._sure_cuts(data)[bounds]
-        apart[::_WORDS_PER_STRING] = apart[-1] = True
-        strings = binary_array(data, bounds[apart]).cast(pa.large_string()).to_pylist()
-        listed = []
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL]
-            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
-                listed += encoding.ids
-        ids = np.array(listed, "<u4")
-        return binary_array(ids, np.searchsorted(offsets_from(self._lengths[ids]), bounds))
+        """A word of letters is one match, and goes straight to the merges. Others are split."""
+        strings = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(strings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._letters_are_plain
+        plain, others = words.filter(is_plain), strings.filter(~is_plain).to_pylist()
+        spelled = self._characters.take(bytes_of(plain)).tobytes().decode("utf-32-le")
+        merge, places = self._library.model.tokenize, itertools.pairwise(offsets_of(plain).tolist())
+        listed = [token.id for start, stop in places for token in merge(spelled[start:stop])]
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            some = others[start : start + _WORDS_PER_CALL]
+            [encoding] = self._library.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
+            listed += encoding.ids
+        ids, order = np.array(listed, "<u4"), np.argsort(~is_plain, kind="stable")
+        bounds = offsets_from(np.diff(offsets_of(words))[order])
+        packed = binary_array(ids, np.searchsorted(offsets_from(self._lengths[ids]), bounds))
+        return packed.take(np.argsort(order, kind="stable"))
 
 
 class _WordMemory:
