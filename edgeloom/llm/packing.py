@@ -59,7 +59,9 @@ def pack_documents(
     def place(texts: pa.Array) -> list:
         ids, bounds = tokenizer.get().encode_with_end(texts, end_id)
         keys = hilbert_keys(_project(ids, bounds, seed), _BITS_PER_DIMENSION)
-        return [keys, np.diff(bounds), binary_array(ids, bounds)]
+        # Until they are cut, ids travel in as few bytes as the vocabulary allows.
+        narrow = ids.astype(np.min_scalar_type(max(tokenizer.get().size, end_id)))
+        return [keys, np.diff(bounds), binary_array(narrow, bounds)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -122,7 +124,8 @@ def _project(ids: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
 def _pieces(batch: pa.RecordBatch, length: int) -> list:
     """Cut documents, whose place on the line is known, at the multiples of ``length``."""
     doc_tokens, ends = batch["doc_tokens"].to_numpy(), batch["line_end"].to_numpy()
-    starts = ends - doc_tokens
+    starts, packed = ends - doc_tokens, bytes_of(batch["ids"])
+    ids = packed.view(f"u{len(packed) // doc_tokens.sum()}").astype("<u4")
     n_pieces = (ends - 1) // length - starts // length + 1
     doc, sequence = owners(offsets_from(n_pieces)), spans(starts // length, n_pieces)
     low = np.maximum(starts[doc], sequence * length)
@@ -135,5 +138,5 @@ def _pieces(batch: pa.RecordBatch, length: int) -> list:
         sequence,
         low % length,
         batch["curve_key"].take(doc),
-        binary_array(bytes_of(batch["ids"]), 4 * offsets_from(high - low)),
+        binary_array(ids, offsets_from(high - low)),
     ]
