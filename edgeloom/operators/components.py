@@ -25,7 +25,6 @@ from edgeloom.plans.slices import (
 )
 from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
 
-_APART = "component != first.component"
 # An odd multiplier near 2**64 over the golden ratio, for multiplicative hashing.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,19 +42,12 @@ def connected_components(edges: Snapshot, keys: Sequence[str] = ()) -> DataFrame
     levels: list[Snapshot] = []
     while True:
         scan = functools.partial(_label_slice, keys=keys, level=len(levels))
-        local = scan_slices(links.frame, slice_count(links), [*keys, "src", "dst"], scan, schema)
-        chosen = snapshot(_choose_stand_ins(local, keys), n_apart=f"count_if({_APART})")
-        firsts = chosen.frame.where("is_first").select(*keys, "id", "component", "side")
-        levels.append(Snapshot(firsts, chosen.rows))
-        if not chosen.measures["n_apart"]:
-            break
-        links = snapshot(
-            chosen.frame.where(_APART)
-            .selectExpr(
-                *keys, "first.component AS src", "component AS dst", "side ^ first.side AS side"
-            )
-            .distinct()
+        local = snapshot(
+            scan_slices(links.frame, slice_count(links), [*keys, "src", "dst"], scan, schema)
         )
+        levels.append(chosen := snapshot(_choose_stand_ins(local.frame, keys)))
+        if chosen.rows == local.rows or not (links := snapshot(_links(local, chosen, keys))).rows:
+            break
     labels = levels.pop()
     while levels:
         labels = snapshot(_follow(levels.pop().frame, labels, keys))
@@ -79,12 +71,19 @@ def component_sizes(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def _choose_stand_ins(local: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pick each vertex's ``first`` label. The window holds one row per slice, even for a hub."""
-    window = f"OVER (PARTITION BY {', '.join([*keys, 'id'])} ORDER BY draw, side)"
-    return local.selectExpr(
-        "*",
-        f"row_number() {window} = 1 AS is_first",
-        f"struct(first(component) {window} AS component, first(side) {window} AS side) AS first",
+    """Of the labels that a vertex got in different slices, the one with the lowest draw."""
+    first = local.groupBy(*keys, "id").agg(F.expr("min(struct(draw, component, side)) AS first"))
+    return first.select(*keys, "id", "first.component", "first.side")
+
+
+def _links(local: Snapshot, chosen: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """Links from each vertex's chosen stand-in to its other ones."""
+    first = chosen.for_join().selectExpr(*keys, "id", "component AS src", "side AS src_side")
+    return (
+        local.frame.join(first, [*keys, "id"])
+        .where("component != src")
+        .selectExpr(*keys, "src", "component AS dst", "side ^ src_side AS side")
+        .distinct()
     )
 
 
