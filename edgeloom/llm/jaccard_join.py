@@ -4,13 +4,16 @@
 2. Each node's MinHash signature is cut into bands. A shuffle on the band hashes finds the buckets,
    and nodes that share a bucket are candidates. A node leaves the crowded buckets if so many of
    its n-grams are its own that it provably has no link there.
-3. Candidates are dealt into blocks of bounded size, likely partners together. Two blocks that meet
-   in some bucket form a *tile*, so every candidate pair lies in exactly one tile.
-4. A task verifies a tile on the full n-gram sets with matrix products, and reports one row per
+3. Those left in crowded buckets are verified against a few of their crowd. That settles all pairs
+   within a *circle* of near copies at once, however large it is (see ``crowds``).
+4. Candidates are dealt into blocks of bounded size, likely partners together. Two blocks that meet
+   in some bucket form a *tile*, so every unsettled candidate pair lies in exactly one tile.
+5. A task verifies a tile on the full n-gram sets with matrix products, and reports one row per
    node: its number of links, and a node that it is connected to.
 
-Pairs never become rows. Counting the links among many different near copies does take work that
-grows with the square of their number, but it is spread over as many tiles as it needs.
+Pairs never become rows. Counting the links in a crowd so loose that only some of its pairs are
+linked does take work in the square of its size, spread over as many tiles as it needs. Dropping
+near copies does not count links, and so is spared that too.
 """
 
 from __future__ import annotations
@@ -35,14 +38,16 @@ from edgeloom.llm.batches import (
     offsets_from,
     offsets_of,
     owners,
-    run_starts,
 )
 from edgeloom.llm.boilerplate import count_own_grams
+from edgeloom.llm.crowds import CIRCLE_SCHEMA, Admission, all_connected, all_linked, find_circles
+from edgeloom.llm.gram_sets import GramSets, first_connected, intersections
 from edgeloom.llm.groups import join_groups, keep_one_per_group, text_digest
 from edgeloom.llm.words import Words
 from edgeloom.operators.components import connected_components
 from edgeloom.plans.settings import shuffle_partitions
 from edgeloom.plans.snapshots import Snapshot, snapshot, table_snapshot
+from edgeloom.sources.tables import summary_table
 
 _MAX_HASHES = 324
 # A block is planned for this many n-grams per node, so a longer text counts as several nodes.
@@ -50,7 +55,7 @@ _GRAMS_PER_NODE = 512
 # Every further block of a group costs one more copy of its texts.
 _MIN_FAIR_SHARE = 128
 _CROWDED = "n_members > 64"
-_GRAMS_PER_PRODUCT = 4096
+_NO_CIRCLE = -1
 
 
 class Similarity(NamedTuple):
@@ -68,6 +73,11 @@ class Similarity(NamedTuple):
     block_nodes: int = 512
     seed: int = 42
 
+    @property
+    def least(self) -> Fraction:
+        """The threshold as a fraction, so that comparisons with it are exact."""
+        return Fraction(self.threshold).limit_denominator()
+
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``class_id``, ``n_links``, ``class_size`` and ``kept``.
@@ -79,13 +89,14 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Repeated rows are copies, and each is returned. Null ids name a class only if it has no other.
     Further columns are ignored, and no rows give no rows.
     """
-    classes = _classified(docs, similarity)
+    classes = _classified(docs, similarity, all_linked)
     return classes.select("doc_id", "class_id", "n_links", "class_size", "kept")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, with all its columns, even if ids are null or repeat."""
-    return keep_one_per_group(docs, _classified(docs, similarity).where("kept"), "component")
+    classes = _classified(docs, similarity, all_connected)
+    return keep_one_per_group(docs, classes.where("kept"), "component")
 
 
 def choose_banding(threshold: float, recall: float) -> tuple[int, int]:
@@ -104,7 +115,8 @@ def choose_banding(threshold: float, recall: float) -> tuple[int, int]:
     return bands(rows), rows
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classified(docs: DataFrame, similarity: Similarity, admit: Admission) -> DataFrame:
+    """Each document's class. Its ``n_links`` is right only if circles are ``all_linked``."""
     banding = choose_banding(similarity.threshold, similarity.recall)
     texts = docs.select(doc_id(), text_digest().alias("digest"), F.expr(WHOLE_TEXT).alias("text"))
     signed = table_snapshot(
@@ -124,10 +136,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     ).frame
-    shared = _shared_buckets(nodes)
-    candidates = _candidate_texts(texts, nodes, shared)
-    plan = _plan_tiles(_without_loners(shared, candidates, similarity), candidates.rows, similarity)
-    verified = snapshot(_verify(candidates.frame.join(plan, "node"), similarity))
+    verified = _find_links(texts, nodes, similarity, admit)
     spanning = verified.frame.where("node != root").selectExpr("node AS src", "root AS dst")
     components = connected_components(snapshot(spanning.distinct()))
     links = verified.frame.groupBy("node").agg(F.expr("sum(n_links) AS n_links"))
@@ -152,6 +161,25 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.withColumn("kept", F.expr("doc_id <=> class_id"))
 
 
+def _find_links(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, admit: Admission
+) -> Snapshot:
+    """Rows of a ``node``, a share of its ``n_links``, and a ``root`` that it is connected to."""
+    spark, shared = nodes.sparkSession, _shared_buckets(nodes)
+    candidates = _candidate_texts(texts, nodes, shared)
+    # Blocks are cut finer where a tile would otherwise outweigh a whole task's share of the nodes.
+    fair_share = max(candidates.rows // (2 * shuffle_partitions(spark)), _MIN_FAIR_SHARE)
+    block_weight = min(similarity.block_nodes, fair_share)
+    circles = summary_table(spark, [], CIRCLE_SCHEMA)
+    if candidates.measures["crowded_grams"]:
+        shared = _without_loners(shared, candidates, similarity)
+        crowded, n, least = shared.where(_CROWDED), similarity.n, similarity.least
+        found = find_circles(crowded, candidates.frame, admit, n, least, block_weight)
+        circles = snapshot(found).frame
+    planned = candidates.frame.join(_plan_tiles(shared, circles, block_weight), "node")
+    return snapshot(_verify(planned, similarity).union(_links_within(circles)))
+
+
 def _sign(texts: pa.Array, similarity: Similarity, n_bands: int, n_rows: int) -> list:
     """Each text's number of n-grams, and its band hashes if it has any n-gram."""
     hashes, bounds = Words.of(pc.utf8_lower(texts)).gram_hashes(similarity.n)
@@ -197,13 +225,10 @@ def _candidate_texts(texts: DataFrame, nodes: DataFrame, shared: DataFrame) -> S
 
 def _without_loners(shared: DataFrame, candidates: Snapshot, similarity: Similarity) -> DataFrame:
     """Take a node out of the crowded buckets if too little of it occurs in their other members."""
-    if not (n_grams := candidates.measures["crowded_grams"]):
-        return shared
-    crowded = candidates.frame.where("crowded")
-    least = Fraction(similarity.threshold).limit_denominator()
+    crowded, least = candidates.frame.where("crowded"), similarity.least
     # Counting repeated n-grams in n_grams can only make the shared part look larger.
     loners = (
-        count_own_grams(crowded, similarity.n, n_grams)
+        count_own_grams(crowded, similarity.n, candidates.measures["crowded_grams"])
         .join(crowded.select("node", "n_grams"), "node")
         .where(f"(n_grams - n_own) * {least.denominator} < n_grams * {least.numerator}")
         .selectExpr("node AS loner")
@@ -211,28 +236,61 @@ def _without_loners(shared: DataFrame, candidates: Snapshot, similarity: Similar
     return snapshot(shared.join(loners, F.expr(f"node = loner AND {_CROWDED}"), "anti")).frame
 
 
-def _plan_tiles(shared: DataFrame, n_nodes: int, similarity: Similarity) -> DataFrame:
-    """Per node in ``shared``: its ``block``, its ``bands`` there and the ``blocks`` in them.
+def _links_within(circles: DataFrame) -> DataFrame:
+    """Each member's links to all other rows of its circle, whose first node is the root."""
+    totals = circles.groupBy("circle").agg(
+        F.expr("count(1) AS n_members"),
+        F.expr("sum(n_copies) AS n_rows"),
+        F.expr("min(node) AS root"),
+    )
+    members = join_groups(circles, totals, "circle")
+    return members.selectExpr("node", "n_rows - n_copies AS n_links", "root")
+
+
+def _deal_blocks(shared: DataFrame, circles: DataFrame, block_weight: int) -> DataFrame:
+    """Per node in ``shared``: its ``circle`` and its ``block``, which is in one circle or none.
 
-    Nodes go together if the first of their buckets' anchors is the same. That only saves copies of
-    texts: any other choice of blocks would give the same links.
+    Other nodes go together if the first of their buckets' anchors is the same. That only saves
+    copies of texts: any other choice of blocks would give the same links.
     """
-    # Blocks are cut finer where a tile would otherwise outweigh a whole task's share of the nodes.
-    fair_share = max(n_nodes // (2 * shuffle_partitions(shared.sparkSession)), _MIN_FAIR_SHARE)
-    anchored = shared.groupBy("node", "weight").agg(F.expr("min(anchor) AS anchor"))
+    anchored = (
+        shared.groupBy("node")
+        .agg(F.expr("first(weight) AS weight"), F.expr("min(anchor) AS anchor"))
+        .join(circles, "node", "left")
+        # Nodes are not negative, so the complement keeps circles apart from anchors.
+        .withColumn("anchor", F.expr("coalesce(~circle, anchor)"))
+    )
     anchors = anchored.groupBy("anchor").agg(
-        F.expr("count(1) AS n_members"),
-        F.expr(f"ceil(sum(weight) / {min(similarity.block_nodes, fair_share)}) AS n_blocks"),
+        F.expr("count(1) AS n_members"), F.expr(f"ceil(sum(weight) / {block_weight}) AS n_blocks")
     )
-    blocks = join_groups(anchored, anchors, "anchor").selectExpr(
-        "node", "xxhash64(anchor, pmod(xxhash64(node), n_blocks)) AS block"
+    return join_groups(anchored, anchors, "anchor").selectExpr(
+        "node",
+        f"coalesce(circle, {_NO_CIRCLE}) AS circle",
+        "xxhash64(anchor, pmod(xxhash64(node), n_blocks)) AS block",
     )
-    placed = snapshot(shared.select("band", "node").join(blocks, "node")).frame
-    meetings = placed.groupBy("band").agg(
+
+
+def _plan_tiles(shared: DataFrame, circles: DataFrame, block_weight: int) -> DataFrame:
+    """Per node with unsettled pairs: its ``block``, their ``bands`` and the ``blocks`` to meet.
+
+    A *party* is what a bucket holds of one circle, or of none. It meets every block in the bucket
+    but those of its own circle.
+    """
+    placed = shared.select("band", "node").join(_deal_blocks(shared, circles, block_weight), "node")
+    placed = snapshot(placed).frame.withColumn("party", F.struct("band", "circle"))
+    parties = placed.groupBy("party").agg(
         F.expr("count(1) AS n_members"), F.expr("collect_set(block) AS blocks")
     )
+    others = f"filter(parties, one -> one.party != own.party OR one.party.circle = {_NO_CIRCLE})"
+    meetings = (
+        parties.groupBy("party.band")
+        .agg(F.expr("collect_list(struct(party, n_members, blocks)) AS parties"))
+        .selectExpr("explode(parties) AS own", "parties")
+        .selectExpr("own.party", "own.n_members", f"flatten({others}.blocks) AS blocks")
+        .where("size(blocks) > 0")
+    )
     return (
-        join_groups(placed, meetings, "band")
+        join_groups(placed, meetings, "party")
         .groupBy("node", "block")
         .agg(
             F.expr("collect_list(band) AS bands"),
@@ -264,34 +322,9 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     bands = tile["bands"].combine_chunks()
     hashes, members = bands.flatten().to_numpy(), owners(offsets_of(bands))
     order = np.argsort(hashes)
-    is_candidate = _intersections(hashes[order], members[order], len(tile)) > 0
+    is_candidate = intersections(hashes[order], members[order], len(tile)) > 0
     is_candidate &= other[:, None] == block
-    np.fill_diagonal(is_candidate, False)
-
-    words = Words.of(pc.utf8_lower(tile["text"].combine_chunks()))
-    grams, holders = words.gram_sets(similarity.n)
-    sizes = np.bincount(holders, minlength=len(tile))
-    common = _intersections(grams, holders, len(tile))
-    least = Fraction(similarity.threshold).limit_denominator()
-    union = sizes[:, None] + sizes - common
-    linked = is_candidate & (common * least.denominator >= union * least.numerator)
-
-    root = np.arange(len(tile))
-    while not np.array_equal(lower := np.where(linked, root, root[:, None]).min(axis=1), root):
-        root = lower[lower]
-    found = pa.table({"node": node, "n_links": linked @ n_copies, "root": node[root]})
-    return found.filter(linked.any(axis=1))
-
-
-def _intersections(items: np.ndarray, holders: np.ndarray, n_texts: int) -> np.ndarray:
-    """How many items any two different texts share, given sorted items and who holds each."""
-    n_holders = np.diff(run_starts(items), append=len(items))
-    holders = holders[np.repeat(n_holders > 1, n_holders)]
-    bounds = offsets_from(n_holders[n_holders > 1])
-    common = np.zeros((n_texts, n_texts), np.int64)
-    for first in range(0, len(bounds) - 1, _GRAMS_PER_PRODUCT):
-        part = bounds[first : first + _GRAMS_PER_PRODUCT + 1]
-        present = np.zeros((len(part) - 1, n_texts), np.float32)
-        present[owners(part), holders[part[0] : part[-1]]] = 1
-        common += (present.T @ present).astype(np.int64)
-    return common
+    sets = GramSets(tile["text"].combine_chunks(), similarity.n)
+    linked = is_candidate & sets.links(similarity.least)
+    found = {"node": node, "n_links": linked @ n_copies, "root": node[first_connected(linked)]}
+    return pa.table(found).filter(linked.any(axis=1))

@@ -1,11 +1,14 @@
 import itertools
+import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from edgeloom.llm import jaccard_join
+from edgeloom.llm.gram_sets import GramSets
 from edgeloom.llm.jaccard_join import (
     Similarity,
     choose_banding,
@@ -47,6 +50,28 @@ def near_copies():
     return numbered([*crowd, *chain, *passage, *[crowd[0]] * 150, "One two", "one  TWO", "one"])
 
 
+def variants(seed, count, edits):
+    """Different copies of one text, each with one of the numbers ``edits`` of words replaced."""
+    draw, words, texts = random.Random(seed), prose(seed, 150).split(), []
+    for copy in range(count):
+        places = draw.sample(range(len(words)), draw.choice(edits))
+        texts.append(" ".join(f"v{copy}" if n in places else word for n, word in enumerate(words)))
+    return texts
+
+
+@pytest.fixture
+def texts_in_tiles(monkeypatch):
+    """For each join that runs, how many copies of texts it sends to tiles."""
+    verify, counts = jaccard_join._verify, []
+
+    def watched(planned, similarity):
+        counts.append(planned.selectExpr("explode(blocks)").count())
+        return verify(planned, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verify", watched)
+    return counts
+
+
 def test_odd_rows(spark, rows):
     assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows)
 
@@ -75,6 +100,34 @@ def test_pages_of_one_template_leave_the_crowds_and_no_link_is_lost(spark, monke
     assert in_crowds[0] > 650 and in_crowds[1] == 4
 
 
+def test_the_links_of_a_tight_crowd_are_counted_without_tiles(spark, texts_in_tiles):
+    docs = documents(spark, numbered(variants(1, 3000, [1])))
+    classes = similarity_classes(docs, Similarity(block_nodes=32))
+    assert bag(classes) == bag((n, 0, 2999, 3000, n == 0) for n in range(3000))
+    assert texts_in_tiles == [0]
+
+
+def test_loose_crowds_lose_no_link_and_are_dropped_with_few_tiles(spark, texts_in_tiles):
+    crowds = variants(2, 400, [1, 2, 3]) + variants(3, 200, [1, 2]) + variants(2, 3, [7])
+    rows, similarity = numbered(crowds + crowds[::7]), Similarity(block_nodes=32)
+    docs, expected = documents(spark, rows), brute_force(rows)
+    assert bag(similarity_classes(docs, similarity)) == expected
+    kept = drop_near_copies(docs, similarity).select("doc_id")
+    assert bag(kept) == bag({(class_id,) for _, class_id, *_ in expected})
+    assert 4 * texts_in_tiles[1] < texts_in_tiles[0]
+
+
+@pytest.mark.parametrize("least", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10)])
+def test_any_two_texts_near_a_centre_are_linked(least):
+    texts = variants(4, 200, range(8))
+    texts += [" ".join(text.split()[n:]) for n, text in enumerate(texts[:60])]
+    texts += [f"{text} {prose(n, n)}" for n, text in enumerate(texts[:60])]
+    sets = GramSets(pa.array(texts), 5)
+    near = sets.near_centre(np.arange(len(texts)) < 9, least)
+    assert 20 < near.sum() < len(texts)
+    assert sets.links(least)[near][:, near].sum() == near.sum() * (near.sum() - 1)
+
+
 def test_other_gram_lengths_and_thresholds(spark):
     rows = near_copies()[55:95]
     classes = similarity_classes(documents(spark, rows), Similarity(n=2, threshold=0.55))
