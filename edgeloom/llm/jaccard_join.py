@@ -13,7 +13,7 @@
 
 Pairs never become rows. Counting the links in a crowd so loose that only some of its pairs are
 linked does take work in the square of its size, spread over as many tiles as it needs. Dropping
-near copies does not count links, and so is spared that too.
+near copies counts no links, so its circles take all that their block connects to the leader.
 """
 
 from __future__ import annotations
