@@ -37,16 +37,19 @@ def data_root():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    changed = set()
+    before = {}
 
     def change(settings):
         for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
-            changed.add(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
