@@ -32,6 +32,8 @@ from edgeloom.plans.workspace import ScratchFolder
 _DIMENSIONS = 6
 _BITS_PER_DIMENSION = 10
 _SLOT_BITS = 10
+# The count vectors of this many documents stay within a core's cache.
+_DOCS_PER_STEP = 16
 _PIECE = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, curve_key bigint, ids binary"
@@ -75,8 +77,9 @@ def pack_documents(
     # Only keys and lengths are sorted. The ids stay behind and are joined to their place.
     order = ["curve_key", "doc_id", "crc", "row"]
     line = running_totals(tokens.drop("ids"), order, {"line_end": "doc_tokens"})
+    # Hashing the places lets the ids stream through, where a merge join would sort and spill them.
     return (
-        tokens.join(line.frame.select("row", "line_end"), "row")
+        tokens.join(line.for_shuffled_join().select("row", "line_end"), "row")
         .select("doc_id", "curve_key", "doc_tokens", "line_end", "ids")
         .mapInArrow(cut, _PIECE)
     )
@@ -112,11 +115,15 @@ def _project(ids: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
 
     The products are of whole numbers, so a document's point does not depend on its batch.
     """
-    cells = owners(bounds) << _SLOT_BITS | ids * SPREAD_32 >> 32 - _SLOT_BITS
-    counts = np.bincount(cells, minlength=len(bounds) - 1 << _SLOT_BITS)
-    vectors = np.rint(16 * np.sqrt(counts)).reshape(-1, 1 << _SLOT_BITS)
     directions = np.random.default_rng(seed).choice([-1.0, 1.0], (1 << _SLOT_BITS, _DIMENSIONS))
-    projected = vectors @ directions / np.linalg.norm(vectors, axis=1, keepdims=True)
+    projected = np.empty((len(bounds) - 1, _DIMENSIONS))
+    for start in range(0, len(projected), _DOCS_PER_STEP):
+        some = bounds[start : start + _DOCS_PER_STEP + 1]
+        cells = owners(some) << _SLOT_BITS | ids[some[0] : some[-1]] * SPREAD_32 >> 32 - _SLOT_BITS
+        counts = np.bincount(cells, minlength=len(some) - 1 << _SLOT_BITS)
+        vectors = np.rint(16 * np.sqrt(counts)).reshape(-1, 1 << _SLOT_BITS)
+        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        projected[start : start + _DOCS_PER_STEP] = vectors @ directions / lengths[:, None]
     within_unit = (1 + projected / (1 + np.abs(projected))) / 2
     return (within_unit * (1 << _BITS_PER_DIMENSION)).astype(np.int64)
 

@@ -50,3 +50,10 @@ def test_similar_documents_become_neighbours_however_they_are_partitioned(spark)
     changes = len(list(itertools.groupby(languages[piece.doc_id] for piece in order)))
     assert changes < len(languages) / 8
     assert bag(pieces) == bag(packed(docs.repartition(7), 2048))
+
+
+def test_ids_are_not_sorted_on_the_way_to_their_place(spark, capsys, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    packed(documents(spark, [(n, prose(n, 50, "en"), "en") for n in range(9)]), 64).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
