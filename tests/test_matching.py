@@ -171,3 +171,22 @@ def test_pooling_examples_hardly_changes_the_learned_risks(spark):
     graph, claim = table(spark, edges), table(spark, models.greedy_matching(edges))
     pooled, exact = (rows_of(learning.unmatched_risk(graph, claim, width)) for width in (0.5, 0))
     assert 0 < sum(abs(a[-1] - b[-1]) for a, b in zip(pooled, exact)) < 0.02 * len(exact)
+
+
+def test_edges_are_sorted_once_for_all_group_counts(spark, monkeypatch):
+    edges = table(spark, graphs.random_graph(20, 50, 5))
+    weights = edges.selectExpr("src AS id", "pmod(src, 7) / 7 AS weight").distinct()
+    alone = [
+        (k, *row)
+        for k in (1, 3)
+        for row in rows_of(block_matching.select_in_blocks(edges, "greedy", k, weights).selected)
+    ]
+    sorted_rows, ranked = [], matching.ranked
+
+    def counted(rows, order):
+        sorted_rows.append(rows.count())
+        return ranked(rows, order)
+
+    monkeypatch.setattr(matching, "ranked", counted)
+    together = block_matching.select_in_blocks(edges, "greedy", [1, 3], weights)
+    assert rows_of(together.selected) == alone and sorted_rows == [50]
