@@ -4,11 +4,15 @@ The uncoloured vertices are sliced in order, each with its earlier neighbours. A
 that wait for nothing outside it, with any number of colours, and a join then passes those colours
 on. Earlier neighbours have at least the vertex's own degree, so with ``m`` edges no vertex has more
 than ``sqrt(2m)`` of them, and a hub never overloads a slice.
+
+Hubs form long chains of waiting, and most other vertices wait for them. A large graph is therefore
+admitted a stretch of the order at a time, so that those passes do not move the rest of the graph.
 """
 
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 
 import numpy as np
@@ -18,10 +22,20 @@ from pyspark.sql import DataFrame
 from edgeloom.functions.draws import DEFAULT_SEED, random_fraction
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import edge_triplets
+from edgeloom.plans.ordering import Backlog
+from edgeloom.plans.settings import SLICE_MAX_ROWS
 from edgeloom.plans.slices import number_vertices, scan_slices, slice_count, values_by_vertex
-from edgeloom.plans.snapshots import Pile, snapshot, table_snapshot
+from edgeloom.plans.snapshots import Pile, Snapshot, snapshot, table_snapshot
+
+log = logging.getLogger(__name__)
 
 _UNCOLORED = -1
+_MAX_STRETCHES = 1024
+# The next admission waits until the open rows are down to this share of the last one.
+_LEFT_OPEN_SHARE = 1 / 4
+# Admissions double while they take fewer passes than this, and halve when they take more.
+_PASSES_PER_ADMISSION = 3
+_MAX_ADMITTED_SHARE = 1 / 4
 
 
 def color_by_independent_sets(edges: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -43,28 +57,54 @@ def color_by_independent_sets(edges: DataFrame, seed: int = DEFAULT_SEED) -> Dat
         .selectExpr(f"greatest({ends}) AS vertex", f"least({ends}).id AS awaited")
         .union(degrees.frame.selectExpr(place("id", "degree"), "id"))
     )
-    waiting = table_snapshot(conditions.selectExpr("vertex.*", "awaited", "0 AS taken"))
-    colored, n_left, rows_before = Pile(), degrees.rows, math.inf
+    rows = conditions.selectExpr("vertex.turn AS _rank", "vertex.id", "awaited", "0 AS taken")
+    # Sorting each partition lets the scan for a stretch skip most pages.
+    stored = table_snapshot(rows.sortWithinPartitions("_rank"))
+    colors = _color_in_stretches(stored, degrees.rows)
+    stored.release()
+    return colors
+
+
+def _color_in_stretches(conditions: Snapshot, n_left: int) -> DataFrame:
+    n_full_slices = conditions.rows // SLICE_MAX_ROWS.get(conditions.spark)
+    backlog = Backlog(conditions, max(1, min(n_full_slices, _MAX_STRETCHES)))
+    first = backlog.take()
+    waiting = Snapshot(first, first.count() if backlog else conditions.rows)
+    colored, rows_wanted, n_passes = Pile(), waiting.rows, 0
     while True:
-        n_slices = slice_count(waiting, rows_before)
-        scan = scan_slices(waiting.frame, n_slices, ["turn", "id"], _color, "id bigint, color int")
+        # A chain advances by about one slice per pass, so the slices are as few as may be.
+        n_slices = slice_count(waiting, rows_before=0)
+        scan = scan_slices(waiting.frame, n_slices, ["_rank", "id"], _color, "id bigint, color int")
         colored.add(new := snapshot(scan))
+        log.info("%d open rows in %d slices: %d coloured", waiting.rows, n_slices, new.rows)
         if not (n_left := n_left - new.rows):
             waiting.release()
             return colored.whole().frame
-        before, waiting = waiting, table_snapshot(_pass_on(waiting.frame, new.for_join()))
-        before.release()
-        rows_before = before.rows
-
-
-def _pass_on(waiting: DataFrame, colored: DataFrame) -> DataFrame:
-    return (
-        waiting.join(colored, "id", "left_anti")
-        .join(colored.withColumnRenamed("id", "awaited"), "awaited", "left")
-        .selectExpr(
-            "turn", "id", "if(color IS NULL, awaited, id) AS awaited", "nvl(color, taken) AS taken"
-        )
-        .distinct()
+        left, n_passes = _left_open(waiting, new, n_slices), n_passes + 1
+        waiting.release()
+        waiting = left
+        if backlog and left.rows <= _LEFT_OPEN_SHARE * rows_wanted:
+            if n_passes != _PASSES_PER_ADMISSION:
+                rows_wanted *= 2 if n_passes < _PASSES_PER_ADMISSION else 0.5
+            rows_wanted = math.ceil(min(rows_wanted, _MAX_ADMITTED_SHARE * conditions.rows))
+            admitted = _pass_on(backlog.take(rows_wanted), colored.whole())
+            waiting, n_passes = table_snapshot(left.frame.unionByName(admitted)), 0
+            left.release()
+
+
+def _left_open(waiting: Snapshot, colored: Snapshot, n_slices: int) -> Snapshot:
+    """The rows of the vertices that a pass has not ``colored``. A single slice leaves none."""
+    if n_slices == 1:
+        return Snapshot(waiting.frame.limit(0), 0)
+    uncolored = waiting.frame.join(colored.for_join(), "id", "left_anti")
+    return table_snapshot(_pass_on(uncolored, colored).distinct())
+
+
+def _pass_on(waiting: DataFrame, colored: Snapshot) -> DataFrame:
+    """Turn each wait for a ``colored`` vertex into a colour taken."""
+    known = colored.for_join().withColumnRenamed("id", "awaited")
+    return waiting.join(known, "awaited", "left").selectExpr(
+        "_rank", "id", "if(color IS NULL, awaited, id) AS awaited", "nvl(color, taken) AS taken"
     )
 
 

@@ -91,6 +91,16 @@ def test_colours_are_the_same_with_any_number_of_slices(spark, slices_of):
         assert rows_of(color_by_independent_sets(table(spark, edges))) == at_once
 
 
+def test_colouring_a_dense_core_does_not_move_the_rest(spark, slices_of, caplog):
+    edges = [*graphs.clique(range(40)), *((leaf % 40, leaf) for leaf in range(100, 500))]
+    slices_of(200)
+    caplog.set_level("INFO", "edgeloom.operators.coloring")
+    colors = rows_of(color_by_independent_sets(table(spark, edges)))
+    models.assert_layered_coloring(edges, colors)
+    scanned, n_rows = [record.args[0] for record in caplog.records], len(edges) + len(colors)
+    assert max(scanned) < n_rows / 2 and sum(scanned) < 2 * n_rows
+
+
 def test_a_single_set_is_verified_and_repaired(spark):
     edges = table(spark, graphs.path(range(6)))
     members = VertexSets(id_table(spark, [1, 2, 9, None]))
