@@ -116,7 +116,7 @@ def _color(table: pa.Table) -> pa.Table:
     known = values_by_vertex(vertices[~waits], table["taken"].to_numpy()[~waits], n_own)
     colors = [_UNCOLORED] * n_vertices
     for vertex in range(n_own):
-        taken = {*known[vertex], *(colors[neighbor] for neighbor in neighbors[vertex])}
+        taken = {*known(vertex), *(colors[neighbor] for neighbor in neighbors(vertex))}
         if _UNCOLORED not in taken:
             colors[vertex] = next(color for color in itertools.count(1) if color not in taken)
     own = np.array(colors[:n_own], np.int32)

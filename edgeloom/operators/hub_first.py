@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import functools
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -136,18 +136,21 @@ def _safe_giant_stars(spokes: DataFrame, giants: Snapshot) -> DataFrame:
 def _take_hubs(table: pa.Table, last_rank: int) -> pa.Table:
     owners, others, n_vertices = number_vertices(table, ("id", "neighbor"))
     state = starting_states(owners, others, n_vertices, alone=False)
-    neighbors = values_by_vertex(owners[owners != others], others[owners != others], n_vertices)
+    is_spoke = owners != others
+    neighbors = values_by_vertex(owners[is_spoke], others[is_spoke], n_vertices)
     ids = np.empty(n_vertices, np.int64)
     ids[owners], ids[others] = table["id"].to_numpy(), table["neighbor"].to_numpy()
-    queue = sorted((-len(own), int(ids[hub]), hub) for hub, own in enumerate(neighbors) if own)
+    degrees = np.bincount(owners[is_spoke], minlength=n_vertices)
+    hubs = np.flatnonzero(degrees)
+    hubs = hubs[np.lexsort((ids[hubs], -degrees[hubs]))]
+    first_turns = [memoryview(column) for column in (-degrees[hubs], ids[hubs], hubs)]
     # A vertex that falls behind the slice's last one may be overtaken from a later slice.
-    last, is_final_slice = queue[-1], table["_rank"][-1].as_py() == last_rank
-    taken_by, degrees = np.full(n_vertices, -1), np.zeros(n_vertices, np.int64)
-    while queue and (is_final_slice or queue[0] <= last):
-        negated_degree, hub_id, hub = heapq.heappop(queue)
+    is_final_slice = table["_rank"][-1].as_py() == last_rank
+    taken_by, postponed = np.full(n_vertices, -1, np.int32), []
+    for negated_degree, hub_id, hub in _in_turn(zip(*first_turns), postponed, is_final_slice):
         if state[hub] == USED:
             continue
-        around = neighbors[hub] = [other for other in neighbors[hub] if state[other] != USED]
+        around = [other for other in neighbors(hub) if state[other] != USED]
         if len(around) == -negated_degree:
             star = [hub, *around]
             is_safe = all(state[vertex] == FREE for vertex in star)
@@ -156,9 +159,19 @@ def _take_hubs(table: pa.Table, last_rank: int) -> pa.Table:
             if is_safe:
                 taken_by[star], degrees[hub] = hub, len(around)
         elif around:
-            heapq.heappush(queue, (-len(around), hub_id, hub))
+            heapq.heappush(postponed, (-len(around), hub_id, hub))
     hubs = taken_by[taken_by >= 0]
     return pa.table({"id": ids[taken_by >= 0], "hub": ids[hubs], "degree": degrees[hubs]})
 
 
+def _in_turn(turns: Iterable[tuple], postponed: list[tuple], to_the_end: bool) -> Iterator[tuple]:
+    """Merge sorted ``turns`` with a heap that grows meanwhile, up to the last turn or the end."""
+    for turn in turns:
+        while postponed and postponed[0] < turn:
+            yield heapq.heappop(postponed)
+        yield turn
+    while postponed and to_the_end:
+        yield heapq.heappop(postponed)
+
+
 _TAKE_HUBS = PeelingRule(_safe_stars, uses=("id",), one_slice_suffices=False)
