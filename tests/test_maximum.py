@@ -1,12 +1,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgeloom.operators import maximum
 from edgeloom.operators.alternating_paths import augment_along_paths
 from edgeloom.operators.leaves import leaf_reduction
 from edgeloom.operators.scarcity import matching_upper_bound, neediness
 from edgeloom.operators.sparsify import matching_sparsifier
+from edgeloom.plans.settings import BROADCAST_MAX_ROWS
 from edgeloom.plans.snapshots import snapshot
 from tests import graphs, models
 from tests.graphs import rows_of, table
@@ -145,3 +147,11 @@ def test_the_sparsifier_keeps_a_large_matching_in_hard_graphs(spark, any_slices,
     assert set(kept) <= set(edges) and models.ends(kept) == vertices
     assert len(kept) <= 1.5 * len(vertices)
     assert models.largest_matching_size(kept) >= 0.9 * len(vertices) / 2
+
+
+def test_the_jumps_along_a_chain_share_one_broadcast_limit(spark, configure, monkeypatch):
+    configure({BROADCAST_MAX_ROWS.key: 100})
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    pairs, core = leaf_reduction(snapshot(table(spark, graphs.path(range(32)))))
+    assert (pairs.rows, core.rows) == (16, 0) and sum(sent) <= 100
