@@ -2,6 +2,8 @@
 
 All sets in a table are handled by the same joins. Since a vertex may belong to several sets, the
 joins run from the edges to the members, and edges are copied only where the result needs it.
+Where neighbours are gathered, a member's sets travel as a bit mask: otherwise the task that holds a
+hub would keep all its neighbours in memory once for every set that the hub is in.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import adjacency
 from edgeloom.plans.joins import Owners, edges_avoiding, join_on_end
-from edgeloom.plans.snapshots import lookup
+from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
 
 
 class VertexSets:
@@ -48,7 +50,23 @@ class VertexSets:
 
     def give_each(self, rows: DataFrame) -> DataFrame:
         """Each row once per set, empty sets included."""
-        return rows if set(self.keys) <= set(rows.columns) else self._owners.give_each(rows)
+        return self._owners.give_each(rows) if self._all_apply_to(rows) else rows
+
+    def masks(self, edges: DataFrame) -> Snapshot:
+        """Each member, with its sets as ``_bits``: 64 per ``_word`` if they share ``edges``."""
+        if not self._all_apply_to(edges):
+            return snapshot(self.members.selectExpr("*", "0L AS _word", "1L AS _bits"))
+        bits = self._owners.to_bits(self.rows.where("id IS NOT NULL").select(*self.keys, "id"))
+        return snapshot(bits.groupBy("id", "_word").agg(F.expr("bit_or(_bits) AS _bits")))
+
+    def unmask(self, rows: DataFrame) -> DataFrame:
+        """Each row once per set in its mask, with the position of that set's ``_bit``."""
+        if self._all_apply_to(rows):
+            return self._owners.from_bits(rows)
+        return rows.selectExpr("*", "0 AS _bit")
+
+    def _all_apply_to(self, rows: DataFrame) -> bool:
+        return not set(self.keys) <= set(rows.columns)
 
 
 class Subgraph(NamedTuple):
@@ -80,13 +98,17 @@ def inner_edges(edges: DataFrame, sets: VertexSets) -> DataFrame:
 
 def closed_neighborhood(edges: DataFrame, sets: VertexSets) -> DataFrame:
     """Per set, its members and their neighbours, told apart by ``is_member``."""
-    reached = sets.holding(adjacency(edges), "neighbor")
-    return (
-        reached.selectExpr(*sets.keys, "id", "false AS is_member")
-        .unionByName(sets.members.selectExpr("*", "true AS is_member"))
-        .groupBy(*sets.keys, "id")
-        .agg(F.expr("any(is_member) AS is_member"))
+    spokes = adjacency(edges)
+    masks = sets.masks(spokes)
+    covered = (
+        join_on_end(spokes, masks.for_join(), "neighbor")
+        .selectExpr("id", "_word", "_bits", "0L AS own_bits")
+        .unionByName(masks.frame.selectExpr("*", "_bits AS own_bits"))
+        .groupBy("id", "_word")
+        .agg(F.expr("bit_or(_bits) AS _bits"), F.expr("bit_or(own_bits) AS own_bits"))
     )
+    is_member = "getbit(own_bits, _bit) = 1 AS is_member"
+    return sets.unmask(covered).selectExpr(*sets.keys, "id", is_member)
 
 
 def remove_vertices(
