@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import adjacency
 from edgeloom.plans.joins import Owners, edges_avoiding, join_on_end
+from edgeloom.plans.settings import shuffle_partitions
 from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
 
 
@@ -123,11 +124,15 @@ def remove_vertices(
     if vertices is not None:
         degrees = degrees.unionByName(vertices.selectExpr(*shared, "id", "0L AS degree"))
     # Subtracting the lost ends shuffles far fewer rows than counting every set's surviving ends.
-    lost = sets.holding(adjacency(edges, shared), "neighbor")
+    masks = sets.masks(edges).for_join()
+    spokes = join_on_end(adjacency(edges, shared), masks, "neighbor", "inner", shared)
+    lost = sets.unmask(spokes.groupBy(*shared, "id", "_word", "_bits").count())
     survivors = (
         sets.give_each(degrees)
-        .unionByName(lost.selectExpr(*sets.keys, "id", "-1L AS degree"))
+        .unionByName(lost.selectExpr(*sets.keys, "id", "-count AS degree"))
         .unionByName(sets.members, allowMissingColumns=True)
+        # The ends of hubs are summed already, so combining before this shuffle only costs memory.
+        .repartition(shuffle_partitions(edges.sparkSession), *sets.keys, "id")
         .groupBy(*sets.keys, "id")
         .agg(F.expr("sum(degree) AS degree"), F.expr("any(degree IS NULL) AS is_member"))
         .where("NOT is_member")

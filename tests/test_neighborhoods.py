@@ -34,3 +34,12 @@ def test_a_hub_reaches_its_neighbours_once_for_many_sets(spark, joins, n_sets, n
     wanted = [(n, id_, id_ in (0, LEAVES[n % 7])) for n in range(n_sets) for id_ in (0, *LEAVES)]
     assert rows_of(found) == wanted
     assert joins[0].where("neighbor = 0").count() == n_words * len(LEAVES)
+
+
+@pytest.mark.parametrize(("n_sets", "n_words"), [(64, 1), (70, 2)])
+def test_the_ends_lost_with_a_hub_are_counted_once_for_many_sets(spark, joins, n_sets, n_words):
+    edges = table(spark, [*graphs.star(0, LEAVES), *graphs.clique(LEAVES) * 2])
+    rest = neighborhoods.remove_vertices(edges, sets_with_hub(spark, n_sets))
+    wanted = [(n, id_, 10) for n in range(n_sets) for id_ in LEAVES if id_ != LEAVES[n % 7]]
+    assert rows_of(rest.vertices) == wanted
+    assert joins[0].where("neighbor = 0").count() == n_words * len(LEAVES)
