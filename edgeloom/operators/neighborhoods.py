@@ -2,13 +2,14 @@
 
 All sets in a table are handled by the same joins. Since a vertex may belong to several sets, the
 joins run from the edges to the members, and edges are copied only where the result needs it.
-Where neighbours are gathered, a member's sets travel as a bit mask: otherwise the task that holds a
-hub would keep all its neighbours in memory once for every set that the hub is in.
+Where neighbours are gathered, a member's sets travel as a bit mask, and the neighbours are dealt out
+before they are merged: otherwise the task that holds a hub would keep all of them in memory.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -102,8 +103,8 @@ def closed_neighborhood(edges: DataFrame, sets: VertexSets) -> DataFrame:
     spokes = adjacency(edges)
     masks = sets.masks(spokes)
     covered = (
-        join_on_end(spokes, masks.for_join(), "neighbor")
-        .selectExpr("id", "_word", "_bits", "0L AS own_bits")
+        _masks_of_neighbors(spokes, masks)
+        .selectExpr("*", "0L AS own_bits")
         .unionByName(masks.frame.selectExpr("*", "_bits AS own_bits"))
         .groupBy("id", "_word")
         .agg(F.expr("bit_or(_bits) AS _bits"), F.expr("bit_or(own_bits) AS own_bits"))
@@ -124,8 +125,7 @@ def remove_vertices(
     if vertices is not None:
         degrees = degrees.unionByName(vertices.selectExpr(*shared, "id", "0L AS degree"))
     # Subtracting the lost ends shuffles far fewer rows than counting every set's surviving ends.
-    masks = sets.masks(edges).for_join()
-    spokes = join_on_end(adjacency(edges, shared), masks, "neighbor", "inner", shared)
+    spokes = _masks_of_neighbors(adjacency(edges, shared), sets.masks(edges), shared)
     lost = sets.unmask(spokes.groupBy(*shared, "id", "_word", "_bits").count())
     survivors = (
         sets.give_each(degrees)
@@ -147,3 +147,9 @@ def residual_graph(edges: DataFrame, sets: VertexSets) -> DataFrame:
     covered = lookup(closed_neighborhood(edges, sets).drop("is_member"))
     still_open = edges_avoiding(sets.give_each(edges), covered, sets.keys)
     return still_open.select(*sets.keys, "src", "dst")
+
+
+def _masks_of_neighbors(spokes: DataFrame, masks: Snapshot, keys: Sequence[str] = ()) -> DataFrame:
+    """Each ``id`` with the mask of every member beside it, in partitions of bounded size."""
+    reached = join_on_end(spokes, masks.for_join(), "neighbor", "inner", keys)
+    return reached.select(*keys, "id", "_word", "_bits").hint("rebalance", "id")

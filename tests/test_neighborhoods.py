@@ -1,6 +1,7 @@
 import pytest
 
 from edgeloom.operators import neighborhoods
+from edgeloom.operators.graph import adjacency
 from edgeloom.operators.neighborhoods import VertexSets
 from tests import graphs
 from tests.graphs import rows_of, table
@@ -43,3 +44,18 @@ def test_the_ends_lost_with_a_hub_are_counted_once_for_many_sets(spark, joins, n
     wanted = [(n, id_, 10) for n in range(n_sets) for id_ in LEAVES if id_ != LEAVES[n % 7]]
     assert rows_of(rest.vertices) == wanted
     assert joins[0].where("neighbor = 0").count() == n_words * len(LEAVES)
+
+
+@pytest.mark.parametrize("members", [(0, 1), (1, 40_001)], ids=["the hub", "its leaves"])
+def test_no_task_merges_all_that_a_hub_sends_or_receives(spark, slices_of, configure, members):
+    slices_of(100)
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    spokes = adjacency(spark.range(1, 40_001, 1, 8).selectExpr("0L AS src", "id AS dst"))
+    masks = VertexSets(spark.range(*members)).masks(spokes)
+    loads = neighborhoods._masks_of_neighbors(spokes, masks).rdd.glom().map(len).collect()
+    assert sum(loads) == 40_000 and max(loads) < 15_000
