@@ -43,9 +43,15 @@ def near_maximum_matching(
     if not 0 < share <= 1:
         raise ValueError("The share must lie in (0, 1]")
     pairs, core = leaf_reduction(edges, min_gain=WORTHWHILE_GAIN)
-    upper_bound = pairs.rows + matching_upper_bound(core.frame, neediness(core.frame))
-    enough = math.ceil(share * upper_bound) - pairs.rows
+
+    def pairs_needed(core_bound: int) -> int:
+        return math.ceil(share * (pairs.rows + core_bound)) - pairs.rows
+
     start = low_degree_first_matching(core.frame)
+    enough = pairs_needed(graph_vertices(core.frame).count() // 2)
+    # A tighter bound takes many scans, and can only ask for fewer pairs.
+    if start.count() < enough:
+        enough = pairs_needed(matching_upper_bound(core.frame, neediness(core.frame)))
     grown = augment_along_paths(core.frame, start, share, enough, seed)
     return pairs.frame.select("src", "dst").unionByName(matched_pairs(grown))
 

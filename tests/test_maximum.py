@@ -8,6 +8,7 @@ from edgeloom.operators.alternating_paths import augment_along_paths
 from edgeloom.operators.leaves import leaf_reduction
 from edgeloom.operators.scarcity import matching_upper_bound, neediness
 from edgeloom.operators.sparsify import matching_sparsifier
+from edgeloom.plans import peeling
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS
 from edgeloom.plans.snapshots import snapshot
 from tests import graphs, models
@@ -155,3 +156,26 @@ def test_the_jumps_along_a_chain_share_one_broadcast_limit(spark, configure, mon
     monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
     pairs, core = leaf_reduction(snapshot(table(spark, graphs.path(range(32)))))
     assert (pairs.rows, core.rows) == (16, 0) and sum(sent) <= 100
+
+
+def test_edges_far_from_any_leaf_are_not_shuffled(spark, configure, monkeypatch):
+    tails = [*graphs.path([0, *range(100, 109)]), *graphs.star(1, [200, 201])]
+    edges = snapshot(table(spark, [*graphs.clique(range(40)), *tails, *graphs.cycle([7, 50, 51])]))
+    expected = [rows_of(part.frame.select("src", "dst")) for part in leaf_reduction(edges)]
+    configure({BROADCAST_MAX_ROWS.key: 5})
+    joined, avoiding = [], peeling.edges_avoiding
+
+    def counted(rows, *rest):
+        joined.append(rows.count())
+        return avoiding(rows, *rest)
+
+    monkeypatch.setattr(peeling, "edges_avoiding", counted)
+    assert [rows_of(part.frame.select("src", "dst")) for part in leaf_reduction(edges)] == expected
+    assert sum(joined) < edges.rows / 3
+
+
+def test_no_tighter_bound_is_sought_once_the_share_is_proven(spark, monkeypatch):
+    weighed = []
+    monkeypatch.setattr(maximum, "neediness", lambda rows: weighed.append(rows) or neediness(rows))
+    pairs = maximum.near_maximum_matching(snapshot(table(spark, graphs.clique(range(8)))))
+    assert pairs.count() == 4 and not weighed
