@@ -42,7 +42,7 @@ class StoredGraph:
         if version is None:
             version = self.table.log.next_version()
         latest = snapshot(latest_changes(feed))
-        stored = self.table.read(version, only=latest.for_join()).selectExpr(
+        stored = self.table.read(version, only=latest).selectExpr(
             *PAIR, "present AS was_present", "struct(changed_at, change_id) AS stored"
         )
         newer = snapshot(

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeloom.plans.settings import BUCKET_ROWS
-from edgeloom.plans.snapshots import table_snapshot
+from edgeloom.plans.sieves import sift_for_join
+from edgeloom.plans.snapshots import TABLE_OPTIONS, Snapshot, table_snapshot
 from edgeloom.sources import filesystem
 from edgeloom.sources.tables import summary_table
 
 # Bounds the folders of one layer, and the bucket numbers that a lookup collects.
 _MAX_BUCKET_BITS = 18
 
+Wanted = DataFrame | Snapshot | None
+
 
 class Commit(NamedTuple):
     version: int
@@ -126,17 +129,21 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self.log.commits())
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the starting rows as version 0."""
+    def create(self, rows: DataFrame | Snapshot) -> None:
+        """Store the starting rows as version 0. Counted ones need no intermediate copy."""
         if self.exists():
             raise FileExistsError(f"{self.log.path} already holds a table")
-        self.merge(0, rows)
+        if isinstance(rows, Snapshot):
+            labelled = rows.frame.selectExpr("*", "false AS _deleted", "0L AS _version")
+            self._write_counted(0, 0, Snapshot(labelled, rows.rows))
+        else:
+            self.merge(0, rows)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Wanted = None) -> DataFrame:
         """The rows as they stood below version ``before``, or as they stand now.
 
-        ``only`` holds the lookup keys of interest. Use the result before the next merge but one,
-        which may compact its files away.
+        ``only`` holds the lookup keys of interest; if they are counted, few other rows are
+        shuffled. Use the result before the next merge but one, which may compact its files away.
         """
         latest = self._latest(self._layers(before), only)
         return latest.where("NOT _deleted").drop("_deleted", "_version")
@@ -166,10 +173,13 @@ class KeyedTable:
                 raise LookupError(f"The versions of {self.log.path} below {before} were compacted")
         return layers
 
-    def _latest(self, layers: Sequence[_Layer], only: DataFrame | None = None) -> DataFrame:
+    def _latest(self, layers: Sequence[_Layer], only: Wanted = None) -> DataFrame:
         """Each key's last row. The oldest layer, which is the largest, is never regrouped."""
         bits = max((layer.bits for layer in layers), default=0)
-        touched = None
+        touched = counted = None
+        if isinstance(only, Snapshot):
+            counted = Snapshot(only.frame.select(self.lookup_keys), only.rows)
+            only = counted.for_join()
         if only is not None and bits:
             touched = [bucket for (bucket,) in only.select(self._bucket(bits)).distinct().collect()]
 
@@ -185,6 +195,8 @@ class KeyedTable:
             rows = self.log.read([path for layer in some for path in folders(layer)], schema)
             if only is None:
                 return rows
+            if counted is not None:
+                rows = sift_for_join(rows, counted).possible
             return rows.join(only.select(self.lookup_keys), self.lookup_keys, "semi")
 
         base = scan(layers[:1])
@@ -195,7 +207,12 @@ class KeyedTable:
         latest = changes.groupBy(self.keys).agg(
             *(F.max_by(name, "_version").alias(name) for name in values)
         )
-        return base.join(changes.select(self.keys), self.keys, "left_anti").unionByName(latest)
+        changed = changes.select(self.keys)
+        if only is None:
+            n_changed = sum(layer.rows for layer in layers[1:])
+            base, unchanged = sift_for_join(base, Snapshot(changed, n_changed))
+            latest = latest.unionByName(unchanged)
+        return base.join(changed, self.keys, "left_anti").unionByName(latest)
 
     def _compact(self, layers: list[_Layer]) -> None:
         merged, older = layers[-2:], layers[:-2]
@@ -209,12 +226,17 @@ class KeyedTable:
 
     def _write(self, first: int, version: int, rows: DataFrame) -> None:
         counted = table_snapshot(rows)
+        self._write_counted(first, version, counted)
+        counted.release()
+
+    def _write_counted(self, first: int, version: int, counted: Snapshot) -> None:
         n_buckets = math.ceil(counted.rows / BUCKET_ROWS.get(self.log.spark))
         bits = min(max(n_buckets - 1, 0).bit_length(), _MAX_BUCKET_BITS)
         bucketed = counted.frame.withColumn("bucket", self._bucket(bits))
+        # Keys take less room in order.
+        ordered = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
         with self.log.committing(version, f"{first}.{counted.rows}.{bits}") as folder:
-            bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-        counted.release()
+            ordered.write.options(**TABLE_OPTIONS).partitionBy("bucket").parquet(folder)
 
     def _bucket(self, bits: int) -> Column:
         """The leading bits of the hash, so that a finer layer's buckets nest in a coarser one's."""

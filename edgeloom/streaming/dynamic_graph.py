@@ -83,7 +83,8 @@ class DynamicMatching(StreamJob):
         )
         self.mates = KeyedTable(spark, f"{folder}/mates", "id bigint, mate bigint", ["id"])
         if not self.neighbors.exists():
-            self.neighbors.create(adjacency(self.graph.edges()))
+            edges = self.graph.edges()
+            self.neighbors.create(Snapshot(adjacency(edges), 2 * edges.count()))
         if not self.mates.exists():
             self.mates.create(self._match(self.graph.edges().select(PAIR)))
 
@@ -94,7 +95,7 @@ class DynamicMatching(StreamJob):
         self.neighbors.merge(version, adjacency(added), deletes=adjacency(removed))
         lost = Snapshot(adjacency(removed, other="mate"), 2 * changes.rows).for_join()
         freed = snapshot(self.mates.read(version, only=lost).join(lost, ["id", "mate"]))
-        around = self.neighbors.read(version + 1, only=freed.for_join())
+        around = self.neighbors.read(version + 1, only=freed)
         addable = snapshot(canonical_edges(around, "id", "neighbor").union(added).distinct())
         used = self.mates.read(version, only=_ends(addable)).join(freed.for_join(), "id", "anti")
         gained = self._match(edges_avoiding(addable.frame, lookup(used.select("id"))))

@@ -13,7 +13,7 @@ from edgeloom.plans.ordering import Backlog, numbered, running_totals
 from edgeloom.plans.peeling import Peeling
 from edgeloom.plans.settings import BROADCAST_MAX_ROWS, SLICE_MAX_ROWS
 from edgeloom.plans.slices import slice_count
-from edgeloom.plans.snapshots import Pile, Snapshot, snapshot
+from edgeloom.plans.snapshots import Pile, Snapshot, snapshot, table_snapshot
 from edgeloom.plans.sweeps import MATCHING_SWEEP
 from edgeloom.plans.workspace import CHECKPOINT_SETTING, lasting_folder, new_folder, shared_folder
 from edgeloom.session import SKEW_SETTINGS
@@ -136,3 +136,8 @@ def test_every_owner_gets_a_copy(spark, n_owners):
     listed = spark.range(2 * n_owners).selectExpr("id div 2 AS owner")
     copies = Owners(listed, "owner").give_each(spark.range(2))
     assert rows_of(copies) == list(itertools.product(range(2), range(n_owners)))
+
+
+def test_stored_ranks_take_less_than_two_bytes_each(spark):
+    files = table_snapshot(spark.range(200_000)).frame.inputFiles()
+    assert sum(Path(name.removeprefix("file:")).stat().st_size for name in files) < 400_000

@@ -4,7 +4,8 @@ import pytest
 
 from edgeloom.functions.lines import parse_lines
 from edgeloom.operators.graph import simple_edges
-from edgeloom.plans.settings import BUCKET_ROWS
+from edgeloom.plans.settings import BROADCAST_MAX_ROWS, BUCKET_ROWS
+from edgeloom.plans.snapshots import Snapshot
 from edgeloom.sources import edge_files, filesystem
 from edgeloom.sources.versioned import AppendTable, KeyedTable
 from tests import models
@@ -146,3 +147,17 @@ def test_an_unfinished_version_is_invisible(spark, tmp_path):
     assert rows_of(stored.read()) == [(0,), (1,)]
     stored.append(2, spark.range(2, 3))
     assert rows_of(stored.read()) == [(0,), (1,), (2,)]
+
+
+def test_counted_rows_are_stored_at_once_and_found_by_many_keys(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({BUCKET_ROWS.key: 1000, BROADCAST_MAX_ROWS.key: 20})
+    stored = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    with monkeypatch.context() as patch:
+        patch.delattr("edgeloom.sources.versioned.table_snapshot")
+        stored.create(Snapshot(spark.range(3000), 3000))
+    stored.merge(1, spark.range(-50, 0), deletes=spark.range(50))
+    left = [(n,) for n in [*range(-50, 0), *range(50, 3000)]]
+    assert rows_of(stored.read()) == left
+    assert rows_of(stored.read(only=Snapshot(spark.range(-100, 100), 200))) == left[:100]
