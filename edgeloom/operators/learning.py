@@ -19,8 +19,8 @@ from edgeloom.operators.claims import claimed_graph_edges
 from edgeloom.operators.degrees import vertex_degrees
 from edgeloom.operators.graph import adjacency, edge_triplets, graph_vertices, simple_edges
 from edgeloom.operators.matching import stored_matching
-from edgeloom.plans.joins import flag_edges, join_on_end
-from edgeloom.plans.snapshots import lookup, snapshot
+from edgeloom.plans.joins import flag_few_edges, join_on_end
+from edgeloom.plans.snapshots import lookup, snapshot, table_snapshot
 
 DEFAULT_CELL_WIDTH = 0.5
 
@@ -65,10 +65,10 @@ def learned_priority_matching(
     ``matched`` flags the greedy matching by descending score. The edges of a fifth of the sources
     are held out of training, to judge the model by.
     """
-    labelled = flag_edges(edges, lookup(simple_edges(claim)), "claimed")
-    examples = edge_triplets(labelled, vertex_profiles(edges), dict.fromkeys(_PROFILE)).selectExpr(
-        "*", f"src % {_HOLD_OUT_ONE_IN} = 0 AS held_out"
-    )
+    labelled = flag_few_edges(edges, snapshot(simple_edges(claim)), "claimed")
+    described = edge_triplets(labelled, vertex_profiles(edges), dict.fromkeys(_PROFILE))
+    held_out = f"src % {_HOLD_OUT_ONE_IN} = 0 AS held_out"
+    examples = table_snapshot(described).frame.selectExpr("*", held_out)
     # Symmetric in the two ends, so that the model cannot learn which has the smaller id.
     features = [
         f"{extreme}({feature.format('src_')}, {feature.format('dst_')})"
@@ -77,9 +77,9 @@ def learned_priority_matching(
     ]
     features.append("ln(src_degree + dst_degree)")
     score = _fit_probability(examples, features, "claimed", cell_width)
-    scored = snapshot(examples.select("src", "dst", "claimed", score.alias("score"))).frame
+    scored = examples.select("src", "dst", "claimed", score.alias("score"))
     matching = stored_matching(scored.drop("claimed"), [F.desc("score")])
-    return flag_edges(scored, matching.for_join(), "matched")
+    return flag_few_edges(scored, matching, "matched")
 
 
 def _fit_probability(
