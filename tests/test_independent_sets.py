@@ -6,6 +6,7 @@ from edgeloom.operators.graph import graph_vertices, simple_edges
 from edgeloom.operators.neighborhoods import VertexSets
 from edgeloom.operators.repair import repair_independent_sets
 from edgeloom.operators.verification import verify_independent_sets
+from edgeloom.plans import sweeps
 from tests import graphs, models
 from tests.graphs import rows_of, table
 
@@ -106,3 +107,13 @@ def test_a_single_set_is_verified_and_repaired(spark):
     members = VertexSets(id_table(spark, [1, 2, 9, None]))
     assert rows_of(verify_independent_sets(edges, members)) == [(3, 1, 1, 2, False, False)]
     assert rows_of(repair_independent_sets(edges, members)) == [(1, False), (3, True), (5, True)]
+
+
+def test_only_one_source_per_slice_is_followed_beyond_it(spark, slices_of, monkeypatch):
+    edges = [*((n, 1000 + n) for n in range(250)), *graphs.star(500, range(2000, 2150))]
+    slices_of(100, at_least=10**6)
+    followed, lookup = [], sweeps.lookup
+    monkeypatch.setattr(sweeps, "lookup", lambda ids: followed.append(ids.count()) or lookup(ids))
+    frame = table(spark, edges)
+    found = independent_sets.ordered_independent_set(graph_vertices(frame), frame)
+    assert rows_of(found) == [(n,) for n in [*range(250), 500]] and sum(followed) <= 4
