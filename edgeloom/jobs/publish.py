@@ -15,6 +15,7 @@ from edgeloom.jobs.advisor import graph_profiles
 from edgeloom.jobs.verify import Claim, verify_files
 from edgeloom.operators.variants import BLOCK_GREEDY, BLOCK_ORDER, Variant
 from edgeloom.plans.concurrency import side_by_side
+from edgeloom.plans.snapshots import Snapshot, table_snapshot
 from edgeloom.sources.edge_files import EdgeFiles, read_edges, write_edges
 from edgeloom.sources.filesystem import child
 from edgeloom.sources.tables import summary_table
@@ -53,11 +54,17 @@ def publish_best_matchings(
     """
     files = EdgeFiles(spark, graphs.values())
     graphs = {name: path for name, path in graphs.items() if files.n_edges[path]}
+    stored = None
+    if weights is not None:
+        # All runs look their weights up in one table, which may be larger than any of the graphs.
+        stored = table_snapshot(weights.select("id", "weight"))
     runs = [
-        _timed_run(name, files.edges([path]), variant, weights, f"{output_dir}/runs")
+        _timed_run(name, files.edges([path]), variant, stored, f"{output_dir}/runs")
         for name, path in graphs.items()
         for variant in variants
     ]
+    if stored:
+        stored.release()
     saved = [run for run in runs if run.path]
     verdicts = verify_files(spark, [Claim(graphs[run.graph_name], run.path) for run in saved])
     valid = [run for run, verdict in zip(saved, verdicts) if verdict.size == run.size]
@@ -84,7 +91,7 @@ def publish_best_matchings(
 
 
 def _timed_run(
-    name: str, edges: DataFrame, variant: Variant, weights: DataFrame | None, folder: str
+    name: str, edges: DataFrame, variant: Variant, weights: Snapshot | None, folder: str
 ) -> _Run:
     """Match and save one graph. Running out of memory is recorded; any other error is raised."""
     path, started = child(f"{folder}/{variant.name}", name), time.monotonic()

@@ -218,3 +218,13 @@ def test_advice_weighs_similarity_size_time_and_memory(spark):
     assert [row[4] for row in advice(runs)] == ["block_greedy", "block_order", "block_greedy"]
     assert advice(runs[::-1] * 3) == advice(runs)
     assert [row[4] for row in advice([])] == ["random_order"] * 3
+
+
+def test_the_weights_are_read_once_for_all_published_graphs(spark, tmp_path, text_file):
+    n_read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.range(5, numSlices=1).map(lambda n: n_read.add(1) or (n, -float(n)))
+    weights = spark.createDataFrame(rows, "id bigint, weight double")
+    files = {name: text_file(name, "0,4", "4,8", "8,12") for name in ("first", "second")}
+    results = publish_best_matchings(spark, files, str(tmp_path / "out"), weights)
+    sizes = rows_of(results.select("variant", "size").distinct())
+    assert sizes == [("block_greedy", 1), ("block_order", 2)] and n_read.value == 5
