@@ -120,7 +120,7 @@ BLOCK_CANDIDATES_SQL = (
 
 def block_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per block, how many edges reach each stage of the greedy block matching."""
-    selection = _greedy_selection(spark, data_dir)
+    selection = _greedy_selection(spark, data_dir).stored()
     return selection.funnel(selection.resolve(seed=None).frame)
 
 

@@ -190,3 +190,11 @@ def test_edges_are_sorted_once_for_all_group_counts(spark, monkeypatch):
     monkeypatch.setattr(matching, "ranked", counted)
     together = block_matching.select_in_blocks(edges, "greedy", [1, 3], weights)
     assert rows_of(together.selected) == alone and sorted_rows == [50]
+
+
+def test_stored_candidates_give_the_same_funnel_without_joining_again(spark, capsys):
+    selection = variants.BLOCK_GREEDY.select(table(spark, graphs.mixed_graph(6)))
+    stored = selection.stored()
+    before, after = (rows_of(one.funnel(one.resolve(None).frame)) for one in (selection, stored))
+    stored.candidates.explain()
+    assert before == after and "Join" not in capsys.readouterr().out
