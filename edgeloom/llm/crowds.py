@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.llm.gram_sets import GramSets, first_connected
-from edgeloom.llm.groups import join_groups
+from edgeloom.llm.groups import join_groups, summary_lookup
 from edgeloom.plans.settings import shuffle_partitions
 from edgeloom.plans.snapshots import snapshot
 
@@ -73,7 +73,7 @@ def _followers(entries: DataFrame) -> DataFrame:
     company = entries.groupBy("node").agg(F.expr("sum(n_members) AS company"))
     members = entries.select("band", "node", "weight")
     fronts = (
-        members.join(company, "node")
+        members.join(summary_lookup(company), "node")
         .groupBy("band")
         .agg(F.expr("count(1) AS n_members"), F.expr("max(struct(company, node)) AS front"))
     )

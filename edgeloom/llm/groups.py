@@ -7,11 +7,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.settings import shuffle_partitions
+from edgeloom.plans.settings import BROADCAST_MAX_ROWS, shuffle_partitions
 from edgeloom.plans.snapshots import snapshot
 
 # Splitting finer than this would copy group rows for no gain.
 _MIN_MEMBERS_PER_PART = 100
+# A job joins many summaries, and they share one broadcast limit.
+_USUAL_JOINS = 32
 
 
 def text_digest() -> Column:
@@ -19,14 +21,24 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
+def summary_lookup(summary: DataFrame) -> DataFrame:
+    """Store and count a table of narrow rows, ready to be one of a job's many lookups."""
+    return snapshot(summary).for_join(_USUAL_JOINS)
+
+
 def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Give each of ``members`` the columns of its row in ``groups``, dropping those with none.
 
     ``groups`` has one row per ``key``, with its ``n_members``. A group that would fill more than
     one partition is salted over as many as it needs. There are fewer such groups than partitions,
-    which bounds the list that is broadcast.
+    which bounds the list that is broadcast. Few groups of few members are broadcast whole, since
+    a shuffle costs a task per partition however little it moves.
     """
     stored = snapshot(groups, total="coalesce(sum(n_members), 0)", largest="max(n_members)")
+    limit = BROADCAST_MAX_ROWS.get(stored.spark)
+    # A group's row may list something for each of its members, so those count too.
+    if max(stored.rows * _USUAL_JOINS, stored.measures["total"]) <= limit:
+        return members.join(F.broadcast(stored.frame), key)
     partitions = shuffle_partitions(stored.spark)
     share = max(_MIN_MEMBERS_PER_PART, math.ceil(stored.measures["total"] / partitions))
     if (stored.measures["largest"] or 0) <= share:
@@ -45,12 +57,18 @@ def keep_one_per_group(docs: DataFrame, winners: DataFrame, group: str) -> DataF
     A group has several winners only where ids repeat or are null. The largest digest then decides,
     and of rows equal in that too, any one stays. ``winners`` is read once, before this returns.
     """
-    chosen = snapshot(
-        winners.groupBy(group)
-        .agg(F.max(F.struct("doc_id", "digest")).alias("row"), F.expr("count(1) > 1 AS tied"))
-        .select("row.*", "tied"),
-        n_tied="count_if(tied)",
+    names = winners.groupBy(group).agg(
+        F.max(F.struct("doc_id", "digest")).alias("row"), F.expr("count(1) > 1 AS tied")
     )
+    return keep_named(docs, names.select("row.*", "tied"))
+
+
+def keep_named(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``digest``, which are ``tied`` if several fit.
+
+    No digest repeats in ``names``, which is read once, before this returns.
+    """
+    chosen = snapshot(names, n_tied="count_if(tied)")
 
     def rows_named(condition: str) -> DataFrame:
         rows = docs.select(F.struct("*").alias("row"), text_digest().alias("row_digest"))

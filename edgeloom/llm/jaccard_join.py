@@ -42,7 +42,7 @@ from edgeloom.llm.batches import (
 from edgeloom.llm.boilerplate import count_own_grams
 from edgeloom.llm.crowds import CIRCLE_SCHEMA, Admission, all_connected, all_linked, find_circles
 from edgeloom.llm.gram_sets import GramSets, first_connected, intersections
-from edgeloom.llm.groups import join_groups, keep_one_per_group, text_digest
+from edgeloom.llm.groups import join_groups, keep_named, summary_lookup, text_digest
 from edgeloom.llm.words import Words
 from edgeloom.operators.components import connected_components
 from edgeloom.plans.settings import shuffle_partitions
@@ -79,6 +79,14 @@ class Similarity(NamedTuple):
         return Fraction(self.threshold).limit_denominator()
 
 
+class _Connected(NamedTuple):
+    """The digest of all ``rows``, the ``nodes`` with their component, and shares of ``links``."""
+
+    rows: DataFrame
+    nodes: DataFrame
+    links: DataFrame
+
+
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``class_id``, ``n_links``, ``class_size`` and ``kept``.
 
@@ -89,14 +97,17 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Repeated rows are copies, and each is returned. Null ids name a class only if it has no other.
     Further columns are ignored, and no rows give no rows.
     """
-    classes = _classified(docs, similarity, all_linked)
+    classes = _classified(_connect(docs, similarity, all_linked))
     return classes.select("doc_id", "class_id", "n_links", "class_size", "kept")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, with all its columns, even if ids are null or repeat."""
-    classes = _classified(docs, similarity, all_connected)
-    return keep_one_per_group(docs, classes.where("kept"), "component")
+    nodes = _connect(docs, similarity, all_connected).nodes
+    # The complement puts the smallest id last, and leaves null first. Then the digest decides.
+    best = F.expr("max(struct(~first_id AS lead, digest, tied)) AS best")
+    winners = nodes.groupBy("component").agg(best)
+    return keep_named(docs, winners.selectExpr("~best.lead AS doc_id", "best.digest", "best.tied"))
 
 
 def choose_banding(threshold: float, recall: float) -> tuple[int, int]:
@@ -115,8 +126,8 @@ def choose_banding(threshold: float, recall: float) -> tuple[int, int]:
     return bands(rows), rows
 
 
-def _classified(docs: DataFrame, similarity: Similarity, admit: Admission) -> DataFrame:
-    """Each document's class. Its ``n_links`` is right only if circles are ``all_linked``."""
+def _connect(docs: DataFrame, similarity: Similarity, admit: Admission) -> _Connected:
+    """Collapse equal texts, link the similar ones and find which are connected."""
     banding = choose_banding(similarity.threshold, similarity.recall)
     texts = docs.select(doc_id(), text_digest().alias("digest"), F.expr(WHOLE_TEXT).alias("text"))
     signed = table_snapshot(
@@ -124,30 +135,42 @@ def _classified(docs: DataFrame, similarity: Similarity, admit: Admission) -> Da
             texts,
             lambda batch: _sign(batch, similarity, *banding),
             "n_grams bigint, bands array<bigint>",
-        )
+        ).withColumn("row", F.monotonically_increasing_id())
     ).frame
+    # The first id is tied if its earliest row is not also its latest.
+    earliest, latest = (
+        f"min_by(row, struct(doc_id IS NULL, doc_id, {order}))" for order in ("row", "-row")
+    )
     nodes = table_snapshot(
         signed.groupBy("digest")
         .agg(
             F.expr("count(1) AS n_copies"),
             F.expr("min(doc_id) AS first_id"),
+            F.expr(f"{earliest} != {latest} AS tied"),
             F.expr("first(n_grams) AS n_grams"),
             F.expr("first(bands) AS bands"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     ).frame
-    verified = _find_links(texts, nodes, similarity, admit)
-    spanning = verified.frame.where("node != root").selectExpr("node AS src", "root AS dst")
+    verified = _find_links(texts, nodes.drop("tied"), similarity, admit).frame
+    spanning = verified.where("node != root").selectExpr("node AS src", "root AS dst")
     components = connected_components(snapshot(spanning.distinct()))
-    links = verified.frame.groupBy("node").agg(F.expr("sum(n_links) AS n_links"))
+    labels = summary_lookup(components.selectExpr("id AS node", "component"))
+    labelled = nodes.join(labels, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    return _Connected(signed.select("doc_id", "digest"), labelled, verified)
+
+
+def _classified(connected: _Connected) -> DataFrame:
+    """Each document's class. Its ``n_links`` is right only if circles were ``all_linked``."""
+    links = connected.links.groupBy("node").agg(F.expr("sum(n_links) AS n_links"))
     labelled = snapshot(
-        nodes.join(components.selectExpr("id AS node", "component"), "node", "left")
-        .join(links, "node", "left")
-        .selectExpr(
+        connected.nodes.join(links, "node", "left").selectExpr(
             "digest",
             "n_copies",
             "first_id",
-            "coalesce(component, node) AS component",
+            "component",
             "n_copies - 1 + coalesce(n_links, 0) AS n_links",
         )
     ).frame
@@ -157,7 +180,7 @@ def _classified(docs: DataFrame, similarity: Similarity, admit: Admission) -> Da
         F.expr("sum(n_copies) AS class_size"),
     )
     by_text = join_groups(labelled, classes, "component").withColumn("n_members", F.col("n_copies"))
-    rows = join_groups(signed.select("doc_id", "digest"), by_text, "digest")
+    rows = join_groups(connected.rows, by_text, "digest")
     return rows.withColumn("kept", F.expr("doc_id <=> class_id"))
 
 
@@ -253,13 +276,13 @@ def _deal_blocks(shared: DataFrame, circles: DataFrame, block_weight: int) -> Da
     Other nodes go together if the first of their buckets' anchors is the same. That only saves
     copies of texts: any other choice of blocks would give the same links.
     """
-    anchored = (
+    anchored = snapshot(
         shared.groupBy("node")
         .agg(F.expr("first(weight) AS weight"), F.expr("min(anchor) AS anchor"))
         .join(circles, "node", "left")
         # Nodes are not negative, so the complement keeps circles apart from anchors.
         .withColumn("anchor", F.expr("coalesce(~circle, anchor)"))
-    )
+    ).frame
     anchors = anchored.groupBy("anchor").agg(
         F.expr("count(1) AS n_members"), F.expr(f"ceil(sum(weight) / {block_weight}) AS n_blocks")
     )
@@ -276,7 +299,8 @@ def _plan_tiles(shared: DataFrame, circles: DataFrame, block_weight: int) -> Dat
     A *party* is what a bucket holds of one circle, or of none. It meets every block in the bucket
     but those of its own circle.
     """
-    placed = shared.select("band", "node").join(_deal_blocks(shared, circles, block_weight), "node")
+    blocks = summary_lookup(_deal_blocks(shared, circles, block_weight))
+    placed = shared.select("band", "node").join(blocks, "node")
     placed = snapshot(placed).frame.withColumn("party", F.struct("band", "circle"))
     parties = placed.groupBy("party").agg(
         F.expr("count(1) AS n_members"), F.expr("collect_set(block) AS blocks")

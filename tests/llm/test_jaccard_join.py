@@ -163,3 +163,15 @@ def test_one_row_of_each_class_stays(spark, rows):
     classes = brute_force(rows)
     assert kept.count() == sum(Fraction(1, size) for _, _, _, size, _ in classes)
     assert {row.doc_id for row in kept.collect()} == {name for _, name, *_ in classes}
+
+
+def test_dropping_joins_no_class_back_to_all_rows(spark, monkeypatch):
+    first, second, third = (prose(n, 200) for n in range(3))
+    rows = [(5, first), (5, first), (None, first), (9, edited(first, 7))]
+    rows += [(None, second), (None, second), (None, edited(second, 7))]
+    rows += [(None, third), (-(2**63), edited(third, 7)), (4, edited(third, 7))]
+    keys, join = [], jaccard_join.join_groups
+    monkeypatch.setattr(jaccard_join, "join_groups", lambda *on: keys.append(on[2]) or join(*on))
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert bag(kept.select("doc_id")) == bag([(5,), (None,), (-(2**63),)])
+    assert not {"component", "digest"} & set(keys)
