@@ -3,7 +3,8 @@
 All sets in a table are handled by the same joins. Since a vertex may belong to several sets, the
 joins run from the edges to the members, and edges are copied only where the result needs it.
 Where neighbours are gathered, a member's sets travel as a bit mask, and the neighbours are dealt out
-before they are merged: otherwise the task that holds a hub would keep all of them in memory.
+before they are merged: otherwise the task that holds a hub would keep all of them in memory. Where
+edges are taken out, each carries a mask of the sets that still leave it open.
 """
 
 from __future__ import annotations
@@ -54,12 +55,18 @@ class VertexSets:
         """Each row once per set, empty sets included."""
         return self._owners.give_each(rows) if self._all_apply_to(rows) else rows
 
+    def edges_avoiding(self, edges: DataFrame, vertices: DataFrame) -> DataFrame:
+        """Per set, the edges with neither end among the ``vertices`` listed for that set."""
+        vertices = vertices.select(*self.keys, "id").dropna()
+        if self._all_apply_to(edges):
+            return self._owners.edges_avoiding(edges, lookup(self._owners.masks(vertices)))
+        return edges_avoiding(edges, lookup(vertices), self.keys)
+
     def masks(self, edges: DataFrame) -> Snapshot:
         """Each member, with its sets as ``_bits``: 64 per ``_word`` if they share ``edges``."""
         if not self._all_apply_to(edges):
             return snapshot(self.members.selectExpr("*", "0L AS _word", "1L AS _bits"))
-        bits = self._owners.to_bits(self.rows.where("id IS NOT NULL").select(*self.keys, "id"))
-        return snapshot(bits.groupBy("id", "_word").agg(F.expr("bit_or(_bits) AS _bits")))
+        return snapshot(self._owners.masks(self.rows.where("id IS NOT NULL")))
 
     def unmask(self, rows: DataFrame) -> DataFrame:
         """Each row once per set in its mask, with the position of that set's ``_bit``."""
@@ -138,14 +145,13 @@ def remove_vertices(
         .where("NOT is_member")
         .drop("is_member")
     )
-    surviving = edges_avoiding(sets.give_each(edges), sets.lookup, sets.keys)
+    surviving = sets.edges_avoiding(edges, sets.members)
     return Subgraph(survivors, surviving.select(*sets.keys, "src", "dst"))
 
 
 def residual_graph(edges: DataFrame, sets: VertexSets) -> DataFrame:
     """Per set, the edges left once the members and all their neighbours are gone."""
-    covered = lookup(closed_neighborhood(edges, sets).drop("is_member"))
-    still_open = edges_avoiding(sets.give_each(edges), covered, sets.keys)
+    still_open = sets.edges_avoiding(edges, closed_neighborhood(edges, sets))
     return still_open.select(*sets.keys, "src", "dst")
 
 

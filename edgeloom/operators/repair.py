@@ -18,10 +18,21 @@ from edgeloom.plans.snapshots import Snapshot, lookup, snapshot
 
 
 def missing_pairs(
-    edges: DataFrame, matching: Snapshot, seed: int | None = None, keys: Sequence[str] = ()
+    edges: DataFrame,
+    matching: Snapshot,
+    seed: int | None = None,
+    keys: Sequence[str] = (),
+    owners: Owners | None = None,
 ) -> Snapshot:
-    """The edges that make ``matching`` maximal when added at random, or by id if no seed."""
-    unmatched = edges_avoiding(edges, matching.ids(keys=keys).for_join(), keys)
+    """The edges that make ``matching`` maximal when added at random, or by id if no seed.
+
+    ``owners`` lists the values of the one key when all their matchings share the same ``edges``.
+    """
+    matched = matching.ids(keys=keys)
+    if owners is None:
+        unmatched = edges_avoiding(edges, matched.for_join(), keys)
+    else:
+        unmatched = owners.edges_avoiding(edges, lookup(owners.masks(matched.frame.dropna())))
     if seed is None:
         return stored_matching(unmatched, keys=keys)
     return stored_random_matching(unmatched, seed, keys)
@@ -30,7 +41,7 @@ def missing_pairs(
 def repair_matchings(edges: DataFrame, claims: DataFrame, key: str) -> DataFrame:
     """Keep each claim's sound pairs and fill up from stored simple edges, in id order."""
     sound = sound_pairs(edges, claims, [key])
-    added = missing_pairs(Owners(claims, key).give_each(edges), sound, keys=[key])
+    added = missing_pairs(edges, sound, keys=[key], owners=Owners(claims, key))
     return sound.frame.selectExpr("*", "false AS is_added").unionByName(
         added.frame.selectExpr("*", "true AS is_added")
     )
@@ -43,7 +54,7 @@ def repair_independent_sets(edges: DataFrame, sets: VertexSets) -> DataFrame:
     known = sets.members.join(vertices.for_join(), "id")
     kept = ordered_independent_set(known, inner_edges(edges, sets), by_id, keys)
     covered = snapshot(closed_neighborhood(edges, VertexSets(kept, *keys)))
-    open_edges = edges_avoiding(sets.give_each(edges), covered.for_join(), keys)
+    open_edges = sets.edges_avoiding(edges, covered.frame)
     added = (
         sets.give_each(vertices.frame)
         .join(covered.for_join(), vertex, "left_anti")
